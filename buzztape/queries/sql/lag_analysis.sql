@@ -1,0 +1,16 @@
+-- The strongest horizon and the spike's outcome for each mention day.
+-- uses: mention_price_panel
+SELECT
+    COLUMNS('^(ticker|post_.*|mention_count|total_.*|avg_score|high_engagement_posts|mentions_per_hour)$'),
+    is_mention_spike, open, close, volume, COLUMNS('return_'), COLUMNS('_move$'), divergence_signal,
+    if(
+        list_count(sizes) = 4,
+        ['1 day', '3 days', '5 days', '10 days'][list_position(sizes, list_max(sizes))],
+        '10 days'
+    ) AS strongest_return_horizon,
+    CASE if(is_mention_spike, sizes[2] >= 5, NULL)
+        WHEN true THEN 'PREDICTIVE' WHEN false THEN 'NOT_PREDICTIVE' ELSE 'NO_SPIKE'
+    END AS spike_prediction_result
+FROM (
+    SELECT *, [abs(gain) FOR gain IN list_value(*COLUMNS('^return_'))] AS sizes FROM mention_price_panel
+)

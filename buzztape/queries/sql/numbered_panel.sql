@@ -1,0 +1,17 @@
+-- Mention days with their bars, signals and each bar's place in its series.
+-- uses: ticker_mentions numbered_movements
+SELECT
+    *,
+    mention_count >= 10 AS is_mention_spike,
+    CASE
+        WHEN is_mention_spike AND daily_return_pct < -2 THEN 'BULLISH_DIVERGENCE'
+        WHEN mention_count < 5 AND daily_return_pct > 5 THEN 'BEARISH_DIVERGENCE'
+        ELSE 'NORMAL'
+    END AS divergence_signal
+FROM ticker_mentions
+LEFT JOIN (
+    SELECT
+        ticker, price_date AS post_date, bar_no, open, close, volume, daily_return_pct, daily_range,
+        COLUMNS('^return_'), COLUMNS('^is_')
+    FROM numbered_movements
+) USING (ticker, post_date)

@@ -1,0 +1,6 @@
+-- Mean forward returns over each ticker's spike days.
+-- uses: lag_analysis
+SELECT ticker, count(*) AS spikes, count(return_3d_pct) AS judged_spikes, mean(COLUMNS('^return_.*')) AS "avg_\0"
+FROM lag_analysis
+WHERE is_mention_spike
+GROUP BY ticker
