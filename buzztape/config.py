@@ -1,7 +1,9 @@
 """Business rules: the thresholds behind every flag and label, and the defaults of the loads."""
 
+import tomllib
 from dataclasses import dataclass
 from datetime import date
+from typing import Self
 
 # Forward returns are measured this many bars ahead. They name columns, so they are not a setting.
 HORIZONS = (1, 3, 5, 10)
@@ -47,5 +49,12 @@ class Rules:
     small_float_shares: int = 50_000_000
     heavy_short_pct: int = 15
 
+    @classmethod
+    def from_file(cls, path: str) -> Self:
+        """The defaults, changed by a TOML file with lines such as ``spike_mentions = 20``."""
+        with open(path, "rb") as file:
+            changes = tomllib.load(file)
+        return cls(**{name: tuple(value) if isinstance(value, list) else value for name, value in changes.items()})
+
 
 DEFAULT_RULES = Rules()

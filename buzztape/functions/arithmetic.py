@@ -5,10 +5,11 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# More than the relative error that a handful of double operations can add up to.
-_RELATIVE_ERROR = 2.0**-50
-# More than the error, in percentage points, left by subtracting two nearly equal binary prices.
-_CANCELLATION_ERROR = 1e-13
+# One plus more than the relative error that a handful of double operations can add up to.
+_OUTWARDS = 1 + 2.0**-50
+
+# Holds any quoted price exactly: up to fifteen digits before the point and eight after it.
+_QUOTE = "decimal(23, 8)"
 
 
 def flag(condition: Column) -> Column:
@@ -31,20 +32,31 @@ def percent_change(later: Column, base: Column) -> Column:
     return F.try_divide(later - base, base) * 100
 
 
-def round_half_away(value: Column, places: int, error: float = 0.0) -> Column:
-    """Round a computed double the way its exact value would be, halves away from zero.
+def round_half_away(ratio: Column, places: int) -> Column:
+    """Round a ratio of whole numbers the way its exact value would be, halves away from zero.
 
     23/40 is exactly 0.575, but the nearest double lies just below. Moving the value outwards by
     its error bound restores such halves without the cost of decimal arithmetic.
     """
     scale = 10.0**places
-    scaled = value * (scale * (1 + _RELATIVE_ERROR))
-    if error:
-        scaled = scaled + F.signum(value) * (error * scale)
     # Adding zero turns a negative zero into a plain one.
-    return F.rint(scaled) / scale + 0.0
+    return F.rint(ratio * (scale * _OUTWARDS)) / scale + 0.0
+
 
+def return_pct(later: str, base: str) -> Column:
+    """The change between two price columns in percent, to four places, halves away from zero.
 
-def return_pct(later: Column, base: Column) -> Column:
-    """A price change in percent to four places, exact for prices of up to eight digits."""
-    return round_half_away(percent_change(later, base), 4, _CANCELLATION_ERROR)
+    Doubles settle all but the returns that lie next to a half, and only those are divided again as
+    decimals. Where a price is binary noise rather than a quote, a return within rounding error of a half
+    counts as one.
+    """
+    steps = f"(({later} - {base}) / nullif({base}, 0) * 1e6)"
+    later_quote, base_quote = (f"try_cast({price} AS {_QUOTE})" for price in (later, base))
+    return F.expr(f"""
+        sign({steps}) * CASE
+            WHEN abs(abs({steps} - rint({steps})) - 5e-1) < 1e-3
+                AND {later_quote} = {later} AND {base_quote} = {base}
+            THEN (abs({later_quote} - {base_quote}) * 2000000 + abs({base_quote})) div (2 * abs({base_quote}))
+            ELSE rint(abs({steps}) * {_OUTWARDS!r}d + 1e-9)
+        END / 1e4 + 0d
+    """)

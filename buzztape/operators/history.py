@@ -10,50 +10,64 @@ from buzztape.functions.text import cashtags, decode_tickers, encode_tickers
 from buzztape.operators.mentions import TICKER_DAY, explode_ticker_set
 from buzztape.operators.posts import valid_posts, version_columns, with_ticker_flag
 from buzztape.operators.ranking import greatest_per_key
-from buzztape.operators.series import with_neighbours, with_row_number
+from buzztape.operators.series import MAX_SERIES_ROWS, by_series_length, with_neighbours, with_row_number
 
 # A load that changes one of these starts a new version of its post.
 VERSIONED_COLUMNS = ("title", "author", "score", "num_comments", "tickers_mentioned")
 
 
-def _one_per_load(raw_posts: DataFrame, through: str) -> DataFrame:
-    tie_breakers = version_columns(through)[1:]
-    return greatest_per_key(valid_posts(raw_posts), ["post_id", "ingested_at"], tie_breakers)
+def _one_per_load(posts: DataFrame, through: str) -> DataFrame:
+    return greatest_per_key(posts, ["post_id", "ingested_at"], version_columns(through)[1:])
 
 
-def _with_valid_to(loads: DataFrame, sliced: bool) -> DataFrame:
-    def next_load(series: WindowSpec) -> dict[str, Column]:
-        return {"valid_to": F.lead("ingested_at").over(series)}
+def _next_load(series: WindowSpec) -> dict[str, Column]:
+    return {"valid_to": F.lead("ingested_at").over(series)}
 
-    return with_neighbours(loads, "post_id", ["ingested_at"], next_load, 1, sliced)
 
+def _differs_from_previous(series: WindowSpec) -> dict[str, Column]:
+    content = F.struct(*VERSIONED_COLUMNS)
+    return {"changed": ~content.eqNullSafe(F.lag(content).over(series))}
 
-def post_version_history(raw_posts: DataFrame, sliced: bool = False) -> DataFrame:
-    """Each post's versions with the period in which they stood. Loads that change nothing add none."""
-
-    def changed(series: WindowSpec) -> dict[str, Column]:
-        content = F.struct(*VERSIONED_COLUMNS)
-        return {"changed": ~content.eqNullSafe(F.lag(content).over(series))}
 
-    versions = (
-        with_neighbours(_one_per_load(raw_posts, "author"), "post_id", ["ingested_at"], changed, 1, sliced)
+def _versions(posts: DataFrame, sliced: bool) -> DataFrame:
+    return (
+        _one_per_load(posts, through="author")
+        .transform(with_neighbours, "post_id", ["ingested_at"], _differs_from_previous, 1, sliced)
         .where("changed")
         .transform(with_row_number, "post_id", ["ingested_at"], "version_no", sliced)
-        .transform(_with_valid_to, sliced)
+        .transform(with_neighbours, "post_id", ["ingested_at"], _next_load, 1, sliced)
+    )
+
+
+def _loads_with_validity(posts: DataFrame, sliced: bool) -> DataFrame:
+    loads = _one_per_load(posts, through="tickers_mentioned")
+    return with_neighbours(loads, "post_id", ["ingested_at"], _next_load, 1, sliced)
+
+
+def post_version_history(raw_posts: DataFrame, max_series_rows: int = MAX_SERIES_ROWS) -> DataFrame:
+    """Each post's versions with the period in which they stood. Loads that change nothing add none."""
+    return by_series_length(valid_posts(raw_posts), "post_id", _versions, max_series_rows).select(
+        "post_id",
+        "version_no",
+        *VERSIONED_COLUMNS,
+        F.col("ingested_at").alias("valid_from"),
+        "valid_to",
+        F.isnull("valid_to").alias("is_current"),
     )
-    validity = [F.col("ingested_at").alias("valid_from"), "valid_to", F.isnull("valid_to").alias("is_current")]
-    return versions.select("post_id", "version_no", *VERSIONED_COLUMNS, *validity)
 
 
 def mention_restatements(
-    raw_posts: DataFrame, report_after_days: int = 2, rules: Rules = DEFAULT_RULES, sliced: bool = False
+    raw_posts: DataFrame,
+    report_after_days: int = 2,
+    rules: Rules = DEFAULT_RULES,
+    max_series_rows: int = MAX_SERIES_ROWS,
 ) -> DataFrame:
     """Daily counts that differ from what was known when the day was first reported.
 
     A load counts toward the first figure if it was the standing version at that moment, so one pass
     serves every day's own cutoff.
     """
-    loads = _with_valid_to(_one_per_load(raw_posts, "tickers_mentioned"), sliced)
+    loads = by_series_length(valid_posts(raw_posts), "post_id", _loads_with_validity, max_series_rows)
     reported_on = F.date_add("post_date", report_after_days)
     stood_then = (utc_date(F.col("ingested_at")) < reported_on) & ~flag(utc_date(F.col("valid_to")) < reported_on)
     was_spike = F.col("first_count") >= rules.spike_mentions

@@ -44,7 +44,7 @@ def with_bar_metrics(bars: DataFrame) -> DataFrame:
 
 def with_daily_return(bars: DataFrame) -> DataFrame:
     """Add ``daily_return_pct``, the move from the open to the close."""
-    return bars.withColumn("daily_return_pct", return_pct(F.col("close"), F.col("open")))
+    return bars.withColumn("daily_return_pct", return_pct("close", "open"))
 
 
 def with_trade_calendar(bars: DataFrame) -> DataFrame:
@@ -77,9 +77,8 @@ def with_later_closes(bars: DataFrame, sliced: bool = False) -> DataFrame:
 
 def with_forward_returns(bars: DataFrame) -> DataFrame:
     """Add the close-to-close return to each of the ``later_closes``."""
-    close = F.col("close")
     return bars.withColumns(
-        {name: return_pct(F.col(f"close_{ahead}d_later"), close) for ahead, name in RETURN_COLUMNS.items()}
+        {name: return_pct(f"close_{ahead}d_later", "close") for ahead, name in RETURN_COLUMNS.items()}
     )
 
 

@@ -24,6 +24,20 @@ def has_long_series(rows: DataFrame, key: str, max_rows: int = MAX_SERIES_ROWS)
     return (rows.groupBy(key).count().agg(F.max("count")).first()[0] or 0) > max_rows
 
 
+def by_series_length(
+    rows: DataFrame, key: str, job: Callable[[DataFrame, bool], DataFrame], max_rows: int = MAX_SERIES_ROWS
+) -> DataFrame:
+    """Apply ``job(rows, sliced)``, slicing only the series that are too long. Keys must not be null.
+
+    This suits a huge table of mostly short series, which should not pay for a few long ones.
+    """
+    long_keys = materialize(rows.groupBy(key).count().where(F.col("count") > max_rows), "long-series")
+    if long_keys.isEmpty():
+        return job(rows, False)
+    short, long = rows.join(long_keys, key, "left_anti"), rows.join(long_keys, key, "left_semi")
+    return job(short, False).unionByName(job(long, True))
+
+
 def with_neighbours(
     rows: DataFrame,
     key: str,

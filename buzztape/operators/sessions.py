@@ -77,8 +77,11 @@ def with_session_count(bars: DataFrame, trading_days: DataFrame) -> DataFrame:
 
 def price_series_health(bars: DataFrame, trading_days: DataFrame) -> DataFrame:
     """Missing sessions, reloaded days and impossible bars per ticker, from one bar per day."""
-    so_far = F.col("sessions_so_far")
-    skipped = so_far - F.col("on_calendar").cast("int") - F.lag(so_far).over(bars_by_date())
+    so_far, on_calendar = F.col("sessions_so_far"), F.col("on_calendar")
+    sessions_before = so_far - on_calendar.cast("int")
+    # A gap runs from the last bar on a session, or from the series' start. Bars on closed days do not end it.
+    earlier = bars_by_date().rowsBetween(Window.unboundedPreceding, -1)
+    gap_start = F.coalesce(F.max(F.when(on_calendar, so_far)).over(earlier), F.min(so_far).over(earlier))
     impossible = (
         (F.col("high") < F.greatest("low", "open", "close"))
         | (F.col("low") > F.least("open", "close"))
@@ -86,15 +89,15 @@ def price_series_health(bars: DataFrame, trading_days: DataFrame) -> DataFrame:
     )
     return (
         with_session_count(bars, trading_days)
-        .withColumn("gap", F.coalesce(skipped, F.lit(0)))
+        .withColumn("gap", F.coalesce(sessions_before - gap_start, F.lit(0)))
         .groupBy("ticker")
         .agg(
             F.count("*").alias("bars"),
             F.min("price_date").alias("first_date"),
             F.max("price_date").alias("last_date"),
-            F.sum("gap").alias("missing_sessions"),
+            (F.max(so_far) - F.min(sessions_before) - F.count_if(on_calendar)).alias("missing_sessions"),
             F.max("gap").alias("longest_gap"),
-            F.count_if(~F.col("on_calendar")).alias("off_calendar_bars"),
+            F.count_if(~on_calendar).alias("off_calendar_bars"),
             F.count_if(F.col("versions") > 1).alias("repeated_days"),
             F.count_if(impossible).alias("impossible_bars"),
         )

@@ -39,6 +39,7 @@ MODELS = {
     "ticker_scorecard": ModelInfo("marts", _POSTS | _PRICES, "total_mentions"),
 }
 MARTS = tuple(name for name, model in MODELS.items() if model.layer == "marts")
+VIEWS = tuple(name for name in MODELS if name not in MARTS)
 
 
 def write_marts(
@@ -69,12 +70,20 @@ def build_warehouse(
     """Build the named models and make each one available to this session's SQL under its name."""
     if unknown := sorted(set(names) - set(MODELS)):
         raise ValueError(f"unknown models {unknown}; choose from {list(MODELS)}")
-    views = {name: getattr(models, name) for name in MODELS if name in names and name not in MARTS}
-    published = {}
-    for name, rows in (views | write_marts(models, target, names, label)).items():
+    views = {name: getattr(models, name) for name in VIEWS if name in names}
+    return _publish(views | write_marts(models, target, names, label))
+
+
+def open_warehouse(models: Models, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Make the views and the marts of an earlier build available to this session's SQL."""
+    views = {name: getattr(models, name) for name in VIEWS}
+    return _publish(views | {name: warehouse.mart(name).read() for name in MARTS})
+
+
+def _publish(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
-        published[name] = target.spark.table(name)
-    return published
+    return {name: rows.sparkSession.table(name) for name, rows in tables.items()}
 
 
 def build_summary(built: dict[str, DataFrame]) -> DataFrame:

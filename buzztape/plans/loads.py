@@ -19,6 +19,9 @@ from buzztape.sources.warehouse import Warehouse
 
 REJECTED_POSTS, REJECTED_BARS = "rejected_posts", "rejected_bars"
 
+# Bounds both the work that a stop can undo and the list of paths that a batch handles at once.
+FILES_PER_BATCH = 10_000
+
 _ORIGIN = "export_file string, source_path string"
 _LEDGER = "source_path string, rows_loaded bigint, rows_rejected bigint"
 
@@ -66,7 +69,7 @@ def load_new_exports(
     target: Warehouse,
     forum: str = DEFAULT_FORUM,
     *,
-    files_per_batch: int = 1000,
+    files_per_batch: int = FILES_PER_BATCH,
     max_batches: int | None = None,
 ) -> int:
     """Load every CSV file below a folder exactly once, and return the number of batches it took.

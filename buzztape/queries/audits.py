@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from buzztape.operators import history, quality, sessions
-from buzztape.operators.series import has_long_series
 from buzztape.plans.models import Models
 from buzztape.sources.inputs import read_table
 from buzztape.sources.warehouse import Warehouse
@@ -50,12 +49,10 @@ def price_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def post_version_history(spark: SparkSession, folder: str) -> DataFrame:
     """The stored history of every post's versions and when each was valid."""
-    raw_posts = read_table(spark, folder, "raw_posts")
-    versions = history.post_version_history(raw_posts, sliced=has_long_series(raw_posts, "post_id"))
+    versions = history.post_version_history(read_table(spark, folder, "raw_posts"))
     return Warehouse.scratch(spark, "history").table("post_versions").replace(versions).read()
 
 
 def mention_restatements(spark: SparkSession, folder: str) -> DataFrame:
     """The daily counts and spikes that late or edited posts changed after the fact."""
-    raw_posts = read_table(spark, folder, "raw_posts")
-    return history.mention_restatements(raw_posts, sliced=has_long_series(raw_posts, "post_id"))
+    return history.mention_restatements(read_table(spark, folder, "raw_posts"))

@@ -1,18 +1,19 @@
 """Plain SQL definitions of the queries in DuckDB's dialect, which the tests hold the Spark jobs to.
 
-Each file in ``sql/`` is one statement over the input tables. Its ``-- uses:`` line names the other
-definitions that it reads, and those are put in front of it as common table expressions.
+Each file in ``sql/<module>/`` is one statement over the input tables. Its ``-- uses:`` line names the
+other definitions that it reads, and those are put in front of it as common table expressions.
 """
 
 from importlib.resources import files
 
-_FOLDER = files(__package__) / "sql"
+_FILES = {
+    file.name.removesuffix(".sql"): file
+    for module in (files(__package__) / "sql").iterdir()
+    for file in module.iterdir()
+}
 _USES = "-- uses:"
 
-
-def defined_names() -> list[str]:
-    """The names that have a definition."""
-    return sorted(entry.name.removesuffix(".sql") for entry in _FOLDER.iterdir())
+DEFINED_NAMES = frozenset(_FILES)
 
 
 def definition(name: str, **tables: str) -> str:
@@ -22,7 +23,7 @@ def definition(name: str, **tables: str) -> str:
 
 
 def _with_inputs(name: str) -> dict[str, str]:
-    text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+    text = _FILES[name].read_text(encoding="utf-8")
     statements = {}
     for line in text.splitlines():
         if line.startswith(_USES):

@@ -20,7 +20,7 @@ def _behind_ingest(job_type: type[streaming.StreamJob], spark: SparkSession, fol
     ingest, job = streaming.FeedIngest(warehouse), job_type(warehouse)
     for deliveries in replay(read_table(spark, folder, "live_feed"), "received_at"):
         ingest.catch_up(deliveries)
-        job.catch_up(ingest.posts.stream())
+        job.catch_up()
     return job.result()
 
 
@@ -57,7 +57,7 @@ def stream_divergence_alerts(spark: SparkSession, folder: str) -> DataFrame:
     prices = replay(read_table(spark, folder, "raw_prices"), "ingested_at")
     for deliveries, bars in zip(feed, prices, strict=True):
         ingest.catch_up(deliveries)
-        job.catch_up(ingest.posts.stream(), bars)
+        job.catch_up(warehouse.live_posts.stream(), bars)
     return job.result()
 
 

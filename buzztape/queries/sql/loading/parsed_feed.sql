@@ -1,6 +1,6 @@
 -- The watchlist's vendor bars that are not outside the period, read and judged.
 SELECT
-    ticker, fetched_at,
+    ticker, bar_date, cells, fetched_at,
     try_cast(regexp_extract(bar_date, '^\d{4}-\d{2}-\d{2}$') AS DATE) AS price_date,
     [if(isfinite(try_cast(n AS DOUBLE)), try_cast(n AS DOUBLE), NULL) FOR n IN numbers[1:4]] AS prices,
     try_cast(trunc(try_cast(numbers[5] AS DECIMAL(38, 18))) AS BIGINT) AS shares,

@@ -1,7 +1,7 @@
 -- Staged bars in series order with their forward returns.
 -- uses: staged_prices
 SELECT
-    * EXCLUDE (later),
+    *,
     [sign(c - close) * floor(abs(c - close) / close * 1e6 + 0.5 + 1e-9) / 1e4 + 0.0 FOR c IN later] AS gains,
     gains[1] AS return_1d_pct, gains[2] AS return_3d_pct, gains[3] AS return_5d_pct, gains[4] AS return_10d_pct,
     (abs(daily_return_pct) >= 5) IS TRUE AS is_big_move,

@@ -1,23 +1,14 @@
-"""Readers for input tables and for the files that the forum and the price vendor deliver."""
+"""Readers for input tables and for what the forum, the price vendor and the live feed deliver."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from buzztape.sources import folders, schemas
+from buzztape.sources.csv_files import MAX_UNSPLIT_BYTES, read_csv
 from buzztape.sources.table import Table
 
-# Standard CSV: a header line, doubled quotes, and cells that keep their spaces and line breaks.
-CSV_DIALECT = {
-    "header": True,
-    "multiLine": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An input table of a data folder: either ``<name>.parquet`` or the warehouse table ``<name>``."""
@@ -40,39 +31,31 @@ def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     return files.select(F.col("_metadata.file_path").alias("source_path"), location.alias("location"))
 
 
-def read_csv_by_name(spark: SparkSession, source: str | list[str], required: Sequence[str]) -> DataFrame:
-    """Headered CSV files as text columns, in whatever order the header lists them.
-
-    The files of one read must share a header. One that differs fails the read, since it would
-    otherwise put values into the wrong columns.
-    """
-    header = spark.read.options(**CSV_DIALECT).csv(source, header=False).first() or required
-    names = [name or "" for name in header]
-    if missing := [name for name in required if name not in names]:
-        raise ValueError(f"the files in {source} lack the columns {missing}")
-    schema = StructType([StructField(name, StringType()) for name in names])
-    return spark.read.options(**CSV_DIALECT).csv(source, schema=schema, enforceSchema=False)
-
-
-def read_post_export(spark: SparkSession, source: str | list[str]) -> DataFrame:
-    """The forum's CSV export, with the path and the export that each row came in.
+def read_post_export(
+    spark: SparkSession, source: str | list[str], split_above: int | None = MAX_UNSPLIT_BYTES
+) -> DataFrame:
+    """The forum's CSV export, with the export and the path that each row came in.
 
     An export is named after its file, unless its rows carry an ``export_file`` column.
     """
-    rows = read_csv_by_name(spark, source, schemas.EXPORT_COLUMNS)
-    export = "export_file" if "export_file" in rows.columns else "_metadata.file_name"
-    origin = [F.col(export).alias("export_file"), F.col("_metadata.file_path").alias("source_path")]
-    return rows.select(*schemas.EXPORT_COLUMNS, *origin)
+    rows = read_csv(spark, source, schemas.EXPORT_COLUMNS, ["export_file"], split_above)
+    file_name = F.url_decode(F.replace("source_name", F.lit("+"), F.lit("%2B")))
+    export = F.col("export_file") if "export_file" in rows.columns else file_name
+    return rows.select(*schemas.EXPORT_COLUMNS, export.alias("export_file"), "source_path")
 
 
 def read_price_feed(spark: SparkSession, source: str, file_format: str = "parquet") -> DataFrame:
     """Landed vendor bars in Parquet, ORC, JSON or CSV. Their numbers and dates are still text."""
     if file_format != "csv":
         return spark.read.schema(schemas.PRICE_FEED).format(file_format).load(source)
-    cells = [name for name in StructType.fromDDL(schemas.PRICE_FEED).names if name != "fetched_at"]
-    rows = read_csv_by_name(spark, source, cells)
+    rows = read_csv(spark, source, schemas.VENDOR_COLUMNS, ["fetched_at"])
     fetched_at = F.col("fetched_at") if "fetched_at" in rows.columns else F.lit(None)
-    return rows.select(*cells, fetched_at.try_cast("timestamp").alias("fetched_at"))
+    return rows.select(*schemas.VENDOR_COLUMNS, fetched_at.try_cast("timestamp").alias("fetched_at"))
+
+
+def follow_live_feed(spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:
+    """A stream of the deliveries that a feed client drops into a folder, in the order of their arrival."""
+    return spark.readStream.schema(schemas.LIVE_FEED).format(file_format).load(folder)
 
 
 def watchlist_of(spark: SparkSession, tickers: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buzztape.sources.inputs import CSV_DIALECT
+from buzztape.sources.csv_files import CSV_DIALECT
 
 
 def land_post_export(export: DataFrame, folder: str) -> str:

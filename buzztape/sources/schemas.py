@@ -1,6 +1,7 @@
 """Declared schemas of the input tables. Nothing is inferred from the data."""
 
 EXPORT_COLUMNS = ("id", "title", "author", "score", "num_comments", "created_utc", "full_link")
+VENDOR_COLUMNS = ("ticker", "bar_date", "open", "high", "low", "close", "volume")
 
 RAW_POSTS = (
     "post_id string, subreddit string, title string, body string, author string, score bigint, "
@@ -11,11 +12,12 @@ RAW_PRICES = (
     "ticker string, price_date date, open double, high double, low double, close double, "
     "adj_close double, volume bigint, ingested_at timestamp"
 )
-PRICE_FEED = (
-    "ticker string, bar_date string, open string, high string, low string, close string, "
-    "volume string, fetched_at timestamp"
-)
+PRICE_FEED = ", ".join([*(f"{name} string" for name in VENDOR_COLUMNS), "fetched_at timestamp"])
 LIVE_FEED = "delivery_id bigint, received_at timestamp, payload string"
+LIVE_POSTS = (
+    "delivery_id bigint, post_id string, title string, author string, created_utc timestamp, "
+    "received_at timestamp, tickers_mentioned string"
+)
 
 INPUTS = {
     "raw_posts": RAW_POSTS,

@@ -45,3 +45,8 @@ class Warehouse:
     def raw_prices(self) -> Table:
         """The append-only log of every price load."""
         return self.table("raw_prices", schemas.RAW_PRICES)
+
+    @property
+    def live_posts(self) -> Table:
+        """The posts kept from the live feed, each stored once."""
+        return self.table("live_posts", schemas.LIVE_POSTS)

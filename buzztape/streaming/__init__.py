@@ -1,20 +1,24 @@
 """Structured Streaming jobs. Their results do not depend on batch boundaries or restarts.
 
-``FeedIngest`` turns the live feed into a table of clean posts, which the alerting jobs read as a
-stream in turn. ``MentionTotals`` and ``ForwardReturns`` follow the raw tables.
+``FeedIngest`` turns the live feed into the warehouse's table of live posts. The followers read that
+table, or the raw tables, as streams in turn.
 """
 
 from buzztape.streaming.activity import BurstSessions, MentionVelocity
 from buzztape.streaming.alerts import AnomalyAlerts, DivergenceAlerts, SpikeAlerts
 from buzztape.streaming.feed import FeedIngest
-from buzztape.streaming.job import StreamJob
+from buzztape.streaming.job import Follower, StreamJob
 from buzztape.streaming.upkeep import ForwardReturns, MentionTotals
 
+FOLLOWERS = {job.name: job for job in Follower.__subclasses__()}
+
 __all__ = [
+    "FOLLOWERS",
     "AnomalyAlerts",
     "BurstSessions",
     "DivergenceAlerts",
     "FeedIngest",
+    "Follower",
     "ForwardReturns",
     "MentionTotals",
     "MentionVelocity",

@@ -8,10 +8,10 @@ from buzztape.operators.bursts import with_run_number
 from buzztape.operators.signals import with_mention_spike
 from buzztape.sources.table import Table
 from buzztape.streaming.feed import live_mentions, watermarked
-from buzztape.streaming.job import StreamJob
+from buzztape.streaming.job import Follower
 
 
-class MentionVelocity(StreamJob):
+class MentionVelocity(Follower):
     """Each ticker's mentions in six-hour periods that start every hour, open periods included."""
 
     name = "mention_velocity"
@@ -49,7 +49,7 @@ class MentionVelocity(StreamJob):
         return self.counts.read()
 
 
-class BurstSessions(StreamJob):
+class BurstSessions(Follower):
     """Bursts of unbroken talk about a ticker, regardless of day boundaries.
 
     Spark's session windows report a session only after it has closed, which here would be a day late.

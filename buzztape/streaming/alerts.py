@@ -11,10 +11,10 @@ from buzztape.operators.ranking import top_per_key
 from buzztape.operators.signals import NORMAL, with_divergence_signal
 from buzztape.sources.table import Table
 from buzztape.streaming.feed import ARRIVAL_ORDER, live_mentions, watermarked
-from buzztape.streaming.job import StreamJob
+from buzztape.streaming.job import Follower
 
 
-class SpikeAlerts(StreamJob):
+class SpikeAlerts(Follower):
     """One alert per ticker and day, appended in the batch whose mention reaches the spike cutoff.
 
     Only the mentions up to the cutoff are remembered, and every task drops the rest before the
@@ -66,7 +66,7 @@ class SpikeAlerts(StreamJob):
         return self.alerts.read()
 
 
-class AnomalyAlerts(StreamJob):
+class AnomalyAlerts(Follower):
     """The days on which a ticker's mentions stand well above its rolling baseline.
 
     A late post changes its own day and the baseline of the day after, so both are scored again and an
@@ -117,7 +117,7 @@ class AnomalyAlerts(StreamJob):
         return self.alerts.read()
 
 
-class DivergenceAlerts(StreamJob):
+class DivergenceAlerts(Follower):
     """The days on which live mention counts and the day's price bar disagree.
 
     Posts and bars are folded into one state row per ticker and day, which needs no join and lets either
@@ -136,6 +136,9 @@ class DivergenceAlerts(StreamJob):
         )
         return self.warehouse.table(self.name, schema, TICKER_DAY)
 
+    def sources(self) -> list[Table]:
+        return [self.warehouse.live_posts, self.warehouse.raw_prices]
+
     def plan(self, posts: DataFrame, raw_prices: DataFrame) -> DataFrame:
         mentions = live_mentions(posts).select("ticker", utc_date(F.col("created_utc")).alias("post_date"))
         bars = by_post_date(valid_prices(raw_prices), F.struct(*BAR_VERSION_ORDER).alias("bar"))

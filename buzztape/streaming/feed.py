@@ -7,6 +7,7 @@ from buzztape.functions.arithmetic import flag
 from buzztape.functions.dates import MICROS_PER_HOUR, utc_date
 from buzztape.functions.parsing import parse_json
 from buzztape.functions.text import cashtags, decode_tickers, encode_tickers
+from buzztape.sources.schemas import LIVE_FEED
 from buzztape.sources.table import Table
 from buzztape.streaming.job import StreamJob
 
@@ -14,10 +15,6 @@ from buzztape.streaming.job import StreamJob
 MAX_DELAY_HOURS = 24
 
 ARRIVAL_ORDER = ["received_at", "delivery_id"]
-LIVE_POSTS = (
-    "delivery_id bigint, post_id string, title string, author string, created_utc timestamp, "
-    "received_at timestamp, tickers_mentioned string"
-)
 
 _MESSAGE = "struct<id: variant, title: variant, author: variant, created_utc: variant>"
 _POST_KEY = ["post_id", "created_utc"]
@@ -77,22 +74,17 @@ class FeedIngest(StreamJob):
 
     name = "feed_ingest"
 
-    @property
-    def posts(self) -> Table:
-        """The kept posts. Other jobs follow them with ``posts.stream()``."""
-        return self.warehouse.table("live_posts", LIVE_POSTS)
-
     @property
     def rejected(self) -> Table:
         """The invalid and untimely deliveries with their reasons."""
-        return self.warehouse.table("rejected_deliveries")
+        return self.warehouse.table("rejected_deliveries", f"{LIVE_FEED}, reject_reason string")
 
     def plan(self, deliveries: DataFrame) -> DataFrame:
         return judge_deliveries(deliveries)
 
     def store(self, batch: DataFrame, label: str) -> None:
         faulty = F.isnotnull("reject_reason")
-        self.rejected.append(batch.where(faulty).select("delivery_id", "received_at", "payload", "reject_reason"), label)
+        self.rejected.append(batch.where(faulty).select(self.rejected.schema.names), label)
 
         first_day, last_day = batch.agg(utc_date(F.min("created_utc")), utc_date(F.max("created_utc"))).first()
         first = F.min(F.struct(*ARRIVAL_ORDER, "title", "author")).alias("first")
@@ -100,11 +92,11 @@ class FeedIngest(StreamJob):
             batch.where(~faulty)
             .groupBy(_POST_KEY)
             .agg(first)
-            .join(self.posts.read(before=label, since=first_day), _POST_KEY, "left_anti")
+            .join(self.warehouse.live_posts.read(before=label, since=first_day), _POST_KEY, "left_anti")
             .select(*_POST_KEY, "first.*")
             .withColumn("tickers_mentioned", encode_tickers(cashtags(F.col("title"))))
         )
-        self.posts.append(fresh, label, newest_day=last_day)
+        self.warehouse.live_posts.append(fresh, label, newest_day=last_day)
 
     def result(self) -> DataFrame:
-        return self.posts.read()
+        return self.warehouse.live_posts.read()

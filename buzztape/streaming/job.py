@@ -4,10 +4,12 @@ from abc import ABC, abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from buzztape.config import DEFAULT_RULES, Rules
 from buzztape.sources.scratch import cached
+from buzztape.sources.table import Table
 from buzztape.sources.warehouse import Warehouse
 
 
@@ -41,10 +43,12 @@ class StreamJob(ABC):
         """Resume from the checkpoint: at an interval such as '1 minute', or until nothing is waiting."""
 
         def store_batch(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
-                self.store(batch, f"batch-{batch_id}")
-                # Spark saves a batch's state only once it has been read, which skipped writes do not do.
-                batch.write.format("noop").mode("append").save()
+            # When one of several streams is idle, the batch claims a sort order on columns that it lacks,
+            # which Spark's cache rejects. The added column forces a projection, which drops that claim.
+            with cached(batch.withColumn("_batch", F.lit(batch_id))) as rows:
+                # Counting reads every partition, which Spark requires before it saves a batch's state.
+                if rows.count():
+                    self.store(rows.drop("_batch"), f"batch-{batch_id}")
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
@@ -59,3 +63,15 @@ class StreamJob(ABC):
     def catch_up(self, *streams: DataFrame) -> None:
         """Process everything that is waiting, then stop."""
         self.start(*streams).awaitTermination()
+
+
+class Follower(StreamJob):
+    """A job whose input is the warehouse's own append-only tables: the live posts, unless it says otherwise."""
+
+    def sources(self) -> list[Table]:
+        """The tables that ``plan`` takes as streams."""
+        return [self.warehouse.live_posts]
+
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow the ``sources``, or the streams given in their place."""
+        return super().start(*(streams or [table.stream() for table in self.sources()]), every=every)

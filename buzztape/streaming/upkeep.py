@@ -16,10 +16,10 @@ from buzztape.operators.prices import (
 )
 from buzztape.operators.ranking import greatest_per_key, top_per_key
 from buzztape.sources.table import Table
-from buzztape.streaming.job import StreamJob
+from buzztape.streaming.job import Follower
 
 
-class MentionTotals(StreamJob):
+class MentionTotals(Follower):
     """Daily mention totals that take back what a post contributed before it was edited or reloaded."""
 
     name = "live_mention_totals"
@@ -38,6 +38,9 @@ class MentionTotals(StreamJob):
         )
         return self.warehouse.table("counted_versions", schema)
 
+    def sources(self) -> list[Table]:
+        return [self.warehouse.raw_posts]
+
     def plan(self, raw_posts: DataFrame) -> DataFrame:
         return raw_posts.select("post_id", *changes.COUNTED_COLUMNS)
 
@@ -51,7 +54,7 @@ class MentionTotals(StreamJob):
         return changes.settle_totals(self.totals.read())
 
 
-class ForwardReturns(StreamJob):
+class ForwardReturns(Follower):
     """Forward returns that fill in as later bars arrive and are corrected by late or restated ones.
 
     A batch recomputes each ticker from its earliest arriving day on, plus the few bars before whose
@@ -67,6 +70,9 @@ class ForwardReturns(StreamJob):
         schema = f"ticker string, price_date date, ingested_at timestamp, close double, {returns}, is_complete boolean"
         return self.warehouse.table(self.name, schema, BAR_KEY)
 
+    def sources(self) -> list[Table]:
+        return [self.warehouse.raw_prices]
+
     def plan(self, raw_prices: DataFrame) -> DataFrame:
         return valid_prices(raw_prices).select(*BAR_KEY, "ingested_at", "close")
 
