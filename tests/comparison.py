@@ -29,16 +29,19 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
     """Rows ordered by their exact columns first, so that float noise cannot pair the wrong ones."""
     columns = [column.cast("int64") if pa.types.is_timestamp(column.type) else column for column in table.columns]
     order = sorted(range(len(columns)), key=lambda index: pa.types.is_floating(columns[index].type))
+    rows = zip(*[column.to_pylist() for column in columns], strict=True)
+    return sorted(rows, key=lambda row: [_sort_key(row[index]) for index in order])
 
-    def key(row: tuple) -> list[tuple]:
-        return [(row[i] is None, round(row[i], 6) if isinstance(row[i], float) else row[i]) for i in order]
 
-    return sorted(zip(*[column.to_pylist() for column in columns], strict=True), key=key)
+def _sort_key(value: object) -> tuple:
+    if isinstance(value, float):
+        return (2, 0) if math.isnan(value) else (1, round(value, 6))
+    return (0, 0) if value is None else (1, value)
 
 
 def _same(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
+        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(left) and math.isnan(right))
     return left == right
 
 
