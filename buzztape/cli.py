@@ -102,7 +102,7 @@ def run(warehouse: Warehouse, args: Namespace) -> int:
 
 def ingest_feed(warehouse: Warehouse, args: Namespace) -> None:
     """Stream the live feed's deliveries into the table of live posts."""
-    deliveries = inputs.follow_live_feed(warehouse.spark, args.source, args.format)
+    deliveries = inputs.follow_live_feed(warehouse.spark, args.source, args.feed_format)
     streaming.FeedIngest(warehouse).start(deliveries, every=args.every).awaitTermination()
 
 
@@ -129,7 +129,13 @@ def sql(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _models(warehouse: Warehouse, args: Namespace) -> Models:
-    return Models.read(warehouse.spark, args.raw or warehouse.root, args.rules)
+    models = Models.read(warehouse.spark, args.raw or warehouse.root, args.rules)
+    return merges.over_merged_tables(models, warehouse) if args.merged else models
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
 
 
 def _watchlist(warehouse: Warehouse, args: Namespace) -> DataFrame:
@@ -172,9 +178,11 @@ _OPTIONS = {
         "metavar": ("FROM", "BEFORE"),
     },
     "--format": {"choices": ["parquet", "orc", "json", "csv"], "default": "parquet"},
+    "--feed-format": {"choices": ["parquet", "orc", "json"], "default": "parquet"},
     "--raw": {"help": "folder with the raw tables, if not the warehouse itself"},
     "--rules": {"type": Rules.from_file, "default": DEFAULT_RULES, "help": "TOML file of changed thresholds"},
     "--models": {"nargs": "+", "choices": list(build.MODELS), "default": list(build.MODELS), "metavar": "MODEL"},
+    "--merged": {"action": "store_true", "help": "read the tables that the merge commands keep"},
     "--quarantine": {"action": "store_true", "help": "first set posts of unaccepted forums aside"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
     "--output": {"help": "new folder for the whole result as Parquet"},
@@ -185,32 +193,35 @@ _OPTIONS = {
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="buzztape", description=__doc__)
     parser.add_argument("--master", help="Spark master, such as local[8]")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], help="Spark setting as name=value")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="Describe every query.")
 
     def add(name: str, action: Callable, *options: str) -> ArgumentParser:
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
-        command.set_defaults(action=action)
+        command.set_defaults(action=action, merged=False)
         command.add_argument("warehouse", help="the warehouse folder")
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
         return command
 
-    bars, modelling, output = ["--watchlist", "--tickers", "--period", "--format"], ["--raw", "--rules"], ["--output", "--rows"]
+    bars = ["--watchlist", "--tickers", "--period", "--format"]
+    modelling = ["--raw", "--rules"]
+    output = ["--output", "--rows"]
     add("load-posts", load_posts, "source", "--forum", "--label")
     add("load-exports", load_exports, "source", "--forum", "--files-per-batch")
     add("load-prices", load_prices, "source", *bars, "--label")
     add("merge-posts", merge_posts, "source", "--forum", "--label", *modelling)
     add("merge-prices", merge_prices, "source", *bars, "--label", *modelling)
-    add("build", build_models, "--models", *modelling)
-    add("build-checked", build_checked, "--quarantine", *modelling)
+    add("build", build_models, "--models", "--merged", *modelling)
+    add("build-checked", build_checked, "--quarantine", "--merged", *modelling)
     add("refresh", refresh, *modelling)
     add("run", run, "posts", "prices", "--run-id", "--forum", *bars, "--rules")
-    add("ingest-feed", ingest_feed, "source", "--every").add_argument("--format", choices=["parquet", "orc", "json"], default="parquet")
+    add("ingest-feed", ingest_feed, "source", "--feed-format", "--every")
     add("follow", follow, "job", "--every", "--rules")
     add("report", report, *output).add_argument("name", choices=list(MART_REPORTS))
     add("query", query, *output).add_argument("name", choices=list(QUERIES), metavar="name", help="see 'list'")
-    add("sql", sql, "statement", *modelling, *output)
+    add("sql", sql, "statement", "--merged", *modelling, *output)
     return parser
 
 
@@ -221,4 +232,4 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, function in QUERIES.items():
             print(f"{name:28}{function.__doc__.splitlines()[0]}")
         return 0
-    return args.action(Warehouse(build_session(args.master), args.warehouse), args) or 0
+    return args.action(Warehouse(build_session(args.master, dict(args.conf)), args.warehouse), args) or 0

@@ -14,8 +14,8 @@ _DECIMAL = rf"\A *+{_DIGITS} *+\z"
 _NUMBER = rf"\A *+{_DIGITS}(?:[eE][+-]?[0-9]++)? *+\z"
 _ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
-# Epoch seconds at the start of the years 1 and 10000.
-_FIRST_EPOCH, _END_EPOCH = -62_135_596_800, 253_402_300_800
+# Epoch seconds at the start of the year 1 and the end of the year 9999.
+_FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -27,20 +27,21 @@ def parse_double(text: Column) -> Column:
 
 def parse_long(text: Column) -> Column:
     """A number truncated toward zero, with all of its 64 bits; null if it needs more."""
-    size = F.abs(parse_double(text))
+    whole_part = F.regexp_replace(text, r"([0-9]*+)\..*", "0$1")
+    # Settling extreme exponents by size keeps them away from the decimal cast, which would expand them.
+    size = F.abs(text.try_cast("double"))
+    with_exponent = F.when(size < 1, 0).when(size < 1e19, text.try_cast("decimal(38,18)").try_cast("long"))
     return (
         F.when(text.rlike(_INTEGER), text.try_cast("long"))
-        .when(text.rlike(_DECIMAL), F.regexp_replace(text, r"([0-9]*+)\..*", "0$1").try_cast("long"))
-        # Settling extreme exponents by size keeps them away from the decimal cast, which would expand them.
-        .when(size < 1, 0)
-        .when(size < 1e19, text.try_cast("decimal(38,18)").try_cast("long"))
+        .when(text.rlike(_DECIMAL), whole_part.try_cast("long"))
+        .when(text.rlike(_NUMBER), with_exponent)
     )
 
 
 def parse_epoch(text: Column) -> Column:
     """Epoch seconds as an instant, floored to the second; null outside the years 1 to 9999."""
-    seconds = parse_double(text)
-    return F.when((seconds >= _FIRST_EPOCH) & (seconds < _END_EPOCH), F.timestamp_seconds(F.floor(seconds)))
+    seconds = F.floor(text.try_cast("double"))
+    return F.when(text.rlike(_NUMBER) & seconds.between(_FIRST_SECOND, _LAST_SECOND), F.timestamp_seconds(seconds))
 
 
 def parse_date(text: Column) -> Column:

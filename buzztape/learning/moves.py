@@ -49,7 +49,8 @@ def move_examples(days: DataFrame, bars: DataFrame, reports: DataFrame, rules: R
     )
     inputs = [F.coalesce(finite(value), F.lit(0.0)).alias(name) for name, value in _inputs(rules).items()]
     outcome = large_move_followed(rules).alias("big_move_followed")
-    return with_known_report(days.join(history, TICKER_DAY), reports).select(*TICKER_DAY, outcome, "settled_on", *inputs)
+    described = with_known_report(days.join(history, TICKER_DAY), reports)
+    return described.select(*TICKER_DAY, outcome, "settled_on", *inputs)
 
 
 def train_move_model(examples: DataFrame, path: str, split_date: date = DEFAULT_SPLIT_DATE) -> None:

@@ -147,3 +147,24 @@ def dynamic_spike_thresholds(days: DataFrame, percentile: int = 90, rules: Rules
             signals.prediction_result(F.col("is_dynamic_spike"), rules).alias("dynamic_result"),
         )
     )
+
+
+def trailing_spike_thresholds(
+    counts: DataFrame, history_days: int = 90, min_history_rows: int = 10, percentile: int = 90
+) -> DataFrame:
+    """Flag days that beat a percentile of the ticker's own recent mention days.
+
+    Unlike ``dynamic_spike_thresholds`` this sees only the past, so it can run live and be backtested fairly.
+    The threshold is a count that occurred; it is null, and nothing is flagged, while the history is too thin.
+    """
+    past = Window.partitionBy("ticker").orderBy(F.unix_date("post_date")).rangeBetween(-history_days, -1)
+    rows = F.array_size("history")
+    nearest_rank = F.ceil(rows * percentile / 100).cast("int")
+    threshold = F.when(rows >= min_history_rows, F.element_at("history", nearest_rank))
+    return counts.withColumn("history", F.sort_array(F.collect_list("mention_count").over(past))).select(
+        *TICKER_DAY,
+        "mention_count",
+        rows.alias("history_rows"),
+        threshold.alias("spike_threshold"),
+        flag(F.col("mention_count") > threshold).alias("is_trailing_spike"),
+    )

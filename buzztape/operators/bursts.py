@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from buzztape.config import DEFAULT_RULES, Rules
 from buzztape.functions.arithmetic import flag, percent, percent_change
 from buzztape.functions.dates import MICROS_PER_HOUR, SECONDS_PER_HOUR, shifted, time_slot, utc_date
-from buzztape.operators.mentions import TICKER_DAY
+from buzztape.functions.text import lower_words
+from buzztape.operators.mentions import TICKER_DAY, explode_ticker_set
 from buzztape.operators.prices import BAR_KEY, by_post_date
 from buzztape.operators.ranking import top_per_key
 from buzztape.operators.signals import is_spike
@@ -66,7 +67,9 @@ def six_hour_velocity(events: DataFrame) -> DataFrame:
     )
 
 
-def spike_episodes(counts: DataFrame, bars: DataFrame, max_gap_days: int = 3, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def spike_episodes(
+    counts: DataFrame, bars: DataFrame, max_gap_days: int = 3, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Neighbouring spike days joined into episodes, with the closes that bracket each one."""
     timeline = counts.where(is_spike(rules)).join(by_post_date(bars, "close"), TICKER_DAY, "full")
     day_no = F.col("day_no")
@@ -121,6 +124,26 @@ def spike_author_concentration(events: DataFrame, rules: Rules = DEFAULT_RULES)
     )
 
 
+def copied_title_spikes(posts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Tell spikes of original posts from those that one pasted title produced, whoever posted it.
+
+    Titles count as copies if their words agree apart from case. Only a digest of them is shuffled.
+    """
+    wording = F.unhex(F.md5(F.array_join(lower_words(F.col("title")), " ")))
+    spikes = (
+        explode_ticker_set(posts.withColumn("wording", wording))
+        .groupBy(*TICKER_DAY, "wording")
+        .count()
+        .groupBy(TICKER_DAY)
+        .agg(F.sum("count").alias("mention_count"), F.count("*").alias("titles"), F.max("count").alias("most_copies"))
+        .where(is_spike(rules))
+    )
+    mentions, titles = F.col("mention_count"), F.col("titles")
+    return spikes.withColumns(
+        {"copied_pct": percent(mentions - titles, mentions), "is_original": titles >= rules.spike_mentions}
+    )
+
+
 def early_warning_lead_time(
     events: DataFrame, bars: DataFrame, trading_days: DataFrame, notice_days: int = 2, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

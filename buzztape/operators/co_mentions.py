@@ -21,7 +21,8 @@ def ticker_sets(posts: DataFrame) -> DataFrame:
 
 
 def _posts_per_ticker(sets: DataFrame) -> DataFrame:
-    return sets.select(F.explode("tickers").alias("ticker"), "posts").groupBy("ticker").agg(F.sum("posts").alias("posts"))
+    members = sets.select(F.explode("tickers").alias("ticker"), "posts")
+    return members.groupBy("ticker").agg(F.sum("posts").alias("posts"))
 
 
 def _posts_per_pair(sets: DataFrame) -> DataFrame:

@@ -1,14 +1,15 @@
-"""What the log of post loads says about the past: versions, restated counts and damaged lists."""
+"""What the raw logs say about the past: versions, restated counts and prices, and damaged lists."""
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from buzztape.config import DEFAULT_RULES, Rules
-from buzztape.functions.arithmetic import flag
+from buzztape.functions.arithmetic import flag, percent_change
 from buzztape.functions.dates import utc_date
 from buzztape.functions.text import cashtags, decode_tickers, encode_tickers
 from buzztape.operators.mentions import TICKER_DAY, explode_ticker_set
 from buzztape.operators.posts import valid_posts, version_columns, with_ticker_flag
+from buzztape.operators.prices import BAR_KEY, BAR_VERSION_ORDER
 from buzztape.operators.ranking import greatest_per_key
 from buzztape.operators.series import MAX_SERIES_ROWS, by_series_length, with_neighbours, with_row_number
 
@@ -44,6 +45,10 @@ def _loads_with_validity(posts: DataFrame, sliced: bool) -> DataFrame:
     return with_neighbours(loads, "post_id", ["ingested_at"], _next_load, 1, sliced)
 
 
+def _flag_change(then: Column, now: Column) -> Column:
+    return F.when(then == now, "none").when(now, "gained").otherwise("lost")
+
+
 def post_version_history(raw_posts: DataFrame, max_series_rows: int = MAX_SERIES_ROWS) -> DataFrame:
     """Each post's versions with the period in which they stood. Loads that change nothing add none."""
     return by_series_length(valid_posts(raw_posts), "post_id", _versions, max_series_rows).select(
@@ -72,13 +77,37 @@ def mention_restatements(
     stood_then = (utc_date(F.col("ingested_at")) < reported_on) & ~flag(utc_date(F.col("valid_to")) < reported_on)
     was_spike = F.col("first_count") >= rules.spike_mentions
     is_spike = F.col("final_count") >= rules.spike_mentions
-    change = F.when(was_spike == is_spike, "none").when(is_spike, "gained").otherwise("lost")
     return (
         explode_ticker_set(loads)
         .groupBy(TICKER_DAY)
         .agg(F.count_if(stood_then).alias("first_count"), F.count_if(F.isnull("valid_to")).alias("final_count"))
         .where(F.col("first_count") != F.col("final_count"))
-        .withColumn("spike_change", change)
+        .withColumn("spike_change", _flag_change(was_spike, is_spike))
+    )
+
+
+def price_restatements(staged_prices: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The bars whose close or return a later load changed, and whether that made or unmade a big move."""
+    bar = F.struct(*BAR_VERSION_ORDER, "daily_return_pct").alias("bar")
+    # The winner of the earliest load is what stood before the first reload.
+    earliest = F.struct((-F.unix_micros("ingested_at")).alias("age"), bar)
+    first, final = F.col("first"), F.col("final")
+
+    def is_big(version: Column) -> Column:
+        return flag(F.abs(version["daily_return_pct"]) >= rules.big_move_pct)
+
+    return (
+        staged_prices.groupBy(BAR_KEY)
+        .agg(F.max(earliest)["bar"].alias("first"), F.max(bar).alias("final"))
+        .where((first["close"] != final["close"]) | ~first["daily_return_pct"].eqNullSafe(final["daily_return_pct"]))
+        .select(
+            *BAR_KEY,
+            first["close"].alias("first_close"),
+            final["close"].alias("final_close"),
+            percent_change(final["close"], first["close"]).alias("change_pct"),
+            final["ingested_at"].alias("restated_at"),
+            _flag_change(is_big(first), is_big(final)).alias("big_move_change"),
+        )
     )
 
 

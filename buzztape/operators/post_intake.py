@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from buzztape.config import DEFAULT_FORUM
 from buzztape.functions.arithmetic import percent, round_half_away
 from buzztape.functions.parsing import parse_epoch, parse_long
+from buzztape.functions.projection import computed_once
 from buzztape.functions.text import cashtags, encode_tickers
 from buzztape.operators.ranking import top_rows
 
@@ -49,19 +50,20 @@ def with_posting_time(export: DataFrame) -> DataFrame:
     return export.withColumn("created_utc", parse_epoch(F.col("created_utc")))
 
 
-def _count(cell: str) -> Column:
-    """A vote or comment count: 0 if the cell is empty, null if it is not a number."""
-    return F.when(F.col(cell) == "", 0).otherwise(parse_long(F.col(cell)))
+def _judged(export: DataFrame) -> DataFrame:
+    """Add the parsed ``votes`` and ``comments``, 0 for an empty cell, and a ``reject_reason`` if one is no number."""
 
+    def count(cell: str) -> Column:
+        return F.when(F.col(cell) != "", parse_long(F.col(cell))).otherwise(0)
 
-def _reject_reason() -> Column:
-    return F.when(_count("score").isNull(), "bad_score").when(_count("num_comments").isNull(), "bad_num_comments")
+    reason = F.when(F.isnull("votes"), "bad_score").when(F.isnull("comments"), "bad_num_comments")
+    counted = export.select("*", computed_once(votes=count("score"), comments=count("num_comments")))
+    return fill_missing(counted).withColumn("reject_reason", reason)
 
 
 def rejected_posts(export: DataFrame) -> DataFrame:
     """The rows that cannot be loaded, each with its ``reject_reason``."""
-    judged = fill_missing(export).withColumn("reject_reason", _reject_reason())
-    return judged.where(F.col("reject_reason").isNotNull())
+    return _judged(export).where(F.isnotnull("reject_reason")).select(*export.columns, "reject_reason")
 
 
 def conform_posts(export: DataFrame, forum: str = DEFAULT_FORUM, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -70,12 +72,12 @@ def conform_posts(export: DataFrame, forum: str = DEFAULT_FORUM, carry: tuple[st
         "post_id": F.col("id"),
         "subreddit": F.lit(forum),
         "body": F.lit(""),
-        "score": _count("score"),
-        "num_comments": _count("num_comments"),
+        "score": F.col("votes"),
+        "num_comments": F.col("comments"),
     }
     return (
-        fill_missing(export)
-        .where(_reject_reason().isNull())
+        _judged(export)
+        .where(F.isnull("reject_reason"))
         .transform(with_provenance)
         .transform(with_cashtags)
         .transform(with_ticker_json)
@@ -87,20 +89,14 @@ def conform_posts(export: DataFrame, forum: str = DEFAULT_FORUM, carry: tuple[st
 
 def post_load_audit(export: DataFrame) -> DataFrame:
     """One row that says how many export rows a load accepts and rejects, and why."""
-    bad_score, bad_comments = F.col("bad_score"), F.col("bad_comments")
-    accepted = ~(bad_score | bad_comments)
-    judged = with_posting_time(fill_missing(export)).select(
-        _count("score").isNull().alias("bad_score"),
-        _count("num_comments").isNull().alias("bad_comments"),
-        "created_utc",
-    )
-    return judged.agg(
+    accepted = F.isnull("reject_reason")
+    return with_posting_time(_judged(export)).agg(
         F.count("*").alias("rows_read"),
         F.count_if(accepted).alias("rows_loaded"),
-        F.count_if(~accepted).alias("rows_failed"),
-        F.count_if(bad_score).alias("bad_score_rows"),
-        F.count_if(bad_comments).alias("bad_comment_rows"),
-        F.count_if(accepted & F.col("created_utc").isNull()).alias("undated_rows"),
+        F.count("reject_reason").alias("rows_failed"),
+        F.count_if(F.isnull("votes")).alias("bad_score_rows"),
+        F.count_if(F.isnull("comments")).alias("bad_comment_rows"),
+        F.count_if(accepted & F.isnull("created_utc")).alias("undated_rows"),
         round_half_away(percent(F.count_if(accepted), F.count("*")), 1).alias("success_pct"),
     )
 

@@ -67,12 +67,11 @@ def with_engagement_flag(posts: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     return posts.withColumn("is_high_engagement", flag(F.col("score") >= rules.high_engagement_score))
 
 
-def staged_posts(raw_posts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The latest valid version of every post, with author, calendar and engagement fields."""
+def stage(current: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The ``current_posts`` with their author, calendar and engagement fields."""
     content = ["subreddit", "title", "body", "author", "score", "num_comments", "created_utc"]
     return (
-        current_posts(raw_posts)
-        .select("post_id", *content, "tickers_mentioned", "ingested_at")
+        current.select("post_id", *content, "tickers_mentioned", "ingested_at")
         .transform(with_clean_author, rules)
         .transform(with_post_calendar)
         .transform(with_ticker_flag)

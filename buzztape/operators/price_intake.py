@@ -2,52 +2,50 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buzztape.config import DEFAULT_PRICE_PERIOD
 from buzztape.functions.parsing import parse_date, parse_double, parse_long
+from buzztape.functions.projection import computed_once
 
 PRICE_COLUMNS = ["ticker", "price_date", "open", "high", "low", "close", "adj_close", "volume"]
 
 # How the vendor writes that it has no value.
 MISSING_CELLS = ("", "NaN")
 
-
-def _numbers() -> dict[str, Column]:
-    prices = {name: parse_double(F.col(name)) for name in ("open", "high", "low", "close")}
-    return {**prices, "volume": parse_long(F.col("volume"))}
+_PARSERS = {**dict.fromkeys(("open", "high", "low", "close"), parse_double), "volume": parse_long}
 
 
 def tracked_bars(feed: DataFrame, watchlist: DataFrame, period: tuple[date, date] = DEFAULT_PRICE_PERIOD) -> DataFrame:
     """The watchlist's bars from the period's start up to, not including, its end.
 
-    Adds ``price_date`` and a ``reject_reason``, which is null for a sound bar. A bar with an unreadable
-    date stays in, since it may well belong to the period.
+    Adds ``price_date``, the parsed ``numbers`` and a ``reject_reason``, which is null for a sound bar. A bar
+    with an unreadable date stays in, since it may well belong to the period.
     """
     start, end = period
     day = F.col("price_date")
+    numbers = F.struct(*[parse(F.col(cell)).alias(cell) for cell, parse in _PARSERS.items()])
     faults = [
-        F.when(~F.col(cell).isin(*MISSING_CELLS) & number.isNull(), f"bad_{cell}")
-        for cell, number in _numbers().items()
+        F.when(F.isnull(f"numbers.{cell}") & ~F.col(cell).isin(*MISSING_CELLS), f"bad_{cell}") for cell in _PARSERS
     ]
     return (
         feed.join(watchlist, "ticker", "left_semi")
-        .withColumn("price_date", parse_date(F.col("bar_date")))
-        .where(F.coalesce((day >= start) & (day < end), F.lit(True)))
+        .select("*", computed_once(price_date=parse_date(F.col("bar_date")), numbers=numbers))
+        .where(day.isNull() | ((day >= start) & (day < end)))
         .withColumn("reject_reason", F.coalesce(F.when(day.isNull(), "bad_date"), *faults))
     )
 
 
 def rejected_bars(tracked: DataFrame) -> DataFrame:
     """The tracked bars that cannot be loaded, as delivered, with their ``reject_reason``."""
-    return tracked.where(F.col("reject_reason").isNotNull()).drop("price_date")
+    return tracked.where(F.isnotnull("reject_reason")).drop("price_date", "numbers")
 
 
 def conform_bars(tracked: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """The sound tracked bars in the shape of raw prices. The vendor's close is already adjusted."""
-    typed = tracked.where(F.col("reject_reason").isNull()).withColumns(_numbers())
-    return typed.withColumn("adj_close", F.col("close")).select(*PRICE_COLUMNS, *carry)
+    sound = tracked.where(F.isnull("reject_reason")).select("ticker", "price_date", "numbers.*", *carry)
+    return sound.withColumn("adj_close", F.col("close")).select(*PRICE_COLUMNS, *carry)
 
 
 def price_load_audit(tracked: DataFrame, watchlist: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ Order = Sequence[Column | str]
 
 def has_long_series(rows: DataFrame, key: str, max_rows: int = MAX_SERIES_ROWS) -> bool:
     """Whether any key has more than ``max_rows`` rows. Runs one count over the key column."""
-    return (rows.groupBy(key).count().agg(F.max("count")).first()[0] or 0) > max_rows
+    return not _long_keys(rows, key, max_rows).isEmpty()
 
 
 def by_series_length(
@@ -31,7 +31,7 @@ def by_series_length(
 
     This suits a huge table of mostly short series, which should not pay for a few long ones.
     """
-    long_keys = materialize(rows.groupBy(key).count().where(F.col("count") > max_rows), "long-series")
+    long_keys = materialize(_long_keys(rows, key, max_rows), "long-series")
     if long_keys.isEmpty():
         return job(rows, False)
     short, long = rows.join(long_keys, key, "left_anti"), rows.join(long_keys, key, "left_semi")
@@ -87,6 +87,10 @@ def with_row_number(rows: DataFrame, key: str, order: Order, name: str, sliced:
     )
 
 
+def _long_keys(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
+    return rows.groupBy(key).count().where(F.col("count") > max_rows)
+
+
 def _slice(rows: DataFrame, key: str, order: Order) -> DataFrame:
     """Sort rows into slices of similar size and store them, so that the cuts cannot move on a retry."""
     # Equal rows are told apart by the partition they come from, which lets a cut fall between copies.

@@ -30,6 +30,7 @@ def _title_terms(posts: DataFrame, name_lengths: Column) -> DataFrame:
     """Every cashtag and word of each title, and every phrase that is as long as some company name."""
     title, way, length = F.col("title"), F.col("way"), F.col("length")
     tokens = F.when(way == _BY_CASHTAG, cashtags(title)).when(way == _BY_SYMBOL, words(title))
+    phrase = F.concat_ws(" ", F.slice("tokens", F.col("start"), length))
     return (
         posts.withColumn("way", F.explode(F.lit([_BY_CASHTAG, _BY_SYMBOL, _BY_NAME])))
         .withColumn("tokens", tokens.otherwise(lower_words(title)))
@@ -37,7 +38,7 @@ def _title_terms(posts: DataFrame, name_lengths: Column) -> DataFrame:
         .withColumn("length", F.explode("lengths"))
         .where(length <= F.array_size("tokens"))
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.array_size("tokens") - length + 1)))
-        .select("post_id", "post_date", "way", F.concat_ws(" ", F.slice("tokens", F.col("start"), length)).alias("term"))
+        .select("post_id", "post_date", "way", phrase.alias("term"))
     )
 
 
@@ -65,22 +66,29 @@ def plain_mentions(posts: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
-def daily_title_tone(posts: DataFrame, tone_words: DataFrame) -> DataFrame:
-    """The mood of each ticker-day. A title's tone is the summed weight of its words."""
-    negated = F.get("words", F.col("word_no") - 1).isin(*NEGATIONS)
-    weight = F.coalesce("weight", F.lit(0)).cast("long")
-    tone = F.col("tone")
+def _post_tones(posts: DataFrame, tone_words: DataFrame) -> DataFrame:
+    """Each post's day, ``tickers`` and ``tone``, the summed weight of its title's words."""
+    word_no, weight = F.col("word_no"), F.coalesce("weight", F.lit(0)).cast("long")
+    negated = F.get("words", word_no - 1).isin(*NEGATIONS).alias("negated")
+    # The tickers travel with the first word only, not with every word of a long title.
+    tickers = F.when(word_no.isNull() | (word_no == 0), F.col("tickers")).alias("tickers")
+    signed_weight = F.when(F.col("negated"), -weight).otherwise(weight)
     return (
-        with_ticker_set(posts)
-        .where(F.array_size("tickers") > 0)
-        .withColumn("words", lower_words(F.col("title")))
-        .select("post_id", "post_date", "tickers", "words", F.posexplode_outer("words").alias("word_no", "word"))
-        # A long list travels with the first word only, not with every word of a long title.
-        .select("post_id", "post_date", F.when(F.coalesce("word_no", F.lit(0)) == 0, F.col("tickers")).alias("tickers"), "word", negated.alias("negated"))
+        posts.withColumn("words", lower_words(F.col("title")))
+        .select("*", F.posexplode_outer("words").alias("word_no", "word"))
+        .select("post_id", "post_date", "word", negated, tickers)
         .join(tone_words, "word", "left")
         .where(F.isnotnull("tickers") | F.isnotnull("weight"))
         .groupBy("post_id", "post_date")
-        .agg(F.max("tickers").alias("tickers"), F.sum(F.when(F.col("negated"), -weight).otherwise(weight)).alias("tone"))
+        .agg(F.max("tickers").alias("tickers"), F.sum(signed_weight).alias("tone"))
+    )
+
+
+def daily_title_tone(posts: DataFrame, tone_words: DataFrame) -> DataFrame:
+    """The mood of each ticker-day. A post's whole tone counts for each of its tickers."""
+    tone = F.col("tone")
+    return (
+        _post_tones(with_ticker_set(posts).where(F.array_size("tickers") > 0), tone_words)
         .withColumn("ticker", F.explode("tickers"))
         .groupBy(TICKER_DAY)
         .agg(

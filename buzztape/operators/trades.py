@@ -1,34 +1,59 @@
-"""Backtests that buy at the close of a signal day. Costs and slippage are not modelled."""
+"""Backtests that buy at the close of a signal day."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buzztape.config import DEFAULT_RULES, RETURN_COLUMNS, Rules
+from buzztape.functions.arithmetic import percent_change
 from buzztape.operators.anomalies import HIGH_ANOMALY
 from buzztape.operators.distributions import with_weight_below
 from buzztape.operators.prices import bars_by_date
 from buzztape.operators.signals import is_spike
 
 
-def spike_trade_returns(days: DataFrame) -> DataFrame:
-    """The results of buying every signal and selling at each horizon, by strategy and year."""
+def signal_trades(days: DataFrame) -> DataFrame:
+    """One row per signal day, ``strategy`` that buys it and horizon at which its ``gain`` is known."""
     strategies = F.array(
         F.when(F.col("is_mention_spike"), "every_spike"),
         F.when(F.col("anomaly_level") == HIGH_ANOMALY, "high_anomaly"),
     )
     exits = [
-        F.struct(F.lit(bars).alias("horizon_days"), F.col(name).alias("gain"))
-        for bars, name in RETURN_COLUMNS.items()
+        F.struct(F.lit(bars).alias("horizon_days"), F.col(name).alias("gain")) for bars, name in RETURN_COLUMNS.items()
     ]
-    keys = ["strategy", "horizon_days", "trade_year"]
-    histogram = (
+    return (
         days.withColumn("strategy", F.explode(strategies))
         .where(F.isnotnull("strategy"))
         .select("strategy", F.year("post_date").alias("trade_year"), F.inline(F.array(*exits)))
         .where(F.isnotnull("gain"))
-        .groupBy(*keys, "gain")
-        .count()
     )
+
+
+def spike_trade_costs(days: DataFrame, costs_bps: Sequence[int] = (0, 10, 25, 50, 100)) -> DataFrame:
+    """What is left of each strategy when fees and slippage take some basis points on buying and on selling.
+
+    ``break_even_bps`` is the cost at which the mean return is zero; it is negative for a losing strategy.
+    """
+    growth, cost = 1 + F.col("gain") / 100, F.col("cost_bps") / 10_000
+    net = percent_change(growth * (1 - cost), 1 + cost)
+    return (
+        signal_trades(days)
+        .withColumn("cost_bps", F.explode(F.lit(list(costs_bps))))
+        .groupBy("strategy", "horizon_days", "cost_bps")
+        .agg(
+            F.count("*").alias("trades"),
+            F.count_if(net > 0).alias("winners"),
+            F.avg(net).alias("avg_net_return_pct"),
+            ((F.avg(growth) - 1) / (F.avg(growth) + 1) * 10_000).alias("break_even_bps"),
+        )
+    )
+
+
+def spike_trade_returns(days: DataFrame) -> DataFrame:
+    """The results of buying every signal and selling at each horizon without costs, by strategy and year."""
+    keys = ["strategy", "horizon_days", "trade_year"]
+    histogram = signal_trades(days).groupBy(*keys, "gain").count()
     gain, trades, below = F.col("gain"), F.col("count"), F.col("weight_below")
     in_the_middle = F.col("total_weight").between(2 * below, 2 * (below + trades))
     return (

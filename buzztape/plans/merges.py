@@ -4,6 +4,7 @@ A merge first stores what it is going to do with each delivered row, and then ap
 commit. It writes only the rows that change, and shuffles only the stored rows whose keys were delivered.
 """
 
+from dataclasses import replace
 from datetime import UTC, date, datetime
 from uuid import uuid4
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from buzztape.config import DEFAULT_FORUM, DEFAULT_PRICE_PERIOD, DEFAULT_RULES, Rules
 from buzztape.operators.post_intake import conform_posts, rejected_posts
-from buzztape.operators.posts import staged_posts
+from buzztape.operators.posts import current_posts, stage
 from buzztape.operators.price_intake import conform_bars, rejected_bars, tracked_bars
 from buzztape.operators.prices import BAR_KEY, BAR_VALUES, winning_bars
 from buzztape.plans.loads import REJECTED_BARS, REJECTED_POSTS, stamp
@@ -44,6 +45,15 @@ def seed_current_prices(models: Models, target: Warehouse) -> None:
     current_prices_table(target).replace(models.latest_prices.select(*BAR_KEY, *BAR_VALUES))
 
 
+def over_merged_tables(models: Models, warehouse: Warehouse) -> Models:
+    """The models read from the current posts and bars instead of the raw history."""
+    # With one bar per day the load time decides nothing, so it is not stored.
+    as_raw = {"adj_close": F.col("close"), "ingested_at": F.lit(None).cast("timestamp")}
+    bars = current_prices_table(warehouse).read().withColumns(as_raw)
+    merged = models.replacing(raw_posts=current_posts_table(warehouse).read(), raw_prices=bars)
+    return replace(merged, posts_are_current=True)
+
+
 def merge_posts(
     export: DataFrame,
     target: Warehouse,
@@ -57,7 +67,7 @@ def merge_posts(
     target.table(REJECTED_POSTS).append(stamp(rejected_posts(export), loaded_at), label)
 
     table = current_posts_table(target)
-    delivered = staged_posts(stamp(conform_posts(export, forum), loaded_at), rules)
+    delivered = stage(current_posts(stamp(conform_posts(export, forum), loaded_at)), rules)
     content = F.struct(*COMPARED_POST_COLUMNS)
     action = F.when(F.isnull("stored"), "inserted").when(F.col("stored") == content, "unchanged")
     decided = _with_stored(delivered, table, content.alias("stored"), label)

@@ -10,6 +10,7 @@ and bar once however often it was loaded.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from typing import Self
 
@@ -21,15 +22,18 @@ from buzztape.operators.series import MAX_SERIES_ROWS, has_long_series
 from buzztape.sources.inputs import read_table
 
 
+@dataclass(frozen=True, eq=False)
 class Models:
-    """Every model as a lazy DataFrame. ``table`` looks up an input table by name when it is needed."""
+    """Every model as a lazy DataFrame.
 
-    def __init__(
-        self, table: Callable[[str], DataFrame], rules: Rules = DEFAULT_RULES, max_series_rows: int = MAX_SERIES_ROWS
-    ):
-        self.table = table
-        self.rules = rules
-        self.max_series_rows = max_series_rows
+    ``table`` looks up an input table by name when it is first needed. Set ``posts_are_current`` if the
+    posts already are one valid row each, which spares the only shuffle as large as they are.
+    """
+
+    table: Callable[[str], DataFrame]
+    rules: Rules = DEFAULT_RULES
+    max_series_rows: int = MAX_SERIES_ROWS
+    posts_are_current: bool = False
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> Self:
@@ -43,9 +47,13 @@ class Models:
 
     def replacing(self, **tables: DataFrame) -> Self:
         """The same models with some input tables swapped for other rows."""
-        return type(self)(
-            lambda name: tables[name] if name in tables else self.table(name), self.rules, self.max_series_rows
-        )
+        return replace(self, table=lambda name: tables[name] if name in tables else self.table(name))
+
+    def current_posts(self, through: str = "body") -> DataFrame:
+        """Each post's standing version, with the version columns up to ``through``."""
+        if self.posts_are_current:
+            return self.raw_posts.select("post_id", *posts.version_columns(through))
+        return posts.current_posts(self.raw_posts, through)
 
     @cached_property
     def raw_posts(self) -> DataFrame:
@@ -62,7 +70,7 @@ class Models:
 
     @cached_property
     def staged_posts(self) -> DataFrame:
-        return posts.staged_posts(self.raw_posts, self.rules)
+        return posts.stage(self.current_posts(), self.rules)
 
     @cached_property
     def staged_prices(self) -> DataFrame:
@@ -71,7 +79,7 @@ class Models:
     @cached_property
     def narrow_posts(self) -> DataFrame:
         """The staged versions without author, forum and body, which counting mentions never needs."""
-        return posts.current_posts(self.raw_posts, through="tickers_mentioned")
+        return self.current_posts(through="tickers_mentioned")
 
     @cached_property
     def ticker_mentions(self) -> DataFrame:
@@ -112,7 +120,7 @@ class Models:
 
     @cached_property
     def mention_events(self) -> DataFrame:
-        return mentions.mention_events(posts.current_posts(self.raw_posts, through="author"), self.rules)
+        return mentions.mention_events(self.current_posts(through="author"), self.rules)
 
     @cached_property
     def narrow_events(self) -> DataFrame:

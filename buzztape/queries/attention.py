@@ -17,6 +17,11 @@ def dynamic_spike_thresholds(spark: SparkSession, folder: str) -> DataFrame:
     return anomalies.dynamic_spike_thresholds(Models.read(spark, folder).signal_days)
 
 
+def trailing_spike_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+    """Days that beat the 90th percentile of their ticker's previous ninety days, without hindsight."""
+    return anomalies.trailing_spike_thresholds(Models.read(spark, folder).daily_counts)
+
+
 def calendar_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's mentions against the seven calendar days before it."""
     return anomalies.calendar_anomaly_scores(Models.read(spark, folder).daily_counts)
@@ -44,6 +49,11 @@ def spike_author_concentration(spark: SparkSession, folder: str) -> DataFrame:
     return bursts.spike_author_concentration(Models.read(spark, folder).mention_events)
 
 
+def copied_title_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each spike consists of copies of the same title."""
+    return bursts.copied_title_spikes(Models.read(spark, folder).narrow_posts)
+
+
 def plain_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """Daily mentions of listed companies, including bare symbols and names that cashtags miss."""
     models = Models.read(spark, folder)

@@ -56,3 +56,8 @@ def post_version_history(spark: SparkSession, folder: str) -> DataFrame:
 def mention_restatements(spark: SparkSession, folder: str) -> DataFrame:
     """The daily counts and spikes that late or edited posts changed after the fact."""
     return history.mention_restatements(read_table(spark, folder, "raw_posts"))
+
+
+def price_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """The bars that later loads changed, and the big moves that appeared or vanished with them."""
+    return history.price_restatements(Models.read(spark, folder).staged_prices)

@@ -51,7 +51,9 @@ def warehouse_metrics(spark: SparkSession, folder: str) -> DataFrame:
     mentions = materialize(models.ticker_mentions, "mentions")
     panel = models.panel_of(mentions)
     anomalies = anomaly_detection(panel, sliced=models.sliced)
-    return reports.warehouse_metrics(models.raw_posts, models.raw_prices, models.staged_prices, mentions, panel, anomalies)
+    return reports.warehouse_metrics(
+        models.raw_posts, models.raw_prices, models.staged_prices, mentions, panel, anomalies
+    )
 
 
 def attention_rollup(spark: SparkSession, folder: str) -> DataFrame:

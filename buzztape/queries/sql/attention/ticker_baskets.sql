@@ -14,5 +14,7 @@ members AS (SELECT ticker, min(near) AS basket, count(DISTINCT near) AS basket_s
 SELECT *, (SELECT count(*) FROM linked WHERE near = ticker) AS links
 FROM members
 JOIN (
-    SELECT basket, count(DISTINCT post_id) AS basket_posts FROM members JOIN mention_events USING (ticker) GROUP BY basket
+    SELECT basket, count(DISTINCT post_id) AS basket_posts
+    FROM members JOIN mention_events USING (ticker)
+    GROUP BY basket
 ) USING (basket)

@@ -9,6 +9,7 @@ SELECT
     min((later.close - bar.close) / bar.close * 100) AS worst_return_pct
 FROM signal_days AS days
 JOIN numbered_bars AS bar ON bar.ticker = days.ticker AND bar.price_date = post_date
-LEFT JOIN numbered_bars AS later ON later.ticker = bar.ticker AND later.bar_no BETWEEN bar.bar_no + 1 AND bar.bar_no + 10
+LEFT JOIN numbered_bars AS later
+    ON later.ticker = bar.ticker AND later.bar_no BETWEEN bar.bar_no + 1 AND bar.bar_no + 10
 WHERE divergence_signal <> 'NORMAL'
 GROUP BY ALL

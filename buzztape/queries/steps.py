@@ -50,7 +50,7 @@ def read_posts_csv(spark: SparkSession, folder: str) -> DataFrame:
 def read_price_bars(spark: SparkSession, folder: str) -> DataFrame:
     """The landed bars that a load picks for the watchlist and period, each with its fault if it has one."""
     source = landing.land_price_feed(read_table(spark, folder, "price_feed"), scratch_folder(spark, "landed"))
-    return _tracked(spark, folder, read_price_feed(spark, source))
+    return _tracked(spark, folder, read_price_feed(spark, source)).drop("numbers")
 
 
 def append_raw_posts(spark: SparkSession, folder: str) -> DataFrame:
@@ -232,7 +232,8 @@ def move_flags(spark: SparkSession, folder: str) -> DataFrame:
 def join_mentions_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Mention days paired with their bars, before any signal is derived."""
     models = Models.read(spark, folder)
-    return signals.join_mentions_prices(models.ticker_mentions, models.ordered_movements, models.sliced).drop("position")
+    paired = signals.join_mentions_prices(models.ticker_mentions, models.ordered_movements, models.sliced)
+    return paired.drop("position")
 
 
 def mention_spike(spark: SparkSession, folder: str) -> DataFrame:
@@ -274,7 +275,8 @@ def anomaly_level(spark: SparkSession, folder: str) -> DataFrame:
 
 def anomaly_predictive(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each mention day was unusual and a large move followed."""
-    return anomalies.with_anomaly_outcome(_baselines(spark, folder).select(*TICKER_DAY, "mention_ratio", "return_3d_pct"))
+    days = _baselines(spark, folder).select(*TICKER_DAY, "mention_ratio", "return_3d_pct")
+    return anomalies.with_anomaly_outcome(days)
 
 
 # Sections of the scorecard

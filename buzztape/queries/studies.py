@@ -33,6 +33,11 @@ def spike_trade_returns(spark: SparkSession, folder: str) -> DataFrame:
     return trades.spike_trade_returns(Models.read(spark, folder).signal_days)
 
 
+def spike_trade_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """The returns of buying every signal after trading costs, and the cost at which the edge is gone."""
+    return trades.spike_trade_costs(Models.read(spark, folder).signal_days)
+
+
 def compounded_spike_trades(spark: SparkSession, folder: str) -> DataFrame:
     """The equity curve of trading spikes with one position per ticker at a time."""
     models = Models.read(spark, folder)

@@ -11,6 +11,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default 96-bit encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Builds and micro-batches repeat more generated classes than the default cache holds, and a class
+    # loader per session would have every restarted stream compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression dominates the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -17,12 +17,13 @@ CSV_DIALECT = {
 }
 
 # The largest file that is left to a single task.
-MAX_UNSPLIT_BYTES = 512 * 2**20
+MAX_UNSPLIT_BYTES = 256 * 2**20
 
 _CELL = r'(?:"(?:[^"]++|"")*+"|[^",\n]*+)'
 _WELL_QUOTED = rf"\A{_CELL}(?:,{_CELL})*+\z"
-_COMPRESSED = r"\.(gz|deflate|lz4|snappy|zst|zstd)\z"
-_FILE = ["source_path", "source_name"]
+_UNSPLITTABLE = r"\.(gz|deflate|lz4|snappy|zst|zstd)\z"
+
+_FILE, _BLOCK = ["source_path"], ["source_path", "block"]
 
 
 def read_csv(
@@ -32,91 +33,91 @@ def read_csv(
     optional: Sequence[str] = (),
     split_above: int | None = MAX_UNSPLIT_BYTES,
 ) -> DataFrame:
-    """The wanted columns, in whatever order the header has them, with ``source_path`` and ``source_name``.
+    """The wanted columns, wherever the header has them, and the ``source_path`` of each row's file.
 
     The files of one read must share a header. One that differs fails the read, since it would otherwise
-    put values into the wrong columns. Spark gives each file with quoted line breaks to a single task;
-    if one is larger than ``split_above`` bytes, the files are cut into blocks and read in parallel.
+    put values into the wrong columns. Spark gives each file with quoted line breaks to a single task,
+    so files of more than ``split_above`` bytes are cut into blocks and read in parallel instead.
     """
-    header = _header(spark, source) or required
+    lines = spark.read.text(source, lineSep="\n")
+    header = _header(lines) or required
     if missing := [name for name in required if name not in header]:
         raise ValueError(f"the files in {source} lack the columns {missing}")
     schema = StructType([StructField(name, StringType()) for name in header])
-    wanted = [*required, *(name for name in optional if name in header)]
+    wanted = [*required, *(name for name in optional if name in header), "source_path"]
 
-    if split_above is not None and _has_file_above(spark, source, split_above):
-        return _read_in_blocks(spark, source, schema).select(*wanted, *_FILE)
-    origin = [F.col("_metadata.file_path").alias("source_path"), F.col("_metadata.file_name").alias("source_name")]
-    return spark.read.options(**CSV_DIALECT).csv(source, schema, enforceSchema=False).select(*wanted, *origin)
+    rows = spark.read.options(**CSV_DIALECT).csv(source, schema, enforceSchema=False)
+    rows = rows.withColumn("source_path", F.col("_metadata.file_path"))
+    if split_above is not None:
+        oversized = (F.col("_metadata.file_size") > split_above) & ~F.col("_metadata.file_name").rlike(_UNSPLITTABLE)
+        # A filter on file metadata is settled from the listing, without opening the other files.
+        if not lines.where(oversized).isEmpty():
+            in_blocks = _read_in_blocks(lines.where(oversized), schema)
+            return rows.where(~oversized).select(wanted).union(in_blocks.select(wanted))
+    return rows.select(wanted)
 
 
-def _header(spark: SparkSession, source: str | list[str]) -> list[str] | None:
+def _header(lines: DataFrame) -> list[str] | None:
     """The column names in the first line of one of the files."""
-    opening_lines = spark.read.text(source).where(F.col("_metadata.file_block_start") == 0)
-    first = opening_lines.where(F.col("value") != "").first()
+    first = lines.where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != "")).first()
     return next(csv.reader([first.value])) if first else None
 
 
-def _has_file_above(spark: SparkSession, source: str | list[str], size: int) -> bool:
-    """Whether an uncompressed file is larger than this. Only the listing is read."""
-    files = spark.read.format("binaryFile").load(source)
-    return files.where((F.col("length") > size) & ~F.col("path").rlike(_COMPRESSED)).count() > 0
-
-
-def _read_in_blocks(spark: SparkSession, source: str | list[str], schema: StructType) -> DataFrame:
-    """Parse the records of ``_records``. A stray quote would shift their bounds, so it fails the read."""
-    text = F.regexp_replace("text", r"\r\z", "")
+def _read_in_blocks(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Parse the ``_records`` of these lines. A stray quote would shift their bounds, so it fails the read."""
 
     def fail(problem: str) -> Column:
-        return F.raise_error(F.concat("source_path", F.lit(problem)))
+        return F.raise_error(F.concat("source_path", F.lit(f" has {problem}")))
 
-    checked = F.when(text.rlike(_WELL_QUOTED), text).otherwise(fail(" has a stray quote and cannot be split"))
+    text = F.regexp_replace("text", r"\r\z", "")
+    checked = F.when(text.rlike(_WELL_QUOTED), text).otherwise(fail("a stray quote and cannot be split"))
     cells = F.from_csv(checked, schema.toDDL(), {"escape": CSV_DIALECT["escape"]})
     same_header = F.translate(text, '"', "") == ",".join(schema.names)
-    is_data = F.when(~F.col("is_header"), text != "").when(same_header, False).otherwise(fail(" has another header"))
-    return _records(spark, source).where(is_data).select(*_FILE, cells.alias("cells")).select(*_FILE, "cells.*")
+    is_data = F.when(~F.col("is_header"), text != "").when(same_header, False).otherwise(fail("another header"))
+    return _records(lines).where(is_data).select(*_FILE, cells.alias("cells")).select(*_FILE, "cells.*")
 
 
-def _records(spark: SparkSession, source: str | list[str]) -> DataFrame:
+def _records(lines: DataFrame) -> DataFrame:
     """The ``text`` of each record, put together from lines that many tasks read.
 
     A line starts a record exactly if an even number of quotes precedes it in its file. That count is the
     total of the earlier blocks plus a running sum within the block. Only the pieces of records that
     cross a block's edge are brought together per file.
     """
-    block = [*_FILE, "block"]
-    lines = spark.read.text(source, lineSep="\n").select(
+    quotes = F.col("quotes")
+    placed = lines.select(
         F.col("_metadata.file_path").alias("source_path"),
-        F.col("_metadata.file_name").alias("source_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
         F.col("value").alias("text"),
-        F.regexp_count("value", F.lit('"')).alias("quotes"),
+        (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))).alias("quotes"),
     )
-    in_file, in_block = Window.partitionBy(_FILE).orderBy("block", "line"), Window.partitionBy(block).orderBy("line")
-    blocks = lines.groupBy(block).agg(F.sum("quotes").alias("quotes"), F.lit(0).alias("line"))
-    carried = blocks.select(*block, (F.sum("quotes").over(in_file) - F.col("quotes")).alias("carried"))
-    through = F.col("carried") + F.sum("quotes").over(in_block)
-    marked = lines.join(carried, block).withColumns(
+    carried = (F.sum(quotes).over(Window.partitionBy(_FILE).orderBy("block")) - quotes).alias("carried")
+    blocks = placed.groupBy(_BLOCK).agg(F.sum(quotes).alias("quotes")).select(*_BLOCK, carried)
+
+    in_block = Window.partitionBy(_BLOCK).orderBy("line")
+    so_far = F.col("carried") + F.sum(quotes).over(in_block)
+    marked = placed.join(blocks, _BLOCK).withColumns(
         {
-            "starts": (through - F.col("quotes")) % 2 == 0,
-            "ends": through % 2 == 0,
+            "starts": (so_far - quotes) % 2 == 0,
+            "ends": so_far % 2 == 0,
             "is_header": (F.col("block") == 0) & (F.row_number().over(in_block) == 1),
         }
     )
-    pieces = _join_lines(marked, block)
+    pieces = _join_lines(marked, _BLOCK)
     whole = F.col("starts") & F.col("ends")
     return pieces.where(whole).unionByName(_join_lines(pieces.where(~whole), _FILE))
 
 
 def _join_lines(lines: DataFrame, scope: list[str]) -> DataFrame:
     """Within each scope, append every line that does not start a record to the one before it."""
+    marks = ["starts", "ends", "is_header"]
     record = F.count_if("starts").over(Window.partitionBy(scope).orderBy("block", "line"))
-    parts = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
-    joined = (
+    parts = F.sort_array(F.collect_list(F.struct("block", "line", "text"))).alias("parts")
+    first = [F.col("parts")[0][name].alias(name) for name in ("block", "line")]
+    return (
         lines.withColumn("record", record)
         .groupBy(*scope, "record")
-        .agg(parts.alias("parts"), *[F.bool_or(name).alias(name) for name in ("starts", "ends", "is_header")])
+        .agg(parts, *[F.bool_or(name).alias(name) for name in marks])
+        .select(*_FILE, *first, F.array_join("parts.text", "\n").alias("text"), *marks)
     )
-    first = [F.col("parts")[0][name].alias(name) for name in ("block", "line")]
-    return joined.select(*_FILE, *first, F.array_join("parts.text", "\n").alias("text"), "starts", "ends", "is_header")

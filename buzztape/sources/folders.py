@@ -1,10 +1,15 @@
 """The few folder operations the jobs need, on any file system that Spark can reach."""
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+def _java(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    located = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -19,7 +24,12 @@ def children(spark: SparkSession, path: str) -> list[str]:
     file_system, located = _locate(spark, path)
     if not file_system.exists(located):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(located))
+    # The paths cross from the JVM as one "{a,b}" string, since a call per entry is slow for long listings.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(located))
+    if not paths:
+        return []
+    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(entry[:-1] for entry in listing.split(f"{paths[0].getParent()}/")[1:])
 
 
 def publish(spark: SparkSession, draft: str, target: str) -> None:

@@ -39,7 +39,7 @@ def read_post_export(
     An export is named after its file, unless its rows carry an ``export_file`` column.
     """
     rows = read_csv(spark, source, schemas.EXPORT_COLUMNS, ["export_file"], split_above)
-    file_name = F.url_decode(F.replace("source_name", F.lit("+"), F.lit("%2B")))
+    file_name = F.url_decode(F.replace(F.substring_index("source_path", "/", -1), F.lit("+"), F.lit("%2B")))
     export = F.col("export_file") if "export_file" in rows.columns else file_name
     return rows.select(*schemas.EXPORT_COLUMNS, export.alias("export_file"), "source_path")
 

@@ -1,6 +1,8 @@
 """Compare Spark results with each other and with SQL run in DuckDB."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -21,6 +23,13 @@ def run_sql(folder: str | Path, statement: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
 def _types(table: pa.Table) -> list[tuple[str, str]]:
     return [(f.name, "timestamp" if pa.types.is_timestamp(f.type) else str(f.type)) for f in table.schema]
 

@@ -13,7 +13,10 @@ from tests.comparison import assert_same_rows
 
 POSTS = [*chatter("A", [10, 1]), *chatter("STILL", [2]), post("moved", "GONE"), post("odd", tickers_mentioned="[null]")]
 BARS = bars("A", [100.0, 100.0, 100.0])
-LATER_POSTS = [post("moved", "NEW", on=1, ingested_at=at(20)), post("odd", tickers_mentioned="[null,null]", ingested_at=at(20))]
+LATER_POSTS = [
+    post("moved", "NEW", on=1, ingested_at=at(20)),
+    post("odd", tickers_mentioned="[null,null]", ingested_at=at(20)),
+]
 LATER_BARS = [bar("A", 3, 120.0, ingested_at=at(20))]
 
 
@@ -23,7 +26,13 @@ def assert_marts_match(warehouse, models) -> None:
 
 
 def test_every_check_can_fail(spark):
-    posts = [post(None), post("a", title=None), post("a", subreddit=None), post("b", subreddit="pics"), post("c", subreddit="pics")]
+    posts = [
+        post(None),
+        post("a", title=None),
+        post("a", subreddit=None),
+        post("b", subreddit="pics"),
+        post("c", subreddit="pics"),
+    ]
     prices = [bar(None, 0), bar("A", 0, None, price_date=None)]
     report = quality_report(frame(spark, "raw_posts", posts), frame(spark, "raw_prices", prices))
     assert values(report, "failures", "passed") == [(1, False)] * 8
@@ -57,7 +66,9 @@ def test_a_failed_check_leaves_the_marts_alone_until_the_strays_are_quarantined(
 
     assert not build.checked_build(build.quarantine_stray_posts(models, warehouse), warehouse, "second").failed
     assert values(warehouse.mart("ticker_scorecard").read(), "ticker") == ["A"]
-    assert values(warehouse.table("quarantined_posts").read(), "post_id", "reject_reason") == [("b", "unaccepted_forum")]
+    assert values(warehouse.table("quarantined_posts").read(), "post_id", "reject_reason") == [
+        ("b", "unaccepted_forum")
+    ]
     results = warehouse.table("check_results").read().groupBy("build", "passed").count()
     assert values(results, *results.columns) == [("first", False, 1), ("first", True, 7), ("second", True, 8)]
 

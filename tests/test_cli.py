@@ -14,7 +14,7 @@ from tests.builders import at, delivery, post, values, write_folder
 @pytest.fixture
 def run(spark, warehouse, monkeypatch):
     """Run a command on the test's warehouse and session."""
-    monkeypatch.setattr("buzztape.cli.build_session", lambda master: spark)
+    monkeypatch.setattr("buzztape.cli.build_session", lambda master, settings: spark)
     return lambda command, *arguments: main([command, warehouse.root, *map(str, arguments)])
 
 
@@ -28,7 +28,9 @@ def posts_file(tmp_path):
 @pytest.fixture
 def bars_file(tmp_path):
     path = tmp_path / "bars.csv"
-    path.write_text("ticker,bar_date,open,high,low,close,volume\nGME,2021-03-01,100,120,90,112.5,7\nX,2021-03-01,1,1,1,1,1\n")
+    path.write_text(
+        "ticker,bar_date,open,high,low,close,volume\nGME,2021-03-01,100,120,90,112.5,7\nX,2021-03-01,1,1,1,1,1\n"
+    )
     return path
 
 
@@ -70,12 +72,14 @@ def test_the_first_merge_starts_from_the_raw_history(run, warehouse, posts_file,
     run("merge-prices", bars_file, "--raw", raw, "--format", "csv", "--watchlist", f"{raw}/watchlist.parquet")
     assert values(merges.current_posts_table(warehouse).read(), "post_id") == ["a", "old"]
     assert values(merges.current_prices_table(warehouse).read(), "ticker") == ["X"]
+    run("build", "--merged")
+    assert values(warehouse.mart("ticker_scorecard").read(), "ticker", "total_mentions") == [("GME", 1)]
 
 
 def test_a_folder_of_json_deliveries_raises_an_alert(run, warehouse, tmp_path):
     (tmp_path / "feed").mkdir()
     lines = [json.dumps(delivery(n, at(0, n)), default=lambda instant: instant.isoformat()) for n in range(10)]
     (tmp_path / "feed" / "part.json").write_text("\n".join(lines))
-    run("ingest-feed", tmp_path / "feed", "--format", "json")
+    run("ingest-feed", tmp_path / "feed", "--feed-format", "json")
     run("follow", "spike_alerts")
     assert values(SpikeAlerts(warehouse).result(), "ticker", "alert_at") == [("AAA", at(0, 9, 1))]

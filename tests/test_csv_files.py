@@ -10,6 +10,7 @@ from buzztape.sources.csv_files import read_csv
 from buzztape.sources.inputs import read_post_export
 from buzztape.sources.landing import land_post_export
 from tests.builders import export_row, frame, values
+from tests.comparison import plan_of
 
 both_ways = pytest.mark.parametrize("split_above", [None, 0], ids=["whole", "in_blocks"])
 
@@ -23,7 +24,8 @@ def small_blocks(spark):
     return session
 
 
-def awkward_texts(count: int, pieces=('"', '""', ",", "\n", "\n\n", " ", "\\", "#", "🚀", "word", "\t", "NA")) -> list[str]:
+def awkward_texts(count: int) -> list[str]:
+    pieces = ['"', '""', ",", "\n", "\n\n", " ", "\\", "#", "🚀", "word", "\t", "NA"]
     dice = Random(count)
     return ["".join(dice.choices(pieces, k=dice.choice([0, 1, 2, 5, 9, 9, 400]))) for _ in range(count)]
 
@@ -34,7 +36,7 @@ def cells(rows, *columns) -> list:
 
 @both_ways
 def test_landed_text_comes_back_unchanged(small_blocks, tmp_path, split_above):
-    titles = [*awkward_texts(80), "a\r\nb", "\r", "ends\r", "\x00", "﻿marked"]
+    titles = [*awkward_texts(80), "a\r\nb", "\r", "ends\r", "\x00", "\ufeffmarked"]
     export = frame(small_blocks, "post_export", [export_row(title, title=title) for title in titles])
     loaded = read_post_export(small_blocks, land_post_export(export.coalesce(2), str(tmp_path / "csv")), split_above)
     assert cells(loaded, "id", "title") == sorted((title, title) for title in titles)
@@ -46,16 +48,21 @@ def test_files_of_other_tools_are_read_by_name(small_blocks, tmp_path, split_abo
     texts = awkward_texts(60)
     with open(tmp_path / "export.csv", "w", newline="", encoding="utf-8-sig") as file:
         writer = csv.writer(file, lineterminator=line_end)
-        writer.writerows([("b", "", "other.column", "a"), *((text, "", "x", f"{n:02}") for n, text in enumerate(texts)), ()])
+        writer.writerows(
+            [("b", "", "other.column", "a"), *((text, "", "x", f"{n:02}") for n, text in enumerate(texts)), ()]
+        )
     rows = read_csv(small_blocks, str(tmp_path), ["a", "b"], split_above=split_above)
-    assert cells(rows, "a", "b", "source_name") == [(f"{n:02}", text, "export.csv") for n, text in enumerate(texts)]
+    origin = f"file:{tmp_path}/export.csv"
+    assert cells(rows, "a", "b", "source_path") == [(f"{n:02}", text, origin) for n, text in enumerate(texts)]
 
 
-def test_a_large_file_is_spread_over_tasks(small_blocks, tmp_path):
-    (tmp_path / "export.csv").write_text("a\n" + '"two\nlines"\n' * 500)
-    plan = read_csv(small_blocks, str(tmp_path), ["a"], split_above=1000)._jdf.queryExecution().executedPlan().toString()
-    assert "FileScan text" in plan
-    assert "FileScan csv" not in plan
+def test_only_the_oversized_files_are_read_in_blocks(small_blocks, tmp_path):
+    (tmp_path / "large.csv").write_text("a\n" + '"two\nlines"\n' * 500)
+    (tmp_path / "small.csv").write_text('a\n5" disk\n')
+    rows = read_csv(small_blocks, str(tmp_path), ["a"], split_above=1000)
+    assert cells(rows, "a") == ['5" disk', *["two\nlines"] * 500]
+    assert "Scan text" in plan_of(rows)
+    assert "Scan text" not in plan_of(read_csv(small_blocks, str(tmp_path), ["a"]))
 
 
 def test_compressed_files_are_read_whole(spark, tmp_path):

@@ -34,7 +34,9 @@ def results(request, spark, folder) -> Iterator[dict[str, Future]]:
     tests = [item for item in request.session.items if item.originalname == "test_query_matches_its_definition"]
     selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
     pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(lambda query: query(spark.newSession(), folder).toArrow(), QUERIES[name]) for name in selected}
+    yield {
+        name: pool.submit(lambda query: query(spark.newSession(), folder).toArrow(), QUERIES[name]) for name in selected
+    }
     pool.shutdown(cancel_futures=True)
 
 
@@ -57,7 +59,9 @@ def test_only_estimates_and_learned_models_lack_a_definition():
     }
 
 
-@pytest.mark.parametrize("other", [{"a": [1.0, 2.001]}, {"a": [1.0, None]}, {"a": [1.0]}, {"a": [1, 2]}, {"b": [1.0, 2.0]}])
+@pytest.mark.parametrize(
+    "other", [{"a": [1.0, 2.001]}, {"a": [1.0, None]}, {"a": [1.0]}, {"a": [1, 2]}, {"b": [1.0, 2.0]}]
+)
 def test_the_comparison_notices_differences(other):
     with pytest.raises(AssertionError):
         assert_same_rows(pa.table({"a": [1.0, 2.0]}), pa.table(other))

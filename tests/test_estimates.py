@@ -50,7 +50,9 @@ def test_audience_estimates(spark, folder, events):
 
 
 def test_daily_sketches_have_a_bounded_size(spark):
-    crowd = spark.range(200_000).selectExpr("'A' AS ticker", "DATE '2021-03-01' AS post_date", "string(id) AS known_author")
+    crowd = spark.range(200_000).selectExpr(
+        "'A' AS ticker", "DATE '2021-03-01' AS post_date", "string(id) AS known_author"
+    )
     assert len(sketches.daily_author_sketches(crowd).first().authors) < 9000
 
 
@@ -95,7 +97,15 @@ def test_intervals_agree_with_a_classic_bootstrap(spark, sample_folder):
 def test_intervals_need_thirty_spikes_and_ignore_partitioning(spark):
     rows = [("A", day(on), True, on % 7 * 1.0001) for on in [*range(30), *range(400, 429)]]
     odd_rows = [("A", day(429), True, None), ("A", day(430), False, 50.0)]
-    days = frame(spark, "ticker string, post_date date, is_mention_spike boolean, return_3d_pct double", rows + odd_rows)
-    once, again = (values(spike_return_intervals(days.repartition(n)), "post_year", "spikes", "lower_pct") for n in (1, 5))
+    days = frame(
+        spark, "ticker string, post_date date, is_mention_spike boolean, return_3d_pct double", rows + odd_rows
+    )
+    once, again = (
+        values(spike_return_intervals(days.repartition(n)), "post_year", "spikes", "lower_pct") for n in (1, 5)
+    )
     assert once == again
-    assert [(year, spikes, lower is None) for year, spikes, lower in once] == [(None, 59, False), (2021, 30, False), (2022, 29, True)]
+    assert [(year, spikes, lower is None) for year, spikes, lower in once] == [
+        (None, 59, False),
+        (2021, 30, False),
+        (2022, 29, True),
+    ]

@@ -31,7 +31,9 @@ def exactly_rounded(value: Fraction, places: int) -> float:
 
 
 def test_ratios_are_rounded_like_exact_fractions(spark):
-    pairs = spark.range(120_000).select((F.col("id") % 600 - 300).alias("a"), (F.floor(F.col("id") / 600) + 1).alias("b"))
+    pairs = spark.range(120_000).select(
+        (F.col("id") % 600 - 300).alias("a"), (F.floor(F.col("id") / 600) + 1).alias("b")
+    )
     for a, b, found in values(pairs.withColumn("r", round_half_away(F.col("a") / F.col("b"), 2)), "a", "b", "r"):
         assert found == exactly_rounded(Fraction(a, b), 2), (a, b)
 
@@ -39,7 +41,9 @@ def test_ratios_are_rounded_like_exact_fractions(spark):
 def test_returns_are_rounded_like_exact_decimals(spark):
     # Bases that divide a power of ten put many returns exactly on a half.
     bases = [128, 640, 3200, 16_000, 2_000_000, 10_000_000, 99_999_999, 1001]
-    cents = [(max(1, start + step), base) for base in bases for start in (base, base * 40) for step in range(-1500, 1500)]
+    cents = [
+        (max(1, start + step), base) for base in bases for start in (base, base * 40) for step in range(-1500, 1500)
+    ]
     prices = frame(spark, "n int, later double, base double", [(n, a / 100, b / 100) for n, (a, b) in enumerate(cents)])
     found = values(prices.withColumn("r", return_pct("later", "base")), "r", by="n")
     assert found == [exactly_rounded(Fraction(later - base, base) * 100, 4) for later, base in cents]
@@ -51,7 +55,9 @@ def test_a_tiny_fall_is_not_a_negative_zero(spark):
 
 
 def test_extreme_prices_give_a_return_rather_than_an_error(spark):
-    prices = frame(spark, "later double, base double", [(1e20, 1.0), (2.0, 1e-30), (1.28e30 + 1e28, 1.28e30), (3.0, -1.28)])
+    prices = frame(
+        spark, "later double, base double", [(1e20, 1.0), (2.0, 1e-30), (1.28e30 + 1e28, 1.28e30), (3.0, -1.28)]
+    )
     found = values(prices.withColumn("r", return_pct("later", "base")), "r")
     assert found == pytest.approx([-334.375, 0.7813, 1e22, 2e32])
 
@@ -61,7 +67,18 @@ def test_only_finite_numbers_pass(spark):
 
 
 def test_whole_numbers_keep_all_their_bits(spark):
-    accepted = {"12": 12, " 7 ": 7, "+4": 4, "12.9": 12, "-3.7": -3, ".5": 0, "-.5": 0, "5.": 5, "1e3": 1000, "15E-1": 1}
+    accepted = {
+        "12": 12,
+        " 7 ": 7,
+        "+4": 4,
+        "12.9": 12,
+        "-3.7": -3,
+        ".5": 0,
+        "-.5": 0,
+        "5.": 5,
+        "1e3": 1000,
+        "15E-1": 1,
+    }
     extreme = {
         "9223372036854775807.9": 2**63 - 1,
         "-9223372036854775808": -(2**63),
@@ -70,7 +87,21 @@ def test_whole_numbers_keep_all_their_bits(spark):
         "1e-999999999": 0,
         "0e50": 0,
     }
-    refused = ["", " ", None, "1,204", "1.2k", "NaN", "1d", "0x10", "\t1", "1\n", "9223372036854775808", "1e19", "1e999999999"]
+    refused = [
+        "",
+        " ",
+        None,
+        "1,204",
+        "1.2k",
+        "NaN",
+        "1d",
+        "0x10",
+        "\t1",
+        "1\n",
+        "9223372036854775808",
+        "1e19",
+        "1e999999999",
+    ]
     assert_maps(spark, parse_long, accepted | extreme | dict.fromkeys(refused))
 
 
@@ -130,7 +161,9 @@ def test_a_stored_list_must_be_exactly_one_json_array(spark):
         '["a", null, 7, {"k": true}]': ["a", None, "7", '{"k":true}'],
         "[" + ",".join(['"AB"'] * 20_000) + "]": ["AB"] * 20_000,
     }
-    refused = dict.fromkeys([None, "", "oops", "{}", '"A"', '["A"', '["A"] x', '["A"]]', '["A"],["B"]', "['A']", '["A",]'])
+    refused = dict.fromkeys(
+        [None, "", "oops", "{}", '"A"', '["A"', '["A"] x', '["A"]]', '["A"],["B"]', "['A']", '["A",]']
+    )
     assert_maps(spark, decode_tickers, cases | refused)
 
 

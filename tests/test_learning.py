@@ -31,9 +31,16 @@ def test_stances_of_later_posts_are_predicted(spark, sample_folder):
 
 
 def test_a_known_stance_needs_a_majority_of_the_usable_labels(models_of):
-    votes = {"a": ["bullish", "bearish"], "b": ["bearish", "unsure", None], "c": ["neutral"] * 2 + ["bullish"], "d": ["bullish"]}
+    votes = {
+        "a": ["bullish", "bearish"],
+        "b": ["bearish", "unsure", None],
+        "c": ["neutral"] * 2 + ["bullish"],
+        "d": ["bullish"],
+    }
     labels = [{"post_id": post_id, "stance": vote} for post_id, cast in votes.items() for vote in cast]
-    models = models_of([post("a"), post("b", on=305), post("c", on=306), post("d", created_utc=None)], post_labels=labels)
+    models = models_of(
+        [post("a"), post("b", on=305), post("c", on=306), post("d", created_utc=None)], post_labels=labels
+    )
     judged = stance.with_known_stance(models.narrow_posts, models.table("post_labels"))
     found = values(judged, "known_stance", "data_split", by="post_id")
     assert found == [(None, "unlabelled"), ("bearish", "train"), ("neutral", "test"), ("bullish", "unlabelled")]
@@ -77,10 +84,14 @@ def test_move_examples_do_not_look_ahead(spark, sample_folder, cut):
     assert_same_rows(known.where(F.isnotnull("big_move_followed")), in_hindsight.where(F.col("settled_on") < cut))
 
 
-@pytest.mark.parametrize("query", [predictions.title_stance_model, predictions.high_engagement_model, predictions.big_move_model])
+@pytest.mark.parametrize(
+    "query", [predictions.title_stance_model, predictions.high_engagement_model, predictions.big_move_model]
+)
 def test_a_model_with_nothing_to_learn_from_still_scores_every_row(spark, tmp_path, query):
     talk = chatter("A", {400: 1, 401: 1}, title="", author=None, subreddit=None, score=None)
-    folder = write_folder(tmp_path, raw_posts=talk, raw_prices=[bar("A", on, open=None, volume=None) for on in (400, 401)])
+    folder = write_folder(
+        tmp_path, raw_posts=talk, raw_prices=[bar("A", on, open=None, volume=None) for on in (400, 401)]
+    )
     assert [0.3 < row[-1] < 0.7 for row in query(spark, folder).collect()] == [True, True]
 
 

@@ -5,10 +5,12 @@ from datetime import UTC, date, datetime
 
 import pytest
 
+from buzztape import Models
 from buzztape.plans import loads, merges
 from buzztape.sources.inputs import watchlist_of
 from buzztape.sources.landing import land_export_files, land_post_export
 from tests.builders import at, bar, day, export_row, frame, post, values, vendor_bar
+from tests.comparison import assert_same_rows, plan_of
 
 HEADER = "id,title,author,score,num_comments,created_utc,full_link\n"
 
@@ -112,3 +114,13 @@ def test_a_stopped_price_merge_changes_nothing_and_can_be_repeated(spark, wareho
     merged = merges.merge_prices(*arguments, label="monday")
     found = values(merged, "close", "replaced_close", "merge_action", by="price_date")
     assert found == [(5.0, None, "kept"), (10.0, 6.0, "replaced"), (10.0, None, "inserted")]
+
+
+def test_models_over_the_merged_tables_agree_without_shuffling_posts(spark, warehouse, unruly_folder):
+    models = Models.read(spark, unruly_folder)
+    merges.seed_current_posts(models, warehouse)
+    merges.seed_current_prices(models, warehouse)
+    merged = merges.over_merged_tables(models, warehouse)
+    assert_same_rows(merged.staged_posts, models.staged_posts)
+    assert_same_rows(merged.signal_days, models.signal_days)
+    assert "hashpartitioning(post_id" not in plan_of(merged.ticker_scorecard)

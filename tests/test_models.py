@@ -54,7 +54,9 @@ def test_bars_need_a_positive_finite_close(models_of):
 
 def test_same_day_returns_and_move_flags(models_of):
     loads = [bar("A", 0, 105.0, open=100.0), bar("A", 1, 90.0, open=100.0), bar("A", 2, 5.0, open=0.0)]
-    found = values(models_of([], loads).price_movements, "daily_return_pct", "is_big_move", "is_huge_move", by="price_date")
+    found = values(
+        models_of([], loads).price_movements, "daily_return_pct", "is_big_move", "is_huge_move", by="price_date"
+    )
     assert found == [(5.0, True, False), (-10.0, True, True), (None, False, False)]
 
 
@@ -118,10 +120,13 @@ def test_missing_volumes_take_a_place_but_are_not_averaged(models_of):
     assert found == [(100.0, 1.0), (100.0, None), (200.0, 1.5)]
 
 
-@pytest.mark.parametrize(("last_volume", "level"), [(300, "HIGH_ANOMALY"), (299, "MEDIUM_ANOMALY"), (None, "MEDIUM_ANOMALY")])
+@pytest.mark.parametrize(
+    ("last_volume", "level"), [(300, "HIGH_ANOMALY"), (299, "MEDIUM_ANOMALY"), (None, "MEDIUM_ANOMALY")]
+)
 def test_a_high_anomaly_needs_both_ratios(models_of, last_volume, level):
     loads = [*bars("A", [100.0] * 3), bar("A", 3, volume=last_volume)]
-    assert values(models_of(chatter("A", [1, 1, 1, 9]), loads).anomaly_detection, "anomaly_level", by="post_date")[-1] == level
+    anomalies = models_of(chatter("A", [1, 1, 1, 9]), loads).anomaly_detection
+    assert values(anomalies, "anomaly_level", by="post_date")[-1] == level
 
 
 def test_levels_use_the_unrounded_ratio(models_of):

@@ -7,16 +7,15 @@ import pytest
 from buzztape import Models
 from buzztape.queries import attention, audits, dashboard, studies
 from buzztape.queries.catalog import QUERIES
+from tests.comparison import plan_of
 
 ANALYSES = [
-    name for name, query in QUERIES.items() if query.__module__ in {m.__name__ for m in (attention, audits, dashboard, studies)}
+    name for name, query in QUERIES.items() if query.__module__ in {
+        m.__name__ for m in (attention, audits, dashboard, studies)
+    }
 ]
 
 
-def plan_of(rows) -> str:
-    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
-
-
 def count_nodes(plan: str, node: str) -> int:
     return len(re.findall(rf"^\(\d+\) {node}\b", plan, re.MULTILINE))
 
@@ -66,3 +65,11 @@ def test_all_horizons_and_all_baselines_share_one_window_each(models):
 @pytest.mark.parametrize("name", ["early_warning_lead_time", "daily_trending_tickers"])
 def test_leading_rows_are_picked_before_the_shuffle(nothing_is_small, unruly_folder, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(QUERIES[name](nothing_is_small, unruly_folder)))
+
+
+@pytest.mark.parametrize("name", ["conform_posts", "conform_price_bars", "mention_price_panel", "signal_days"])
+def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, unruly_folder, name):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(QUERIES[name](session, unruly_folder), "codegen"))
+    assert max(map(int, sizes)) < 8000

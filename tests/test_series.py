@@ -25,7 +25,9 @@ def neighbours(window):
 
 @pytest.mark.parametrize("rows", [11, 60, 500], ids=["shorter_than_reach", "all_seams", "long_slices"])
 def test_windows_agree_across_cuts(many_slices, rows):
-    data = frame(many_slices, "key string, n int", [([None, "cold", "hot", "hot", "hot"][n % 5], n) for n in range(rows)])
+    data = frame(
+        many_slices, "key string, n int", [([None, "cold", "hot", "hot", "hot"][n % 5], n) for n in range(rows)]
+    )
     plain, sliced = (series.with_neighbours(data, "key", ["n"], neighbours, 3, cut) for cut in (False, True))
     assert_same_rows(sliced.drop("position"), plain.drop("position"))
     assert_same_rows(*(series.with_row_number(data, "key", ["n"], "no", cut) for cut in (True, False)))

@@ -82,7 +82,9 @@ def test_piled_up_upserts_are_folded_into_one_copy(table, rows, monkeypatch):
 
 
 def test_appends_of_older_days_can_be_skipped(table, rows):
-    table.append(rows(("old", 1)), newest_day=day(0)).append(rows(("new", 1)), newest_day=day(1)).append(rows(("any", 1)))
+    table.append(rows(("old", 1)), newest_day=day(0))
+    table.append(rows(("new", 1)), newest_day=day(1))
+    table.append(rows(("any", 1)))
     assert contents(table, since=day(1)) == [("any", 1), ("new", 1)]
 
 

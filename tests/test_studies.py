@@ -10,7 +10,9 @@ from tests.builders import at, bar, bars, chatter, day, frame, post, sessions, v
 
 
 def test_a_jump_from_two_to_two_hundred_scores_one_hundred(models_of):
-    scores = anomalies.calendar_anomaly_scores(models_of(chatter("A", {**dict.fromkeys(range(7), 2), 7: 200, 30: 1})).daily_counts)
+    scores = anomalies.calendar_anomaly_scores(
+        models_of(chatter("A", {**dict.fromkeys(range(7), 2), 7: 200, 30: 1})).daily_counts
+    )
     assert values(scores, "anomaly_score", "quiet_days", by="post_date")[-2:] == [(100.0, 0), (None, 22)]
 
 
@@ -24,13 +26,17 @@ def test_dynamic_thresholds_interpolate_exactly(models_of):
 def test_the_trailing_six_hours_cross_midnight_and_exclude_their_start(models_of):
     times = [at(0, 20), at(0, 20, 0.000001), at(1, 2), at(1, 2), at(1, 8)]
     talk = [post(str(n), "A", created_utc=time) for n, time in enumerate(times)]
-    found = values(bursts.six_hour_velocity(models_of(talk).narrow_events), "peak_6h_mentions", "peak_at", by="post_date")
+    found = values(
+        bursts.six_hour_velocity(models_of(talk).narrow_events), "peak_6h_mentions", "peak_at", by="post_date"
+    )
     assert found == [(2, times[1]), (3, at(1, 2))]
 
 
 def test_mentions_at_or_after_the_close_belong_to_the_next_session(models_of):
     times = [at(-400), at(4, 21, -1), at(4, 21), at(6), at(7, 21)]
-    models = models_of([post(str(n), "A", created_utc=time) for n, time in enumerate(times)], trading_days=sessions([4, 7]))
+    models = models_of(
+        [post(str(n), "A", created_utc=time) for n, time in enumerate(times)], trading_days=sessions([4, 7])
+    )
     aligned = session_aligned_mentions(models.narrow_events, models.latest_prices, models.table("trading_days"))
     assert values(aligned, "session_date", "mention_count", "carried_mentions") == [(day(4), 2, 1), (day(7), 2, 2)]
 
@@ -42,7 +48,9 @@ def test_a_weekend_bar_does_not_interrupt_a_gap_of_sessions(models_of):
 
 
 def test_episodes_bridge_a_weekend_but_no_more(models_of):
-    models = models_of(chatter("A", {4: 12, 7: 12, 8: 9, 11: 10}), [bar("A", 0, 50.0), bar("A", 4, 60.0), bar("A", 9, 75.0)])
+    models = models_of(
+        chatter("A", {4: 12, 7: 12, 8: 9, 11: 10}), [bar("A", 0, 50.0), bar("A", 4, 60.0), bar("A", 9, 75.0)]
+    )
     episodes = bursts.spike_episodes(models.daily_counts, models.latest_prices)
     found = values(episodes, "start_date", "end_date", "peak_date", "close_before", "change_pct")
     assert found == [(day(4), day(7), day(4), 50.0, 50.0), (day(11), day(11), day(11), 75.0, None)]
@@ -56,7 +64,11 @@ def test_a_skipped_trade_blocks_nothing(models_of):
 
 
 def test_a_day_sees_the_latest_settled_report_published_by_then(models_of):
-    filed = [(1, "A", day(0), day(1), 1, 1, 1), (2, "A", day(-9), day(2), 1, 1, 1), (3, "A", day(0), day(3), None, 1, 1)]
+    filed = [
+        (1, "A", day(0), day(1), 1, 1, 1),
+        (2, "A", day(-9), day(2), 1, 1, 1),
+        (3, "A", day(0), day(3), None, 1, 1),
+    ]
     models = models_of(chatter("A", [1, 1, 1, 1]), short_reports=filed)
     known = screens.with_known_report(models.daily_counts, models.table("short_reports"))
     assert values(known, "report_id", "market_cap", by="post_date") == [(None, None), (1, 1), (1, 1), (3, None)]
@@ -74,7 +86,10 @@ def test_companies_are_found_by_cashtag_then_symbol_then_name(models_of):
     listings = [("AB", "One Two", None), ("LONG", "one two three four five", None), ("MUTE", "!", None)]
     models = models_of([post(str(n), title=text) for n, text in enumerate(texts)], listings=listings)
     found = titles.plain_mentions(models.narrow_posts, models.table("listings"))
-    assert values(found, "ticker", "cashtag_posts", "symbol_posts", "name_posts") == [("AB", 1, 1, 2), ("LONG", 0, 0, 1)]
+    assert values(found, "ticker", "cashtag_posts", "symbol_posts", "name_posts") == [
+        ("AB", 1, 1, 2),
+        ("LONG", 0, 0, 1),
+    ]
 
 
 def test_a_negation_flips_only_the_next_word(models_of):
@@ -114,5 +129,26 @@ def test_the_regression_recovers_a_plane_and_refuses_ambiguous_fits(spark):
         *[("short", count, move, move) for count, move in points[:9]],
     ]
     days = frame(spark, "ticker string, mention_count bigint, daily_return_pct double, return_3d_pct double", rows)
-    fits = values(inference.mention_return_regression(days), "intercept", "mention_coef", "move_coef", "r_squared", by="ticker")
+    fits = values(
+        inference.mention_return_regression(days), "intercept", "mention_coef", "move_coef", "r_squared", by="ticker"
+    )
     assert fits == [pytest.approx((1, 2, 3, 1)), (None,) * 4, pytest.approx((4, 0, 0, None)), (None,) * 4]
+
+
+def test_a_trailing_threshold_needs_history_and_ignores_the_future(models_of):
+    counts = models_of(chatter("A", [*range(1, 11), 10, 50])).daily_counts
+    found = values(anomalies.trailing_spike_thresholds(counts), "spike_threshold", "is_trailing_spike", by="post_date")
+    assert found[9:] == [(None, False), (9, True), (10, True)]
+
+
+def test_a_spike_of_one_pasted_title_is_not_original(models_of):
+    pasted = [post(str(n), "A", title="BUY $A now" + "!" * n) for n in range(8)]
+    talk = [*pasted, post("x", "A", title="buy $a, now"), post("y", "A", title="buy $A later")]
+    found = bursts.copied_title_spikes(models_of(talk).narrow_posts)
+    assert values(found, "titles", "most_copies", "copied_pct", "is_original") == [(2, 9, 80.0, False)]
+
+
+def test_trading_at_the_break_even_cost_earns_nothing(models_of):
+    days = models_of(chatter("A", [10]), bars("A", [100.0, 150.0])).signal_days
+    found = values(trades.spike_trade_costs(days, [0, 2000]), "avg_net_return_pct", "break_even_bps", by="cost_bps")
+    assert found == [pytest.approx((50, 2000)), pytest.approx((0, 2000))]

@@ -106,7 +106,9 @@ def _raw_posts(dice: Random) -> list[dict]:
                 author=dice.choice([f"u{dice.randrange(40)}"] * 6 + ["[deleted]", "AutoModerator", "", None, "U1"]),
                 score=dice.choice([1, 1, 1, 999, 1000, -4, 0, None]),
                 num_comments=dice.choice([0, 0, 0, 5, None]),
-                created_utc=dice.choice([at(on, dice.choice([0, 3, 9, 15, 21]), dice.choice([0, 0, -1]))] * 30 + [None]),
+                created_utc=dice.choice(
+                    [at(on, dice.choice([0, 3, 9, 15, 21]), dice.choice([0, 0, -1]))] * 30 + [None]
+                ),
                 ingested_at=at(on + dice.choice([1, 1, 1, 2, 20]), dice.choice([0, 0, 2])),
             )
             if dice.random() < 0.12:
@@ -157,7 +159,17 @@ def _post_export(dice: Random) -> list[dict]:
 
 
 def _price_feed(dice: Random) -> list[dict]:
-    odd_dates = [None, "", "2022-02-30", "2022-6-1", "06/01/2022", "2022-06-01 ", "2019-12-31", "2020-01-01", "2022-12-31"]
+    odd_dates = [
+        None,
+        "",
+        "2022-02-30",
+        "2022-6-1",
+        "06/01/2022",
+        "2022-06-01 ",
+        "2019-12-31",
+        "2020-01-01",
+        "2022-12-31",
+    ]
     return [
         vendor_bar(
             dice.choice(["AAA"] * 5 + ["BB", "NEW", "aaa", "AAA ", "C", None]),
