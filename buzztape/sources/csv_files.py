@@ -3,10 +3,12 @@
 import csv
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from buzztape.sources.scratch import materialize, scratch_folder
+
 # Standard CSV: a header line, doubled quotes, and cells that keep their spaces and line breaks.
 CSV_DIALECT = {
     "header": "true",
@@ -16,15 +18,15 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# The largest file that is left to a single task.
-MAX_UNSPLIT_BYTES = 256 * 2**20
+# The largest file that is left to a single task: the default size of a Spark input partition.
+MAX_UNSPLIT_BYTES = 128 * 2**20
 
-_CELL = r'(?:"(?:[^"]++|"")*+"|[^",\n]*+)'
-_WELL_QUOTED = rf"\A{_CELL}(?:,{_CELL})*+\z"
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_CELL = rf'(?:"{_QUOTED_TEXT}"|[^",]*+)'
+_LEAVES_A_CELL_OPEN = rf'\A(?:{_CELL},)*+"{_QUOTED_TEXT}\z'
+_CLOSES_A_CELL = rf'\A{_QUOTED_TEXT}"(?:,{_CELL})*+\r?\z'
 _UNSPLITTABLE = r"\.(gz|deflate|lz4|snappy|zst|zstd)\z"
 
-_FILE, _BLOCK = ["source_path"], ["source_path", "block"]
-
 
 def read_csv(
     spark: SparkSession,
@@ -37,7 +39,7 @@ def read_csv(
 
     The files of one read must share a header. One that differs fails the read, since it would otherwise
     put values into the wrong columns. Spark gives each file with quoted line breaks to a single task,
-    so files of more than ``split_above`` bytes are cut into blocks and read in parallel instead.
+    so files of more than ``split_above`` bytes are first cut into pieces that are read in parallel.
     """
     lines = spark.read.text(source, lineSep="\n")
     header = _header(lines) or required
@@ -46,14 +48,15 @@ def read_csv(
     schema = StructType([StructField(name, StringType()) for name in header])
     wanted = [*required, *(name for name in optional if name in header), "source_path"]
 
-    rows = spark.read.options(**CSV_DIALECT).csv(source, schema, enforceSchema=False)
-    rows = rows.withColumn("source_path", F.col("_metadata.file_path"))
+    reader = spark.read.schema(schema).options(**CSV_DIALECT, enforceSchema=False)
+    rows = reader.csv(source).withColumn("source_path", F.col("_metadata.file_path"))
     if split_above is not None:
         oversized = (F.col("_metadata.file_size") > split_above) & ~F.col("_metadata.file_name").rlike(_UNSPLITTABLE)
         # A filter on file metadata is settled from the listing, without opening the other files.
         if not lines.where(oversized).isEmpty():
-            in_blocks = _read_in_blocks(lines.where(oversized), schema)
-            return rows.where(~oversized).select(wanted).union(in_blocks.select(wanted))
+            folder = scratch_folder(spark, "pieces")
+            origins = _cut_into_pieces(lines.where(oversized), folder)
+            return rows.where(~oversized).select(wanted).union(reader.csv(folder).join(origins, "_file").select(wanted))
     return rows.select(wanted)
 
 
@@ -63,61 +66,50 @@ def _header(lines: DataFrame) -> list[str] | None:
     return next(csv.reader([first.value])) if first else None
 
 
-def _read_in_blocks(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Parse the ``_records`` of these lines. A stray quote would shift their bounds, so it fails the read."""
-
-    def fail(problem: str) -> Column:
-        return F.raise_error(F.concat("source_path", F.lit(f" has {problem}")))
-
-    text = F.regexp_replace("text", r"\r\z", "")
-    checked = F.when(text.rlike(_WELL_QUOTED), text).otherwise(fail("a stray quote and cannot be split"))
-    cells = F.from_csv(checked, schema.toDDL(), {"escape": CSV_DIALECT["escape"]})
-    same_header = F.translate(text, '"', "") == ",".join(schema.names)
-    is_data = F.when(~F.col("is_header"), text != "").when(same_header, False).otherwise(fail("another header"))
-    return _records(lines).where(is_data).select(*_FILE, cells.alias("cells")).select(*_FILE, "cells.*")
-
-
-def _records(lines: DataFrame) -> DataFrame:
-    """The ``text`` of each record, put together from lines that many tasks read.
-
-    A line starts a record exactly if an even number of quotes precedes it in its file. That count is the
-    total of the earlier blocks plus a running sum within the block. Only the pieces of records that
-    cross a block's edge are brought together per file.
-    """
-    quotes = F.col("quotes")
+def _cut_into_pieces(lines: DataFrame, folder: str) -> DataFrame:
+    """Write each block of lines as a headered file of whole records. Returns the ``source_path`` per ``_file``."""
     placed = lines.select(
         F.col("_metadata.file_path").alias("source_path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
-        F.col("value").alias("text"),
-        (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))).alias("quotes"),
+        "value",
+    )
+    blocks = materialize(_describe_blocks(placed), "blocks")
+    piece = F.when(F.col("line") <= F.col("spill_end"), F.col("spill_from")).otherwise(F.col("block"))
+    body = placed.join(blocks, ["source_path", "block"]).select("_file", piece, "block", "line", "value")
+    headers = blocks.where(F.col("block") > 0).select("_file", "block", F.lit(-1), F.lit(-1), "header")
+    ordered = (
+        body.union(headers)
+        .toDF("_file", "_piece", "block", "line", "value")
+        .repartition("_file", "_piece")
+        .sortWithinPartitions("_file", "_piece", "block", "line")
     )
-    carried = (F.sum(quotes).over(Window.partitionBy(_FILE).orderBy("block")) - quotes).alias("carried")
-    blocks = placed.groupBy(_BLOCK).agg(F.sum(quotes).alias("quotes")).select(*_BLOCK, carried)
-
-    in_block = Window.partitionBy(_BLOCK).orderBy("line")
-    so_far = F.col("carried") + F.sum(quotes).over(in_block)
-    marked = placed.join(blocks, _BLOCK).withColumns(
-        {
-            "starts": (so_far - quotes) % 2 == 0,
-            "ends": so_far % 2 == 0,
-            "is_header": (F.col("block") == 0) & (F.row_number().over(in_block) == 1),
-        }
+    ordered.drop("block", "line").write.option("maxRecordsPerFile", 0).partitionBy("_file", "_piece").text(folder)
+    return blocks.where(F.col("block") == 0).select("_file", "source_path")
+
+
+def _describe_blocks(placed: DataFrame) -> DataFrame:
+    """For each block that begins inside a quoted cell, the block where that record starts and its last line.
+
+    A block begins inside a cell exactly if an odd number of quotes precedes it in its file. A stray quote
+    would upset that count, so each block's first line with an odd number of quotes must look the part.
+    """
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    text, odd = F.struct("line", "value"), quotes % 2 == 1
+    blocks = placed.groupBy("source_path", "block").agg(
+        F.count_if(odd).alias("turns"), F.min(F.when(odd, text)).alias("turn"), F.min(text).alias("opening")
     )
-    pieces = _join_lines(marked, _BLOCK)
-    whole = F.col("starts") & F.col("ends")
-    return pieces.where(whole).unionByName(_join_lines(pieces.where(~whole), _FILE))
-
-
-def _join_lines(lines: DataFrame, scope: list[str]) -> DataFrame:
-    """Within each scope, append every line that does not start a record to the one before it."""
-    marks = ["starts", "ends", "is_header"]
-    record = F.count_if("starts").over(Window.partitionBy(scope).orderBy("block", "line"))
-    parts = F.sort_array(F.collect_list(F.struct("block", "line", "text"))).alias("parts")
-    first = [F.col("parts")[0][name].alias(name) for name in ("block", "line")]
-    return (
-        lines.withColumn("record", record)
-        .groupBy(*scope, "record")
-        .agg(parts, *[F.bool_or(name).alias(name) for name in marks])
-        .select(*_FILE, *first, F.array_join("parts.text", "\n").alias("text"), *marks)
+    in_file = Window.partitionBy("source_path").orderBy("block")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    inside = (F.sum("turns").over(in_file) - F.col("turns")) % 2 == 1
+    turn = F.col("turn.value")
+    plausible = F.when(inside, turn.rlike(_CLOSES_A_CELL)).otherwise(turn.rlike(_LEAVES_A_CELL_OPEN))
+    failure = F.raise_error(F.concat("source_path", F.lit(" has a stray quote and cannot be split")))
+    return blocks.select(
+        "source_path",
+        "block",
+        F.concat(F.lit("sha-"), F.sha1("source_path")).alias("_file"),
+        F.first("opening.value").over(in_file).alias("header"),
+        F.max(F.when(F.col("turns") > 0, F.col("block"))).over(earlier).alias("spill_from"),
+        F.when(~plausible, failure).when(inside, F.coalesce("turn.line", F.lit(2**63 - 1))).alias("spill_end"),
     )

@@ -1,8 +1,6 @@
 """Compare Spark results with each other and with SQL run in DuckDB."""
 
 import math
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -25,9 +23,7 @@ def run_sql(folder: str | Path, statement: str) -> pa.Table:
 
 def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     """What ``explain`` prints."""
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain(mode)
-    return printed.getvalue()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
 
 
 def _types(table: pa.Table) -> list[tuple[str, str]]:

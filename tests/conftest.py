@@ -1,7 +1,6 @@
 import os
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import AbstractContextManager, contextmanager
-from itertools import count
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -9,7 +8,6 @@ from pyspark.sql import SparkSession
 
 from buzztape import Models, Warehouse
 from buzztape.session import build_session
-from buzztape.sources import folders
 from tests.builders import frame
 from tests.unruly import write_unruly_folder
 
@@ -60,21 +58,11 @@ def models_of(spark: SparkSession) -> Callable[..., Models]:
     return build
 
 
-@pytest.fixture
-def stopped_at(monkeypatch: pytest.MonkeyPatch) -> Callable[[int], AbstractContextManager]:
-    """Make the enclosed job die when its n-th write, counted from 1, is finished but not yet published."""
-
-    @contextmanager
-    def stop(write_number: int) -> Iterator[None]:
-        publish, writes = folders.publish, count(1)
-
-        def publish_or_die(*args) -> None:
-            if next(writes) == write_number:
-                raise OSError("power cut")
-            publish(*args)
-
-        with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
-            patch.setattr(folders, "publish", publish_or_die)
-            yield
-
-    return stop
+@pytest.fixture(scope="module")
+def side_by_side(request: pytest.FixtureRequest) -> Iterator[Callable[[Callable], dict[str, Future]]]:
+    """Start a task for every ``name`` among the module's selected tests. One alone leaves most cores idle."""
+    selected = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected if "name" in item.callspec.params)
+    pool = ThreadPoolExecutor(8)
+    yield lambda task: {name: pool.submit(task, name) for name in names}
+    pool.shutdown(cancel_futures=True)

@@ -10,6 +10,7 @@ from buzztape.sources.inputs import watchlist_of
 from buzztape.sources.landing import land_post_export, land_price_feed
 from tests.builders import at, bar, bars, chatter, day, export_row, frame, post, values, vendor_bar
 from tests.comparison import assert_same_rows
+from tests.outages import stop_after_every_write, stopped_at
 
 POSTS = [*chatter("A", [10, 1]), *chatter("STILL", [2]), post("moved", "GONE"), post("odd", tickers_mentioned="[null]")]
 BARS = bars("A", [100.0, 100.0, 100.0])
@@ -73,15 +74,13 @@ def test_a_failed_check_leaves_the_marts_alone_until_the_strays_are_quarantined(
     assert values(results, *results.columns) == [("first", False, 1), ("first", True, 7), ("second", True, 8)]
 
 
-@pytest.mark.parametrize("write_number", [3, 5, 8])
-def test_a_stopped_run_resumes_without_loading_twice(spark, warehouse, tmp_path, stopped_at, write_number):
+def test_a_stopped_run_resumes_without_loading_twice(spark, warehouse, tmp_path):
     export = frame(spark, "post_export", [export_row("a"), export_row("b", score="bad")])
     feed = frame(spark, "price_feed", [vendor_bar("AAA", str(day(0)), close="11")])
     sources = land_post_export(export, str(tmp_path / "posts")), land_price_feed(feed, str(tmp_path / "bars"))
     arguments = (*sources, watchlist_of(spark, ["AAA"]), warehouse, "nightly")
-    with stopped_at(write_number):
-        run_from_files(*arguments)
-    scorecard = run_from_files(*arguments).built["ticker_scorecard"]
+    assert stop_after_every_write(lambda: run_from_files(*arguments)) == 9
+    scorecard = warehouse.mart("ticker_scorecard").read()
     assert values(scorecard, "ticker", "total_mentions", "best_day_return_pct") == [("AAA", 1, 10.0)]
     [loaded_at] = values(warehouse.raw_posts.read(), "ingested_at")
     assert values(warehouse.raw_prices.read(), "ingested_at") == [loaded_at]
@@ -97,11 +96,10 @@ def test_a_refresh_rewrites_only_the_affected_tickers(warehouse, models_of):
     assert values(warehouse.mart("ticker_scorecard").written("refresh-2"), "ticker") == [None, "A", "NEW"]
 
 
-@pytest.mark.parametrize("write_number", [2, 3, 5])
-def test_a_stopped_refresh_is_finished_even_if_more_rows_have_arrived(warehouse, models_of, stopped_at, write_number):
+def test_a_stopped_refresh_is_finished_even_if_more_rows_have_arrived(warehouse, models_of):
     refresh_marts(models_of(POSTS, BARS), warehouse)
-    with stopped_at(write_number):
+    with stopped_at(2):
         refresh_marts(models_of(POSTS + LATER_POSTS, BARS), warehouse)
     models = models_of([*POSTS, *LATER_POSTS, post("moved", "A", ingested_at=at(30))], BARS + LATER_BARS)
-    refresh_marts(models, warehouse)
+    assert stop_after_every_write(lambda: refresh_marts(models, warehouse)) == 9
     assert_marts_match(warehouse, models)

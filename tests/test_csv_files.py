@@ -5,12 +5,12 @@ import gzip
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from buzztape.sources.csv_files import read_csv
 from buzztape.sources.inputs import read_post_export
 from buzztape.sources.landing import land_post_export
 from tests.builders import export_row, frame, values
-from tests.comparison import plan_of
 
 both_ways = pytest.mark.parametrize("split_above", [None, 0], ids=["whole", "in_blocks"])
 
@@ -61,8 +61,8 @@ def test_only_the_oversized_files_are_read_in_blocks(small_blocks, tmp_path):
     (tmp_path / "small.csv").write_text('a\n5" disk\n')
     rows = read_csv(small_blocks, str(tmp_path), ["a"], split_above=1000)
     assert cells(rows, "a") == ['5" disk', *["two\nlines"] * 500]
-    assert "Scan text" in plan_of(rows)
-    assert "Scan text" not in plan_of(read_csv(small_blocks, str(tmp_path), ["a"]))
+    assert rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 50
+    assert len(read_csv(small_blocks, str(tmp_path), ["a"]).inputFiles()) == 2
 
 
 def test_compressed_files_are_read_whole(spark, tmp_path):

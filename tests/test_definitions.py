@@ -1,7 +1,6 @@
 """Every query with an exact result agrees with its plain SQL definition on realistic, unruly and empty data."""
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future
 
 import pyarrow as pa
 import pytest
@@ -29,15 +28,8 @@ def folder(request) -> str:
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, folder) -> Iterator[dict[str, Future]]:
-    """The selected queries, run side by side because each is too small to occupy the machine."""
-    tests = [item for item in request.session.items if item.originalname == "test_query_matches_its_definition"]
-    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
-    pool = ThreadPoolExecutor(4)
-    yield {
-        name: pool.submit(lambda query: query(spark.newSession(), folder).toArrow(), QUERIES[name]) for name in selected
-    }
-    pool.shutdown(cancel_futures=True)
+def results(side_by_side, spark, folder) -> dict[str, Future]:
+    return side_by_side(lambda name: QUERIES[name](spark.newSession(), folder).toArrow())
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

@@ -11,6 +11,7 @@ from buzztape.sources.inputs import watchlist_of
 from buzztape.sources.landing import land_export_files, land_post_export
 from tests.builders import at, bar, day, export_row, frame, post, values, vendor_bar
 from tests.comparison import assert_same_rows, plan_of
+from tests.outages import stop_after_every_write, stopped_at
 
 HEADER = "id,title,author,score,num_comments,created_utc,full_link\n"
 
@@ -63,13 +64,10 @@ def test_a_price_load_picks_the_watchlist_and_period(spark, warehouse, tmp_path,
     assert values(warehouse.table(loads.REJECTED_BARS).read(), "reject_reason") == ["bad_date", "bad_low"]
 
 
-@pytest.mark.parametrize("write_number", [1, 2, 3, 4, 5])
-def test_exports_load_once_wherever_the_stop_falls(spark, warehouse, tmp_path, stopped_at, write_number):
+def test_exports_load_once_wherever_the_stop_falls(spark, warehouse, tmp_path):
     rows = [export_row("a", score=score, export_file=name) for name in "xyz" for score in ("2", "2", "bad")]
     source = land_export_files(frame(spark, "post_export", rows), str(tmp_path / "landed"))
-    with stopped_at(write_number):
-        loads.load_new_exports(source, warehouse, files_per_batch=2)
-    loads.load_new_exports(source, warehouse)
+    assert stop_after_every_write(lambda: loads.load_new_exports(source, warehouse, files_per_batch=2)) == 8
     totals = loads.export_totals(warehouse)
     assert values(totals, *totals.columns) == [(name, 3, 2, 1, 1, 4) for name in "xyz"]
     assert values(warehouse.table("export_ledger").read(), "rows_loaded", "rows_rejected") == [(2, 1)] * 3
@@ -104,7 +102,7 @@ def test_merging_posts_twice_changes_nothing_more(spark, warehouse, models_of):
     assert sorted(again.drop("merge_action").collect()) == sorted(merged.drop("merge_action").collect())
 
 
-def test_a_stopped_price_merge_changes_nothing_and_can_be_repeated(spark, warehouse, models_of, stopped_at):
+def test_a_stopped_price_merge_changes_nothing_and_can_be_repeated(spark, warehouse, models_of):
     merges.seed_current_prices(models_of([], [bar("A", 0, 5.0), bar("A", 1, 6.0)]), warehouse)
     delivered = [vendor_bar("A", str(day(0)), close="0"), vendor_bar("A", str(day(1))), vendor_bar("A", str(day(2)))]
     arguments = (frame(spark, "price_feed", delivered), warehouse, watchlist_of(spark, ["A"]))

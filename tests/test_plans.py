@@ -33,10 +33,14 @@ def models(nothing_is_small, unruly_folder):
     return Models.read(nothing_is_small, unruly_folder)
 
 
+@pytest.fixture(scope="module")
+def plans(side_by_side, nothing_is_small, unruly_folder):
+    return side_by_side(lambda name: plan_of(QUERIES[name](nothing_is_small, unruly_folder)))
+
+
 @pytest.mark.parametrize("name", ANALYSES)
-def test_no_plan_needs_python_a_broadcast_or_a_cross_join(nothing_is_small, unruly_folder, name):
-    plan = plan_of(QUERIES[name](nothing_is_small, unruly_folder))
-    assert not re.findall("Python|Pandas|Broadcast|Cartesian|NestedLoop", plan)
+def test_no_plan_needs_python_a_broadcast_or_a_cross_join(plans, name):
+    assert not re.findall("Python|Pandas|Broadcast|Cartesian|NestedLoop", plans[name].result())
 
 
 def test_posts_are_shuffled_once_and_only_in_the_columns_that_matter(models):
@@ -63,8 +67,8 @@ def test_all_horizons_and_all_baselines_share_one_window_each(models):
 
 
 @pytest.mark.parametrize("name", ["early_warning_lead_time", "daily_trending_tickers"])
-def test_leading_rows_are_picked_before_the_shuffle(nothing_is_small, unruly_folder, name):
-    assert re.search(r"row_number\(\), \d+, Partial", plan_of(QUERIES[name](nothing_is_small, unruly_folder)))
+def test_leading_rows_are_picked_before_the_shuffle(plans, name):
+    assert re.search(r"row_number\(\), \d+, Partial", plans[name].result())
 
 
 @pytest.mark.parametrize("name", ["conform_posts", "conform_price_bars", "mention_price_panel", "signal_days"])

@@ -8,6 +8,7 @@ from buzztape import streaming
 from buzztape.sources.schemas import LIVE_FEED
 from buzztape.streaming.replay import replay
 from tests.builders import at, bar, bars, day, delivery, frame, post, values
+from tests.outages import stopped_at
 
 
 @pytest.fixture
@@ -38,7 +39,7 @@ def test_a_replay_delivers_every_row_in_arrival_order(spark):
 
 
 @pytest.mark.parametrize("write_number", [1, 2])
-def test_ingest_keeps_first_deliveries_once_across_a_stop(spark, warehouse, stopped_at, write_number):
+def test_ingest_keeps_first_deliveries_once_across_a_stop(spark, warehouse, write_number):
     inbox, ingest = warehouse.table("inbox", LIVE_FEED), streaming.FeedIngest(warehouse)
     first = [delivery(1, at(0, 23), "edited", 5, id="a"), delivery(2, at(0, 23), "original", 4, id="a")]
     ingest.catch_up(inbox.append(frame(spark, "live_feed", first)).stream())
@@ -62,7 +63,7 @@ def test_ingest_keeps_first_deliveries_once_across_a_stop(spark, warehouse, stop
     assert reasons == ["unreadable", "bad_id", "bad_title", "bad_time", "from_the_future", "too_late"]
 
 
-def test_a_spike_alert_is_raised_once_by_the_tenth_mention(warehouse, talk, stopped_at):
+def test_a_spike_alert_is_raised_once_by_the_tenth_mention(warehouse, talk):
     job = streaming.SpikeAlerts(warehouse)
     talk(*[at(0, hour) for hour in range(9)])
     assert caught_up(job, "alert_at") == []
@@ -74,7 +75,7 @@ def test_a_spike_alert_is_raised_once_by_the_tenth_mention(warehouse, talk, stop
     assert caught_up(job, "alert_at") == [at(0, 10)]
 
 
-def test_a_post_that_is_a_full_day_late_still_reaches_its_periods(warehouse, talk, stopped_at):
+def test_a_post_that_is_a_full_day_late_still_reaches_its_periods(warehouse, talk):
     job = streaming.MentionVelocity(warehouse)
     talk(at(0, 12, -1), at(1, 12, -1))
     assert caught_up(job, "mention_count") == [1] * 12
@@ -92,7 +93,7 @@ def test_a_late_mention_joins_two_bursts(warehouse, talk):
     assert caught_up(job, "burst_start", "burst_end", "is_mention_spike") == [(at(0, 23.5), at(1, 0.5), True)]
 
 
-def test_late_posts_can_withdraw_the_next_days_anomaly(warehouse, talk, stopped_at):
+def test_late_posts_can_withdraw_the_next_days_anomaly(warehouse, talk):
     job = streaming.AnomalyAlerts(warehouse)
     talk(*[at(on) for on in range(0, 100, 10)], *[at(91, 1)] * 3)
     assert caught_up(job, "post_date", "avg_mentions_7d") == [(day(91), 9 / 7)]
@@ -125,7 +126,7 @@ def test_a_batch_that_was_stored_but_not_checkpointed_counts_once(warehouse, tal
     assert caught_up(streaming.MentionVelocity(warehouse), "mention_count") == [2] * 6
 
 
-def test_an_edited_post_takes_back_what_it_contributed(spark, warehouse, stopped_at):
+def test_an_edited_post_takes_back_what_it_contributed(spark, warehouse):
     job = streaming.MentionTotals(warehouse)
     warehouse.raw_posts.append(frame(spark, "raw_posts", [post("a", "A", "B", score=5), post("b", "A", score=None)]))
     assert caught_up(job, "ticker", "mention_count", "total_score") == [("A", 2, 5), ("B", 1, 5)]
