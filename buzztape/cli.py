@@ -4,6 +4,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +18,7 @@ from buzztape.plans.refresh import refresh_marts
 from buzztape.queries.catalog import QUERIES
 from buzztape.session import build_session
 from buzztape.sources import inputs, schemas
+from buzztape.sources.table import Table
 from buzztape.sources.warehouse import Warehouse
 
 CHECKS_FAILED = 1
@@ -36,6 +38,7 @@ MART_REPORTS = {
 def load_posts(warehouse: Warehouse, args: Namespace) -> None:
     """Append a CSV export to the raw posts."""
     loads.load_posts(args.source, warehouse, args.forum, label=args.label)
+    _print_load(warehouse.raw_posts, warehouse.table(loads.REJECTED_POSTS), args.label)
 
 
 def load_exports(warehouse: Warehouse, args: Namespace) -> None:
@@ -48,6 +51,7 @@ def load_prices(warehouse: Warehouse, args: Namespace) -> None:
     """Append landed vendor bars to the raw prices."""
     watchlist = _watchlist(warehouse, args)
     loads.load_prices(args.source, warehouse, watchlist, args.period, file_format=args.format, label=args.label)
+    _print_load(warehouse.raw_prices, warehouse.table(loads.REJECTED_BARS), args.label)
 
 
 def merge_posts(warehouse: Warehouse, args: Namespace) -> None:
@@ -100,6 +104,11 @@ def run(warehouse: Warehouse, args: Namespace) -> int:
     return _conclude(outcome)
 
 
+def publish(warehouse: Warehouse, args: Namespace) -> None:
+    """Make the marts, as they stand, available as views in a catalog database."""
+    build.register_marts(warehouse, args.database)
+
+
 def ingest_feed(warehouse: Warehouse, args: Namespace) -> None:
     """Stream the live feed's deliveries into the table of live posts."""
     deliveries = inputs.follow_live_feed(warehouse.spark, args.source, args.feed_format)
@@ -144,6 +153,10 @@ def _watchlist(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return inputs.watchlist_of(warehouse.spark, args.tickers)
 
 
+def _print_load(raw: Table, quarantine: Table, label: str) -> None:
+    print(f"rows loaded: {raw.written(label).count():,}, rejected: {quarantine.written(label).count():,}")
+
+
 def _conclude(outcome: build.CheckedBuild) -> int:
     for name in build.MODELS:
         print(f"{name}: {outcome.status(name)}")
@@ -164,6 +177,7 @@ _OPTIONS = {
     "posts": {"help": "the forum's CSV export"},
     "prices": {"help": "the vendor's landed bars"},
     "statement": {"help": "Spark SQL that reads the models by name"},
+    "database": {"help": "catalog database for the views"},
     "job": {"choices": list(streaming.FOLLOWERS)},
     "--run-id": {"required": True, "help": "name of this run: letters, digits, '_' and '-'"},
     "--label": {"help": "name of this load; a load whose label is stored is not repeated"},
@@ -199,7 +213,7 @@ def _parser() -> ArgumentParser:
 
     def add(name: str, action: Callable, *options: str) -> ArgumentParser:
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
-        command.set_defaults(action=action, merged=False)
+        command.set_defaults(action=action, merged=False, label=uuid4().hex)
         command.add_argument("warehouse", help="the warehouse folder")
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
@@ -217,6 +231,7 @@ def _parser() -> ArgumentParser:
     add("build-checked", build_checked, "--quarantine", "--merged", *modelling)
     add("refresh", refresh, *modelling)
     add("run", run, "posts", "prices", "--run-id", "--forum", *bars, "--rules")
+    add("publish", publish, "database")
     add("ingest-feed", ingest_feed, "source", "--feed-format", "--every")
     add("follow", follow, "job", "--every", "--rules")
     add("report", report, *output).add_argument("name", choices=list(MART_REPORTS))

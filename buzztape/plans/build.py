@@ -80,6 +80,15 @@ def open_warehouse(models: Models, warehouse: Warehouse) -> dict[str, DataFrame]
     return _publish(views | {name: warehouse.mart(name).read() for name in MARTS})
 
 
+def register_marts(warehouse: Warehouse, database: str) -> None:
+    """Point permanent views in a catalog database at the marts as they stand, for dashboards and other sessions."""
+    spark = warehouse.spark
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
+    for name in MARTS:
+        folder = warehouse.mart(name).compact().replace("`", "``")
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM parquet.`{folder}`")
+
+
 def _publish(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)

@@ -26,9 +26,9 @@ _ORIGIN = "export_file string, source_path string"
 _LEDGER = "source_path string, rows_loaded bigint, rows_rejected bigint"
 
 
-def stamp(rows: DataFrame, loaded_at: datetime) -> DataFrame:
-    """Add the load time as ``ingested_at``. It is fixed up front, so retried tasks agree on it."""
-    return rows.withColumn("ingested_at", F.lit(loaded_at))
+def stamp(rows: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
+    """Add the load time, by default now, as ``ingested_at``. It is fixed up front, so retries agree on it."""
+    return rows.withColumn("ingested_at", F.lit(loaded_at or datetime.now(UTC)))
 
 
 def load_posts(

@@ -89,7 +89,7 @@ def merge_prices(
     """Merge vendor bars into the current prices. Returns the whole table with each row's ``merge_action``."""
     label = label or uuid4().hex
     tracked = tracked_bars(feed, watchlist, period)
-    target.table(REJECTED_BARS).append(stamp(rejected_bars(tracked), datetime.now(UTC)), label)
+    target.table(REJECTED_BARS).append(stamp(rejected_bars(tracked)), label)
 
     table = current_prices_table(target)
     fetched = conform_bars(tracked, carry=("fetched_at",)).where(F.col("close") > 0)

@@ -57,10 +57,12 @@ class Models:
 
     @cached_property
     def raw_posts(self) -> DataFrame:
+        """Every load of every post."""
         return self.table("raw_posts")
 
     @cached_property
     def raw_prices(self) -> DataFrame:
+        """Every load of every bar."""
         return self.table("raw_prices")
 
     @cached_property
@@ -70,10 +72,12 @@ class Models:
 
     @cached_property
     def staged_posts(self) -> DataFrame:
+        """One row per post: its latest valid version."""
         return posts.stage(self.current_posts(), self.rules)
 
     @cached_property
     def staged_prices(self) -> DataFrame:
+        """One row per valid load of a bar."""
         return prices.staged_prices(self.raw_prices)
 
     @cached_property
@@ -83,6 +87,7 @@ class Models:
 
     @cached_property
     def ticker_mentions(self) -> DataFrame:
+        """One row per ticker and day with mentions."""
         return mentions.ticker_mentions(self.narrow_posts, self.rules)
 
     @cached_property
@@ -92,6 +97,7 @@ class Models:
 
     @cached_property
     def price_movements(self) -> DataFrame:
+        """The staged bars with their forward returns."""
         return self.ordered_movements.drop("position")
 
     def panel_of(self, ticker_mentions: DataFrame) -> DataFrame:
@@ -100,26 +106,32 @@ class Models:
 
     @cached_property
     def ordered_panel(self) -> DataFrame:
+        """``mention_price_panel`` with the position of each row's bar."""
         return self.panel_of(self.ticker_mentions)
 
     @cached_property
     def mention_price_panel(self) -> DataFrame:
+        """One row per mention day and bar of that day, or one without prices if there is none."""
         return self.ordered_panel.drop("position")
 
     @cached_property
     def lag_analysis(self) -> DataFrame:
+        """The panel with the outcome of each row."""
         return signals.lag_analysis(self.ordered_panel, self.rules)
 
     @cached_property
     def anomaly_detection(self) -> DataFrame:
+        """The panel rows that have a ticker, scored against their baseline."""
         return anomalies.anomaly_detection(self.ordered_panel, self.rules, self.sliced)
 
     @cached_property
     def ticker_scorecard(self) -> DataFrame:
+        """One row per mentioned ticker."""
         return scorecard.ticker_scorecard(self.lag_analysis)
 
     @cached_property
     def mention_events(self) -> DataFrame:
+        """One row per dated post and distinct ticker."""
         return mentions.mention_events(self.current_posts(through="author"), self.rules)
 
     @cached_property
@@ -129,12 +141,15 @@ class Models:
 
     @cached_property
     def daily_counts(self) -> DataFrame:
+        """The mention events counted per ticker and day."""
         return mentions.daily_counts(self.narrow_events)
 
     @cached_property
     def latest_prices(self) -> DataFrame:
+        """One bar per ticker and day."""
         return prices.latest_prices(self.raw_prices)
 
     @cached_property
     def signal_days(self) -> DataFrame:
+        """The daily counts with their prices and signals."""
         return anomalies.signal_days(self.daily_counts, self.latest_prices, self.rules)

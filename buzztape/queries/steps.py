@@ -14,6 +14,7 @@ from buzztape.operators import anomalies, mentions, post_intake, posts, price_in
 from buzztape.operators.mentions import TICKER_DAY
 from buzztape.operators.prices import BAR_KEY, MOVE_FLAGS, RETURNS
 from buzztape.plans import build
+from buzztape.plans.loads import stamp
 from buzztape.plans.models import Models
 from buzztape.sources import landing
 from buzztape.sources.inputs import read_post_export, read_price_feed, read_table
@@ -56,15 +57,13 @@ def read_price_bars(spark: SparkSession, folder: str) -> DataFrame:
 def append_raw_posts(spark: SparkSession, folder: str) -> DataFrame:
     """The raw posts once the export has been appended to their history, reloaded ids and all."""
     table = Warehouse.scratch(spark, "append").raw_posts.append(read_table(spark, folder, "raw_posts"))
-    loaded = post_intake.conform_posts(read_table(spark, folder, "post_export"))
-    return table.append(loaded.withColumn("ingested_at", F.current_timestamp())).read().drop("ingested_at")
+    return table.append(stamp(conform_posts(spark, folder))).read().drop("ingested_at")
 
 
 def append_raw_prices(spark: SparkSession, folder: str) -> DataFrame:
     """The raw prices once the vendor's bars have been appended to their history, repeated days and all."""
     table = Warehouse.scratch(spark, "append").raw_prices.append(read_table(spark, folder, "raw_prices"))
-    loaded = conform_price_bars(spark, folder)
-    return table.append(loaded.withColumn("ingested_at", F.current_timestamp())).read().drop("ingested_at")
+    return table.append(stamp(conform_price_bars(spark, folder))).read().drop("ingested_at")
 
 
 def scan_raw(spark: SparkSession, folder: str) -> DataFrame:

@@ -113,7 +113,7 @@ class Table:
             raise ValueError(f"the table at {self.path} needs keys for an upsert")
         pending = sum(commit.mode == "upsert" for commit in _in_effect(self.commits()))
         if pending >= MAX_PENDING_UPSERTS and not self.has(label):
-            self.replace(self.read())
+            self.compact()
         deleted = F.lit(False) if delete_where is None else delete_where
         return self._commit(rows.withColumn(_DELETED, deleted), "upsert", label)
 
@@ -122,6 +122,12 @@ class Table:
         cleared = keys.select(*self.keys, F.lit(True).alias(_DELETED))
         return self.upsert(rows.unionByName(cleared, allowMissingColumns=True), label, F.col(_DELETED))
 
+    def compact(self) -> str:
+        """Fold the table into a single folder of plain Parquet files, unless it is one, and return that folder."""
+        if [commit.mode for commit in _in_effect(self.commits())] != ["replace"]:
+            self.replace(self.read())
+        return self.commits()[-1].path
+
     def _commit(self, rows: DataFrame, mode: str, label: str | None, newest_day: date | None = None) -> Self:
         label = uuid4().hex if label is None else label
         if not _LABEL.fullmatch(label):

@@ -9,6 +9,7 @@ from buzztape.plans import merges
 from buzztape.queries.catalog import QUERIES
 from buzztape.streaming import SpikeAlerts
 from tests.builders import at, delivery, post, values, write_folder
+from tests.comparison import assert_same_rows
 
 
 @pytest.fixture
@@ -58,6 +59,17 @@ def test_separate_loads_feed_a_build_with_its_own_rules(run, warehouse, posts_fi
     run(command, "--rules", tmp_path / "rules.toml")
     assert values(warehouse.raw_prices.read(), "ticker") == ["X"]
     assert values(warehouse.mart("ticker_scorecard").read(), "ticker", "total_spikes") == [("GME", 1)]
+    run("publish", "marts")
+    assert_same_rows(
+        warehouse.spark.newSession().table("marts.ticker_scorecard"), warehouse.mart("ticker_scorecard").read()
+    )
+
+
+def test_a_load_reports_its_own_rows(run, posts_file, capsys):
+    run("load-posts", posts_file)
+    run("load-posts", posts_file, "--label", "again")
+    run("load-exports", posts_file.parent)
+    assert capsys.readouterr().out.splitlines() == [*["rows loaded: 1, rejected: 0"] * 2, "batches loaded: 1"]
 
 
 def test_a_failed_check_sets_the_exit_status(run, tmp_path):

@@ -81,6 +81,13 @@ def test_piled_up_upserts_are_folded_into_one_copy(table, rows, monkeypatch):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+def test_a_compacted_table_is_one_folder_that_any_reader_understands(spark, table, rows):
+    table.replace(rows(("a", 1), ("b", 1))).upsert(rows(("a", 0), ("c", 2)), delete_where=F.col("amount") == 0)
+    folder = table.compact()
+    assert sorted(spark.read.parquet(folder).collect()) == [("b", 1), ("c", 2)]
+    assert table.compact() == folder
+
+
 def test_appends_of_older_days_can_be_skipped(table, rows):
     table.append(rows(("old", 1)), newest_day=day(0))
     table.append(rows(("new", 1)), newest_day=day(1))

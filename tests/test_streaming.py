@@ -5,7 +5,7 @@ from uuid import uuid4
 import pytest
 
 from buzztape import streaming
-from buzztape.sources.schemas import LIVE_FEED
+from buzztape.sources.schemas import LIVE_FEED, LIVE_POSTS
 from buzztape.streaming.replay import replay
 from tests.builders import at, bar, bars, day, delivery, frame, post, values
 from tests.outages import stopped_at
@@ -17,9 +17,8 @@ def talk(spark, warehouse):
 
     def append(*times) -> None:
         pairs = [time if isinstance(time, tuple) else (time, time) for time in times]
-        rows = [(n, uuid4().hex, posted, received, '["A"]') for n, (posted, received) in enumerate(pairs)]
-        schema = "delivery_id bigint, post_id string, created_utc timestamp, received_at timestamp, tickers_mentioned string"
-        warehouse.live_posts.append(frame(spark, schema, rows))
+        rows = [(n, uuid4().hex, "$A", None, posted, received, '["A"]') for n, (posted, received) in enumerate(pairs)]
+        warehouse.live_posts.append(frame(spark, LIVE_POSTS, rows))
 
     return append
 

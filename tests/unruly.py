@@ -4,9 +4,7 @@ Values come from short lists, so that rows collide and land exactly on threshold
 they do in realistic data.
 """
 
-import json
 import math
-from datetime import timedelta
 from pathlib import Path
 from random import Random
 
