@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buzztape.config import DEFAULT_RULES, Rules
+from buzztape.operators.lookups import matching
 from buzztape.operators.mentions import TICKER_DAY, listed_mentions
 from buzztape.operators.posts import valid_posts, version_columns
 
@@ -15,29 +16,21 @@ RUNNING_TOTALS = (
 COUNTED_COLUMNS = version_columns("tickers_mentioned")
 
 
-def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose values in the columns of ``keys`` occur there, a null matching a null."""
-    wanted = keys.toDF(*[f"wanted_{name}" for name in keys.columns])
-    same = [F.col(name).eqNullSafe(F.col(f"wanted_{name}")) for name in keys.columns]
-    return rows.join(wanted, same, "left_semi")
-
-
 def version_changes(known: DataFrame, arrived: DataFrame) -> DataFrame:
     """The versions that arriving loads put in place (``weight`` 1) and those they displace (-1).
 
-    Of the known loads only those of arriving posts are shuffled. A load that loses to a known one, or
+    ``known`` need hold only the earlier loads of the arriving posts. A load that loses to a known one, or
     repeats it, changes nothing, so the order of arrival does not matter.
     """
     version = F.struct(*COUNTED_COLUMNS).alias("version")
     fresh = valid_posts(arrived).select("post_id", version, F.lit(False).alias("is_known"))
-    earlier = valid_posts(known).join(fresh.select("post_id").distinct(), "post_id", "left_semi")
     old, new = F.col("old"), F.col("new")
     swap = F.array(
         F.struct(new.alias("version"), F.lit(1).alias("weight")),
         F.struct(old.alias("version"), F.lit(-1).alias("weight")),
     )
     return (
-        fresh.union(earlier.select("post_id", version, F.lit(True)))
+        fresh.union(valid_posts(known).select("post_id", version, F.lit(True)))
         .groupBy("post_id")
         .agg(F.max(F.when(F.col("is_known"), F.col("version"))).alias("old"), F.max("version").alias("new"))
         .where(~old.eqNullSafe(new))

@@ -1,7 +1,7 @@
 """Iterative algorithms on undirected edge tables with the columns ``source`` and ``target``.
 
-Neighbours are only ever aggregated, never gathered, so a hub costs no more than its edges. Progress
-is stored in scratch tables, which keeps plans short and lets a lost executor redo one stretch at most.
+Neighbours are only ever aggregated, never gathered, so a hub needs no more memory than a leaf.
+Progress is stored in scratch tables, which keeps plans short and limits what a lost executor undoes.
 """
 
 from collections.abc import Iterator

@@ -13,6 +13,8 @@ BULLISH, BEARISH, NORMAL = "BULLISH_DIVERGENCE", "BEARISH_DIVERGENCE", "NORMAL"
 PREDICTIVE, NOT_PREDICTIVE, NO_SPIKE = "PREDICTIVE", "NOT_PREDICTIVE", "NO_SPIKE"
 HORIZON_LABELS = {1: "1 day", 3: "3 days", 5: "5 days", 10: "10 days"}
 
+_BARS_PER_RUN = 4096
+
 
 def is_spike(rules: Rules = DEFAULT_RULES) -> Column:
     """Whether ``mention_count`` reaches the fixed spike cutoff."""
@@ -33,14 +35,15 @@ def prediction_result(spike: Column, rules: Rules = DEFAULT_RULES) -> Column:
 def join_mentions_prices(mentions: DataFrame, movements: DataFrame, sliced: bool = False) -> DataFrame:
     """Pair each mention day with the bars of that day, or with nulls where there is none.
 
-    Spark cannot split a hot key on the optional side of an outer join. For ``sliced`` input, where one
-    day may have been loaded countless times, the pairs therefore come from an inner join.
+    In ``sliced`` input one day may have been loaded countless times. Its bars are then joined in runs of
+    bounded length, and only the mention rows of such days are repeated, once per run.
     """
     bars = by_post_date(movements, *MOVE_COLUMNS, "position")
     if not sliced:
         return mentions.join(bars, TICKER_DAY, "left")
-    unpriced = mentions.join(bars.select(TICKER_DAY).distinct(), TICKER_DAY, "left_anti")
-    return mentions.join(bars, TICKER_DAY).unionByName(unpriced, allowMissingColumns=True)
+    run = [*TICKER_DAY, "run"]
+    bars = bars.withColumn("run", F.floor(F.col("position") / _BARS_PER_RUN))
+    return mentions.join(bars.select(run).distinct(), TICKER_DAY, "left").join(bars, run, "left").drop("run")
 
 
 def with_mention_spike(days: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

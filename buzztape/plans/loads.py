@@ -92,7 +92,8 @@ def load_new_exports(
         claimed = claims.written(label)
         load_posts([file.location for file in claimed.collect()], target, forum, label=label)
         outcomes = _outcomes(*[table.written(label) for table in _traced_tables(target)])
-        tally = claimed.join(outcomes, "source_path", "left").groupBy("source_path").agg(*_row_counts())
+        # Each file gets a row that counts as neither outcome, so that empty ones are entered too.
+        tally = outcomes.unionByName(claimed, allowMissingColumns=True).groupBy("source_path").agg(*_row_counts())
         ledger.append(tally, label)
     return finished
 

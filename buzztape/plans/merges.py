@@ -1,7 +1,7 @@
 """Upsert deliveries into tables of current posts and bars, so that readers need not deduplicate.
 
 A merge first stores what it is going to do with each delivered row, and then applies that in one
-commit. It writes only the rows that change, and shuffles only the stored rows whose keys were delivered.
+commit. It writes only the delivered rows, never the whole table.
 """
 
 from dataclasses import replace
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buzztape.config import DEFAULT_FORUM, DEFAULT_PRICE_PERIOD, DEFAULT_RULES, Rules
+from buzztape.operators.lookups import already_stored
 from buzztape.operators.post_intake import conform_posts, rejected_posts
 from buzztape.operators.posts import current_posts, stage
 from buzztape.operators.price_intake import conform_bars, rejected_bars, tracked_bars
@@ -103,11 +104,8 @@ def merge_prices(
 
 
 def _with_stored(delivered: DataFrame, table: Table, value: Column, label: str) -> DataFrame:
-    """Add a value of the stored row with the same key.
-
-    An outer join cannot broadcast the delivery, so a semi-join cuts the table down first.
-    """
-    stored = table.read(before=label).join(delivered, table.keys, "left_semi")
+    """Add a value of the stored row with the same key."""
+    stored = already_stored(table.read(before=label), delivered.select(table.keys))
     return delivered.join(stored.select(*table.keys, value), table.keys, "left")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from buzztape.operators import changes
 from buzztape.operators.anomalies import anomaly_detection
+from buzztape.operators.lookups import already_stored, matching
 from buzztape.operators.mentions import TICKER_DAY, describe_days
 from buzztape.operators.prices import valid_prices
 from buzztape.operators.scorecard import ticker_scorecard
@@ -58,15 +59,17 @@ def _refresh(models: Models, target: Warehouse, marks: Table, number: int) -> No
     posts = models.raw_posts.where(_loaded_by(after.posts))
     prices = models.raw_prices.where(_loaded_by(after.prices))
 
-    versions = changes.version_changes(posts.where(_loaded_by(before.posts)), posts.where(~_loaded_by(before.posts)))
-    differences = materialize(changes.total_changes(versions, models.rules), "differences")
+    known, arrived = posts.where(_loaded_by(before.posts)), posts.where(~_loaded_by(before.posts))
+    if before.posts is not None:
+        known = already_stored(known, arrived.select("post_id"))
+    differences = materialize(changes.total_changes(changes.version_changes(known, arrived), models.rules), "changes")
     totals = target.table("mention_totals", changes.RUNNING_TOTALS, TICKER_DAY)
     totals.upsert(changes.updated_totals(totals.read(before=label), differences), label, F.col("mention_count") == 0)
 
     repriced = valid_prices(prices.where(~_loaded_by(before.prices))).select("ticker")
     tickers = materialize(differences.select("ticker").union(repriced).distinct(), "tickers")
-    affected = models.replacing(raw_prices=changes.matching(prices, tickers))
-    mentions = describe_days(changes.settle_totals(changes.matching(totals.read(), tickers)))
+    affected = models.replacing(raw_prices=matching(prices, tickers))
+    mentions = describe_days(changes.settle_totals(matching(totals.read(), tickers)))
     panel = materialize(affected.panel_of(mentions), "panel")
 
     def update(name: str, rows: DataFrame) -> Table:

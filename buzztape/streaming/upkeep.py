@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from buzztape.config import HORIZONS
 from buzztape.operators import changes
+from buzztape.operators.lookups import matching
 from buzztape.operators.mentions import TICKER_DAY
 from buzztape.operators.prices import (
     BAR_KEY,
@@ -45,7 +46,8 @@ class MentionTotals(Follower):
         return raw_posts.select("post_id", *changes.COUNTED_COLUMNS)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        self.versions.append(changes.version_changes(self.versions.read(before=label), batch), label)
+        known = matching(self.versions.read(before=label), batch.select("post_id").distinct())
+        self.versions.append(changes.version_changes(known, batch), label)
         differences = changes.total_changes(self.versions.written(label), self.rules)
         updated = changes.updated_totals(self.totals.read(before=label), differences)
         self.totals.upsert(updated, label, delete_where=F.col("mention_count") == 0)

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from buzztape import Models
+from buzztape.operators.lookups import already_stored
 from buzztape.queries import attention, audits, dashboard, studies
 from buzztape.queries.catalog import QUERIES
 from tests.comparison import plan_of
@@ -77,3 +78,12 @@ def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, unruly
     session.conf.set("spark.sql.adaptive.enabled", "false")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(QUERIES[name](session, unruly_folder), "codegen"))
     assert max(map(int, sizes)) < 8000
+
+
+def test_a_few_keys_from_a_large_table_are_looked_up_without_shuffling_it(spark, sample_folder):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    raw_posts = Models.read(session, sample_folder).raw_posts
+    found = already_stored(raw_posts, raw_posts.where("score > 10000").select("post_id"))
+    assert count_nodes(plan_of(found), "Exchange") == 0
+    assert not found.isEmpty()

@@ -7,7 +7,7 @@ from buzztape import Models
 from buzztape.operators import history, series
 from buzztape.operators.distributions import with_weight_below
 from buzztape.queries.definitions import definition
-from tests.builders import frame, values
+from tests.builders import bar, frame, post, values
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -68,3 +68,15 @@ def test_cumulative_weights_hold_across_bands(spark):
     histogram = frame(spark, "key string, value bigint, weight int", [("a", value, 2) for value in readings])
     found = values(with_weight_below(histogram, ["key"], "value", "weight"), "weight_below", "total_weight", by="value")
     assert found == [(2 * place, 22) for place in range(len(readings))]
+
+
+def test_one_day_loaded_countless_times_is_joined_by_many_tasks(many_slices):
+    session = many_slices.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    reloads = frame(session, "raw_prices", [bar("A", 0)]).withColumn("volume", F.explode(F.expr("sequence(1L, 90000)")))
+    tables = {"raw_posts": frame(session, "raw_posts", [post("a", "A")]), "raw_prices": reloads}
+    panel = Models(tables.get, max_series_rows=1000).mention_price_panel
+    per_task = values(panel.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 90_000
+    assert max(per_task) < 30_000
