@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from buzztape.sources.scratch import materialize
 
-_STEPS_PER_CHECK = 6
+_STEPS_PER_CHECK = 5
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -64,8 +64,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4,
     """Weighted PageRank: each ``node`` with its ``neighbours``, ``strength`` and ``rank``.
 
     On an undirected graph the iteration has real eigenvalues, so Chebyshev acceleration (Golub and
-    Varga, 1961) applies and needs under a third of the steps of plain iteration. It stops once the
-    residual proves every rank to be within the relative ``tolerance``.
+    Varga, 1961) applies and cuts the worst case to a third of the steps. It stops once the residual
+    proves every rank to be within the relative ``tolerance``.
     """
     arcs = both_directions(edges)
     nodes = arcs.groupBy("source").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
@@ -74,9 +74,11 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4,
     shares = arcs.join(nodes, "source").select("source", "target", (F.col("weight") / F.col("strength")).alias("share"))
     flows = materialize(shares.union(carriers), "flows")
 
-    size = max(nodes.count(), 1)
-    teleport = (1 - damping) / size
-    state = nodes.select("source", F.lit(1 / size).alias("rank"), F.lit(1 / size).alias("previous"))
+    size, total_strength = nodes.agg(F.count("*"), F.sum("strength")).first()
+    teleport = (1 - damping) / max(size, 1)
+    # A random walk without teleporting settles in proportion to strength, which makes a close first guess.
+    guess = teleport + damping * F.col("strength") / F.lit(total_strength)
+    state = nodes.select("source", guess.alias("rank"), guess.alias("previous"))
     boosts = _chebyshev_weights(damping)
     for _ in range(0, max_steps, _STEPS_PER_CHECK):
         for boost in islice(boosts, _STEPS_PER_CHECK):

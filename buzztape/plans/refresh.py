@@ -3,12 +3,11 @@
 A refresh looks at the raw rows loaded since the last one. It corrects a stored table of daily mention
 totals by the posts that changed, and recomputes the marts of the affected tickers from those totals
 and their bars. Posts that were not loaded again are never deduplicated or parsed a second time.
-Loads must become visible in the order of their ``ingested_at``, as those of ``plans.loads`` do.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from buzztape.operators import changes
@@ -24,74 +23,101 @@ from buzztape.sources.table import Table
 from buzztape.sources.warehouse import Warehouse
 
 
-class ReadMarks(NamedTuple):
-    """How far each raw table was read, as the last load time in microseconds; None for not at all."""
+class Mark(NamedTuple):
+    """How far a refresh reads each raw table: the last load time in microseconds, and the rows up to it."""
 
-    posts: int | None = None
-    prices: int | None = None
+    posts_until: int | None = None
+    post_rows: int = 0
+    prices_until: int | None = None
+    price_rows: int = 0
+    rules: str = ""
+    from_scratch: bool = True
+
+
+_MARKS = (
+    "posts_until bigint, post_rows bigint, prices_until bigint, price_rows bigint, rules string, from_scratch boolean"
+)
 
 
 def refresh_marts(models: Models, target: Warehouse) -> bool:
-    """Finish a stopped refresh, then take in any newer rows. Returns whether there were any.
+    """Finish a stopped refresh, then take in any newer rows. Returns whether there was anything new.
 
-    A refresh records how far it is going to read before it changes anything, so a restart works on
-    exactly the same rows even if more have arrived since.
+    A refresh records how far it is going to read before it changes anything, so a restart works on the
+    same rows even if more have arrived since. If rows were added or removed behind the last mark, or the
+    rules have changed, the stored totals cannot be trusted and the refresh starts from scratch.
     """
-    marks = target.table("refresh_marks", "posts bigint, prices bigint")
+    marks = target.table("refresh_marks", _MARKS)
     begun = len(marks.commits())
-    if begun:
-        _refresh(models, target, marks, begun)
+    last = _mark_of(marks, begun)
+    if begun and not target.mart("ticker_scorecard").has(_label(begun)):
+        _refresh(models, target, _mark_of(marks, begun - 1), last, _label(begun))
 
-    newest = ReadMarks(_last_load(models.raw_posts), _last_load(models.raw_prices))
-    if begun and newest == _marks_of(marks, begun):
+    mark = _next_mark(models, last)
+    if not mark.from_scratch and (mark.post_rows, mark.price_rows) == (last.post_rows, last.price_rows):
         return False
-    columns = [F.lit(mark).cast("long").alias(name) for name, mark in newest._asdict().items()]
-    marks.append(target.spark.range(1, numPartitions=1).select(columns), _label(begun + 1))
-    _refresh(models, target, marks, begun + 1)
+    values = [F.lit(getattr(mark, field.name)).cast(field.dataType).alias(field.name) for field in marks.schema]
+    marks.append(target.spark.range(1, numPartitions=1).select(values), _label(begun + 1))
+    _refresh(models, target, last, mark, _label(begun + 1))
     return True
 
 
-def _refresh(models: Models, target: Warehouse, marks: Table, number: int) -> None:
-    label = _label(number)
-    if target.mart("ticker_scorecard").has(label):
+def _refresh(models: Models, target: Warehouse, last: Mark, mark: Mark, label: str) -> None:
+    """Take in the rows between two marks. The scorecard is written last, which ends the refresh."""
+    posts = models.raw_posts.where(_loaded_by(mark.posts_until))
+    prices = models.raw_prices.where(_loaded_by(mark.prices_until))
+    totals = target.table("mention_totals", changes.RUNNING_TOTALS, TICKER_DAY)
+    if mark.from_scratch:
+        versions = changes.version_changes(posts.limit(0), posts)
+        totals.replace(changes.total_changes(versions, models.rules), label)
+        _write_marts(models.replacing(raw_prices=prices), totals.read(), target, label)
         return
-    before, after = _marks_of(marks, number - 1), _marks_of(marks, number)
-    posts = models.raw_posts.where(_loaded_by(after.posts))
-    prices = models.raw_prices.where(_loaded_by(after.prices))
 
-    known, arrived = posts.where(_loaded_by(before.posts)), posts.where(~_loaded_by(before.posts))
-    if before.posts is not None:
-        known = already_stored(known, arrived.select("post_id"))
+    arrived = posts.where(~_loaded_by(last.posts_until))
+    known = already_stored(posts.where(_loaded_by(last.posts_until)), arrived.select("post_id"))
     differences = materialize(changes.total_changes(changes.version_changes(known, arrived), models.rules), "changes")
-    totals = target.table("mention_totals", changes.RUNNING_TOTALS, TICKER_DAY)
     totals.upsert(changes.updated_totals(totals.read(before=label), differences), label, F.col("mention_count") == 0)
 
-    repriced = valid_prices(prices.where(~_loaded_by(before.prices))).select("ticker")
+    repriced = valid_prices(prices.where(~_loaded_by(last.prices_until))).select("ticker")
     tickers = materialize(differences.select("ticker").union(repriced).distinct(), "tickers")
     affected = models.replacing(raw_prices=matching(prices, tickers))
-    mentions = describe_days(changes.settle_totals(matching(totals.read(), tickers)))
-    panel = materialize(affected.panel_of(mentions), "panel")
+    _write_marts(affected, matching(totals.read(), tickers), target, label, tickers)
+
+
+def _write_marts(
+    models: Models, totals: DataFrame, target: Warehouse, label: str, tickers: DataFrame | None = None
+) -> None:
+    """Recompute the marts from running totals: the rows of these tickers, or else all of them."""
 
-    def update(name: str, rows: DataFrame) -> Table:
+    def store(name: str, rows: DataFrame) -> Table:
         mart = target.mart(name)
-        return mart.replace(rows, label) if number == 1 else mart.replace_keys(tickers, rows, label)
+        return mart.replace(rows, label) if tickers is None else mart.replace_keys(tickers, rows, label)
 
-    lag = update("lag_analysis", lag_analysis(panel, models.rules))
-    update("anomaly_detection", anomaly_detection(panel, models.rules, affected.sliced))
-    update("ticker_scorecard", ticker_scorecard(lag.written(label)))
+    panel = materialize(models.panel_of(describe_days(changes.settle_totals(totals))), "panel")
+    lag = store("lag_analysis", lag_analysis(panel, models.rules))
+    store("anomaly_detection", anomaly_detection(panel, models.rules, models.sliced))
+    store("ticker_scorecard", ticker_scorecard(lag.written(label)))
 
 
-def _label(number: int) -> str:
-    return f"refresh-{number}"
+def _next_mark(models: Models, last: Mark) -> Mark:
+    posts_until, post_rows, old_posts = _extent(models.raw_posts, last.posts_until)
+    prices_until, price_rows, old_prices = _extent(models.raw_prices, last.prices_until)
+    rules = repr(models.rules)
+    past_differs = (old_posts, old_prices, rules) != (last.post_rows, last.price_rows, last.rules)
+    return Mark(posts_until, post_rows, prices_until, price_rows, rules, past_differs)
+
 
+def _extent(raw: DataFrame, read_until: int | None) -> Row:
+    """A raw table's last load time, its rows, and how many of them were loaded by ``read_until``."""
+    return raw.agg(F.unix_micros(F.max("ingested_at")), F.count("*"), F.count_if(_loaded_by(read_until))).first()
 
-def _marks_of(marks: Table, number: int) -> ReadMarks:
-    return ReadMarks(*marks.written(_label(number)).first()) if number else ReadMarks()
+
+def _label(number: int) -> str:
+    return f"refresh-{number}"
 
 
-def _last_load(raw: DataFrame) -> int | None:
-    return raw.agg(F.unix_micros(F.max("ingested_at"))).first()[0]
+def _mark_of(marks: Table, number: int) -> Mark:
+    return Mark(*marks.written(_label(number)).first()) if number else Mark()
 
 
-def _loaded_by(mark: int | None) -> Column:
-    return F.lit(False) if mark is None else F.col("ingested_at") <= F.timestamp_micros(F.lit(mark))
+def _loaded_by(until: int | None) -> Column:
+    return F.lit(False) if until is None else F.col("ingested_at") <= F.timestamp_micros(F.lit(until))

@@ -1,5 +1,8 @@
 """The Spark session used by the command line. Library calls work with any session."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -24,3 +27,14 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("buzztape").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the enclosed block. A stream that starts there keeps the value."""
+    previous = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, previous)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from buzztape.config import DEFAULT_RULES, Rules
+from buzztape.session import temporary_setting
 from buzztape.sources.scratch import cached
 from buzztape.sources.table import Table
 from buzztape.sources.warehouse import Warehouse
@@ -51,14 +52,16 @@ class StreamJob(ABC):
                     self.store(rows.drop("_batch"), f"batch-{batch_id}")
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.plan(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.warehouse.path("checkpoints", self.name))
             .foreachBatch(store_batch)
             .trigger(**trigger)
-            .start()
         )
+        # No job waits for a watermark to emit anything, so a batch without data would be pure overhead.
+        with temporary_setting(self.warehouse.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+            return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process everything that is waiting, then stop."""

@@ -2,6 +2,7 @@
 
 import pytest
 
+from buzztape import Models, Rules
 from buzztape.operators.quality import quality_report
 from buzztape.plans import build
 from buzztape.plans.full_run import run_from_files
@@ -103,3 +104,14 @@ def test_a_stopped_refresh_is_finished_even_if_more_rows_have_arrived(warehouse,
     models = models_of([*POSTS, *LATER_POSTS, post("moved", "A", ingested_at=at(30))], BARS + LATER_BARS)
     assert stop_after_every_write(lambda: refresh_marts(models, warehouse)) == 9
     assert_marts_match(warehouse, models)
+
+
+def test_backdated_rows_or_new_rules_make_a_refresh_start_from_scratch(warehouse, models_of):
+    def scorecard_after_refresh(models) -> list:
+        assert refresh_marts(models, warehouse)
+        return values(warehouse.mart("ticker_scorecard").read(), "total_mentions", "total_spikes")
+
+    assert scorecard_after_refresh(models_of([post("a", "A")])) == [(1, 0)]
+    backdated = models_of([post("a", "A"), post("b", "A", ingested_at=at(0))])
+    assert scorecard_after_refresh(backdated) == [(2, 0)]
+    assert scorecard_after_refresh(Models(backdated.table, Rules(spike_mentions=2))) == [(2, 1)]
