@@ -121,9 +121,12 @@ def follow(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def report(warehouse: Warehouse, args: Namespace) -> None:
-    """Answer a dashboard question from the stored marts."""
-    mart, question = MART_REPORTS[args.name]
-    _deliver(question(warehouse.mart(mart).read()), args)
+    """Answer a dashboard question from the stored marts, or show a streaming job's current result."""
+    if args.name in streaming.FOLLOWERS:
+        _deliver(streaming.FOLLOWERS[args.name](warehouse, args.rules).result(), args)
+    else:
+        mart, question = MART_REPORTS[args.name]
+        _deliver(question(warehouse.mart(mart).read()), args)
 
 
 def query(warehouse: Warehouse, args: Namespace) -> None:
@@ -234,7 +237,7 @@ def _parser() -> ArgumentParser:
     add("publish", publish, "database")
     add("ingest-feed", ingest_feed, "source", "--feed-format", "--every")
     add("follow", follow, "job", "--every", "--rules")
-    add("report", report, *output).add_argument("name", choices=list(MART_REPORTS))
+    add("report", report, "--rules", *output).add_argument("name", choices=[*MART_REPORTS, *streaming.FOLLOWERS])
     add("query", query, *output).add_argument("name", choices=list(QUERIES), metavar="name", help="see 'list'")
     add("sql", sql, "statement", "--merged", *modelling, *output)
     return parser

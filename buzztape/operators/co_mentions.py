@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buzztape.operators.graphs import both_directions, connected_components, page_rank
-from buzztape.operators.mentions import with_ticker_set
+from buzztape.operators.mentions import ticker_set
+from buzztape.operators.posts import dated_posts
 from buzztape.sources.scratch import materialize
 
 # How many tickers of one list a single row of work pairs with the rest of that list.
@@ -16,7 +17,7 @@ def ticker_sets(posts: DataFrame) -> DataFrame:
 
     All later work is per set, so a list that was pasted a million times is expanded once.
     """
-    sets = with_ticker_set(posts).groupBy(F.sort_array("tickers").alias("tickers"))
+    sets = dated_posts(posts).groupBy(F.sort_array(ticker_set()).alias("tickers"))
     return sets.agg(F.count("*").alias("posts"))
 
 

@@ -1,12 +1,12 @@
 """From posts to mentions of tickers and their daily totals."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buzztape.config import DEFAULT_RULES, Rules
 from buzztape.functions.dates import calendar_columns
 from buzztape.functions.text import decode_tickers
-from buzztape.operators.posts import with_clean_author, with_engagement_flag, with_post_calendar
+from buzztape.operators.posts import dated_posts, with_clean_author, with_engagement_flag, with_post_calendar
 
 TICKER_DAY = ["ticker", "post_date"]
 DAILY_TOTALS = ["mention_count", "total_score", "avg_score", "total_comments", "high_engagement_posts"]
@@ -18,10 +18,9 @@ def explode_tickers(posts: DataFrame) -> DataFrame:
     return posts.withColumn("ticker", F.explode(decode_tickers(F.col("tickers_mentioned"))))
 
 
-def with_ticker_set(posts: DataFrame) -> DataFrame:
-    """Dated posts with their calendar fields and ``tickers``, the distinct tickers that they list."""
-    tickers = F.array_except(decode_tickers(F.col("tickers_mentioned")), F.array(F.lit(None).cast("string")))
-    return with_post_calendar(posts.where(F.col("created_utc").isNotNull())).withColumn("tickers", tickers)
+def ticker_set() -> Column:
+    """The distinct non-null tickers of a post's stored list."""
+    return F.array_except(decode_tickers(F.col("tickers_mentioned")), F.array(F.lit(None).cast("string")))
 
 
 def daily_totals(mentions: DataFrame) -> DataFrame:
@@ -58,7 +57,7 @@ def ticker_mentions(posts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
 
 def explode_ticker_set(posts: DataFrame) -> DataFrame:
     """One row per dated post and distinct ticker."""
-    return with_ticker_set(posts).withColumn("ticker", F.explode("tickers")).drop("tickers")
+    return dated_posts(posts).withColumn("ticker", F.explode(ticker_set()))
 
 
 def mention_events(posts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -52,6 +52,11 @@ def with_post_calendar(posts: DataFrame) -> DataFrame:
     return posts.withColumns(calendar_columns("post", utc_date(F.col("created_utc"))))
 
 
+def dated_posts(posts: DataFrame) -> DataFrame:
+    """The posts that have a posting time, with their calendar fields."""
+    return with_post_calendar(posts.where(F.isnotnull("created_utc")))
+
+
 def with_ticker_flag(posts: DataFrame) -> DataFrame:
     """Add ``has_ticker``. Only the empty list clears it; a missing or unreadable list does not."""
     return posts.withColumn("has_ticker", ~F.col("tickers_mentioned").eqNullSafe("[]"))

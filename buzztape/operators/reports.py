@@ -115,7 +115,7 @@ def warehouse_metrics(
     raw_prices: DataFrame,
     staged_prices: DataFrame,
     mentions: DataFrame,
-    lag: DataFrame,
+    panel: DataFrame,
     anomalies: DataFrame,
 ) -> DataFrame:
     """The headline counts of every layer, one row per metric."""
@@ -136,7 +136,7 @@ def warehouse_metrics(
         metrics(mentions, total_mentions=F.sum("mention_count")),
         metrics(raw_prices, price_rows=F.count("*")),
         metrics(staged_prices, tickers_tracked=F.count_distinct("ticker")),
-        metrics(lag, mention_spikes=F.count_if("is_mention_spike")),
+        metrics(panel, mention_spikes=F.count_if("is_mention_spike")),
         metrics(anomalies, high_anomaly_days=F.count_if(F.col("anomaly_level") == HIGH_ANOMALY)),
     ]
     return reduce(DataFrame.union, layers).na.fill(0)
@@ -168,7 +168,12 @@ def attention_rollup(lag: DataFrame) -> DataFrame:
     return totals.select(
         grain.alias("grain"),
         *dimensions,
-        *["ticker_days", "tickers", "mentions", "spikes", "predictive_spikes", "divergences"],
+        "ticker_days",
+        "tickers",
+        "mentions",
+        "spikes",
+        "predictive_spikes",
+        "divergences",
         F.try_divide("return_sum", "returns").alias("avg_return_3d_pct"),
     )
 

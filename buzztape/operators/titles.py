@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from buzztape.config import DEFAULT_RULES, Rules
 from buzztape.functions.arithmetic import percent
+from buzztape.functions.projection import computed_once
 from buzztape.functions.text import cashtags, lower_words, words
-from buzztape.operators.mentions import TICKER_DAY, with_ticker_set
-from buzztape.operators.posts import with_post_calendar
+from buzztape.operators.mentions import TICKER_DAY, ticker_set
+from buzztape.operators.posts import dated_posts
 from buzztape.operators.prices import by_post_date
 from buzztape.operators.signals import BULLISH, NORMAL, with_divergence_signal
 
@@ -49,10 +50,9 @@ def plain_mentions(posts: DataFrame, listings: DataFrame) -> DataFrame:
     directory = listings.select("ticker", F.inline(spellings))
     name_lengths = listings.agg(F.collect_set(F.nullif(F.array_size(name), F.lit(0)))).scalar()
 
-    dated = with_post_calendar(posts.where(F.isnotnull("created_utc")))
     way = F.col("way")
     return (
-        _title_terms(dated, name_lengths)
+        _title_terms(dated_posts(posts), name_lengths)
         .join(directory, ["way", "term"])
         .groupBy("post_id", *TICKER_DAY)
         .agg(F.min("way").alias("way"))
@@ -86,9 +86,10 @@ def _post_tones(posts: DataFrame, tone_words: DataFrame) -> DataFrame:
 
 def daily_title_tone(posts: DataFrame, tone_words: DataFrame) -> DataFrame:
     """The mood of each ticker-day. A post's whole tone counts for each of its tickers."""
+    tagged = dated_posts(posts).select("*", computed_once(tickers=ticker_set())).where(F.array_size("tickers") > 0)
     tone = F.col("tone")
     return (
-        _post_tones(with_ticker_set(posts).where(F.array_size("tickers") > 0), tone_words)
+        _post_tones(tagged, tone_words)
         .withColumn("ticker", F.explode("tickers"))
         .groupBy(TICKER_DAY)
         .agg(

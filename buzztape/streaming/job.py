@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from buzztape.config import DEFAULT_RULES, Rules
 from buzztape.session import temporary_setting
+from buzztape.sources import folders
 from buzztape.sources.scratch import cached
 from buzztape.sources.table import Table
 from buzztape.sources.warehouse import Warehouse
@@ -42,31 +43,33 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint: at an interval such as '1 minute', or until nothing is waiting."""
-
-        def store_batch(batch: DataFrame, batch_id: int) -> None:
-            # When one of several streams is idle, the batch claims a sort order on columns that it lacks,
-            # which Spark's cache rejects. The added column forces a projection, which drops that claim.
-            with cached(batch.withColumn("_batch", F.lit(batch_id))) as rows:
-                # Counting reads every partition, which Spark requires before it saves a batch's state.
-                if rows.count():
-                    self.store(rows.drop("_batch"), f"batch-{batch_id}")
-
-        trigger = {"processingTime": every} if every else {"availableNow": True}
+        spark, checkpoint = self.warehouse.spark, self.warehouse.path("checkpoints", self.name)
+        # A new checkpoint would number its batches from 0 again, and the tables would take them for repeats.
+        if not folders.exists(spark, checkpoint) and self.result().inputFiles():
+            raise RuntimeError(f"{self.name} has stored results but no checkpoint at {checkpoint}")
         writer = (
             self.plan(*streams)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self.warehouse.path("checkpoints", self.name))
-            .foreachBatch(store_batch)
-            .trigger(**trigger)
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(self._store_batch)
+            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
         # No job waits for a watermark to emit anything, so a batch without data would be pure overhead.
-        with temporary_setting(self.warehouse.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+        with temporary_setting(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
             return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process everything that is waiting, then stop."""
         self.start(*streams).awaitTermination()
 
+    def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # When one of several streams is idle, the batch claims a sort order on columns that it lacks,
+        # which Spark's cache rejects. The added column forces a projection, which drops that claim.
+        with cached(batch.withColumn("_batch", F.lit(batch_id))) as rows:
+            # Counting reads every partition, which Spark requires before it saves a batch's state.
+            if rows.count():
+                self.store(rows.drop("_batch"), f"batch-{batch_id}")
+
 
 class Follower(StreamJob):
     """A job whose input is the warehouse's own append-only tables: the live posts, unless it says otherwise."""

@@ -88,10 +88,12 @@ def test_the_first_merge_starts_from_the_raw_history(run, warehouse, posts_file,
     assert values(warehouse.mart("ticker_scorecard").read(), "ticker", "total_mentions") == [("GME", 1)]
 
 
-def test_a_folder_of_json_deliveries_raises_an_alert(run, warehouse, tmp_path):
+def test_a_folder_of_json_deliveries_raises_an_alert(run, warehouse, tmp_path, capsys):
     (tmp_path / "feed").mkdir()
     lines = [json.dumps(delivery(n, at(0, n)), default=lambda instant: instant.isoformat()) for n in range(10)]
     (tmp_path / "feed" / "part.json").write_text("\n".join(lines))
     run("ingest-feed", tmp_path / "feed", "--feed-format", "json")
     run("follow", "spike_alerts")
     assert values(SpikeAlerts(warehouse).result(), "ticker", "alert_at") == [("AAA", at(0, 9, 1))]
+    run("report", "spike_alerts")
+    assert "AAA" in capsys.readouterr().out

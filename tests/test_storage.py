@@ -116,3 +116,9 @@ def test_scratch_folders_are_fresh_and_lie_in_the_shared_folder():
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster_session({}), "job")
+
+
+def test_a_local_session_without_the_setting_gets_a_folder_of_its_own():
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    assert scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "job").startswith(chosen[-1])

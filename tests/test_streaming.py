@@ -125,6 +125,13 @@ def test_a_batch_that_was_stored_but_not_checkpointed_counts_once(warehouse, tal
     assert caught_up(streaming.MentionVelocity(warehouse), "mention_count") == [2] * 6
 
 
+def test_a_job_refuses_to_run_on_results_whose_checkpoint_is_missing(spark, warehouse):
+    job = streaming.ForwardReturns(warehouse)
+    job.store(job.plan(frame(spark, "raw_prices", bars("A", [1.0]))), "batch-0")
+    with pytest.raises(RuntimeError, match="no checkpoint"):
+        job.catch_up()
+
+
 def test_an_edited_post_takes_back_what_it_contributed(spark, warehouse):
     job = streaming.MentionTotals(warehouse)
     warehouse.raw_posts.append(frame(spark, "raw_posts", [post("a", "A", "B", score=5), post("b", "A", score=None)]))
