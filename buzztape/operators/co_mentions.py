@@ -21,9 +21,20 @@ def ticker_sets(posts: DataFrame) -> DataFrame:
     return sets.agg(F.count("*").alias("posts"))
 
 
+def _members(sets: DataFrame) -> DataFrame:
+    """One row per set and ticker. A digest names the set, so that a long list is not repeated in each row."""
+    named = sets.withColumn("set_id", F.sha2(F.to_json("tickers"), 256))
+    return named.select("set_id", "posts", F.explode("tickers").alias("ticker"))
+
+
 def _posts_per_ticker(sets: DataFrame) -> DataFrame:
-    members = sets.select(F.explode("tickers").alias("ticker"), "posts")
-    return members.groupBy("ticker").agg(F.sum("posts").alias("posts"))
+    return _members(sets).groupBy("ticker").agg(F.sum("posts").alias("posts"))
+
+
+def _without_rare_tickers(sets: DataFrame, min_posts: int) -> DataFrame:
+    frequent = _posts_per_ticker(sets).where(F.col("posts") >= min_posts)
+    kept = _members(sets).join(materialize(frequent, "tickers"), "ticker", "left_semi")
+    return kept.groupBy("set_id", "posts").agg(F.sort_array(F.collect_list("ticker")).alias("tickers"))
 
 
 def _posts_per_pair(sets: DataFrame) -> DataFrame:
@@ -59,20 +70,17 @@ def ticker_co_mentions(sets: DataFrame) -> DataFrame:
 
 
 def ticker_baskets(sets: DataFrame, min_posts: int = 3, min_jaccard: float = 0.02) -> DataFrame:
-    """Group tickers that are linked by joint mentions, directly or through any chain of others."""
+    """Group tickers that are linked by joint mentions, directly or through any chain of others.
+
+    A ticker with fewer posts than a link needs cannot have one, so it is left out before pairs are formed.
+    """
     linked = (F.col("posts_together") >= min_posts) & (F.col("jaccard") >= min_jaccard)
-    pairs = ticker_co_mentions(sets).where(linked).select("ticker_a", "ticker_b")
+    pairs = ticker_co_mentions(_without_rare_tickers(sets, min_posts)).where(linked).select("ticker_a", "ticker_b")
     links = materialize(pairs.toDF("source", "target"), "links")
     components = connected_components(links).toDF("ticker", "component")
     degrees = both_directions(links).groupBy("source").count().toDF("ticker", "links")
 
-    # A digest names each set, so that a long list is not repeated beside every one of its tickers.
-    members = (
-        sets.select(F.sha2(F.to_json("tickers"), 256).alias("set_id"), "posts", "tickers")
-        .select("set_id", "posts", F.explode("tickers").alias("ticker"))
-        .join(components, "ticker", "left")
-        .withColumn("basket", F.coalesce("component", "ticker"))
-    )
+    members = _members(sets).join(components, "ticker", "left").withColumn("basket", F.coalesce("component", "ticker"))
     tickers = members.select("ticker", "basket").distinct()
     sizes = tickers.groupBy("basket").agg(F.count("*").alias("basket_size"))
     reach = members.select("basket", "set_id", "posts").distinct().groupBy("basket")

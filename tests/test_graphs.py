@@ -7,9 +7,9 @@ import numpy as np
 import pytest
 
 from buzztape.operators.graphs import connected_components, page_rank
-from buzztape.queries.attention import ticker_centrality
+from buzztape.queries.attention import ticker_baskets, ticker_centrality
 from buzztape.queries.definitions import definition
-from tests.builders import frame, values, write_folder
+from tests.builders import frame, post, values, write_folder
 from tests.comparison import run_sql
 
 
@@ -52,3 +52,11 @@ def test_centrality_solves_the_web_of_joint_mentions(spark, unruly_folder):
 
 def test_no_joint_mentions_give_no_centrality(spark, tmp_path):
     assert ticker_centrality(spark, write_folder(tmp_path)).isEmpty()
+
+
+def test_a_spam_post_of_unheard_of_tickers_is_never_paired_up(spark, tmp_path):
+    """Its 40,000 made-up tickers would make 800 million pairs."""
+    spam = post("spam", "A", *(f"X{n}" for n in range(40_000)))
+    folder = write_folder(tmp_path, raw_posts=[spam, *(post(str(n), "A", "B") for n in range(3))])
+    shapes = ticker_baskets(spark, folder).groupBy("basket_size", "basket_posts", "links").count()
+    assert values(shapes, *shapes.columns) == [(1, 1, 0, 40_000), (2, 4, 1, 2)]
