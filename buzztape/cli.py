@@ -21,7 +21,8 @@ from buzztape.sources import inputs, schemas
 from buzztape.sources.table import Table
 from buzztape.sources.warehouse import Warehouse
 
-CHECKS_FAILED = 1
+# Exit statuses
+CHECKS_FAILED, BAD_INPUT = 1, 2
 
 # Reports that need nothing but one stored mart.
 MART_REPORTS = {
@@ -250,4 +251,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, function in QUERIES.items():
             print(f"{name:28}{function.__doc__.splitlines()[0]}")
         return 0
-    return args.action(Warehouse(build_session(args.master, dict(args.conf)), args.warehouse), args) or 0
+    warehouse = Warehouse(build_session(args.master, dict(args.conf)), args.warehouse)
+    try:
+        return args.action(warehouse, args) or 0
+    except (FileNotFoundError, ValueError) as problem:
+        print(f"buzztape: {problem}", file=sys.stderr)
+        return BAD_INPUT

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from buzztape.cli import CHECKS_FAILED, main
+from buzztape.cli import BAD_INPUT, CHECKS_FAILED, main
 from buzztape.plans import merges
 from buzztape.queries.catalog import QUERIES
 from buzztape.streaming import SpikeAlerts
@@ -78,6 +78,13 @@ def test_a_failed_check_sets_the_exit_status(run, tmp_path):
     assert run("build-checked", "--raw", raw, "--quarantine") == 0
 
 
+def test_missing_tables_and_columns_are_explained(run, bars_file, capsys):
+    assert run("build") == BAD_INPUT
+    assert "no table named raw_posts" in capsys.readouterr().err
+    assert run("load-posts", bars_file) == BAD_INPUT
+    assert "lack the columns" in capsys.readouterr().err
+
+
 def test_the_first_merge_starts_from_the_raw_history(run, warehouse, posts_file, bars_file, tmp_path):
     raw = write_folder(tmp_path / "raw", raw_posts=[post("old")], watchlist=[("X",)])
     run("merge-posts", posts_file, "--raw", raw)

@@ -5,6 +5,8 @@ import gzip
 from random import Random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from buzztape.sources.csv_files import read_csv
@@ -88,3 +90,13 @@ def test_a_stray_quote_fails_a_read_in_blocks(spark, tmp_path):
     (tmp_path / "export.csv").write_text('a\n5" disk\nplain\n3" disk\n')
     with pytest.raises(Exception, match="stray quote"):
         read_csv(spark, str(tmp_path), ["a"], split_above=0).collect()
+
+
+@settings(max_examples=4, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.text(alphabet='",\n\r \\xé', max_size=120), min_size=20, max_size=40))
+def test_any_cells_survive_being_cut_into_pieces(small_blocks, tmp_path_factory, texts):
+    path = tmp_path_factory.mktemp("cut") / "export.csv"
+    records = list(zip(texts, reversed(texts), strict=True))
+    with open(path, "w", newline="", encoding="utf-8") as file:
+        csv.writer(file, lineterminator="\n", quoting=csv.QUOTE_ALL).writerows([("a", "b"), *records])
+    assert cells(read_csv(small_blocks, str(path), ["a", "b"], split_above=0), "a", "b") == sorted(records)
