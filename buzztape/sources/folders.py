@@ -3,6 +3,9 @@
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+# The folders that this process has made. No other can be removed.
+_own_folders: set[str] = set()
+
 
 def _java(spark: SparkSession, name: str) -> JavaClass:
     return getattr(spark._jvm, name)
@@ -38,3 +41,21 @@ def publish(spark: SparkSession, draft: str, target: str) -> None:
     _, destination = _locate(spark, target)
     if file_system.exists(destination) or not file_system.rename(source, destination):
         raise OSError(f"could not publish {draft} as {target}")
+    _own_folders.add(target)
+
+
+def create(spark: SparkSession, path: str) -> None:
+    """Make a new, empty folder."""
+    file_system, located = _locate(spark, path)
+    if file_system.exists(located) or not file_system.mkdirs(located):
+        raise OSError(f"could not create {path}")
+    _own_folders.add(path)
+
+
+def remove_own(spark: SparkSession, path: str) -> bool:
+    """Remove a folder if this process created or published it, and tell whether it did."""
+    if path not in _own_folders:
+        return False
+    _own_folders.remove(path)
+    file_system, located = _locate(spark, path)
+    return file_system.delete(located, True)

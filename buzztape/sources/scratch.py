@@ -1,12 +1,14 @@
 """Working folders on shared storage, for intermediate results that must outlive an executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from buzztape.sources import folders
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -28,10 +30,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once into a scratch table and read them back, which cuts their lineage."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark, purpose)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A form of ``materialize`` whose tables last until the end of the block."""
+    folder = scratch_folder(spark, purpose)
+    folders.create(spark, folder)
+    try:
+        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid4().hex}")
+    finally:
+        folders.remove_own(spark, folder)
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
