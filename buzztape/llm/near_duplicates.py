@@ -101,7 +101,8 @@ def _link(
 
     spread = F.xxhash64("pivot", "node")
     measured = members.join(sets.select("node", (F.octet_length("shingles") / 8).alias("length")), "node")
-    totals = F.count("*").alias("n"), F.sum("length").alias("length")
+    length = F.sum("length").alias("length")
+    totals = F.count("*").alias("n"), length
     sizes = measured.groupBy("pivot").agg(*totals).select("pivot", blocks(F.col("n"), F.col("length")).alias("blocks"))
     measured = store(look_up(measured, sizes, ["pivot"], "blocks"))
 
@@ -111,7 +112,7 @@ def _link(
     divided = measured.where(F.col("blocks") > 1).join(components, "node", "left")
     divided = store(divided.select("pivot", "node", "bands", "length", F.coalesce("component", "node").alias("label")))
     canopies = divided.groupBy("pivot", "label").agg(*totals).groupBy("pivot")
-    canopies = canopies.agg(F.max(F.struct("n", "label", "length")).alias("main"), *totals)
+    canopies = canopies.agg(F.max(F.struct("n", "label", "length")).alias("main"), F.sum("n").alias("n"), length)
     unsettled = canopies.where(F.col("n") > F.col("main.n")).select(
         "pivot",
         "n",
