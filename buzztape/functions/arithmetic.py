@@ -22,6 +22,16 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
+def exact_sum(column: str) -> Column:
+    """The sum of a column of 64-bit integers; null, rather than an error, if it does not fit one."""
+    return F.expr(exact_sum_sql(column))
+
+
+def exact_sum_sql(column: str) -> str:
+    """``exact_sum`` as SQL."""
+    return f"try_cast(sum(cast({column} AS decimal(20, 0))) AS bigint)"
+
+
 def percent(part: Column, whole: Column) -> Column:
     """``part`` as a percentage of ``whole``; null when that is zero."""
     return F.try_divide(part * 100.0, whole)
@@ -50,13 +60,18 @@ def return_pct(later: str, base: str) -> Column:
     decimals. Where a price is binary noise rather than a quote, a return within rounding error of a half
     counts as one.
     """
+    return F.expr(return_pct_sql(later, base))
+
+
+def return_pct_sql(later: str, base: str) -> str:
+    """``return_pct`` as SQL."""
     steps = f"(({later} - {base}) / nullif({base}, 0) * 1e6)"
     later_quote, base_quote = (f"try_cast({price} AS {_QUOTE})" for price in (later, base))
-    return F.expr(f"""
+    return f"""
         sign({steps}) * CASE
             WHEN abs(abs({steps} - rint({steps})) - 5e-1) < 1e-3
                 AND {later_quote} = {later} AND {base_quote} = {base}
             THEN (abs({later_quote} - {base_quote}) * 2000000 + abs({base_quote})) div (2 * abs({base_quote}))
             ELSE rint(abs({steps}) * {_OUTWARDS!r}d + 1e-9)
         END / 1e4 + 0d
-    """)
+    """

@@ -10,7 +10,6 @@ from buzztape.functions.arithmetic import finite
 
 _DIGITS = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)"
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
-_DECIMAL = rf"\A *+{_DIGITS} *+\z"
 _NUMBER = rf"\A *+{_DIGITS}(?:[eE][+-]?[0-9]++)? *+\z"
 _ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
@@ -18,6 +17,7 @@ _ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_AS_ELEMENT, _AS_MEMBER = ('{"items":[', '],"complete":true}'), ('{"item":', ',"complete":true}')
 
 
 def parse_double(text: Column) -> Column:
@@ -27,21 +27,27 @@ def parse_double(text: Column) -> Column:
 
 def parse_long(text: Column) -> Column:
     """A number truncated toward zero, with all of its 64 bits; null if it needs more."""
-    whole_part = F.regexp_replace(text, r"([0-9]*+)\..*", "0$1")
-    # Settling extreme exponents by size keeps them away from the decimal cast, which would expand them.
+    digits, point = _digits_and_point(text)
+    whole_part = F.concat(F.regexp_extract(text, r"\A *+(-?)", 1), F.lit("0"), F.rpad(digits, point, "0"))
+    # Settling extreme exponents by size keeps them from being written out.
     size = F.abs(text.try_cast("double"))
-    with_exponent = F.when(size < 1, 0).when(size < 1e19, text.try_cast("decimal(38,18)").try_cast("long"))
-    return (
-        F.when(text.rlike(_INTEGER), text.try_cast("long"))
-        .when(text.rlike(_DECIMAL), whole_part.try_cast("long"))
-        .when(text.rlike(_NUMBER), with_exponent)
-    )
+    truncated = F.when(size < 0.5, 0).when(size < 1e19, whole_part.try_cast("long"))
+    return F.when(text.rlike(_INTEGER), text.try_cast("long")).when(text.rlike(_NUMBER), truncated)
 
 
 def parse_epoch(text: Column) -> Column:
     """Epoch seconds as an instant, floored to the second; null outside the years 1 to 9999."""
-    seconds = F.floor(text.try_cast("double"))
-    return F.when(text.rlike(_NUMBER) & seconds.between(_FIRST_SECOND, _LAST_SECOND), F.timestamp_seconds(seconds))
+    digits, point = _digits_and_point(text)
+    borrows = text.rlike(r"\A *+-") & digits.substr(point + 1, F.length(text)).rlike("[1-9]")
+    seconds = F.try_subtract(parse_long(text), borrows.cast("long"))
+    return F.when(seconds.between(_FIRST_SECOND, _LAST_SECOND), F.timestamp_seconds(seconds))
+
+
+def _digits_and_point(text: Column) -> tuple[Column, Column]:
+    """A number's digits, and how many stand before the point once the exponent is applied. Nothing is rounded."""
+    exponent = F.coalesce(F.regexp_extract(text, r"[eE]([+-]?[0-9]++)", 1).try_cast("double"), F.lit(0.0))
+    point = F.length(F.regexp_extract(text, r"\A *+[+-]?([0-9]*+)", 1)) + exponent
+    return F.regexp_replace(text, r"[eE].*|[^0-9]", ""), F.least(F.greatest(point, F.lit(0)), F.lit(1e9)).cast("int")
 
 
 def parse_date(text: Column) -> Column:
@@ -52,12 +58,23 @@ def parse_date(text: Column) -> Column:
 def parse_json(text: Column, data_type: str) -> Column:
     """Text that is exactly one well-formed JSON value of this type.
 
-    ``from_json`` stops after the first value and ignores what follows. Inside an envelope,
-    trailing text breaks the document before its end marker is reached.
+    ``from_json`` stops after the first value and ignores what follows. Inside an envelope, trailing text
+    breaks the document before its end marker is reached. Text could close one envelope, but not both.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit('],"complete":true}')),
-        f"items array<{data_type}>, complete boolean",
-        _STRICT_JSON,
-    )
-    return F.when(envelope["complete"] & (F.array_size(envelope["items"]) == 1), F.get(envelope["items"], 0))
+
+    def inside(envelope: tuple[str, str], fields: str) -> Column:
+        return F.from_json(F.concat(F.lit(envelope[0]), text, F.lit(envelope[1])), fields, _STRICT_JSON)
+
+    member = inside(_AS_MEMBER, f"item {data_type}, complete boolean")
+    return F.when(inside(_AS_ELEMENT, "complete boolean")["complete"] & member["complete"], member["item"])
+
+
+def parse_json_sql(text: str, data_type: str) -> str:
+    """``parse_json`` as SQL."""
+    options = ", ".join(f"'{name}', '{value}'" for name, value in _STRICT_JSON.items())
+
+    def inside(envelope: tuple[str, str], fields: str) -> str:
+        return f"from_json(concat('{envelope[0]}', {text}, '{envelope[1]}'), '{fields}', map({options}))"
+
+    member = inside(_AS_MEMBER, f"item {data_type}, complete boolean")
+    return f"if({inside(_AS_ELEMENT, 'complete boolean')}.complete AND {member}.complete, {member}.item, NULL)"

@@ -10,8 +10,8 @@ from buzztape.operators.posts import valid_posts, version_columns
 
 # Totals that can be added and subtracted. Counting the values in a sum tells 0 from no value at all.
 RUNNING_TOTALS = (
-    "ticker string, post_date date, mention_count bigint, score_sum bigint, scores bigint, "
-    "comment_sum bigint, comment_counts bigint, high_engagement_posts bigint"
+    "ticker string, post_date date, mention_count bigint, score_sum decimal(38, 0), scores bigint, "
+    "comment_sum decimal(38, 0), comment_counts bigint, high_engagement_posts bigint"
 )
 COUNTED_COLUMNS = version_columns("tickers_mentioned")
 
@@ -45,13 +45,13 @@ def total_changes(versions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     weight = F.col("weight")
     amounts = {
         "mention_count": F.lit(1),
-        "score_sum": F.coalesce("score", F.lit(0)),
-        "scores": F.isnotnull("score"),
-        "comment_sum": F.coalesce("num_comments", F.lit(0)),
-        "comment_counts": F.isnotnull("num_comments"),
-        "high_engagement_posts": F.col("is_high_engagement"),
+        "score_sum": F.coalesce("score", F.lit(0)).cast("decimal(20, 0)"),
+        "scores": F.isnotnull("score").cast("int"),
+        "comment_sum": F.coalesce("num_comments", F.lit(0)).cast("decimal(20, 0)"),
+        "comment_counts": F.isnotnull("num_comments").cast("int"),
+        "high_engagement_posts": F.col("is_high_engagement").cast("int"),
     }
-    sums = [F.sum(weight * amount.cast("long")).alias(name) for name, amount in amounts.items()]
+    sums = [F.sum(weight * amount).alias(name) for name, amount in amounts.items()]
     return listed_mentions(versions, rules).groupBy(TICKER_DAY).agg(*sums)
 
 
@@ -66,9 +66,9 @@ def settle_totals(totals: DataFrame) -> DataFrame:
     return totals.select(
         *TICKER_DAY,
         "mention_count",
-        F.when(F.col("scores") > 0, F.col("score_sum")).alias("total_score"),
-        F.try_divide("score_sum", "scores").alias("avg_score"),
-        F.when(F.col("comment_counts") > 0, F.col("comment_sum")).alias("total_comments"),
+        F.when(F.col("scores") > 0, F.col("score_sum").try_cast("long")).alias("total_score"),
+        F.try_divide(F.col("score_sum").cast("double"), "scores").alias("avg_score"),
+        F.when(F.col("comment_counts") > 0, F.col("comment_sum").try_cast("long")).alias("total_comments"),
         "high_engagement_posts",
     )
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buzztape.config import DEFAULT_RULES, Rules
+from buzztape.functions.arithmetic import exact_sum
 from buzztape.functions.dates import calendar_columns
 from buzztape.functions.text import decode_tickers
 from buzztape.operators.posts import dated_posts, with_clean_author, with_engagement_flag, with_post_calendar
@@ -27,9 +28,9 @@ def daily_totals(mentions: DataFrame) -> DataFrame:
     """Mentions, votes and comments per ticker and day. Null tickers and days form groups too."""
     return mentions.groupBy(TICKER_DAY).agg(
         F.count("*").alias("mention_count"),
-        F.sum("score").alias("total_score"),
+        exact_sum("score").alias("total_score"),
         F.avg("score").alias("avg_score"),
-        F.sum("num_comments").alias("total_comments"),
+        exact_sum("num_comments").alias("total_comments"),
         F.count_if("is_high_engagement").alias("high_engagement_posts"),
     )
 
@@ -69,4 +70,4 @@ def mention_events(posts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def daily_counts(events: DataFrame) -> DataFrame:
     """Mention events counted, and their scores summed, per ticker and day."""
-    return events.groupBy(TICKER_DAY).agg(F.count("*").alias("mention_count"), F.sum("score").alias("total_score"))
+    return events.groupBy(TICKER_DAY).agg(F.count("*").alias("mention_count"), exact_sum("score").alias("total_score"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buzztape.config import RETURN_COLUMNS
-from buzztape.functions.arithmetic import percent, round_half_away
+from buzztape.functions.arithmetic import exact_sum, percent, round_half_away
 from buzztape.operators.signals import BEARISH, BULLISH, NOT_PREDICTIVE, PREDICTIVE
 
 Measures = dict[str, Column]
@@ -31,7 +31,7 @@ def engagement() -> Measures:
     """How readers respond. Every mention day weighs the same in the mean score."""
     return {
         "avg_post_score": F.avg("avg_score"),
-        "total_comments": F.sum("total_comments"),
+        "total_comments": exact_sum("total_comments"),
         "total_high_engagement_posts": F.sum("high_engagement_posts"),
     }
 

@@ -1,9 +1,12 @@
 """Rounding, parsing and text expressions. The damaged cells are made up for the tests."""
 
+import json
 import math
+from contextlib import suppress
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from fractions import Fraction
+from random import Random
 
 import pytest
 from hypothesis import given, settings
@@ -170,3 +173,29 @@ def test_a_stored_list_must_be_exactly_one_json_array(spark):
 def test_words_are_runs_of_letters_and_numbers(spark):
     cases = {"CAFÉ-9, isn't_it 株価🚀x": ["café", "9", "isn", "t", "it", "株価", "x"], "...": [], None: None}
     assert_maps(spark, lower_words, cases)
+
+
+def test_fractions_are_cut_off_before_anything_is_rounded(spark):
+    assert_maps(spark, parse_long, {"9.9999999999999999999e0": 9, "-0.99999999999999999999999e1": -9})
+    times = {
+        "1609459199.9999999": datetime(2020, 12, 31, 23, 59, 59, tzinfo=UTC),
+        "1.6094591999999999999e9": datetime(2020, 12, 31, 23, 59, 59, tzinfo=UTC),
+        "-1.0000000000000000001": datetime(1969, 12, 31, 23, 59, 58, tzinfo=UTC),
+        "-1e-999999999999": datetime(1969, 12, 31, 23, 59, 59, tzinfo=UTC),
+        "-1.50e1": datetime(1969, 12, 31, 23, 59, 45, tzinfo=UTC),
+    }
+    assert_maps(spark, parse_epoch, times)
+
+
+def test_a_list_is_read_exactly_if_the_standard_parser_reads_it(spark):
+    def standard(text: str) -> bool:
+        with suppress(ValueError):
+            return isinstance(json.loads(text), list)
+        return False
+
+    pieces = ['["A"]', '"A"', "[", "]", "{", "}", ",", " ", "1", '"x":', '"items":', '"item":', '"complete":true']
+    dice = Random(0)
+    texts = ['["A"]' + "".join(dice.choices(pieces, k=dice.randrange(6))) for _ in range(20_000)]
+    texts += ['["A"]],"x":[1', '["A"],"x":1', '["A"],"complete":true}', '["A"]],"complete":true}', '1],"items":[["A"]']
+    found = applied(spark, decode_tickers, texts)
+    assert [text for text, tickers in zip(texts, found, strict=True) if (tickers is not None) != standard(text)] == []
