@@ -2,7 +2,7 @@
 -- uses: numbered_panel
 SELECT
     ticker, post_date, mention_count, total_score, volume, daily_return_pct, return_3d_pct,
-    divergence_signal, is_mention_spike, COLUMNS('_7d$'),
+    divergence_signal, is_mention_spike, avg_mentions_7d, avg_score_7d, avg_volume_7d,
     ((200 * talk + usual_talk) // (2 * usual_talk)) / 100 AS mention_anomaly_score,
     sign(trade) * ((200 * abs(trade) + usual_trade) // (2 * usual_trade)) / 100 AS volume_anomaly_score,
     CASE

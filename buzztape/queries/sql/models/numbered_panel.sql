@@ -12,6 +12,6 @@ FROM ticker_mentions
 LEFT JOIN (
     SELECT
         ticker, price_date AS post_date, bar_no, open, close, volume, daily_return_pct, daily_range,
-        COLUMNS('^return_'), COLUMNS('^is_')
+        return_1d_pct, return_3d_pct, return_5d_pct, return_10d_pct, is_big_move, is_huge_move
     FROM numbered_movements
 ) USING (ticker, post_date)

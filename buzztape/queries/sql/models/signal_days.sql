@@ -1,7 +1,8 @@
 -- One row of attention, prices and signals per ticker and day.
 -- uses: daily_counts latest_prices
 SELECT
-    ticker, post_date, mention_count, total_score, close, volume, daily_return_pct, COLUMNS('^return_'),
+    ticker, post_date, mention_count, total_score, close, volume, daily_return_pct,
+    return_1d_pct, return_3d_pct, return_5d_pct, return_10d_pct,
     mention_count >= 10 AS is_mention_spike,
     CASE
         WHEN is_mention_spike AND daily_return_pct < -2 THEN 'BULLISH_DIVERGENCE'

@@ -14,7 +14,10 @@ SELECT
     min(daily_return_pct) AS worst_day_return_pct,
     count(*) FILTER (abs(daily_return_pct) >= 5) AS total_big_moves,
     count(*) FILTER (abs(daily_return_pct) >= 10) AS total_huge_moves,
-    mean(COLUMNS('^return_(\d+d)_pct$')) AS "avg_return_\1_after_mention",
+    mean(return_1d_pct) AS avg_return_1d_after_mention,
+    mean(return_3d_pct) AS avg_return_3d_after_mention,
+    mean(return_5d_pct) AS avg_return_5d_after_mention,
+    mean(return_10d_pct) AS avg_return_10d_after_mention,
     count(*) FILTER (mention_count >= 10 AND abs(return_3d_pct) >= 5) AS predictive_spikes,
     count(return_3d_pct) FILTER (mention_count >= 10) - predictive_spikes AS non_predictive_spikes,
     ((20000 * predictive_spikes + total_spikes) // nullif(2 * total_spikes, 0)) / 100 AS spike_accuracy_pct,

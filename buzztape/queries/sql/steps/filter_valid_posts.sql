@@ -1,2 +1,2 @@
 -- Post loads with an id and a title.
-SELECT * FROM raw_posts WHERE COLUMNS('^(post_id|title)$') IS NOT NULL
+SELECT * FROM raw_posts WHERE post_id IS NOT NULL AND title IS NOT NULL

@@ -1,3 +1,3 @@
 -- The divergence section of the scorecard.
 -- uses: ticker_scorecard
-SELECT ticker, COLUMNS('_divergences$') FROM ticker_scorecard
+SELECT ticker, bullish_divergences, bearish_divergences FROM ticker_scorecard

@@ -2,7 +2,9 @@
 -- uses: signal_days
 WITH readings AS (
     UNPIVOT (
-        SELECT abs(return_3d_pct) >= 5 AS moved, COLUMNS('^mention_count$|_score$')::DOUBLE
+        SELECT
+            abs(return_3d_pct) >= 5 AS moved, mention_count::DOUBLE AS mention_count,
+            total_score::DOUBLE AS total_score, mention_anomaly_score, volume_anomaly_score
         FROM signal_days
         WHERE return_3d_pct IS NOT NULL
     )
