@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from buzztape.operators.graphs import both_directions, connected_components, page_rank
 from buzztape.operators.mentions import ticker_set
 from buzztape.operators.posts import dated_posts
+from buzztape.operators.skew import join_spread
 from buzztape.sources.scratch import materialize
 
 # How many tickers of one list a single row of work pairs with the rest of that list.
@@ -61,12 +62,9 @@ def ticker_co_mentions(sets: DataFrame) -> DataFrame:
     totals = _posts_per_ticker(sets)
     together = F.col("posts_together")
     jaccard = together / (F.col("posts_a") + F.col("posts_b") - together)
-    return (
-        _posts_per_pair(sets)
-        .join(totals.toDF("ticker_a", "posts_a"), "ticker_a")
-        .join(totals.toDF("ticker_b", "posts_b"), "ticker_b")
-        .select("ticker_a", "ticker_b", "posts_together", "posts_a", "posts_b", jaccard.alias("jaccard"))
-    )
+    pairs = join_spread(_posts_per_pair(sets), totals.toDF("ticker_a", "posts_a"), ["ticker_a"])
+    pairs = join_spread(pairs, totals.toDF("ticker_b", "posts_b"), ["ticker_b"])
+    return pairs.select("ticker_a", "ticker_b", "posts_together", "posts_a", "posts_b", jaccard.alias("jaccard"))
 
 
 def ticker_baskets(sets: DataFrame, min_posts: int = 3, min_jaccard: float = 0.02) -> DataFrame:
@@ -94,5 +92,6 @@ def ticker_baskets(sets: DataFrame, min_posts: int = 3, min_jaccard: float = 0.0
 
 def ticker_centrality(sets: DataFrame) -> DataFrame:
     """How central each ticker is among joint mentions, as PageRank weighted by shared posts."""
-    edges = materialize(_posts_per_pair(sets).toDF("source", "target", "weight"), "edges")
-    return page_rank(edges).withColumnsRenamed({"node": "ticker", "rank": "centrality"})
+    ranks = page_rank(_members(sets).toDF("group", "weight", "node")).toDF("ticker", "strength", "centrality")
+    ends = _posts_per_pair(sets).select(F.explode(F.array("ticker_a", "ticker_b")).alias("ticker"))
+    return ends.groupBy("ticker").agg(F.count("*").alias("neighbours")).join(ranks, "ticker")

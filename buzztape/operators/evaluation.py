@@ -11,6 +11,7 @@ from buzztape.operators.distributions import with_weight_below
 from buzztape.operators.mentions import TICKER_DAY
 from buzztape.operators.prices import BAR_KEY, bars_by_date, by_post_date
 from buzztape.operators.signals import BULLISH, NORMAL, is_spike, large_move_followed, with_divergence_signal
+from buzztape.operators.skew import join_spread
 
 
 def _thresholds_reached(value: Column, thresholds: Sequence[int]) -> Column:
@@ -186,7 +187,7 @@ def author_track_record(events: DataFrame, bars: DataFrame, rules: Rules = DEFAU
     calls = events.where(F.isnotnull("known_author")).select("known_author", *TICKER_DAY).distinct()
     judged, predictive = F.count("return_3d_pct"), F.count_if(large_move_followed(rules))
     return (
-        calls.join(by_post_date(bars, "return_3d_pct"), TICKER_DAY, "left")
+        join_spread(calls, by_post_date(bars, "return_3d_pct"), TICKER_DAY, "left")
         .groupBy("known_author")
         .agg(
             F.count("*").alias("calls"),

@@ -1,4 +1,4 @@
-"""Iterative algorithms on undirected edge tables with the columns ``source`` and ``target``.
+"""Iterative algorithms on undirected graphs. An edge table has the columns ``source`` and ``target``.
 
 Neighbours are only ever aggregated, never gathered, so a hub needs no more memory than a leaf.
 Progress is stored in scratch tables, which keeps plans short and limits what a lost executor undoes.
@@ -7,12 +7,14 @@ Progress is stored in scratch tables, which keeps plans short and limits what a
 from collections.abc import Iterator
 from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from buzztape.operators.skew import look_up
 from buzztape.sources.scratch import materialize
 
 _STEPS_PER_CHECK = 5
+_GROUPS_PER_PIECE = 10_000
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -60,34 +62,36 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return nodes.where((F.col("least") < F.col("source")) & (F.col("edges") > 1)).isEmpty()
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4, max_steps: int = 300) -> DataFrame:
-    """Weighted PageRank: each ``node`` with its ``neighbours``, ``strength`` and ``rank``.
+def page_rank(members: DataFrame, damping: float = 0.85, tolerance: float = 1e-4, max_steps: int = 300) -> DataFrame:
+    """Weighted PageRank where each ``group`` links all its ``node`` values with its ``weight``.
+
+    Returns every linked ``node`` with its ``strength`` and ``rank``. The links are never listed: from each
+    of its groups a node receives what all members give, less its own part.
 
     On an undirected graph the iteration has real eigenvalues, so Chebyshev acceleration (Golub and
     Varga, 1961) applies and cuts the worst case to a third of the steps. It stops once the residual
     proves every rank to be within the relative ``tolerance``.
     """
-    arcs = both_directions(edges)
-    nodes = arcs.groupBy("source").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
-    # Every node also gets an arc to itself that passes on no rank and only carries its last two values.
-    carriers = nodes.select("source", F.col("source").alias("target"), F.lit(0.0).alias("share"))
-    shares = arcs.join(nodes, "source").select("source", "target", (F.col("weight") / F.col("strength")).alias("share"))
-    flows = materialize(shares.union(carriers), "flows")
+    linked = members.withColumn("others", F.count("*").over(Window.partitionBy("group")) - 1).where("others > 0")
+    strength, pieces = F.sum(F.col("weight") * F.col("others")), F.ceil(F.count("*") / _GROUPS_PER_PIECE)
+    nodes = materialize(linked.groupBy("node").agg(strength.alias("strength"), pieces.alias("pieces")), "nodes")
+    # The groups of a hub are dealt into pieces, and each piece is joined to its own copy of the hub's rank.
+    piece = F.pmod(F.xxhash64("group"), "pieces").alias("piece")
+    links = materialize(look_up(linked, nodes, ["node"], "pieces").select("group", "node", "weight", piece), "links")
 
     size, total_strength = nodes.agg(F.count("*"), F.sum("strength")).first()
     teleport = (1 - damping) / max(size, 1)
     # A random walk without teleporting settles in proportion to strength, which makes a close first guess.
     guess = teleport + damping * F.col("strength") / F.lit(total_strength)
-    state = nodes.select("source", guess.alias("rank"), guess.alias("previous"))
+    state = nodes.select("*", guess.alias("rank"), guess.alias("previous"))
     boosts = _chebyshev_weights(damping)
     for _ in range(0, max_steps, _STEPS_PER_CHECK):
         for boost in islice(boosts, _STEPS_PER_CHECK):
-            state = _spread_rank(state, flows, damping, teleport, boost)
+            state = _spread_rank(state, links, damping, teleport, boost)
         state = materialize(state, "ranks")
         # A residual below this share of the teleport term bounds the relative error by the same share.
         if state.where(F.abs(F.col("received") - F.col("previous")) > tolerance * teleport).isEmpty():
-            ranks = state.select("source", F.col("received").alias("rank"))
-            return nodes.join(ranks, "source").withColumnRenamed("source", "node")
+            return state.select("node", "strength", F.col("received").alias("rank"))
     raise RuntimeError(f"ranks did not come within {tolerance} in {max_steps} steps")
 
 
@@ -99,18 +103,18 @@ def _chebyshev_weights(radius: float) -> Iterator[float]:
         yield weight
 
 
-def _spread_rank(state: DataFrame, flows: DataFrame, damping: float, teleport: float, boost: float) -> DataFrame:
+def _spread_rank(state: DataFrame, links: DataFrame, damping: float, teleport: float, boost: float) -> DataFrame:
     """One step: what each node receives from its neighbours, pushed further along its recent course."""
-    own = F.col("source") == F.col("target")
-    received = teleport + damping * F.sum(F.col("rank") * F.col("share"))
-    before_last = F.max(F.when(own, F.col("previous")))
+    copies = state.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+    given = F.col("weight") * F.col("rank") / F.col("strength")
+    received, before_last = teleport + damping * F.sum("inflow"), F.max("previous")
     return (
-        flows.join(state, "source")
-        .groupBy("target")
+        links.join(copies, ["node", "piece"])
+        .withColumn("inflow", F.sum(given).over(Window.partitionBy("group")) - given)
+        .groupBy("node", "strength", "pieces")
         .agg(
             (before_last + boost * (received - before_last)).alias("rank"),
-            F.max(F.when(own, F.col("rank"))).alias("previous"),
+            F.max("rank").alias("previous"),
             received.alias("received"),
         )
-        .withColumnRenamed("target", "source")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from buzztape.sources.scratch import materialize
 
 HOT_KEYS = 10_000
+SALTS = 1024
 MAX_BROADCAST_ROWS = 500_000
 
 
@@ -30,6 +31,16 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], weight: str)
     return joined.select(*rows.columns, *[entry[name].alias(name) for name in values])
 
 
+def join_spread(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join with a table that has one row per key, salted so that no key needs a single task.
+
+    Nothing is broadcast. A row of the table is copied only for the salts that its key's rows have drawn.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
+    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def join_side(narrow_rows: DataFrame, purpose: str) -> DataFrame:
     """Store rows of a few fixed-size columns for a join with wide ones, and count them.
 

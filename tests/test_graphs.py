@@ -24,6 +24,11 @@ def solved_ranks(edges) -> dict:
     return {n: ((weights[i] > 0).sum(), strength[i], pytest.approx(ranks[i], rel=1e-4)) for i, n in enumerate(nodes)}
 
 
+def as_groups(spark, edges):
+    members = [(number, weight, node) for number, (*ends, weight) in enumerate(edges) for node in ends]
+    return frame(spark, "group int, weight bigint, node int", members)
+
+
 def test_a_long_shuffled_chain_is_one_component(spark):
     chain = Random(1).sample(range(300), 300)
     edges = [*pairwise(chain), (500, 501), (501, 500), (502, 500), (501, 502), (600, 600)]
@@ -31,14 +36,22 @@ def test_a_long_shuffled_chain_is_one_component(spark):
     assert found == [*((node, 0) for node in range(1, 300)), (501, 500), (502, 500)]
 
 
-def test_ranks_converge_on_a_star_and_a_path_where_plain_iteration_oscillates(spark):
+def test_ranks_converge_on_a_star_and_a_path_where_plain_iteration_oscillates(spark, monkeypatch):
+    monkeypatch.setattr("buzztape.operators.graphs._GROUPS_PER_PIECE", 50)
     edges = [*((0, leaf, 1 + leaf % 3 * 5000) for leaf in range(1, 200)), *((n, n + 1, n) for n in range(300, 330))]
-    ranks = page_rank(frame(spark, "source int, target int, weight bigint", edges))
-    assert {node: tuple(rest) for node, *rest in ranks.collect()} == solved_ranks(edges)
+    ranks = page_rank(as_groups(spark, edges))
+    assert {node: tuple(rest) for node, *rest in ranks.collect()} == {
+        node: solved[1:] for node, solved in solved_ranks(edges).items()
+    }
+
+
+def test_a_huge_group_is_ranked_without_listing_its_pairs(spark):
+    ranks = page_rank(spark.range(100_000).selectExpr("0 AS group", "1 AS weight", "id AS node"))
+    assert ranks.selectExpr("count(*)", "min(rank)", "max(rank)").first() == pytest.approx((100_000, 1e-5, 1e-5))
 
 
 def test_ranks_that_have_not_converged_are_not_returned(spark):
-    star = frame(spark, "source int, target int, weight bigint", [(0, leaf, 1) for leaf in range(1, 50)])
+    star = as_groups(spark, [(0, leaf, 1) for leaf in range(1, 50)])
     with pytest.raises(RuntimeError, match="steps"):
         page_rank(star, max_steps=1)
 
