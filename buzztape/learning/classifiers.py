@@ -17,7 +17,10 @@ DEFAULT_SPLIT_DATE = date(2022, 1, 1)
 
 # Tokens are hashed into this many features, so a model's size does not depend on the vocabulary.
 HASH_BUCKETS = 2**16
-MAX_ITERATIONS = 30
+
+# A fit ends when the loss improves by less than this share. One that has not by the last iteration is refused.
+TOLERANCE = 1e-4
+MAX_ITERATIONS = 1000
 
 
 def train_on_tokens(examples: DataFrame, classes: int, path: str, penalty: float = 1.0) -> None:
@@ -55,5 +58,8 @@ def _train(
     smoothing = examples.sparkSession.range(classes, numPartitions=1).select("id", *blank.values())
     labelled = examples.select(F.col("label").cast("double"), *blank).union(smoothing)
     training = materialize(labelled.hint("rebalance"), "examples")
-    learner.setMaxIter(MAX_ITERATIONS).setTol(1e-4).setRegParam(penalty / training.count())
-    PipelineModel([encoder, learner.fit(encoder.transform(training))]).save(path)
+    learner.setMaxIter(MAX_ITERATIONS).setTol(TOLERANCE).setRegParam(penalty / training.count())
+    fitted = learner.fit(encoder.transform(training))
+    if fitted.summary.totalIterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"the fit did not converge in {MAX_ITERATIONS} iterations")
+    PipelineModel([encoder, fitted]).save(path)

@@ -44,5 +44,5 @@ def ticker_segments(days: DataFrame, segments: int = 4) -> DataFrame:
     for seed in range(_MAX_STARTS):
         model = KMeans(k=possible, seed=seed, maxIter=300, tol=1e-9, predictionCol="segment").fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == possible:
-            break
-    return model.transform(points).drop("features")
+            return model.transform(points).drop("features")
+    raise RuntimeError(f"none of {_MAX_STARTS} starts gave {possible} segments")
