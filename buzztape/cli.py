@@ -4,6 +4,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from inspect import signature
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,9 @@ from pyspark.sql import DataFrame
 from buzztape import streaming
 from buzztape.config import DEFAULT_FORUM, DEFAULT_PRICE_PERIOD, DEFAULT_RULES, DEFAULT_WATCHLIST, Rules
 from buzztape.operators import reports
-from buzztape.plans import build, loads, merges
+from buzztape.plans import build, compaction, loads, merges
+from buzztape.plans.catalog import publish_models
+from buzztape.plans.checks import run_declared_checks
 from buzztape.plans.full_run import run_from_files
 from buzztape.plans.models import Models
 from buzztape.plans.refresh import refresh_marts
@@ -106,8 +109,28 @@ def run(warehouse: Warehouse, args: Namespace) -> int:
 
 
 def publish(warehouse: Warehouse, args: Namespace) -> None:
-    """Make the marts, as they stand, available as views in a catalog database."""
-    build.register_marts(warehouse, args.database)
+    """Publish all models in a catalog database. Later loads, builds and refreshes keep them current."""
+    publish_models(warehouse, args.database, args.rules)
+
+
+def check(warehouse: Warehouse, args: Namespace) -> int:
+    """Run the checks that the rules file declares, and store the rows that fail them."""
+    results = run_declared_checks(_models(warehouse, args), warehouse)
+    results.show(len(args.rules.checks), truncate=False)
+    return 0 if results.where("NOT passed").isEmpty() else CHECKS_FAILED
+
+
+def compact(warehouse: Warehouse, args: Namespace) -> None:
+    """Merge the loads of the raw tables into monthly files, and list the folders that are no longer needed."""
+    for folder in compaction.compact_tables(warehouse, args.tables):
+        print(folder)
+
+
+def run_live(warehouse: Warehouse, args: Namespace) -> None:
+    """Stream the live feed and arriving bars into the raw tables, and keep the marts current."""
+    deliveries = inputs.follow_live_feed(warehouse.spark, args.source, args.feed_format)
+    bars = warehouse.spark.readStream.schema(schemas.RAW_PRICES).parquet(args.bars)
+    streaming.run_live(deliveries, bars, warehouse, args.rules, args.every, args.expire)
 
 
 def ingest_feed(warehouse: Warehouse, args: Namespace) -> None:
@@ -118,7 +141,7 @@ def ingest_feed(warehouse: Warehouse, args: Namespace) -> None:
 
 def follow(warehouse: Warehouse, args: Namespace) -> None:
     """Run a streaming job on the warehouse's own tables."""
-    streaming.FOLLOWERS[args.job](warehouse, args.rules).start(every=args.every).awaitTermination()
+    streaming.FOLLOWERS[args.job](warehouse, args.rules, args.expire).start(every=args.every).awaitTermination()
 
 
 def report(warehouse: Warehouse, args: Namespace) -> None:
@@ -132,7 +155,9 @@ def report(warehouse: Warehouse, args: Namespace) -> None:
 
 def query(warehouse: Warehouse, args: Namespace) -> None:
     """Run any query on the input tables of a warehouse or data folder."""
-    _deliver(QUERIES[args.name](warehouse.spark, warehouse.root), args)
+    function = QUERIES[args.name]
+    settings = {"rules": args.rules} if "rules" in signature(function).parameters else {}
+    _deliver(function(warehouse.spark, warehouse.root, **settings), args)
 
 
 def sql(warehouse: Warehouse, args: Namespace) -> None:
@@ -180,6 +205,7 @@ _OPTIONS = {
     "source": {"help": "file, folder or pattern to read"},
     "posts": {"help": "the forum's CSV export"},
     "prices": {"help": "the vendor's landed bars"},
+    "bars": {"help": "folder in which Parquet files of raw price rows arrive"},
     "statement": {"help": "Spark SQL that reads the models by name"},
     "database": {"help": "catalog database for the views"},
     "job": {"choices": list(streaming.FOLLOWERS)},
@@ -198,11 +224,13 @@ _OPTIONS = {
     "--format": {"choices": ["parquet", "orc", "json", "csv"], "default": "parquet"},
     "--feed-format": {"choices": ["parquet", "orc", "json"], "default": "parquet"},
     "--raw": {"help": "folder with the raw tables, if not the warehouse itself"},
-    "--rules": {"type": Rules.from_file, "default": DEFAULT_RULES, "help": "TOML file of changed thresholds"},
+    "--rules": {"type": Rules.from_file, "default": DEFAULT_RULES, "help": "TOML file of thresholds and checks"},
     "--models": {"nargs": "+", "choices": list(build.MODELS), "default": list(build.MODELS), "metavar": "MODEL"},
     "--merged": {"action": "store_true", "help": "read the tables that the merge commands keep"},
     "--quarantine": {"action": "store_true", "help": "first set posts of unaccepted forums aside"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
+    "--expire": {"action": "store_true", "help": "remove files that this run wrote once they are superseded"},
+    "--tables": {"nargs": "+", "choices": compaction.RAW_TABLES, "default": compaction.RAW_TABLES},
     "--output": {"help": "new folder for the whole result as Parquet"},
     "--rows": {"type": int, "default": 20, "help": "rows to print without --output"},
 }
@@ -235,11 +263,15 @@ def _parser() -> ArgumentParser:
     add("build-checked", build_checked, "--quarantine", "--merged", *modelling)
     add("refresh", refresh, *modelling)
     add("run", run, "posts", "prices", "--run-id", "--forum", *bars, "--rules")
-    add("publish", publish, "database")
+    add("publish", publish, "database", "--rules")
+    add("check", check, "--merged", *modelling)
+    add("compact", compact, "--tables")
+    add("run-live", run_live, "source", "bars", "--feed-format", "--every", "--expire", "--rules")
     add("ingest-feed", ingest_feed, "source", "--feed-format", "--every")
-    add("follow", follow, "job", "--every", "--rules")
+    add("follow", follow, "job", "--every", "--expire", "--rules")
     add("report", report, "--rules", *output).add_argument("name", choices=[*MART_REPORTS, *streaming.FOLLOWERS])
-    add("query", query, *output).add_argument("name", choices=list(QUERIES), metavar="name", help="see 'list'")
+    ready_made = add("query", query, "--rules", *output)
+    ready_made.add_argument("name", choices=list(QUERIES), metavar="name", help="see 'list'")
     add("sql", sql, "statement", "--merged", *modelling, *output)
     return parser
 

@@ -1,8 +1,9 @@
 """Business rules: the thresholds behind every flag and label, and the defaults of the loads."""
 
 import tomllib
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
+from hashlib import sha256
 from typing import Self
 
 # Forward returns are measured this many bars ahead. They name columns, so they are not a setting.
@@ -18,6 +19,29 @@ DEFAULT_WATCHLIST = tuple(
 DEFAULT_PRICE_PERIOD = (date(2020, 1, 1), date(2022, 12, 31))
 
 
+@dataclass(frozen=True)
+class Check:
+    """A declared data check on a model. Only ``unique`` takes several columns, and only ``accepted_values`` values."""
+
+    model: str
+    kind: str
+    columns: tuple[str, ...]
+    values: tuple = ()
+
+    def __post_init__(self) -> None:
+        if self.kind not in ("not_null", "unique", "accepted_values"):
+            raise ValueError(f"unknown kind of check {self.kind!r}")
+        too_many = len(self.columns) > 1 and self.kind != "unique"
+        if not self.columns or too_many or bool(self.values) != (self.kind == "accepted_values"):
+            raise ValueError(f"the columns or values of {self} do not fit its kind")
+
+    @property
+    def name(self) -> str:
+        """Tells the check from all others."""
+        accepted = [sha256(repr(self.values).encode()).hexdigest()[:8]] if self.values else []
+        return "-".join([self.model, self.kind, *self.columns, *accepted])
+
+
 @dataclass(frozen=True)
 class Rules:
     """Thresholds shared by the batch, incremental and streaming jobs. Returns are in percent."""
@@ -49,12 +73,20 @@ class Rules:
     small_float_shares: int = 50_000_000
     heavy_short_pct: int = 15
 
+    # Further data checks. They change no model, so they are left out of the text by which rules are compared.
+    checks: tuple[Check, ...] = field(default=(), repr=False)
+
     @classmethod
     def from_file(cls, path: str) -> Self:
         """The defaults, changed by a TOML file with lines such as ``spike_mentions = 20``."""
         with open(path, "rb") as file:
             changes = tomllib.load(file)
-        return cls(**{name: tuple(value) if isinstance(value, list) else value for name, value in changes.items()})
+        checks = tuple(Check(**_with_tuples(declared)) for declared in changes.pop("checks", ()))
+        return cls(**_with_tuples(changes), checks=checks)
+
+
+def _with_tuples(settings: dict) -> dict:
+    return {name: tuple(value) if isinstance(value, list) else value for name, value in settings.items()}
 
 
 DEFAULT_RULES = Rules()

@@ -1,10 +1,15 @@
 """Pick the rows of some keys out of a much larger table."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buzztape.sources.scratch import materialize
 
+_store_keys = partial(materialize, purpose="keys")
+
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose values in the columns of ``keys`` occur there, a null matching a null."""
@@ -13,13 +18,15 @@ def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(wanted, same, "left_semi")
 
 
-def already_stored(history: DataFrame, keys: DataFrame) -> DataFrame:
+def already_stored(
+    history: DataFrame, keys: DataFrame, store: Callable[[DataFrame], DataFrame] = _store_keys
+) -> DataFrame:
     """``matching`` for a wide history and keys that are mostly new to it.
 
     The key columns alone first show which keys are there at all. Both key sets are written down, so that
     Spark knows their true size when it plans the joins: it broadcasts a small set instead of shuffling the
     history, and can split a hot key if the set is large.
     """
-    wanted = materialize(keys.distinct(), "keys")
-    present = materialize(matching(history.select(keys.columns), wanted).distinct(), "keys")
+    wanted = store(keys.distinct())
+    present = store(matching(history.select(keys.columns), wanted).distinct())
     return matching(history, present)

@@ -9,6 +9,7 @@ from buzztape.functions.parsing import parse_epoch, parse_long
 from buzztape.functions.projection import computed_once
 from buzztape.functions.text import cashtags, encode_tickers
 from buzztape.operators.ranking import top_rows
+from buzztape.sources.csv_files import MALFORMED, malformed_reason
 
 POST_COLUMNS = [
     "post_id",
@@ -26,7 +27,7 @@ POST_COLUMNS = [
 
 def fill_missing(export: DataFrame) -> DataFrame:
     """Make every missing cell empty text. Words such as 'NA' are ordinary text."""
-    return export.na.fill("")
+    return export.na.fill("", export.drop(MALFORMED).columns)
 
 
 def with_cashtags(export: DataFrame) -> DataFrame:
@@ -56,9 +57,9 @@ def _judged(export: DataFrame) -> DataFrame:
     def count(cell: str) -> Column:
         return F.when(F.col(cell) != "", parse_long(F.col(cell))).otherwise(0)
 
-    reason = F.when(F.isnull("votes"), "bad_score").when(F.isnull("comments"), "bad_num_comments")
+    bad_cell = F.when(F.isnull("votes"), "bad_score").when(F.isnull("comments"), "bad_num_comments")
     counted = export.select("*", computed_once(votes=count("score"), comments=count("num_comments")))
-    return fill_missing(counted).withColumn("reject_reason", reason)
+    return fill_missing(counted).withColumn("reject_reason", F.coalesce(malformed_reason(export), bad_cell))
 
 
 def rejected_posts(export: DataFrame) -> DataFrame:
@@ -66,8 +67,21 @@ def rejected_posts(export: DataFrame) -> DataFrame:
     return _judged(export).where(F.isnotnull("reject_reason")).select(*export.columns, "reject_reason")
 
 
-def conform_posts(export: DataFrame, forum: str = DEFAULT_FORUM, carry: tuple[str, ...] = ()) -> DataFrame:
-    """The accepted rows in the shape of raw posts, plus any export columns to ``carry`` along."""
+def sorted_out_posts(export: DataFrame, forum: str = DEFAULT_FORUM, carry: tuple[str, ...] = ()) -> DataFrame:
+    """All rows in the shape of raw posts, plus any export columns to ``carry`` along, and ``rejected``.
+
+    That is null for an accepted row, and else holds the row of ``rejected_posts``.
+    """
+    rejected = F.when(F.isnotnull("reject_reason"), F.struct(*export.columns, "reject_reason"))
+    return _as_posts(_judged(export).withColumn("rejected", rejected), forum).select(*POST_COLUMNS, *carry, "rejected")
+
+
+def conform_posts(export: DataFrame, forum: str = DEFAULT_FORUM) -> DataFrame:
+    """The accepted rows in the shape of raw posts."""
+    return _as_posts(_judged(export).where(F.isnull("reject_reason")), forum).select(POST_COLUMNS)
+
+
+def _as_posts(judged: DataFrame, forum: str) -> DataFrame:
     typed = {
         "post_id": F.col("id"),
         "subreddit": F.lit(forum),
@@ -75,16 +89,7 @@ def conform_posts(export: DataFrame, forum: str = DEFAULT_FORUM, carry: tuple[st
         "score": F.col("votes"),
         "num_comments": F.col("comments"),
     }
-    return (
-        _judged(export)
-        .where(F.isnull("reject_reason"))
-        .transform(with_provenance)
-        .transform(with_cashtags)
-        .transform(with_ticker_json)
-        .transform(with_posting_time)
-        .withColumns(typed)
-        .select(*POST_COLUMNS, *carry)
-    )
+    return with_posting_time(with_ticker_json(with_cashtags(with_provenance(judged)))).withColumns(typed)
 
 
 def post_load_audit(export: DataFrame) -> DataFrame:

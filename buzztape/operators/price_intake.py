@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from buzztape.config import DEFAULT_PRICE_PERIOD
 from buzztape.functions.parsing import parse_date, parse_double, parse_long
 from buzztape.functions.projection import computed_once
+from buzztape.sources.csv_files import malformed_reason
 
 PRICE_COLUMNS = ["ticker", "price_date", "open", "high", "low", "close", "adj_close", "volume"]
 
@@ -21,7 +22,7 @@ def tracked_bars(feed: DataFrame, watchlist: DataFrame, period: tuple[date, date
     """The watchlist's bars from the period's start up to, not including, its end.
 
     Adds ``price_date``, the parsed ``numbers`` and a ``reject_reason``, which is null for a sound bar. A bar
-    with an unreadable date stays in, since it may well belong to the period.
+    with an unreadable date stays in, since it may well belong to the period, and so does a malformed record.
     """
     start, end = period
     day = F.col("price_date")
@@ -29,11 +30,14 @@ def tracked_bars(feed: DataFrame, watchlist: DataFrame, period: tuple[date, date
     faults = [
         F.when(F.isnull(f"numbers.{cell}") & ~F.col(cell).isin(*MISSING_CELLS), f"bad_{cell}") for cell in _PARSERS
     ]
+    malformed = malformed_reason(feed)
+    listed = watchlist.select("ticker", F.lit(True).alias("listed")).distinct()
     return (
-        feed.join(watchlist, "ticker", "left_semi")
-        .select("*", computed_once(price_date=parse_date(F.col("bar_date")), numbers=numbers))
-        .where(day.isNull() | ((day >= start) & (day < end)))
-        .withColumn("reject_reason", F.coalesce(F.when(day.isNull(), "bad_date"), *faults))
+        feed.join(listed, "ticker", "left")
+        .where(F.col("listed") | malformed.isNotNull())
+        .select(*feed.columns, computed_once(price_date=parse_date(F.col("bar_date")), numbers=numbers))
+        .where(day.isNull() | ((day >= start) & (day < end)) | malformed.isNotNull())
+        .withColumn("reject_reason", F.coalesce(malformed, F.when(day.isNull(), "bad_date"), *faults))
     )
 
 
@@ -44,8 +48,18 @@ def rejected_bars(tracked: DataFrame) -> DataFrame:
 
 def conform_bars(tracked: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """The sound tracked bars in the shape of raw prices. The vendor's close is already adjusted."""
-    sound = tracked.where(F.isnull("reject_reason")).select("ticker", "price_date", "numbers.*", *carry)
-    return sound.withColumn("adj_close", F.col("close")).select(*PRICE_COLUMNS, *carry)
+    return _as_prices(tracked.where(F.isnull("reject_reason")), *carry)
+
+
+def sorted_out_bars(tracked: DataFrame) -> DataFrame:
+    """All tracked bars in the shape of raw prices, and ``rejected``: null, or the bar's row of ``rejected_bars``."""
+    rejected = F.when(F.isnotnull("reject_reason"), F.struct(*rejected_bars(tracked).columns))
+    return _as_prices(tracked.withColumn("rejected", rejected), "rejected")
+
+
+def _as_prices(tracked: DataFrame, *carry: str) -> DataFrame:
+    bars = tracked.select("ticker", "price_date", "numbers.*", *carry)
+    return bars.withColumn("adj_close", F.col("close")).select(*PRICE_COLUMNS, *carry)
 
 
 def price_load_audit(tracked: DataFrame, watchlist: DataFrame) -> DataFrame:

@@ -36,23 +36,32 @@ def from_accepted_forum(rules: Rules = DEFAULT_RULES) -> Column:
 
 
 def quality_report(staged_posts: DataFrame, staged_prices: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The outcome of each of the eight checks that guard the staging models."""
-
-    def not_null(model: str, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        return null_counts(rows, columns).select(F.lit(model), "column_name", F.lit("not_null"), "null_rows")
-
-    def none_of(offenders: DataFrame, column: str, check: str) -> DataFrame:
-        return offenders.select(F.lit("staged_posts"), F.lit(column), F.lit(check), F.count("*"))
-
-    strays = unaccepted_values(staged_posts, "subreddit", rules.accepted_forums)
-    outcomes = [
-        not_null("staged_posts", staged_posts, REQUIRED_POST_COLUMNS),
-        none_of(repeated_values(staged_posts, "post_id"), "post_id", "unique"),
-        none_of(strays, "subreddit", "accepted_values"),
-        not_null("staged_prices", staged_prices, REQUIRED_PRICE_COLUMNS),
-    ]
-    report = reduce(DataFrame.union, outcomes).toDF("model", "column_name", "check_name", "failures")
-    return report.withColumn("passed", F.col("failures") == 0)
+    """The outcome of each of the eight checks that guard the staging models, from one pass over each."""
+    forum = F.col("subreddit")
+    # Staged posts already lie together by id, so this grouping needs no shuffle.
+    by_id = staged_posts.groupBy("post_id").agg(
+        (F.count("post_id") > 1).cast("long").alias("repeated"),
+        *[F.count_if(F.isnull(column)).alias(f"null_{column}") for column in REQUIRED_POST_COLUMNS],
+        F.collect_set(F.when(~forum.isin(*rules.accepted_forums), forum)).alias("strays"),
+    )
+
+    def total(name: str) -> Column:
+        """An id has a row for each of its stray forums, and is counted at the first."""
+        return F.coalesce(F.sum(F.when(F.coalesce("place", F.lit(0)) == 0, F.col(name))), F.lit(0))
+
+    def outcome(column: str, check: str, failures: Column) -> Column:
+        names = F.lit(column).alias("column_name"), F.lit(check).alias("check_name")
+        return F.struct(F.lit("staged_posts").alias("model"), *names, failures.alias("failures"))
+
+    outcomes = F.array(
+        *[outcome(column, "not_null", total(f"null_{column}")) for column in REQUIRED_POST_COLUMNS],
+        outcome("post_id", "unique", total("repeated")),
+        outcome("subreddit", "accepted_values", F.count_distinct("stray")),
+    )
+    posts = by_id.select("*", F.posexplode_outer("strays").alias("place", "stray")).agg(outcomes.alias("outcomes"))
+    prices = null_counts(staged_prices, REQUIRED_PRICE_COLUMNS)
+    prices = prices.select(F.lit("staged_prices"), "column_name", F.lit("not_null"), "null_rows")
+    return posts.select(F.inline("outcomes")).union(prices).withColumn("passed", F.col("failures") == 0)
 
 
 def raw_null_checks(raw_posts: DataFrame, raw_prices: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from buzztape.sources.scratch import materialize
+from buzztape.operators.skew import HOT_KEYS
+from buzztape.sources.scratch import materialize, shared_folder
 
 # The longest series that is left to a plain window: four centuries of daily bars.
 MAX_SERIES_ROWS = 100_000
@@ -19,23 +20,31 @@ MAX_SERIES_ROWS = 100_000
 Order = Sequence[Column | str]
 
 
-def has_long_series(rows: DataFrame, key: str, max_rows: int = MAX_SERIES_ROWS) -> bool:
-    """Whether any key has more than ``max_rows`` rows. Runs one count over the key column."""
-    return not _long_keys(rows, key, max_rows).isEmpty()
+def long_keys(rows: DataFrame, key: str, max_rows: int = MAX_SERIES_ROWS) -> list:
+    """The non-null keys with more than ``max_rows`` rows, from one count over the key column.
+
+    Only the ``HOT_KEYS`` longest are listed; any other is too small a share of the table to hold up its task.
+    """
+    # Slices are stored in the shared folder. Asking for it now keeps a job from failing only once its data has grown.
+    shared_folder(rows.sparkSession)
+    lengths = rows.where(F.isnotnull(key)).groupBy(key).count().where(F.col("count") > max_rows)
+    return [row[key] for row in lengths.orderBy(F.desc("count"), key).limit(HOT_KEYS).collect()]
+
+
+def apart(job: Callable[..., DataFrame], key: str, long: Sequence, *tables: DataFrame) -> DataFrame:
+    """Apply ``job(*tables, sliced=...)``, slicing only the ``long`` series. The others keep their plain plan."""
+    if not long:
+        return job(*tables, sliced=False)
+    is_long = F.isnotnull(key) & F.col(key).isin(long)
+    plain = job(*[rows.where(~is_long) for rows in tables], sliced=False)
+    return plain.unionByName(job(*[rows.where(is_long) for rows in tables], sliced=True))
 
 
 def by_series_length(
-    rows: DataFrame, key: str, job: Callable[[DataFrame, bool], DataFrame], max_rows: int = MAX_SERIES_ROWS
+    rows: DataFrame, key: str, job: Callable[..., DataFrame], max_rows: int = MAX_SERIES_ROWS
 ) -> DataFrame:
-    """Apply ``job(rows, sliced)``, slicing only the series that are too long. Keys must not be null.
-
-    This suits a huge table of mostly short series, which should not pay for a few long ones.
-    """
-    long_keys = materialize(_long_keys(rows, key, max_rows), "long-series")
-    if long_keys.isEmpty():
-        return job(rows, False)
-    short, long = rows.join(long_keys, key, "left_anti"), rows.join(long_keys, key, "left_semi")
-    return job(short, False).unionByName(job(long, True))
+    """Count the series of one table and apply a job to the short and the long ones ``apart``."""
+    return apart(job, key, long_keys(rows, key, max_rows), rows)
 
 
 def with_neighbours(
@@ -87,10 +96,6 @@ def with_row_number(rows: DataFrame, key: str, order: Order, name: str, sliced:
     )
 
 
-def _long_keys(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
-    return rows.groupBy(key).count().where(F.col("count") > max_rows)
-
-
 def _slice(rows: DataFrame, key: str, order: Order) -> DataFrame:
     """Sort rows into slices of similar size and store them, so that the cuts cannot move on a retry."""
     # Equal rows are told apart by the partition they come from, which lets a cut fall between copies.

@@ -6,13 +6,14 @@ from functools import reduce
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzztape.operators.anomalies import anomaly_detection
 from buzztape.operators.quality import from_accepted_forum, quality_report
 from buzztape.operators.scorecard import ticker_scorecard
 from buzztape.operators.signals import lag_analysis
+from buzztape.plans.catalog import update_catalog
 from buzztape.plans.models import Models
 from buzztape.sources.scratch import materialize
 from buzztape.sources.warehouse import Warehouse
@@ -57,10 +58,11 @@ def write_marts(
         if "lag_analysis" in names:
             store("lag_analysis", lag_analysis(panel, models.rules))
         if "anomaly_detection" in names:
-            store("anomaly_detection", anomaly_detection(panel, models.rules, models.sliced))
+            store("anomaly_detection", models.per_ticker(anomaly_detection, panel, rules=models.rules))
     if "ticker_scorecard" in names:
         lag = stored["lag_analysis"] if "lag_analysis" in stored else target.mart("lag_analysis").read()
         store("ticker_scorecard", ticker_scorecard(lag))
+    update_catalog(target, models.rules)
     return stored
 
 
@@ -80,15 +82,6 @@ def open_warehouse(models: Models, warehouse: Warehouse) -> dict[str, DataFrame]
     return _publish(views | {name: warehouse.mart(name).read() for name in MARTS})
 
 
-def register_marts(warehouse: Warehouse, database: str) -> None:
-    """Point permanent views in a catalog database at the marts as they stand, for dashboards and other sessions."""
-    spark = warehouse.spark
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
-    for name in MARTS:
-        folder = warehouse.mart(name).compact().replace("`", "``")
-        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM parquet.`{folder}`")
-
-
 def _publish(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
@@ -139,7 +132,7 @@ class CheckedBuild:
 def checked_build(models: Models, target: Warehouse, label: str | None = None) -> CheckedBuild:
     """Run and store the staging checks, then build only what rests on models that passed them."""
     label = label or uuid4().hex
-    report = quality_report(models.staged_posts, models.staged_prices, models.rules)
+    report = quality_report(models.current_posts(through="subreddit"), models.staged_prices, models.rules)
     stamped = report.withColumns({"build": F.lit(label), "checked_at": F.current_timestamp()})
     results = target.table("check_results").append(stamped, label).written(label)
     failed = frozenset(check.model for check in results.collect() if not check.passed)
@@ -153,3 +146,16 @@ def quarantine_stray_posts(models: Models, target: Warehouse) -> Models:
     reason = F.when(F.isnull("subreddit"), "missing_forum").otherwise("unaccepted_forum")
     target.table("quarantined_posts").replace(models.raw_posts.where(~accepted).withColumn("reject_reason", reason))
     return models.replacing(raw_posts=models.raw_posts.where(accepted))
+
+
+def published_summary(reader: SparkSession, database: str) -> DataFrame:
+    """The rows, mentions and spikes that SQL finds under each published name."""
+
+    def summarise(name: str) -> DataFrame:
+        rows, mention_column = reader.sql(f"SELECT * FROM `{database}`.{name}"), MODELS[name].mention_column
+        spike_column = next((column for column in ("is_mention_spike", "total_spikes") if column in rows.columns), None)
+        mentions = F.sum(mention_column) if mention_column else F.lit(None)
+        spikes = F.coalesce(F.sum(F.col(spike_column).cast("long")), F.lit(0)) if spike_column else F.lit(None)
+        return rows.select(F.lit(name), F.count("*"), mentions.cast("long"), spikes.cast("long"))
+
+    return reduce(DataFrame.union, map(summarise, MODELS)).toDF("model", "row_count", "mention_total", "spike_total")

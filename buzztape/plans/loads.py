@@ -6,14 +6,22 @@ version counts. Give a load a ``label`` to make repeating it harmless.
 
 from datetime import UTC, date, datetime
 from itertools import count
+from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buzztape.config import DEFAULT_FORUM, DEFAULT_PRICE_PERIOD
-from buzztape.operators.post_intake import conform_posts, rejected_posts
-from buzztape.operators.price_intake import conform_bars, rejected_bars, tracked_bars
-from buzztape.sources.inputs import list_files, read_post_export, read_price_feed
+from buzztape.functions.arithmetic import exact_sum
+from buzztape.operators.post_intake import sorted_out_posts
+from buzztape.operators.price_intake import sorted_out_bars, tracked_bars
+from buzztape.plans.catalog import update_catalog
+from buzztape.session import temporary_setting
+from buzztape.sources import folders
+from buzztape.sources.csv_files import unreadable_files
+from buzztape.sources.inputs import list_csv_files, read_post_export, read_price_feed
+from buzztape.sources.schemas import EXPORT_COLUMNS
 from buzztape.sources.table import Table
 from buzztape.sources.warehouse import Warehouse
 
@@ -23,7 +31,7 @@ REJECTED_POSTS, REJECTED_BARS = "rejected_posts", "rejected_bars"
 FILES_PER_BATCH = 10_000
 
 _ORIGIN = "export_file string, source_path string"
-_LEDGER = "source_path string, rows_loaded bigint, rows_rejected bigint"
+_LEDGER = "source_path string, rows_loaded bigint, rows_rejected bigint, modified_at timestamp, problem string"
 
 
 def stamp(rows: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
@@ -40,11 +48,10 @@ def load_posts(
     label: str | None = None,
 ) -> Table:
     """Append the forum's CSV export to the raw posts, each row with the file that it came in."""
-    export = read_post_export(target.spark, source)
-    loaded_at = loaded_at or datetime.now(UTC)
-    target.table(REJECTED_POSTS).append(stamp(rejected_posts(export), loaded_at), label)
-    accepted = conform_posts(export, forum, carry=("export_file", "source_path"))
-    return target.raw_posts.append(stamp(accepted, loaded_at), label)
+    rows = sorted_out_posts(read_post_export(target.spark, source), forum, carry=("export_file", "source_path"))
+    _store(stamp(rows, loaded_at), target.raw_posts, target.table(REJECTED_POSTS), label or uuid4().hex)
+    update_catalog(target)
+    return target.raw_posts
 
 
 def load_prices(
@@ -58,10 +65,10 @@ def load_prices(
     label: str | None = None,
 ) -> Table:
     """Append the watchlist's landed bars to the raw prices. One scan serves all tickers."""
-    bars = tracked_bars(read_price_feed(target.spark, source, file_format), watchlist, period)
-    loaded_at = loaded_at or datetime.now(UTC)
-    target.table(REJECTED_BARS).append(stamp(rejected_bars(bars), loaded_at), label)
-    return target.raw_prices.append(stamp(conform_bars(bars), loaded_at), label)
+    rows = sorted_out_bars(tracked_bars(read_price_feed(target.spark, source, file_format), watchlist, period))
+    _store(stamp(rows, loaded_at), target.raw_prices, target.table(REJECTED_BARS), label or uuid4().hex)
+    update_catalog(target)
+    return target.raw_prices
 
 
 def load_new_exports(
@@ -76,7 +83,8 @@ def load_new_exports(
 
     A batch first claims its files, then loads them under its own label and last enters them in the
     ledger. After a stop at any point the open claim is taken up again, and the writes that had finished
-    are skipped by their label.
+    are skipped by their label. A file that cannot be read is entered with its ``problem`` and holds up
+    nothing; it is tried again once it has been changed.
     """
     claims = target.table("export_claims")
     ledger = target.table("export_ledger", _LEDGER)
@@ -85,16 +93,23 @@ def load_new_exports(
             break
         label = f"exports-{len(ledger.commits()) + 1}"
         if not claims.has(label):
-            waiting = list_files(target.spark, folder, "*.csv*").join(ledger.read(), "source_path", "left_anti")
-            if waiting.isEmpty():
+            waiting = _waiting(list_csv_files(target.spark, folder), ledger.read())
+            batch = waiting.orderBy("source_path").limit(files_per_batch).toArrow()
+            if not len(batch):
                 break
-            claims.append(waiting.orderBy("source_path").limit(files_per_batch), label)
+            locations = batch["location"].to_pylist()
+            problems = unreadable_files(target.spark, locations, EXPORT_COLUMNS)
+            batch = batch.append_column("problem", pa.array(map(problems.get, locations), pa.string()))
+            claims.append(target.spark.createDataFrame(batch).coalesce(1), label)
         claimed = claims.written(label)
-        load_posts([file.location for file in claimed.collect()], target, forum, label=label)
-        outcomes = _outcomes(*[table.written(label) for table in _traced_tables(target)])
         # Each file gets a row that counts as neither outcome, so that empty ones are entered too.
-        tally = outcomes.unionByName(claimed, allowMissingColumns=True).groupBy("source_path").agg(*_row_counts())
-        ledger.append(tally, label)
+        outcomes = claimed.withColumn("accepted", F.lit(None).cast("boolean"))
+        if readable := [file.location for file in claimed.where(F.isnull("problem")).collect()]:
+            load_posts(readable, target, forum, label=label)
+            rows = _outcomes(*[table.written(label) for table in _traced_tables(target)])
+            outcomes = outcomes.unionByName(rows, allowMissingColumns=True)
+        of_file = [F.max(name).alias(name) for name in ("modified_at", "problem")]
+        ledger.append(outcomes.groupBy("source_path").agg(*_row_counts(), *of_file), label)
     return finished
 
 
@@ -107,11 +122,32 @@ def export_totals(warehouse: Warehouse) -> DataFrame:
             F.count("*").alias("rows_read"),
             *_row_counts(),
             F.count_distinct("post_id").alias("distinct_posts"),
-            F.coalesce(F.sum("score"), F.lit(0)).alias("total_score"),
+            exact_sum("coalesce(score, 0)").alias("total_score"),
         )
     )
 
 
+def _store(rows: DataFrame, raw: Table, quarantine: Table, label: str) -> None:
+    """Parse the source once: write its rows apart by outcome, and publish the accepted ones where they lie."""
+    if raw.has(label):
+        return
+    spark, draft = rows.sparkSession, raw.new_draft()
+    # With a writer for each outcome, tasks need not sort their rows first.
+    with temporary_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", "3"):
+        rows.withColumn("accepted", F.isnull("rejected")).write.partitionBy("accepted").parquet(draft)
+    accepted, refused = f"{draft}/accepted=true", f"{draft}/accepted=false"
+    rejects = spark.read.schema(rows.schema).parquet(refused) if folders.exists(spark, refused) else rows.limit(0)
+    quarantine.append(rejects.select("rejected.*", "ingested_at"), label)
+    if not folders.exists(spark, accepted):
+        rows.limit(0).write.parquet(accepted)
+    raw.commit(accepted, "append", label)
+
+
+def _waiting(files: DataFrame, ledger: DataFrame) -> DataFrame:
+    settled = ledger["problem"].isNull() | (ledger["modified_at"] == files["modified_at"])
+    return files.join(ledger, [files["source_path"] == ledger["source_path"], settled], "left_anti")
+
+
 def _traced_tables(warehouse: Warehouse) -> tuple[Table, Table]:
     """The raw posts and the quarantine, opened with the columns that tell where a row came from."""
     loaded = warehouse.table("raw_posts", f"{_ORIGIN}, post_id string, score bigint")

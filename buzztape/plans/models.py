@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from buzztape.config import DEFAULT_RULES, Rules
 from buzztape.operators import anomalies, mentions, posts, prices, scorecard, signals
-from buzztape.operators.series import MAX_SERIES_ROWS, has_long_series
+from buzztape.operators.series import MAX_SERIES_ROWS, apart, long_keys
 from buzztape.sources.inputs import read_table
 
 
@@ -66,9 +66,13 @@ class Models:
         return self.table("raw_prices")
 
     @cached_property
-    def sliced(self) -> bool:
-        """Whether reloads have made a price series too long for one task. Counted once, on first use."""
-        return has_long_series(self.raw_prices, "ticker", self.max_series_rows)
+    def long_tickers(self) -> list[str]:
+        """The tickers whose valid bars reloads have made too many for one task. Counted once, on first use."""
+        return long_keys(prices.valid_prices(self.raw_prices), "ticker", self.max_series_rows)
+
+    def per_ticker(self, job: Callable[..., DataFrame], *tables: DataFrame, **settings: object) -> DataFrame:
+        """Apply an operator that works ticker by ticker, in slices for the ``long_tickers`` alone."""
+        return apart(partial(job, **settings), "ticker", self.long_tickers, *tables)
 
     @cached_property
     def staged_posts(self) -> DataFrame:
@@ -93,7 +97,7 @@ class Models:
     @cached_property
     def ordered_movements(self) -> DataFrame:
         """``price_movements`` with each bar's position in its series."""
-        return prices.price_movements(self.staged_prices, self.rules, self.sliced)
+        return self.per_ticker(prices.price_movements, self.staged_prices, rules=self.rules)
 
     @cached_property
     def price_movements(self) -> DataFrame:
@@ -102,7 +106,7 @@ class Models:
 
     def panel_of(self, ticker_mentions: DataFrame) -> DataFrame:
         """The panel for these mention days, with the position that orders the repeats of a day."""
-        return signals.mention_price_panel(ticker_mentions, self.ordered_movements, self.rules, self.sliced)
+        return self.per_ticker(signals.mention_price_panel, ticker_mentions, self.ordered_movements, rules=self.rules)
 
     @cached_property
     def ordered_panel(self) -> DataFrame:
@@ -122,7 +126,7 @@ class Models:
     @cached_property
     def anomaly_detection(self) -> DataFrame:
         """The panel rows that have a ticker, scored against their baseline."""
-        return anomalies.anomaly_detection(self.ordered_panel, self.rules, self.sliced)
+        return self.per_ticker(anomalies.anomaly_detection, self.ordered_panel, rules=self.rules)
 
     @cached_property
     def ticker_scorecard(self) -> DataFrame:

@@ -1,8 +1,8 @@
 """Bring the stored marts up to date without rebuilding them.
 
 A refresh looks at the raw rows loaded since the last one. It corrects a stored table of daily mention
-totals by the posts that changed, and recomputes the marts of the affected tickers from those totals
-and their bars. Posts that were not loaded again are never deduplicated or parsed a second time.
+totals by the posts that changed, and rewrites the days of the marts that those totals and new bars can
+affect. Posts that were not loaded again are never deduplicated or parsed a second time.
 """
 
 from typing import NamedTuple
@@ -10,15 +10,20 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from buzztape.config import HORIZONS
 from buzztape.operators import changes
 from buzztape.operators.anomalies import anomaly_detection
 from buzztape.operators.lookups import already_stored, matching
 from buzztape.operators.mentions import TICKER_DAY, describe_days
-from buzztape.operators.prices import valid_prices
+from buzztape.operators.prices import BAR_KEY, valid_prices
+from buzztape.operators.ranking import top_per_key
 from buzztape.operators.scorecard import ticker_scorecard
 from buzztape.operators.signals import lag_analysis
+from buzztape.plans.build import MARTS
+from buzztape.plans.catalog import update_catalog
 from buzztape.plans.models import Models
-from buzztape.sources.scratch import materialize
+from buzztape.sources.partitions import by_month
+from buzztape.sources.scratch import temporary_tables
 from buzztape.sources.table import Table
 from buzztape.sources.warehouse import Warehouse
 
@@ -37,23 +42,37 @@ class Mark(NamedTuple):
 _MARKS = (
     "posts_until bigint, post_rows bigint, prices_until bigint, price_rows bigint, rules string, from_scratch boolean"
 )
+_LABEL_PREFIX = "refresh-"
+
+
+def totals_table(warehouse: Warehouse) -> Table:
+    """The running totals of every ticker-day that has mentions."""
+    return warehouse.table("mention_totals", changes.RUNNING_TOTALS, TICKER_DAY, by_month("post_date"))
 
 
 def refresh_marts(models: Models, target: Warehouse) -> bool:
     """Finish a stopped refresh, then take in any newer rows. Returns whether there was anything new.
 
     A refresh records how far it is going to read before it changes anything, so a restart works on the
-    same rows even if more have arrived since. If rows were added or removed behind the last mark, or the
-    rules have changed, the stored totals cannot be trusted and the refresh starts from scratch.
+    same rows even if more have arrived since. It starts from scratch if rows were added or removed behind
+    the last mark, if the rules have changed, or if any other job has written a mart in the meantime.
     """
+
+    def overwritten() -> bool:
+        tables = totals_table(target), *map(target.mart, MARTS)
+        return not all(table.last_label().startswith(_LABEL_PREFIX) for table in tables)
+
     marks = target.table("refresh_marks", _MARKS)
     begun = len(marks.commits())
     last = _mark_of(marks, begun)
-    if begun and not target.mart("ticker_scorecard").has(_label(begun)):
+    if begun and not target.mart("ticker_scorecard").has(_label(begun)) and (last.from_scratch or not overwritten()):
         _refresh(models, target, _mark_of(marks, begun - 1), last, _label(begun))
 
     mark = _next_mark(models, last)
+    if overwritten():
+        mark = mark._replace(from_scratch=True)
     if not mark.from_scratch and (mark.post_rows, mark.price_rows) == (last.post_rows, last.price_rows):
+        update_catalog(target, models.rules)
         return False
     values = [F.lit(getattr(mark, field.name)).cast(field.dataType).alias(field.name) for field in marks.schema]
     marks.append(target.spark.range(1, numPartitions=1).select(values), _label(begun + 1))
@@ -61,41 +80,65 @@ def refresh_marts(models: Models, target: Warehouse) -> bool:
     return True
 
 
+def take_in(history: Models, new_posts: DataFrame, new_bars: DataFrame, target: Warehouse, label: str) -> None:
+    """Update totals and marts that reflect ``history`` by further raw rows. The scorecard is written last."""
+    rules, totals = history.rules, totals_table(target)
+    with temporary_tables(target.spark, "refresh") as store:
+        known = already_stored(history.raw_posts, new_posts.select("post_id"), store)
+        differences = store(changes.total_changes(changes.version_changes(known, new_posts), rules))
+        updated = changes.updated_totals(totals.read(before=label, near=differences), differences)
+        totals.upsert(updated, label, delete_where=F.col("mention_count") == 0)
+
+        changed_days = differences.select(TICKER_DAY)
+        touched = changed_days.union(_first_repriced_days(history.raw_prices, new_bars))
+        reach = store(touched.groupBy("ticker").agg(F.min("post_date").alias("changed_from")))
+        tickers = reach.select("ticker")
+        affected = history.replacing(raw_prices=matching(history.raw_prices.unionByName(new_bars), tickers))
+        panel = store(affected.panel_of(describe_days(changes.settle_totals(matching(totals.read(), tickers)))))
+
+        marts = _marts_of(affected, panel)
+        may_change = F.isnull("post_date") | (F.col("post_date") >= F.col("changed_from"))
+        within_reach = [F.col("ticker").eqNullSafe(F.col("changed_ticker")), may_change]
+        for name in ("lag_analysis", "anomaly_detection"):
+            days = marts[name].join(reach.withColumnRenamed("ticker", "changed_ticker"), within_reach, "left_semi")
+            target.mart(name).replace_keys(changed_days, days, label)
+        target.mart("ticker_scorecard").replace_keys(tickers, marts["ticker_scorecard"], label)
+    update_catalog(target, rules)
+
+
 def _refresh(models: Models, target: Warehouse, last: Mark, mark: Mark, label: str) -> None:
     """Take in the rows between two marks. The scorecard is written last, which ends the refresh."""
-    posts = models.raw_posts.where(_loaded_by(mark.posts_until))
-    prices = models.raw_prices.where(_loaded_by(mark.prices_until))
-    totals = target.table("mention_totals", changes.RUNNING_TOTALS, TICKER_DAY)
-    if mark.from_scratch:
-        versions = changes.version_changes(posts.limit(0), posts)
-        totals.replace(changes.total_changes(versions, models.rules), label)
-        _write_marts(models.replacing(raw_prices=prices), totals.read(), target, label)
+    visible = _as_of(models, mark)
+    if not mark.from_scratch:
+        new_posts = visible.raw_posts.where(~_loaded_by(last.posts_until))
+        new_bars = visible.raw_prices.where(~_loaded_by(last.prices_until))
+        take_in(_as_of(models, last), new_posts, new_bars, target, label)
         return
+    versions = changes.version_changes(visible.raw_posts.limit(0), visible.raw_posts)
+    totals = totals_table(target).replace(changes.total_changes(versions, models.rules), label)
+    with temporary_tables(target.spark, "refresh") as store:
+        panel = store(visible.panel_of(describe_days(changes.settle_totals(totals.read()))))
+        for name, rows in _marts_of(visible, panel).items():
+            target.mart(name).replace(rows, label)
+    update_catalog(target, models.rules)
 
-    arrived = posts.where(~_loaded_by(last.posts_until))
-    known = already_stored(posts.where(_loaded_by(last.posts_until)), arrived.select("post_id"))
-    differences = materialize(changes.total_changes(changes.version_changes(known, arrived), models.rules), "changes")
-    totals.upsert(changes.updated_totals(totals.read(before=label), differences), label, F.col("mention_count") == 0)
 
-    repriced = valid_prices(prices.where(~_loaded_by(last.prices_until))).select("ticker")
-    tickers = materialize(differences.select("ticker").union(repriced).distinct(), "tickers")
-    affected = models.replacing(raw_prices=matching(prices, tickers))
-    _write_marts(affected, matching(totals.read(), tickers), target, label, tickers)
+def _marts_of(models: Models, panel: DataFrame) -> dict[str, DataFrame]:
+    lag = lag_analysis(panel, models.rules)
+    anomalies = models.per_ticker(anomaly_detection, panel, rules=models.rules)
+    return {"lag_analysis": lag, "anomaly_detection": anomalies, "ticker_scorecard": ticker_scorecard(lag)}
 
 
-def _write_marts(
-    models: Models, totals: DataFrame, target: Warehouse, label: str, tickers: DataFrame | None = None
-) -> None:
-    """Recompute the marts from running totals: the rows of these tickers, or else all of them."""
+def _first_repriced_days(old_bars: DataFrame, new_bars: DataFrame) -> DataFrame:
+    """The day of each ticker's earliest new bar, and those of the bars before it whose horizons reach it."""
+    earliest = valid_prices(new_bars).groupBy("ticker").agg(F.min("price_date").alias("earliest"))
+    before = valid_prices(old_bars).select(BAR_KEY).join(earliest, "ticker").where("price_date < earliest")
+    return top_per_key(before, ["ticker"], [F.desc("price_date")], max(HORIZONS)).select(BAR_KEY).union(earliest)
 
-    def store(name: str, rows: DataFrame) -> Table:
-        mart = target.mart(name)
-        return mart.replace(rows, label) if tickers is None else mart.replace_keys(tickers, rows, label)
 
-    panel = materialize(models.panel_of(describe_days(changes.settle_totals(totals))), "panel")
-    lag = store("lag_analysis", lag_analysis(panel, models.rules))
-    store("anomaly_detection", anomaly_detection(panel, models.rules, models.sliced))
-    store("ticker_scorecard", ticker_scorecard(lag.written(label)))
+def _as_of(models: Models, mark: Mark) -> Models:
+    posts = models.raw_posts.where(_loaded_by(mark.posts_until))
+    return models.replacing(raw_posts=posts, raw_prices=models.raw_prices.where(_loaded_by(mark.prices_until)))
 
 
 def _next_mark(models: Models, last: Mark) -> Mark:
@@ -112,7 +155,7 @@ def _extent(raw: DataFrame, read_until: int | None) -> Row:
 
 
 def _label(number: int) -> str:
-    return f"refresh-{number}"
+    return f"{_LABEL_PREFIX}{number}"
 
 
 def _mark_of(marks: Table, number: int) -> Mark:

@@ -2,97 +2,99 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from buzztape.config import DEFAULT_RULES, Rules
 from buzztape.operators import anomalies, bursts, co_mentions, sessions, sketches, titles
 from buzztape.plans.models import Models
 from buzztape.sources.scratch import materialize
 from buzztape.sources.warehouse import Warehouse
 
 
-def _ticker_sets(spark: SparkSession, folder: str) -> DataFrame:
-    return materialize(co_mentions.ticker_sets(Models.read(spark, folder).narrow_posts), "sets")
+def _ticker_sets(spark: SparkSession, folder: str, rules: Rules) -> DataFrame:
+    return materialize(co_mentions.ticker_sets(Models.read(spark, folder, rules).narrow_posts), "sets")
 
 
-def dynamic_spike_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+def dynamic_spike_thresholds(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Signal days relabelled with each ticker's own 90th percentile as the spike cutoff."""
-    return anomalies.dynamic_spike_thresholds(Models.read(spark, folder).signal_days)
+    return anomalies.dynamic_spike_thresholds(Models.read(spark, folder, rules).signal_days, rules=rules)
 
 
-def trailing_spike_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+def trailing_spike_thresholds(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Days that beat the 90th percentile of their ticker's previous ninety days, without hindsight."""
-    return anomalies.trailing_spike_thresholds(Models.read(spark, folder).daily_counts)
+    return anomalies.trailing_spike_thresholds(Models.read(spark, folder, rules).daily_counts)
 
 
-def calendar_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+def calendar_anomaly_scores(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each day's mentions against the seven calendar days before it."""
-    return anomalies.calendar_anomaly_scores(Models.read(spark, folder).daily_counts)
+    return anomalies.calendar_anomaly_scores(Models.read(spark, folder, rules).daily_counts)
 
 
-def six_hour_velocity(spark: SparkSession, folder: str) -> DataFrame:
+def six_hour_velocity(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The busiest trailing six hours of each ticker-day."""
-    return bursts.six_hour_velocity(Models.read(spark, folder).narrow_events)
+    return bursts.six_hour_velocity(Models.read(spark, folder, rules).narrow_events)
 
 
-def session_aligned_mentions(spark: SparkSession, folder: str) -> DataFrame:
+def session_aligned_mentions(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Mentions per trading session, with those after a close carried to the next one."""
-    models = Models.read(spark, folder)
-    return sessions.session_aligned_mentions(models.narrow_events, models.latest_prices, models.table("trading_days"))
+    models = Models.read(spark, folder, rules)
+    calendar = models.table("trading_days")
+    return sessions.session_aligned_mentions(models.narrow_events, models.latest_prices, calendar, rules)
 
 
-def spike_episodes(spark: SparkSession, folder: str) -> DataFrame:
+def spike_episodes(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Runs of spike days and the price change across each."""
-    models = Models.read(spark, folder)
-    return bursts.spike_episodes(models.daily_counts, models.latest_prices)
+    models = Models.read(spark, folder, rules)
+    return bursts.spike_episodes(models.daily_counts, models.latest_prices, rules=rules)
 
 
-def spike_author_concentration(spark: SparkSession, folder: str) -> DataFrame:
+def spike_author_concentration(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How many accounts stand behind each spike, and how much the loudest one contributed."""
-    return bursts.spike_author_concentration(Models.read(spark, folder).mention_events)
+    return bursts.spike_author_concentration(Models.read(spark, folder, rules).mention_events, rules)
 
 
-def copied_title_spikes(spark: SparkSession, folder: str) -> DataFrame:
+def copied_title_spikes(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How much of each spike consists of copies of the same title."""
-    return bursts.copied_title_spikes(Models.read(spark, folder).narrow_posts)
+    return bursts.copied_title_spikes(Models.read(spark, folder, rules).narrow_posts, rules)
 
 
-def plain_mentions(spark: SparkSession, folder: str) -> DataFrame:
+def plain_mentions(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Daily mentions of listed companies, including bare symbols and names that cashtags miss."""
-    models = Models.read(spark, folder)
+    models = Models.read(spark, folder, rules)
     return titles.plain_mentions(models.narrow_posts, models.table("listings"))
 
 
-def daily_title_tone(spark: SparkSession, folder: str) -> DataFrame:
+def daily_title_tone(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Bullish, bearish and neutral posts per ticker and day, judged by a word list."""
-    models = Models.read(spark, folder)
+    models = Models.read(spark, folder, rules)
     return titles.daily_title_tone(models.narrow_posts, models.table("tone_words"))
 
 
-def ticker_co_mentions(spark: SparkSession, folder: str) -> DataFrame:
+def ticker_co_mentions(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The tickers that posts mention together, and how tightly."""
-    return co_mentions.ticker_co_mentions(_ticker_sets(spark, folder))
+    return co_mentions.ticker_co_mentions(_ticker_sets(spark, folder, rules))
 
 
-def ticker_baskets(spark: SparkSession, folder: str) -> DataFrame:
+def ticker_baskets(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Groups of tickers connected by joint mentions."""
-    return co_mentions.ticker_baskets(_ticker_sets(spark, folder))
+    return co_mentions.ticker_baskets(_ticker_sets(spark, folder, rules))
 
 
-def ticker_centrality(spark: SparkSession, folder: str) -> DataFrame:
+def ticker_centrality(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each ticker's PageRank in the web of joint mentions."""
-    return co_mentions.ticker_centrality(co_mentions.ticker_sets(Models.read(spark, folder).narrow_posts))
+    return co_mentions.ticker_centrality(_ticker_sets(spark, folder, rules))
 
 
-def approx_distinct_authors(spark: SparkSession, folder: str) -> DataFrame:
+def approx_distinct_authors(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each ticker's monthly and all-time audience, estimated from stored daily sketches."""
-    daily = sketches.daily_author_sketches(Models.read(spark, folder).mention_events)
+    daily = sketches.daily_author_sketches(Models.read(spark, folder, rules).mention_events)
     stored = Warehouse.scratch(spark, "audience").table("author_sketches").replace(daily)
     return sketches.audience_estimates(stored.read())
 
 
-def approx_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_score_quantiles(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Estimated median and upper quantiles of each ticker's post scores."""
-    return sketches.score_quantiles(Models.read(spark, folder).narrow_events)
+    return sketches.score_quantiles(Models.read(spark, folder, rules).narrow_events, rules=rules)
 
 
-def approx_heavy_tickers(spark: SparkSession, folder: str) -> DataFrame:
+def approx_heavy_tickers(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The tickers with at least 1% of a month's mentions, found in fixed memory."""
-    return sketches.heavy_tickers(Models.read(spark, folder).narrow_events)
+    return sketches.heavy_tickers(Models.read(spark, folder, rules).narrow_events)

@@ -1,17 +1,32 @@
 """Data checks, repairs and the history of the raw tables."""
 
+from dataclasses import replace
+from importlib.resources import as_file, files
+
 from pyspark.sql import DataFrame, SparkSession
 
+from buzztape.config import DEFAULT_RULES, Rules
 from buzztape.operators import history, quality, sessions
+from buzztape.plans.build import write_marts
+from buzztape.plans.checks import run_declared_checks
 from buzztape.plans.models import Models
 from buzztape.sources.inputs import read_table
 from buzztape.sources.warehouse import Warehouse
 
 
-def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+def quality_report(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The outcome of the eight checks on the staged posts and prices."""
-    models = Models.read(spark, folder)
-    return quality.quality_report(models.staged_posts, models.staged_prices)
+    models = Models.read(spark, folder, rules)
+    return quality.quality_report(models.current_posts(through="subreddit"), models.staged_prices, rules)
+
+
+def declared_checks(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Build the marts and run the checks that the rules declare, or else those of the example rules file."""
+    models, target = Models.read(spark, folder, rules), Warehouse.scratch(spark, "checks")
+    with as_file(files(__package__) / "checks.toml") as example:
+        checks = models.rules.checks or Rules.from_file(example).checks
+    write_marts(models, target)
+    return run_declared_checks(replace(models, rules=replace(models.rules, checks=checks)), target)
 
 
 def raw_null_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,27 +39,27 @@ def duplicate_post_ids(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_post_ids(read_table(spark, folder, "raw_posts"))
 
 
-def unaccepted_forums(spark: SparkSession, folder: str) -> DataFrame:
+def unaccepted_forums(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The forum names in the raw posts that are not accepted."""
-    return quality.unaccepted_forums(read_table(spark, folder, "raw_posts"))
+    return quality.unaccepted_forums(read_table(spark, folder, "raw_posts"), rules)
 
 
-def cashtag_backfill(spark: SparkSession, folder: str) -> DataFrame:
+def cashtag_backfill(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Store the current posts with sound ticker lists, and return those that needed repair."""
-    repaired = history.repair_ticker_lists(Models.read(spark, folder).staged_posts)
+    repaired = history.repair_ticker_lists(Models.read(spark, folder, rules).staged_posts)
     return history.list_repairs(Warehouse.scratch(spark, "backfill").table("repaired_posts").replace(repaired).read())
 
 
-def price_series_health(spark: SparkSession, folder: str) -> DataFrame:
+def price_series_health(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Gaps, reloaded days and impossible bars in each price series."""
-    models = Models.read(spark, folder)
+    models = Models.read(spark, folder, rules)
     return sessions.price_series_health(models.latest_prices, models.table("trading_days"))
 
 
-def price_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def price_coverage(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How much attention lacks a same-day price, by cause."""
-    models = Models.read(spark, folder)
-    return sessions.price_coverage(models.ticker_mentions, models.staged_prices, models.table("trading_days"))
+    models = Models.read(spark, folder, rules)
+    return sessions.price_coverage(models.ticker_mentions, models.staged_prices, models.table("trading_days"), rules)
 
 
 def post_version_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,11 +68,11 @@ def post_version_history(spark: SparkSession, folder: str) -> DataFrame:
     return Warehouse.scratch(spark, "history").table("post_versions").replace(versions).read()
 
 
-def mention_restatements(spark: SparkSession, folder: str) -> DataFrame:
+def mention_restatements(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The daily counts and spikes that late or edited posts changed after the fact."""
-    return history.mention_restatements(read_table(spark, folder, "raw_posts"))
+    return history.mention_restatements(read_table(spark, folder, "raw_posts"), rules=rules)
 
 
-def price_restatements(spark: SparkSession, folder: str) -> DataFrame:
+def price_restatements(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The bars that later loads changed, and the big moves that appeared or vanished with them."""
-    return history.price_restatements(Models.read(spark, folder).staged_prices)
+    return history.price_restatements(Models.read(spark, folder, rules).staged_prices, rules)

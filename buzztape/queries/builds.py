@@ -1,13 +1,17 @@
-"""Whole builds of the warehouse: plain, gated by checks, from files, and incremental."""
+"""Whole builds of the warehouse: plain, gated by checks, from files, incremental and published; and its upkeep."""
 
+from dataclasses import replace
 from datetime import UTC, datetime
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buzztape.config import DEFAULT_RULES, Rules
 from buzztape.operators.changes import row_changes
 from buzztape.operators.mentions import TICKER_DAY
-from buzztape.plans import build
+from buzztape.plans import build, compaction
+from buzztape.plans.catalog import publish_models
 from buzztape.plans.full_run import run_from_files
 from buzztape.plans.models import Models
 from buzztape.plans.refresh import refresh_marts
@@ -18,32 +22,35 @@ from buzztape.sources.warehouse import Warehouse
 DEFAULT_REFRESH_START = datetime(2022, 6, 1, tzinfo=UTC)
 
 
-def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
+def warehouse_build(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Publish the five views, write the three marts and count what each one holds."""
-    return build.build_summary(build.build_warehouse(Models.read(spark, folder), Warehouse.scratch(spark, "build")))
+    built = build.build_warehouse(Models.read(spark, folder, rules), Warehouse.scratch(spark, "build"))
+    return build.build_summary(built)
 
 
-def gated_build(spark: SparkSession, folder: str) -> DataFrame:
+def gated_build(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each model's fate in a checked build, and in a second one after stray posts were quarantined."""
-    models, target = Models.read(spark, folder), Warehouse.scratch(spark, "build")
+    models, target = Models.read(spark, folder, rules), Warehouse.scratch(spark, "build")
     first = build.checked_build(models, target, "attempt-1").report()
     second = build.checked_build(build.quarantine_stray_posts(models, target), target, "attempt-2").report()
     return first.select(F.lit(1).alias("attempt"), "*").union(second.select(F.lit(2), "*"))
 
 
-def files_to_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+def files_to_scorecard(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The scorecard of a warehouse filled from delivered files, by a run that stops once and resumes."""
     target = Warehouse.scratch(spark, "run")
     posts = landing.land_post_export(read_table(spark, folder, "post_export"), target.path("landed", "posts"))
     prices = landing.land_price_feed(read_table(spark, folder, "price_feed"), target.path("landed", "prices"))
     watchlist = read_table(spark, folder, "watchlist")
-    run_from_files(posts, prices, watchlist, target, "initial", loads_only=True)
-    return run_from_files(posts, prices, watchlist, target, "initial").built["ticker_scorecard"]
+    run_from_files(posts, prices, watchlist, target, "initial", loads_only=True, rules=rules)
+    return run_from_files(posts, prices, watchlist, target, "initial", rules=rules).built["ticker_scorecard"]
 
 
-def incremental_mart_refresh(spark: SparkSession, folder: str, since: datetime = DEFAULT_REFRESH_START) -> DataFrame:
+def incremental_mart_refresh(
+    spark: SparkSession, folder: str, since: datetime = DEFAULT_REFRESH_START, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """How the anomaly mart changes when marts built before ``since`` are refreshed with all later loads."""
-    models, target = Models.read(spark, folder), Warehouse.scratch(spark, "refresh")
+    models, target = Models.read(spark, folder, rules), Warehouse.scratch(spark, "refresh")
     shown = ["mention_count", "total_score", "volume", "return_3d_pct", "mention_anomaly_score", "anomaly_level"]
 
     def refreshed(visible: Models) -> DataFrame:
@@ -53,3 +60,38 @@ def incremental_mart_refresh(spark: SparkSession, folder: str, since: datetime =
     earlier = F.col("ingested_at") < since
     then = models.replacing(raw_posts=models.raw_posts.where(earlier), raw_prices=models.raw_prices.where(earlier))
     return row_changes(refreshed(then), refreshed(models))
+
+
+def live_catalog(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """What another session reads under the published names after a build, a refresh and a change of rules."""
+    target, database, reader = Warehouse.scratch(spark, "catalog"), f"buzztape_{uuid4().hex}", spark.newSession()
+    readings = Warehouse(reader, target.root).table("readings")
+
+    def load(rows: Column) -> Models:
+        target.raw_posts.append(read_table(spark, folder, "raw_posts").where(rows))
+        target.raw_prices.append(read_table(spark, folder, "raw_prices").where(rows))
+        return Models.read(spark, target.root, rules)
+
+    def read(stage: int) -> None:
+        readings.append(build.published_summary(reader, database).select(F.lit(stage).alias("stage"), "*"))
+
+    earlier = F.col("ingested_at") < DEFAULT_REFRESH_START
+    publish_models(target, database, rules)
+    build.write_marts(load(earlier), target)
+    read(stage=1)
+    models = load(~earlier)
+    refresh_marts(models, target)
+    read(stage=2)
+    build.write_marts(replace(models, rules=replace(models.rules, spike_mentions=5)), target)
+    read(stage=3)
+    return target.table("readings").read()
+
+
+def compact_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month of the raw tables after they were stored in twelve loads each and then compacted."""
+    target = Warehouse.scratch(spark, "compaction")
+    for name in compaction.RAW_TABLES:
+        for load in landing.arrival_batches(read_table(spark, folder, name), "ingested_at", batches=12):
+            getattr(target, name).append(load)
+    compaction.compact_tables(target, expire=True)
+    return compaction.monthly_inventory(target)

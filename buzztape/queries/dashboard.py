@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from buzztape.config import DEFAULT_RULES, Rules
 from buzztape.operators import reports
 from buzztape.operators.anomalies import anomaly_detection
 from buzztape.plans.models import Models
@@ -9,66 +10,67 @@ from buzztape.sources.scratch import materialize
 from buzztape.sources.warehouse import Warehouse
 
 
-def top_tickers(spark: SparkSession, folder: str) -> DataFrame:
+def top_tickers(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The ten most mentioned tickers."""
-    return reports.top_tickers(Models.read(spark, folder).ticker_scorecard)
+    return reports.top_tickers(Models.read(spark, folder, rules).ticker_scorecard)
 
 
-def post_spike_returns(spark: SparkSession, folder: str) -> DataFrame:
+def post_spike_returns(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each ticker's mean returns after its spikes."""
-    return reports.post_spike_returns(Models.read(spark, folder).lag_analysis)
+    return reports.post_spike_returns(Models.read(spark, folder, rules).lag_analysis)
 
 
-def overall_spike_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+def overall_spike_accuracy(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The share of all spikes that a large move followed."""
-    return reports.overall_spike_accuracy(Models.read(spark, folder).lag_analysis)
+    return reports.overall_spike_accuracy(Models.read(spark, folder, rules).lag_analysis)
 
 
-def anomaly_ranking(spark: SparkSession, folder: str) -> DataFrame:
+def anomaly_ranking(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The ten tickers with the highest anomaly scores."""
-    return reports.anomaly_ranking(Models.read(spark, folder).anomaly_detection)
+    return reports.anomaly_ranking(Models.read(spark, folder, rules).anomaly_detection)
 
 
-def anomaly_level_counts(spark: SparkSession, folder: str) -> DataFrame:
+def anomaly_level_counts(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Ticker-days and predictive ones at each anomaly level."""
-    return reports.anomaly_level_counts(Models.read(spark, folder).anomaly_detection)
+    return reports.anomaly_level_counts(Models.read(spark, folder, rules).anomaly_detection)
 
 
-def divergence_rate(spark: SparkSession, folder: str) -> DataFrame:
+def divergence_rate(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The share of ticker-days with each divergence signal."""
-    return reports.divergence_rate(Models.read(spark, folder).lag_analysis)
+    return reports.divergence_rate(Models.read(spark, folder, rules).lag_analysis)
 
 
-def mention_timeline(spark: SparkSession, folder: str) -> DataFrame:
+def mention_timeline(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The daily mention series of the watchlist."""
-    models = Models.read(spark, folder)
-    return reports.mention_timeline(models.ticker_mentions, models.table("watchlist"))
+    models = Models.read(spark, folder, rules)
+    return reports.mention_timeline(models.ticker_mentions, models.table("watchlist"), rules)
 
 
-def warehouse_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def warehouse_metrics(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Headline counts from the raw tables up to the marts."""
-    models = Models.read(spark, folder)
+    models = Models.read(spark, folder, rules)
     mentions = materialize(models.ticker_mentions, "mentions")
     panel = models.panel_of(mentions)
-    anomalies = anomaly_detection(panel, sliced=models.sliced)
+    anomalies = models.per_ticker(anomaly_detection, panel, rules=models.rules)
     return reports.warehouse_metrics(
         models.raw_posts, models.raw_prices, models.staged_prices, mentions, panel, anomalies
     )
 
 
-def attention_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def attention_rollup(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Stored totals of the lag analysis by ticker, year and month, for drilling up and down."""
-    rollup = reports.attention_rollup(Models.read(spark, folder).lag_analysis)
+    rollup = reports.attention_rollup(Models.read(spark, folder, rules).lag_analysis)
     return Warehouse.scratch(spark, "rollup").table("attention_rollup").replace(rollup).read()
 
 
-def daily_trending_tickers(spark: SparkSession, folder: str) -> DataFrame:
+def daily_trending_tickers(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each day's five most mentioned tickers and where they stood the day before."""
-    counts = Models.read(spark, folder).ticker_mentions.select("ticker", "post_date", "mention_count")
+    counts = Models.read(spark, folder, rules).ticker_mentions.select("ticker", "post_date", "mention_count")
     return reports.daily_trending_tickers(materialize(counts, "mentions"))
 
 
-def watchlist_candidates(spark: SparkSession, folder: str) -> DataFrame:
+def watchlist_candidates(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The twenty most mentioned listed companies that are not on the watchlist."""
-    models = Models.read(spark, folder)
-    return reports.watchlist_candidates(models.daily_counts, models.table("listings"), models.table("watchlist"))
+    models = Models.read(spark, folder, rules)
+    listings, watchlist = models.table("listings"), models.table("watchlist")
+    return reports.watchlist_candidates(models.daily_counts, listings, watchlist, rules=rules)

@@ -59,3 +59,22 @@ SELECT 'removed' AS change_kind, * FROM (FROM earlier EXCEPT ALL FROM later)
 UNION ALL
 SELECT 'added', * FROM (FROM later EXCEPT ALL FROM earlier)
 """
+
+_ALL_LOADS = definition("model_totals")
+LIVE_CATALOG = f"""
+SELECT 1 AS stage, model, row_count, mention_total, spike_total FROM ({definition("model_totals", **_EARLY_LOADS)})
+UNION ALL SELECT 2, model, row_count, mention_total, spike_total FROM ({_ALL_LOADS})
+UNION ALL SELECT 3, model, row_count, mention_total, days_from_five FROM ({_ALL_LOADS})
+"""
+
+STREAM_FEED_TO_MARTS = definition(
+    "anomaly_detection",
+    raw_posts=f"""
+        SELECT * FROM raw_posts
+        UNION ALL BY NAME
+        SELECT
+            post_id, title, author, created_utc, tickers_mentioned, received_at AS ingested_at,
+            'wallstreetbets' AS subreddit, '' AS body, 0 AS score, 0 AS num_comments
+        FROM ({definition("stream_feed_ingest")})
+    """,
+)

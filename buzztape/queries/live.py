@@ -1,58 +1,63 @@
 """The streaming jobs, replayed over stored history with a stop and a restart between batches."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from buzztape import streaming
+from buzztape.config import DEFAULT_RULES, Rules
+from buzztape.plans.models import Models
+from buzztape.plans.refresh import refresh_marts
+from buzztape.queries.builds import DEFAULT_REFRESH_START
 from buzztape.sources.inputs import read_table
 from buzztape.sources.warehouse import Warehouse
 from buzztape.streaming.replay import replay
 
 
-def _replayed(job_type: type[streaming.StreamJob], rows: DataFrame, arrived_at: str) -> DataFrame:
-    job = job_type(Warehouse.scratch(rows.sparkSession, job_type.name))
+def _replayed(job_type: type[streaming.StreamJob], rows: DataFrame, arrived_at: str, rules: Rules) -> DataFrame:
+    job = job_type(Warehouse.scratch(rows.sparkSession, job_type.name), rules)
     for stream in replay(rows, arrived_at):
         job.catch_up(stream)
     return job.result()
 
 
-def _behind_ingest(job_type: type[streaming.StreamJob], spark: SparkSession, folder: str) -> DataFrame:
+def _behind_ingest(job_type: type[streaming.StreamJob], spark: SparkSession, folder: str, rules: Rules) -> DataFrame:
     warehouse = Warehouse.scratch(spark, job_type.name)
-    ingest, job = streaming.FeedIngest(warehouse), job_type(warehouse)
+    ingest, job = streaming.FeedIngest(warehouse, rules), job_type(warehouse, rules)
     for deliveries in replay(read_table(spark, folder, "live_feed"), "received_at"):
         ingest.catch_up(deliveries)
         job.catch_up()
     return job.result()
 
 
-def stream_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def stream_feed_ingest(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The posts kept from the live feed: valid, timely and delivered for the first time."""
-    return _replayed(streaming.FeedIngest, read_table(spark, folder, "live_feed"), "received_at")
+    return _replayed(streaming.FeedIngest, read_table(spark, folder, "live_feed"), "received_at", rules)
 
 
-def stream_spike_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_spike_alerts(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The alerts raised when a ticker reached its tenth mention of a day."""
-    return _behind_ingest(streaming.SpikeAlerts, spark, folder)
+    return _behind_ingest(streaming.SpikeAlerts, spark, folder, rules)
 
 
-def stream_mention_velocity(spark: SparkSession, folder: str) -> DataFrame:
+def stream_mention_velocity(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Live six-hour mention counts, one period per hour."""
-    return _behind_ingest(streaming.MentionVelocity, spark, folder)
+    return _behind_ingest(streaming.MentionVelocity, spark, folder, rules)
 
 
-def stream_burst_sessions(spark: SparkSession, folder: str) -> DataFrame:
+def stream_burst_sessions(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Live bursts of talk without a pause of more than half an hour."""
-    return _behind_ingest(streaming.BurstSessions, spark, folder)
+    return _behind_ingest(streaming.BurstSessions, spark, folder, rules)
 
 
-def stream_anomaly_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_anomaly_alerts(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The days on which live mentions were at least twice the ticker's baseline."""
-    return _behind_ingest(streaming.AnomalyAlerts, spark, folder)
+    return _behind_ingest(streaming.AnomalyAlerts, spark, folder, rules)
 
 
-def stream_divergence_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_divergence_alerts(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The days on which live mentions and arriving price bars disagree."""
     warehouse = Warehouse.scratch(spark, "divergence_alerts")
-    ingest, job = streaming.FeedIngest(warehouse), streaming.DivergenceAlerts(warehouse)
+    ingest, job = streaming.FeedIngest(warehouse, rules), streaming.DivergenceAlerts(warehouse, rules)
     feed = replay(read_table(spark, folder, "live_feed"), "received_at")
     prices = replay(read_table(spark, folder, "raw_prices"), "ingested_at")
     for deliveries, bars in zip(feed, prices, strict=True):
@@ -61,11 +66,24 @@ def stream_divergence_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return job.result()
 
 
-def stream_ticker_mentions(spark: SparkSession, folder: str) -> DataFrame:
+def stream_ticker_mentions(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The daily mention table as kept current by a stream of post loads."""
-    return _replayed(streaming.MentionTotals, read_table(spark, folder, "raw_posts"), "ingested_at")
+    return _replayed(streaming.MentionTotals, read_table(spark, folder, "raw_posts"), "ingested_at", rules)
 
 
-def stream_forward_returns(spark: SparkSession, folder: str) -> DataFrame:
+def stream_forward_returns(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Forward returns as kept current by a stream of price loads."""
-    return _replayed(streaming.ForwardReturns, read_table(spark, folder, "raw_prices"), "ingested_at")
+    return _replayed(streaming.ForwardReturns, read_table(spark, folder, "raw_prices"), "ingested_at", rules)
+
+
+def stream_feed_to_marts(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The anomaly mart of a warehouse that starts from its history and then follows the feed and the later bars."""
+    warehouse, raw_prices = Warehouse.scratch(spark, "live"), read_table(spark, folder, "raw_prices")
+    earlier = F.col("ingested_at") < DEFAULT_REFRESH_START
+    warehouse.raw_posts.append(read_table(spark, folder, "raw_posts"))
+    warehouse.raw_prices.append(raw_prices.where(earlier))
+    refresh_marts(Models.read(spark, warehouse.root, rules), warehouse)
+    feed = replay(read_table(spark, folder, "live_feed"), "received_at")
+    for deliveries, bars in zip(feed, replay(raw_prices.where(~earlier), "ingested_at"), strict=True):
+        streaming.run_live(deliveries, bars, warehouse, rules)
+    return warehouse.mart("anomaly_detection").read()

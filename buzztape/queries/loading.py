@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from buzztape.config import DEFAULT_RULES, Rules
 from buzztape.operators import post_intake, price_intake
 from buzztape.plans import loads, merges
 from buzztape.plans.models import Models
@@ -34,18 +35,18 @@ def resume_post_load(spark: SparkSession, folder: str) -> DataFrame:
     return loads.export_totals(target)
 
 
-def merge_posts(spark: SparkSession, folder: str) -> DataFrame:
+def merge_posts(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The current posts after merging the export into them, with what happened to each."""
     target = Warehouse.scratch(spark, "merge")
-    merges.seed_current_posts(Models.read(spark, folder), target)
-    merged = merges.merge_posts(read_table(spark, folder, "post_export"), target)
+    merges.seed_current_posts(Models.read(spark, folder, rules), target)
+    merged = merges.merge_posts(read_table(spark, folder, "post_export"), target, rules=rules)
     return merged.select("post_id", *merges.COMPARED_POST_COLUMNS, "tickers_mentioned", "merge_action")
 
 
-def merge_prices(spark: SparkSession, folder: str) -> DataFrame:
+def merge_prices(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The current bars after merging the vendor's new and restated ones, with what happened to each."""
     target = Warehouse.scratch(spark, "merge")
-    models = Models.read(spark, folder)
+    models = Models.read(spark, folder, rules)
     merges.seed_current_prices(models, target)
     return merges.merge_prices(models.table("price_feed"), target, models.table("watchlist"))
 

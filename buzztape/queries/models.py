@@ -2,66 +2,75 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from buzztape.config import DEFAULT_RULES, Rules
+from buzztape.operators import adjustments, prices
 from buzztape.plans.build import write_marts
 from buzztape.plans.models import Models
+from buzztape.sources.inputs import read_table
 from buzztape.sources.warehouse import Warehouse
 
 
-def _stored_mart(spark: SparkSession, folder: str, *names: str) -> DataFrame:
+def _stored_mart(spark: SparkSession, folder: str, *names: str, rules: Rules) -> DataFrame:
     """Write the named marts and read the last one back."""
-    return write_marts(Models.read(spark, folder), Warehouse.scratch(spark, "marts"), names)[names[-1]]
+    return write_marts(Models.read(spark, folder, rules), Warehouse.scratch(spark, "marts"), names)[names[-1]]
 
 
-def staged_posts(spark: SparkSession, folder: str) -> DataFrame:
+def staged_posts(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The latest valid version of every post, with author, calendar and engagement fields."""
-    return Models.read(spark, folder).staged_posts
+    return Models.read(spark, folder, rules).staged_posts
 
 
-def staged_prices(spark: SparkSession, folder: str) -> DataFrame:
+def staged_prices(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every valid price bar, with its change, return, range and calendar fields."""
-    return Models.read(spark, folder).staged_prices
+    return Models.read(spark, folder, rules).staged_prices
 
 
-def ticker_mentions(spark: SparkSession, folder: str) -> DataFrame:
+def ticker_mentions(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Mentions, votes, comments and velocity per ticker and day."""
-    return Models.read(spark, folder).ticker_mentions
+    return Models.read(spark, folder, rules).ticker_mentions
 
 
-def price_movements(spark: SparkSession, folder: str) -> DataFrame:
+def price_movements(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each bar's returns 1, 3, 5 and 10 bars ahead, and whether its own move was big."""
-    return Models.read(spark, folder).price_movements
+    return Models.read(spark, folder, rules).price_movements
 
 
-def mention_price_panel(spark: SparkSession, folder: str) -> DataFrame:
+def mention_price_panel(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Mention days next to their prices, with spikes and divergences flagged."""
-    return Models.read(spark, folder).mention_price_panel
+    return Models.read(spark, folder, rules).mention_price_panel
 
 
-def lag_analysis(spark: SparkSession, folder: str) -> DataFrame:
+def lag_analysis(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The stored mart of what the price did after each mention day."""
-    return _stored_mart(spark, folder, "lag_analysis")
+    return _stored_mart(spark, folder, "lag_analysis", rules=rules)
 
 
-def anomaly_detection(spark: SparkSession, folder: str) -> DataFrame:
+def anomaly_detection(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The stored mart of attention and volume against their rolling baselines."""
-    return _stored_mart(spark, folder, "anomaly_detection")
+    return _stored_mart(spark, folder, "anomaly_detection", rules=rules)
 
 
-def ticker_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+def ticker_scorecard(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The stored mart of attention, returns, spike accuracy and divergences per ticker."""
-    return _stored_mart(spark, folder, "lag_analysis", "ticker_scorecard")
+    return _stored_mart(spark, folder, "lag_analysis", "ticker_scorecard", rules=rules)
 
 
-def mention_events(spark: SparkSession, folder: str) -> DataFrame:
+def mention_events(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every dated pair of a post and a ticker that it lists."""
-    return Models.read(spark, folder).mention_events
+    return Models.read(spark, folder, rules).mention_events
 
 
-def latest_prices(spark: SparkSession, folder: str) -> DataFrame:
+def latest_prices(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Price history repaired to one bar per ticker and day."""
-    return Models.read(spark, folder).latest_prices
+    return Models.read(spark, folder, rules).latest_prices
 
 
-def signal_days(spark: SparkSession, folder: str) -> DataFrame:
+def signal_days(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row of attention, prices and signals per ticker and day, however often prices were reloaded."""
-    return Models.read(spark, folder).signal_days
+    return Models.read(spark, folder, rules).signal_days
+
+
+def split_adjusted_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """As-traded closes adjusted for splits and dividends, with forward returns that these do not distort."""
+    bars = prices.winning_bars(prices.valid_prices(read_table(spark, folder, "traded_prices")))
+    return adjustments.split_adjusted_returns(bars, read_table(spark, folder, "corporate_actions"))

@@ -3,38 +3,43 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buzztape.config import DEFAULT_RULES, Rules
 from buzztape.learning import engagement, moves, segments, stance
 from buzztape.learning.classifiers import DEFAULT_SPLIT_DATE
+from buzztape.operators.posts import with_engagement_flag, with_post_calendar
 from buzztape.plans.models import Models
 from buzztape.sources.scratch import materialize, scratch_folder
 
 
-def title_stance_model(spark: SparkSession, folder: str) -> DataFrame:
+def title_stance_model(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every post classified as bullish, bearish or neutral, next to what readers said of it."""
-    models, path = Models.read(spark, folder), scratch_folder(spark, "stance-model")
-    judged = stance.with_known_stance(models.narrow_posts, models.table("post_labels"))
+    models, path = Models.read(spark, folder, rules), scratch_folder(spark, "stance-model")
+    titles = models.current_posts(through="created_utc").select("post_id", "title", "created_utc")
+    judged = materialize(stance.with_known_stance(titles, models.table("post_labels")), "titles")
     stance.train_stance_model(judged, path)
     predicted = stance.with_predicted_stance(judged, path)
     return predicted.select("post_id", "data_split", "known_stance", "predicted_stance", "confidence")
 
 
-def big_move_model(spark: SparkSession, folder: str) -> DataFrame:
+def big_move_model(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The probability of a large move after each mention day of the held-out period."""
-    models, path = Models.read(spark, folder), scratch_folder(spark, "move-model")
-    described = moves.move_examples(models.signal_days, models.latest_prices, models.table("short_reports"))
+    models, path = Models.read(spark, folder, rules), scratch_folder(spark, "move-model")
+    described = moves.move_examples(models.signal_days, models.latest_prices, models.table("short_reports"), rules)
     examples = materialize(described, "move-examples")
     moves.train_move_model(examples, path)
     return moves.score_moves(examples.where(F.col("post_date") >= DEFAULT_SPLIT_DATE), path)
 
 
-def high_engagement_model(spark: SparkSession, folder: str) -> DataFrame:
+def high_engagement_model(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The probability that each post of the held-out period reaches high engagement."""
-    posts, path = Models.read(spark, folder).staged_posts, scratch_folder(spark, "engagement-model")
+    models, path = Models.read(spark, folder, rules), scratch_folder(spark, "engagement-model")
+    current = with_post_calendar(models.current_posts(through="subreddit"))
+    posts = materialize(with_engagement_flag(current, rules).drop("tickers_mentioned", "ingested_at"), "posts")
     engagement.train_engagement_model(posts, path)
     scored = engagement.with_engagement_probability(posts.where(F.col("post_date") >= DEFAULT_SPLIT_DATE), path)
     return scored.select("post_id", "is_high_engagement", "engagement_probability")
 
 
-def ticker_segments(spark: SparkSession, folder: str) -> DataFrame:
+def ticker_segments(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Tickers in four clusters by attention and price response."""
-    return segments.ticker_segments(Models.read(spark, folder).signal_days)
+    return segments.ticker_segments(Models.read(spark, folder, rules).signal_days)

@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buzztape.config import DEFAULT_RULES, Rules
 from buzztape.config import HORIZONS
 from buzztape.operators import anomalies, mentions, post_intake, posts, price_intake, prices, scorecard, signals
 from buzztape.operators.mentions import TICKER_DAY
@@ -17,6 +18,7 @@ from buzztape.plans import build
 from buzztape.plans.loads import stamp
 from buzztape.plans.models import Models
 from buzztape.sources import landing
+from buzztape.sources.csv_files import MALFORMED
 from buzztape.sources.inputs import read_post_export, read_price_feed, read_table
 from buzztape.sources.scratch import scratch_folder
 from buzztape.sources.warehouse import Warehouse
@@ -30,13 +32,15 @@ def _export(spark: SparkSession, folder: str) -> DataFrame:
     return post_intake.fill_missing(read_table(spark, folder, "post_export"))
 
 
-def _baselines(spark: SparkSession, folder: str) -> DataFrame:
-    models = Models.read(spark, folder)
-    return anomalies.with_baselines(models.ordered_panel, sliced=models.sliced)
+def _baselines(spark: SparkSession, folder: str, rules: Rules) -> DataFrame:
+    models = Models.read(spark, folder, rules)
+    return models.per_ticker(anomalies.with_baselines, models.ordered_panel, rules=models.rules)
 
 
-def _scorecard_section(spark: SparkSession, folder: str, section: Callable[[], scorecard.Measures]) -> DataFrame:
-    return scorecard.ticker_scorecard(Models.read(spark, folder).lag_analysis, [section])
+def _scorecard_section(
+    spark: SparkSession, folder: str, section: Callable[[], scorecard.Measures], rules: Rules
+) -> DataFrame:
+    return scorecard.ticker_scorecard(Models.read(spark, folder, rules).lag_analysis, [section])
 
 
 # Reading and storing
@@ -45,7 +49,7 @@ def _scorecard_section(spark: SparkSession, folder: str, section: Callable[[], s
 def read_posts_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The export's cells as they come out of its CSV files, a missing one as empty text."""
     source = landing.land_post_export(read_table(spark, folder, "post_export"), scratch_folder(spark, "landed"))
-    return post_intake.fill_missing(read_post_export(spark, source).drop("source_path"))
+    return post_intake.fill_missing(read_post_export(spark, source).drop("source_path", MALFORMED))
 
 
 def read_price_bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,9 +70,9 @@ def append_raw_prices(spark: SparkSession, folder: str) -> DataFrame:
     return table.append(stamp(conform_price_bars(spark, folder))).read().drop("ingested_at")
 
 
-def scan_raw(spark: SparkSession, folder: str) -> DataFrame:
+def scan_raw(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The loads that make up both raw tables: how many rows each brought, and for which days."""
-    models = Models.read(spark, folder)
+    models = Models.read(spark, folder, rules)
     post_days = posts.with_post_calendar(models.raw_posts).select(F.lit("raw_posts"), "ingested_at", "post_date")
     price_days = models.raw_prices.select(F.lit("raw_prices"), "ingested_at", "price_date")
     return (
@@ -79,15 +83,15 @@ def scan_raw(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def publish_views(spark: SparkSession, folder: str) -> DataFrame:
+def publish_views(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Publish the five models that are not stored, and count what SQL finds under their names."""
-    views = build.build_warehouse(Models.read(spark, folder), Warehouse.scratch(spark, "views"), build.VIEWS)
+    views = build.build_warehouse(Models.read(spark, folder, rules), Warehouse.scratch(spark, "views"), build.VIEWS)
     return build.build_summary(views)
 
 
-def write_marts(spark: SparkSession, folder: str) -> DataFrame:
+def write_marts(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Store the three marts and count what each one holds."""
-    return build.build_summary(build.write_marts(Models.read(spark, folder), Warehouse.scratch(spark, "marts")))
+    return build.build_summary(build.write_marts(Models.read(spark, folder, rules), Warehouse.scratch(spark, "marts")))
 
 
 # Delivered rows
@@ -143,9 +147,9 @@ def dedup_latest(spark: SparkSession, folder: str) -> DataFrame:
     return posts.current_posts(read_table(spark, folder, "raw_posts"))
 
 
-def clean_author(spark: SparkSession, folder: str) -> DataFrame:
+def clean_author(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each load's author, with and without placeholder accounts."""
-    return posts.with_clean_author(read_table(spark, folder, "raw_posts").select("post_id", "author"))
+    return posts.with_clean_author(read_table(spark, folder, "raw_posts").select("post_id", "author"), rules)
 
 
 def post_calendar(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,26 +167,26 @@ def title_length(spark: SparkSession, folder: str) -> DataFrame:
     return posts.with_title_length(read_table(spark, folder, "raw_posts").select("post_id", "title"))
 
 
-def high_engagement(spark: SparkSession, folder: str) -> DataFrame:
+def high_engagement(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Whether each load's score reaches the engagement cutoff."""
-    return posts.with_engagement_flag(read_table(spark, folder, "raw_posts").select("post_id", "score"))
+    return posts.with_engagement_flag(read_table(spark, folder, "raw_posts").select("post_id", "score"), rules)
 
 
-def explode_tickers(spark: SparkSession, folder: str) -> DataFrame:
+def explode_tickers(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every mention that the daily totals count, including undated, null and repeated ones."""
     carried = ["post_id", "subreddit", "post_date", "post_month", "post_year", "score", "num_comments"]
-    listed = mentions.explode_tickers(Models.read(spark, folder).staged_posts)
+    listed = mentions.explode_tickers(Models.read(spark, folder, rules).staged_posts)
     return listed.select(*carried, "has_ticker", "is_high_engagement", "ticker")
 
 
-def daily_mentions(spark: SparkSession, folder: str) -> DataFrame:
+def daily_mentions(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The bare totals of each ticker and day."""
-    return mentions.daily_totals(mentions.listed_mentions(Models.read(spark, folder).narrow_posts))
+    return mentions.daily_totals(mentions.listed_mentions(Models.read(spark, folder, rules).narrow_posts, rules))
 
 
-def mention_velocity(spark: SparkSession, folder: str) -> DataFrame:
+def mention_velocity(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each ticker-day's mentions per hour."""
-    return mentions.with_velocity(daily_mentions(spark, folder).select(*TICKER_DAY, "mention_count"))
+    return mentions.with_velocity(daily_mentions(spark, folder, rules).select(*TICKER_DAY, "mention_count"))
 
 
 # Bars
@@ -208,104 +212,107 @@ def trade_calendar(spark: SparkSession, folder: str) -> DataFrame:
     return prices.with_trade_calendar(filter_valid_prices(spark, folder).select(BAR_KEY))
 
 
-def forward_closes(spark: SparkSession, folder: str) -> DataFrame:
+def forward_closes(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each bar's close next to the later closes that its returns are measured to."""
-    models = Models.read(spark, folder)
+    models = Models.read(spark, folder, rules)
     later = [f"close_{bars}d_later" for bars in HORIZONS]
-    return prices.with_later_closes(models.staged_prices, models.sliced).select(*BAR_KEY, "close", *later)
+    return models.per_ticker(prices.with_later_closes, models.staged_prices).select(*BAR_KEY, "close", *later)
 
 
-def forward_returns(spark: SparkSession, folder: str) -> DataFrame:
+def forward_returns(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each bar's forward returns next to the closes behind them."""
-    return prices.with_forward_returns(forward_closes(spark, folder))
+    return prices.with_forward_returns(forward_closes(spark, folder, rules))
 
 
-def move_flags(spark: SparkSession, folder: str) -> DataFrame:
+def move_flags(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Whether each bar's own move was big or huge."""
-    return prices.with_move_flags(daily_return(spark, folder)).select(*BAR_KEY, "daily_return_pct", *MOVE_FLAGS)
+    return prices.with_move_flags(daily_return(spark, folder), rules).select(*BAR_KEY, "daily_return_pct", *MOVE_FLAGS)
 
 
 # Signals
 
 
-def join_mentions_prices(spark: SparkSession, folder: str) -> DataFrame:
+def join_mentions_prices(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Mention days paired with their bars, before any signal is derived."""
-    models = Models.read(spark, folder)
-    paired = signals.join_mentions_prices(models.ticker_mentions, models.ordered_movements, models.sliced)
+    models = Models.read(spark, folder, rules)
+    paired = models.per_ticker(signals.join_mentions_prices, models.ticker_mentions, models.ordered_movements)
     return paired.drop("position")
 
 
-def mention_spike(spark: SparkSession, folder: str) -> DataFrame:
+def mention_spike(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Whether each ticker-day is a spike."""
-    return signals.with_mention_spike(daily_mentions(spark, folder).select(*TICKER_DAY, "mention_count"))
+    return signals.with_mention_spike(daily_mentions(spark, folder, rules).select(*TICKER_DAY, "mention_count"), rules)
 
 
-def divergence_signal(spark: SparkSession, folder: str) -> DataFrame:
+def divergence_signal(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each mention day's divergence signal next to the count and return behind it."""
-    days = join_mentions_prices(spark, folder).select(*TICKER_DAY, "mention_count", "daily_return_pct")
-    return signals.with_divergence_signal(days)
+    days = join_mentions_prices(spark, folder, rules).select(*TICKER_DAY, "mention_count", "daily_return_pct")
+    return signals.with_divergence_signal(days, rules)
 
 
-def strongest_horizon(spark: SparkSession, folder: str) -> DataFrame:
+def strongest_horizon(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each mention day's forward returns and the horizon of the largest."""
-    return signals.with_strongest_horizon(join_mentions_prices(spark, folder).select(*TICKER_DAY, *RETURNS))
+    return signals.with_strongest_horizon(join_mentions_prices(spark, folder, rules).select(*TICKER_DAY, *RETURNS))
 
 
-def spike_prediction(spark: SparkSession, folder: str) -> DataFrame:
+def spike_prediction(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each mention day's verdict next to the spike flag and return behind it."""
-    panel = Models.read(spark, folder).mention_price_panel
-    return signals.with_spike_prediction(panel.select(*TICKER_DAY, "is_mention_spike", "return_3d_pct"))
+    panel = Models.read(spark, folder, rules).mention_price_panel
+    return signals.with_spike_prediction(panel.select(*TICKER_DAY, "is_mention_spike", "return_3d_pct"), rules)
 
 
-def rolling_baselines(spark: SparkSession, folder: str) -> DataFrame:
+def rolling_baselines(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each mention day's count, score and volume next to their rolling means."""
-    return _baselines(spark, folder).select(*TICKER_DAY, "mention_count", "total_score", "volume", *anomalies.BASELINES)
+    days = _baselines(spark, folder, rules)
+    return days.select(*TICKER_DAY, "mention_count", "total_score", "volume", *anomalies.BASELINES)
 
 
-def anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+def anomaly_scores(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each mention day's exact ratios to the baseline and the scores they round to."""
-    return anomalies.with_anomaly_scores(_baselines(spark, folder).select(*TICKER_DAY, "mention_ratio", "volume_ratio"))
+    days = _baselines(spark, folder, rules)
+    return anomalies.with_anomaly_scores(days.select(*TICKER_DAY, "mention_ratio", "volume_ratio"))
 
 
-def anomaly_level(spark: SparkSession, folder: str) -> DataFrame:
+def anomaly_level(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each mention day's anomaly level next to the exact ratios that decide it."""
-    return anomalies.with_anomaly_level(_baselines(spark, folder).select(*TICKER_DAY, "mention_ratio", "volume_ratio"))
+    days = _baselines(spark, folder, rules)
+    return anomalies.with_anomaly_level(days.select(*TICKER_DAY, "mention_ratio", "volume_ratio"), rules)
 
 
-def anomaly_predictive(spark: SparkSession, folder: str) -> DataFrame:
+def anomaly_predictive(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Whether each mention day was unusual and a large move followed."""
-    days = _baselines(spark, folder).select(*TICKER_DAY, "mention_ratio", "return_3d_pct")
-    return anomalies.with_anomaly_outcome(days)
+    days = _baselines(spark, folder, rules).select(*TICKER_DAY, "mention_ratio", "return_3d_pct")
+    return anomalies.with_anomaly_outcome(days, rules)
 
 
 # Sections of the scorecard
 
 
-def scorecard_mentions(spark: SparkSession, folder: str) -> DataFrame:
+def scorecard_mentions(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Total, mean and peak mentions and the spikes of each ticker."""
-    return _scorecard_section(spark, folder, scorecard.attention)
+    return _scorecard_section(spark, folder, scorecard.attention, rules)
 
 
-def scorecard_engagement(spark: SparkSession, folder: str) -> DataFrame:
+def scorecard_engagement(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Scores, comments and high-engagement posts of each ticker."""
-    return _scorecard_section(spark, folder, scorecard.engagement)
+    return _scorecard_section(spark, folder, scorecard.engagement, rules)
 
 
-def scorecard_price(spark: SparkSession, folder: str) -> DataFrame:
+def scorecard_price(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each ticker's price moves on the days it was mentioned."""
-    return _scorecard_section(spark, folder, scorecard.same_day_moves)
+    return _scorecard_section(spark, folder, scorecard.same_day_moves, rules)
 
 
-def scorecard_forward_returns(spark: SparkSession, folder: str) -> DataFrame:
+def scorecard_forward_returns(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each ticker's mean returns after the days it was mentioned."""
-    return _scorecard_section(spark, folder, scorecard.later_moves)
+    return _scorecard_section(spark, folder, scorecard.later_moves, rules)
 
 
-def scorecard_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+def scorecard_accuracy(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How often each ticker's spikes foretold a move."""
-    return _scorecard_section(spark, folder, scorecard.spike_accuracy)
+    return _scorecard_section(spark, folder, scorecard.spike_accuracy, rules)
 
 
-def scorecard_divergence(spark: SparkSession, folder: str) -> DataFrame:
+def scorecard_divergence(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each ticker's bullish and bearish divergences."""
-    return _scorecard_section(spark, folder, scorecard.divergences)
+    return _scorecard_section(spark, folder, scorecard.divergences, rules)

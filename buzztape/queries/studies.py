@@ -2,90 +2,93 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from buzztape.config import DEFAULT_RULES, Rules
 from buzztape.operators import bursts, evaluation, inference, screens, titles, trades
 from buzztape.plans.models import Models
 
 
-def spike_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+def spike_threshold_sweep(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Precision, recall and lift over a grid of spike cutoffs, horizons and move sizes."""
-    return evaluation.spike_threshold_sweep(Models.read(spark, folder).signal_days)
+    return evaluation.spike_threshold_sweep(Models.read(spark, folder, rules).signal_days)
 
 
-def signal_comparison(spark: SparkSession, folder: str) -> DataFrame:
+def signal_comparison(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The area under the ROC curve of raw attention and of the anomaly scores."""
-    return evaluation.signal_comparison(Models.read(spark, folder).signal_days)
+    return evaluation.signal_comparison(Models.read(spark, folder, rules).signal_days, rules)
 
 
-def small_cap_screen(spark: SparkSession, folder: str) -> DataFrame:
+def small_cap_screen(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Signals on stocks that were known at the time to be small and heavily shorted."""
-    models = Models.read(spark, folder)
-    return screens.small_cap_screen(models.signal_days, models.table("short_reports"))
+    models = Models.read(spark, folder, rules)
+    return screens.small_cap_screen(models.signal_days, models.table("short_reports"), rules)
 
 
-def spike_returns_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+def spike_returns_by_segment(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Returns after spikes by company size, short interest and sector."""
-    models = Models.read(spark, folder)
-    return screens.spike_returns_by_segment(models.signal_days, models.table("short_reports"), models.table("listings"))
+    models = Models.read(spark, folder, rules)
+    reports, listings = models.table("short_reports"), models.table("listings")
+    return screens.spike_returns_by_segment(models.signal_days, reports, listings, rules)
 
 
-def spike_trade_returns(spark: SparkSession, folder: str) -> DataFrame:
+def spike_trade_returns(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The results of buying every signal and holding for each horizon."""
-    return trades.spike_trade_returns(Models.read(spark, folder).signal_days)
+    return trades.spike_trade_returns(Models.read(spark, folder, rules).signal_days)
 
 
-def spike_trade_costs(spark: SparkSession, folder: str) -> DataFrame:
+def spike_trade_costs(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The returns of buying every signal after trading costs, and the cost at which the edge is gone."""
-    return trades.spike_trade_costs(Models.read(spark, folder).signal_days)
+    return trades.spike_trade_costs(Models.read(spark, folder, rules).signal_days)
 
 
-def compounded_spike_trades(spark: SparkSession, folder: str) -> DataFrame:
+def compounded_spike_trades(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The equity curve of trading spikes with one position per ticker at a time."""
-    models = Models.read(spark, folder)
-    return trades.compounded_spike_trades(models.daily_counts, models.latest_prices)
+    models = Models.read(spark, folder, rules)
+    return trades.compounded_spike_trades(models.daily_counts, models.latest_prices, rules=rules)
 
 
-def divergence_reversals(spark: SparkSession, folder: str) -> DataFrame:
+def divergence_reversals(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Whether and when the price turned back after each divergence day."""
-    models = Models.read(spark, folder)
-    return evaluation.divergence_reversals(models.daily_counts, models.latest_prices)
+    models = Models.read(spark, folder, rules)
+    return evaluation.divergence_reversals(models.daily_counts, models.latest_prices, rules=rules)
 
 
-def tone_checked_divergences(spark: SparkSession, folder: str) -> DataFrame:
+def tone_checked_divergences(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Divergences split by whether the titles bear their label out, with the returns that followed."""
-    models = Models.read(spark, folder)
+    models = Models.read(spark, folder, rules)
     tone = titles.daily_title_tone(models.narrow_posts, models.table("tone_words"))
-    return titles.tone_checked_divergences(tone, models.latest_prices)
+    return titles.tone_checked_divergences(tone, models.latest_prices, rules)
 
 
-def spike_event_study(spark: SparkSession, folder: str) -> DataFrame:
+def spike_event_study(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Market-adjusted returns from five bars before a spike to ten after."""
-    models = Models.read(spark, folder)
-    return evaluation.spike_event_study(models.daily_counts, models.latest_prices)
+    models = Models.read(spark, folder, rules)
+    return evaluation.spike_event_study(models.daily_counts, models.latest_prices, rules=rules)
 
 
-def lead_lag_correlation(spark: SparkSession, folder: str) -> DataFrame:
+def lead_lag_correlation(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For each ticker, whether talk comes before price moves or after them."""
-    models = Models.read(spark, folder)
+    models = Models.read(spark, folder, rules)
     return evaluation.lead_lag_correlation(models.daily_counts, models.latest_prices)
 
 
-def early_warning_lead_time(spark: SparkSession, folder: str) -> DataFrame:
+def early_warning_lead_time(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The notice, if any, that a mention spike gave of each huge move."""
-    models = Models.read(spark, folder)
-    return bursts.early_warning_lead_time(models.narrow_events, models.latest_prices, models.table("trading_days"))
+    models = Models.read(spark, folder, rules)
+    calendar = models.table("trading_days")
+    return bursts.early_warning_lead_time(models.narrow_events, models.latest_prices, calendar, rules=rules)
 
 
-def author_track_record(spark: SparkSession, folder: str) -> DataFrame:
+def author_track_record(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How often a large move followed each author's mentions."""
-    models = Models.read(spark, folder)
-    return evaluation.author_track_record(models.mention_events, models.latest_prices)
+    models = Models.read(spark, folder, rules)
+    return evaluation.author_track_record(models.mention_events, models.latest_prices, rules)
 
 
-def spike_return_intervals(spark: SparkSession, folder: str) -> DataFrame:
+def spike_return_intervals(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Bootstrap confidence intervals on the mean return after spikes."""
-    return inference.spike_return_intervals(Models.read(spark, folder).signal_days)
+    return inference.spike_return_intervals(Models.read(spark, folder, rules).signal_days)
 
 
-def mention_return_regression(spark: SparkSession, folder: str) -> DataFrame:
+def mention_return_regression(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per ticker, what attention adds to the size of the coming move beyond the day's own move."""
-    return inference.mention_return_regression(Models.read(spark, folder).signal_days)
+    return inference.mention_return_regression(Models.read(spark, folder, rules).signal_days)

@@ -1,13 +1,15 @@
-"""Read headered CSV files as text columns, by name, however large a single file is."""
+"""Read headered CSV files as text columns, by name, without losing a record.
+
+Cells may hold line breaks, so Spark gives each file to one task. Land large deliveries as many files.
+"""
 
 import csv
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-
-from buzztape.sources.scratch import materialize, scratch_folder
 
 # Standard CSV: a header line, doubled quotes, and cells that keep their spaces and line breaks.
 CSV_DIALECT = {
@@ -18,98 +20,90 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# The largest file that is left to a single task: the default size of a Spark input partition.
-MAX_UNSPLIT_BYTES = 128 * 2**20
+# The column that holds the raw text of a record which does not fit its header; null for a sound one.
+MALFORMED = "malformed_text"
 
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_CELL = rf'(?:"{_QUOTED_TEXT}"|[^",]*+)'
-_LEAVES_A_CELL_OPEN = rf'\A(?:{_CELL},)*+"{_QUOTED_TEXT}\z'
-_CLOSES_A_CELL = rf'\A{_QUOTED_TEXT}"(?:,{_CELL})*+\r?\z'
-_UNSPLITTABLE = r"\.(gz|deflate|lz4|snappy|zst|zstd)\z"
+# A quote opens a cell only at its start; anywhere else it is ordinary text.
+_CELL = r'(?:"(?:[^"]++|"")*+"|(?!")[^,\n]*+)'
 
 
 def read_csv(
-    spark: SparkSession,
-    source: str | list[str],
-    required: Sequence[str],
-    optional: Sequence[str] = (),
-    split_above: int | None = MAX_UNSPLIT_BYTES,
+    spark: SparkSession, source: str | list[str], required: Sequence[str], optional: Sequence[str] = ()
 ) -> DataFrame:
-    """The wanted columns, wherever the header has them, and the ``source_path`` of each row's file.
+    """The wanted columns, wherever each file's header has them, ``malformed_text`` and the ``source_path``.
 
-    The files of one read must share a header. One that differs fails the read, since it would otherwise
-    put values into the wrong columns. Spark gives each file with quoted line breaks to a single task,
-    so files of more than ``split_above`` bytes are first cut into pieces that are read in parallel.
-    """
-    lines = spark.read.text(source, lineSep="\n")
-    header = _header(lines) or required
-    if missing := [name for name in required if name not in header]:
-        raise ValueError(f"the files in {source} lack the columns {missing}")
-    schema = StructType([StructField(name, StringType()) for name in header])
-    wanted = [*required, *(name for name in optional if name in header), "source_path"]
-
-    reader = spark.read.schema(schema).options(**CSV_DIALECT, enforceSchema=False)
-    rows = reader.csv(source).withColumn("source_path", F.col("_metadata.file_path"))
-    if split_above is not None:
-        oversized = (F.col("_metadata.file_size") > split_above) & ~F.col("_metadata.file_name").rlike(_UNSPLITTABLE)
-        # A filter on file metadata is settled from the listing, without opening the other files.
-        if not lines.where(oversized).isEmpty():
-            folder = scratch_folder(spark, "pieces")
-            origins = _cut_into_pieces(lines.where(oversized), folder)
-            return rows.where(~oversized).select(wanted).union(reader.csv(folder).join(origins, "_file").select(wanted))
-    return rows.select(wanted)
-
-
-def _header(lines: DataFrame) -> list[str] | None:
-    """The column names in the first line of one of the files."""
-    first = lines.where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != "")).first()
-    return next(csv.reader([first.value])) if first else None
-
-
-def _cut_into_pieces(lines: DataFrame, folder: str) -> DataFrame:
-    """Write each block of lines as a headered file of whole records. Returns the ``source_path`` per ``_file``."""
-    placed = lines.select(
-        F.col("_metadata.file_path").alias("source_path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-        "value",
-    )
-    blocks = materialize(_describe_blocks(placed), "blocks")
-    piece = F.when(F.col("line") <= F.col("spill_end"), F.col("spill_from")).otherwise(F.col("block"))
-    body = placed.join(blocks, ["source_path", "block"]).select("_file", piece, "block", "line", "value")
-    headers = blocks.where(F.col("block") > 0).select("_file", "block", F.lit(-1), F.lit(-1), "header")
-    ordered = (
-        body.union(headers)
-        .toDF("_file", "_piece", "block", "line", "value")
-        .repartition("_file", "_piece")
-        .sortWithinPartitions("_file", "_piece", "block", "line")
-    )
-    ordered.drop("block", "line").write.option("maxRecordsPerFile", 0).partitionBy("_file", "_piece").text(folder)
-    return blocks.where(F.col("block") == 0).select("_file", "source_path")
-
-
-def _describe_blocks(placed: DataFrame) -> DataFrame:
-    """For each block that begins inside a quoted cell, the block where that record starts and its last line.
-
-    A block begins inside a cell exactly if an odd number of quotes precedes it in its file. A stray quote
-    would upset that count, so each block's first line with an odd number of quotes must look the part.
+    A record with too few or too many cells, or with a quoted cell that does not end properly, is
+    malformed. An unclosed quote takes the following lines with it, and they are all in the reported text.
+    Only an optional column that a file lacks is null. A file without a required one fails the read.
     """
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    text, odd = F.struct("line", "value"), quotes % 2 == 1
-    blocks = placed.groupBy("source_path", "block").agg(
-        F.count_if(odd).alias("turns"), F.min(F.when(odd, text)).alias("turn"), F.min(text).alias("opening")
-    )
-    in_file = Window.partitionBy("source_path").orderBy("block")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    inside = (F.sum("turns").over(in_file) - F.col("turns")) % 2 == 1
-    turn = F.col("turn.value")
-    plausible = F.when(inside, turn.rlike(_CLOSES_A_CELL)).otherwise(turn.rlike(_LEAVES_A_CELL_OPEN))
-    failure = F.raise_error(F.concat("source_path", F.lit(" has a stray quote and cannot be split")))
-    return blocks.select(
-        "source_path",
-        "block",
-        F.concat(F.lit("sha-"), F.sha1("source_path")).alias("_file"),
-        F.first("opening.value").over(in_file).alias("header"),
-        F.max(F.when(F.col("turns") > 0, F.col("block"))).over(earlier).alias("spill_from"),
-        F.when(~plausible, failure).when(inside, F.coalesce("turn.line", F.lit(2**63 - 1))).alias("spill_end"),
-    )
+    wanted = [*required, *optional]
+    layouts = _layouts(spark, source, required) or [(list(required), source)]
+    return reduce(DataFrame.union, [_read_layout(spark, files, header, wanted) for header, files in layouts])
+
+
+def unreadable_files(spark: SparkSession, files: list[str], required: Sequence[str]) -> dict[str, str]:
+    """The files that make ``read_csv`` fail, each with the reason. They are found by halving the list."""
+    try:
+        _layouts(spark, files, required)
+        return {}
+    except ValueError:
+        reason = "missing_columns"
+    except Py4JJavaError as error:
+        if "FAILED_READ_FILE" not in str(error):
+            raise
+        reason = "damaged_file"
+    if len(files) == 1:
+        return {files[0]: reason}
+    half = len(files) // 2
+    return unreadable_files(spark, files[:half], required) | unreadable_files(spark, files[half:], required)
+
+
+def malformed_reason(rows: DataFrame) -> Column:
+    """'malformed_row' for a record that ``read_csv`` could not take apart. Rows of other origin have none."""
+    return F.when(F.isnotnull(MALFORMED) if MALFORMED in rows.columns else F.lit(False), "malformed_row")
+
+
+def decoded_path(source_path: Column) -> Column:
+    """A ``source_path`` without its percent encoding."""
+    return F.url_decode(F.replace(source_path, F.lit("+"), F.lit("%2B")))
+
+
+def location_of(source_path: Column) -> Column:
+    """A ``source_path`` as readers want it, with wildcards escaped."""
+    return F.regexp_replace(decoded_path(source_path), r"[\\*?\[\]{}]", r"\\$0")
+
+
+def _layouts(
+    spark: SparkSession, source: str | list[str], required: Sequence[str]
+) -> list[tuple[list[str], str | list[str]]]:
+    """Each distinct header with the files that have it."""
+
+    def lines_of(files: str | list[str]) -> DataFrame:
+        lines = spark.read.text(files, lineSep="\n")
+        return lines.where((F.col("_metadata.file_block_start") == 0) & ~F.col("value").isin("", "\r"))
+
+    # One task reads a file's first block in order, so its first row is the header.
+    headed = lines_of(source).groupBy("_metadata.file_path").agg(F.first(F.xxhash64("value")).alias("header"))
+    files = headed.select("header", location_of(F.col("file_path")).alias("location"))
+    examples = files.groupBy("header").agg(F.min("location")).collect()
+    layouts = []
+    for digest, example in examples:
+        header = next(csv.reader(lines_of(example).first().value.splitlines()))
+        if missing := [name for name in required if name not in header]:
+            raise ValueError(f"the files headed like {example} lack the columns {missing}")
+        alike = files.where(F.col("header") == digest)
+        layouts.append((header, source if len(examples) == 1 else [file.location for file in alike.collect()]))
+    return layouts
+
+
+def _read_layout(spark: SparkSession, files: str | list[str], header: list[str], wanted: Sequence[str]) -> DataFrame:
+    # The parser repairs bad quoting silently, and shows a record's text only if its cells do not fit. Asking
+    # for one cell too many makes it show the text of every sound record, which can then be checked.
+    cells = [f"cell_{place}" for place in range(len(header) + 1)]
+    schema = ", ".join(f"{name} string" for name in [*cells, "record"])
+    records = spark.read.schema(schema).options(**CSV_DIALECT, columnNameOfCorruptRecord="record").csv(files)
+    sound = F.col("record").rlike(rf"\A[\r\n]*+{_CELL}(?:,{_CELL}){{{len(header) - 1}}}[\r\n]*+\z")
+    malformed = F.when(F.isnull("record"), F.to_csv(F.struct(cells), CSV_DIALECT)).when(~sound, F.col("record"))
+    present = {name: F.coalesce(f"cell_{header.index(name)}", F.lit("")) for name in wanted if name in header}
+    named = [present.get(name, F.lit(None).cast("string")) for name in wanted]
+    return records.select(*named, malformed, "_metadata.file_path").toDF(*wanted, MALFORMED, "source_path")

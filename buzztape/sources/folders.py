@@ -52,10 +52,15 @@ def create(spark: SparkSession, path: str) -> None:
     _own_folders.add(path)
 
 
-def remove_own(spark: SparkSession, path: str) -> bool:
-    """Remove a folder if this process created or published it, and tell whether it did."""
-    if path not in _own_folders:
-        return False
+def is_own(path: str) -> bool:
+    """Whether this process created or published the folder."""
+    return path in _own_folders
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this process made, and refuse any other."""
+    if not is_own(path):
+        raise PermissionError(f"{path} was not made by this process")
     _own_folders.remove(path)
     file_system, located = _locate(spark, path)
-    return file_system.delete(located, True)
+    file_system.delete(located, True)

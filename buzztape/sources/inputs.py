@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzztape.sources import folders, schemas
-from buzztape.sources.csv_files import MAX_UNSPLIT_BYTES, read_csv
+from buzztape.sources.csv_files import decoded_path, location_of, read_csv
 from buzztape.sources.table import Table
 
+_CSV_FILES = "*.{csv,csv.bz2,csv.deflate,csv.gz,csv.lz4,csv.snappy,csv.zst}"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An input table of a data folder: either ``<name>.parquet`` or the warehouse table ``<name>``."""
@@ -21,27 +23,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return stored.read()
 
 
-def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The matching files below a folder, without reading them.
+def list_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The finished CSV files below a folder, plain or compressed, without reading them.
 
-    ``source_path`` identifies a file. ``location`` is its path with wildcards escaped, for readers.
+    ``source_path`` identifies a file. ``location`` is its path for readers, and ``modified_at`` its last change.
     """
-    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True, pathGlobFilter=pattern)
-    location = F.regexp_replace("path", r"[\\*?\[\]{}]", r"\\$0")
-    return files.select(F.col("_metadata.file_path").alias("source_path"), location.alias("location"))
+    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True, pathGlobFilter=_CSV_FILES)
+    path = F.col("_metadata.file_path")
+    return files.select(path, location_of(path), "modificationTime").toDF("source_path", "location", "modified_at")
 
 
-def read_post_export(
-    spark: SparkSession, source: str | list[str], split_above: int | None = MAX_UNSPLIT_BYTES
-) -> DataFrame:
-    """The forum's CSV export, with the export and the path that each row came in.
+def read_post_export(spark: SparkSession, source: str | list[str]) -> DataFrame:
+    """The forum's CSV export, with the export and the path that each row came in, and its text if it is malformed.
 
     An export is named after its file, unless its rows carry an ``export_file`` column.
     """
-    rows = read_csv(spark, source, schemas.EXPORT_COLUMNS, ["export_file"], split_above)
-    file_name = F.url_decode(F.replace(F.substring_index("source_path", "/", -1), F.lit("+"), F.lit("%2B")))
-    export = F.col("export_file") if "export_file" in rows.columns else file_name
-    return rows.select(*schemas.EXPORT_COLUMNS, export.alias("export_file"), "source_path")
+    rows = read_csv(spark, source, schemas.EXPORT_COLUMNS, ["export_file"])
+    file_name = decoded_path(F.substring_index("source_path", "/", -1))
+    return rows.withColumn("export_file", F.coalesce("export_file", file_name))
 
 
 def read_price_feed(spark: SparkSession, source: str, file_format: str = "parquet") -> DataFrame:
@@ -49,8 +48,7 @@ def read_price_feed(spark: SparkSession, source: str, file_format: str = "parque
     if file_format != "csv":
         return spark.read.schema(schemas.PRICE_FEED).format(file_format).load(source)
     rows = read_csv(spark, source, schemas.VENDOR_COLUMNS, ["fetched_at"])
-    fetched_at = F.col("fetched_at") if "fetched_at" in rows.columns else F.lit(None)
-    return rows.select(*schemas.VENDOR_COLUMNS, fetched_at.try_cast("timestamp").alias("fetched_at"))
+    return rows.withColumn("fetched_at", F.col("fetched_at").try_cast("timestamp")).drop("source_path")
 
 
 def follow_live_feed(spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:

@@ -34,4 +34,6 @@ INPUTS = {
     "post_labels": "label_id bigint, post_id string, stance string",
     "tone_words": "word string, weight int",
     "trading_days": "session_date date, closes_at timestamp",
+    "traded_prices": RAW_PRICES,
+    "corporate_actions": "action_id bigint, ticker string, ex_date date, split_ratio double, dividend double",
 }

@@ -12,7 +12,8 @@ from buzztape.sources import folders
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may do without the setting."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
@@ -25,7 +26,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path below the session's checkpoint folder that nothing has used yet."""
-    return f"{_shared_folder(spark).rstrip('/')}/buzztape/{purpose}-{uuid4().hex}"
+    return f"{shared_folder(spark).rstrip('/')}/buzztape/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

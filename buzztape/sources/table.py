@@ -2,20 +2,20 @@
 
 Every write goes to a hidden draft folder and is then renamed to a numbered commit folder::
 
-    ticker_scorecard/0000000001.replace.5f2c.../part-*.parquet
-    ticker_scorecard/0000000002.upsert.refresh-2/part-*.parquet
+    lag_analysis/0000000001.replace.5f2c.../part-*.parquet
+    lag_analysis/0000000002.upsert.refresh-2/part=2022-06/part-*.parquet
 
-Nothing is overwritten or deleted, so a stopped job leaves the previous contents in place and a
-reader never loses its files. A write may carry a label; repeating a label does nothing, which makes
+Nothing is overwritten, so a stopped job leaves the previous contents in place and a reader keeps its
+files until they are expired. A write may carry a label; repeating a label does nothing, which makes
 retried loads and micro-batches take effect once. A table has one writer at a time and needs a file
 system that renames folders atomically.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 from functools import reduce
-from itertools import takewhile
+from itertools import chain, takewhile
 from typing import NamedTuple, Self
 from uuid import uuid4
 
@@ -24,13 +24,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from buzztape.sources import folders
+from buzztape.sources.partitions import WHOLE
 
-# Upserts that may pile up before they are folded into a fresh copy of the table.
+# Upserts that may pile up before the partitions that they touch are folded into fresh files.
 MAX_PENDING_UPSERTS = 16
+DELETED = "_deleted"
 
+_NO_PART = "part=none"
 _LABEL = re.compile(r"[A-Za-z0-9_-]+")
-_COMMIT = re.compile(rf"(\d{{10}})\.(append|replace|upsert)\.({_LABEL.pattern})(?:\.([\d-]{{10}}))?")
-_DELETED = "_deleted"
+_COMMIT = re.compile(rf"(\d{{10}})\.(append|replace|upsert|fold)\.({_LABEL.pattern})(?:\.([\d-]{{10}}))?")
 
 
 class Commit(NamedTuple):
@@ -42,20 +44,34 @@ class Commit(NamedTuple):
     label: str
     newest_day: date
 
+    @property
+    def is_partitioned(self) -> bool:
+        """Upserts and folds have a sub-folder per partition. Appends and replacements are written as they come."""
+        return self.mode in ("upsert", "fold")
+
 
 class Table:
-    """A stored table. ``keys`` identify what an upsert replaces; a null key equals a null key."""
+    """A stored table. ``keys`` identify what an upsert replaces; a null key equals a null key.
+
+    ``partition`` is an expression of ``sources.partitions``. In a table with keys it must depend on these alone.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str | None = None, keys: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str | None = None,
+        keys: Sequence[str] = (),
+        partition: str = WHOLE,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
+        self.partition = partition
 
     def commits(self) -> list[Commit]:
-        """All finished writes, oldest first."""
+        """All finished writes that have not been expired, oldest first."""
         matches = filter(None, map(_COMMIT.fullmatch, folders.children(self.spark, self.path)))
         return [
             Commit(f"{self.path}/{m[0]}", int(m[1]), m[2], m[3], date.fromisoformat(m[4]) if m[4] else date.max)
@@ -64,36 +80,63 @@ class Table:
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return any(commit.label == label for commit in self.commits())
+        expired = folders.exists(self.spark, f"{self.path}/_expired/{label}")
+        return expired or any(commit.label == label for commit in self.commits())
+
+    def last_label(self) -> str:
+        """The label of the last write that could change rows; empty if there is none."""
+        return next((commit.label for commit in reversed(self.commits()) if commit.mode != "fold"), "")
+
+    def layout(self, before: str | None = None) -> dict[Commit, list[str]]:
+        """The folders that make up the table, by commit, newest first.
+
+        A fold stands for all earlier rows of its partitions, and for all that were not partitioned yet.
+        """
+        live, folded = {}, set()
+        for commit in reversed(list(takewhile(lambda commit: commit.label != before, self.commits()))):
+            if commit.is_partitioned:
+                parts = [part for part in self._parts_in(commit.path) if part not in folded]
+                live[commit] = [f"{commit.path}/{part}" for part in parts]
+                folded.update([*parts, _NO_PART] if commit.mode == "fold" else ())
+            elif not folded:
+                live[commit] = [commit.path]
+            if commit.mode == "replace":
+                break
+        return {commit: paths for commit, paths in live.items() if paths}
 
     def superseded_folders(self) -> list[str]:
         """Commit folders that no longer count, for a retention policy to remove."""
-        commits = self.commits()
-        return [commit.path for commit in commits[: len(commits) - len(_in_effect(commits))]]
+        live = self.layout()
+        return [commit.path for commit in self.commits() if commit not in live]
 
-    def read(self, before: str | None = None, since: date | None = None) -> DataFrame:
+    def read(self, before: str | None = None, since: date | None = None, near: DataFrame | None = None) -> DataFrame:
         """The current rows; none if the table has a declared schema and was never written.
 
         ``before`` shows the table as it was ahead of the write with that label, which is what a retry
-        needs. ``since`` skips appends that hold only older days without opening their files.
+        needs. Two hints skip files without opening them: ``since`` those of appends that hold only older
+        days, and ``near`` those of partitions in which none of the given rows would lie.
         """
-        commits = _in_effect(list(takewhile(lambda commit: commit.label != before, self.commits())))
-        if self.schema is None and not commits:
+        live = self.layout(before)
+        if self.schema is None and not live:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        schema = self.schema or self._schema_of(commits[-1])
-        commits = [commit for commit in commits if since is None or commit.newest_day >= since]
-        if not commits:
+        schema = self.schema or self._schema_of(next(iter(live.values())))
+        if near is not None and any(commit.is_partitioned for commit in live):
+            parts = tuple(f"/{part}" for part in self._parts_of(near))
+            live = {c: [p for p in paths if p.endswith(parts) or not c.is_partitioned] for c, paths in live.items()}
+        live = {commit: paths for commit, paths in live.items() if paths and commit.newest_day >= (since or date.min)}
+        if not live:
             nothing = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(0).select(nothing).limit(0)
-        if any(commit.mode == "upsert" for commit in commits):
-            return self._apply_upserts(commits, schema)
-        return self.spark.read.schema(schema).parquet(*[commit.path for commit in commits])
+        if any(commit.mode == "upsert" for commit in live):
+            return self._apply_upserts(live, schema)
+        return self.spark.read.schema(schema).parquet(*chain(*live.values()))
 
     def written(self, label: str) -> DataFrame:
         """The rows that the write with this label stored."""
         commit = {commit.label: commit for commit in self.commits()}[label]
-        schema = self.schema or self._schema_of(commit)
-        return _without_deletions(self._scan(commit, schema)).select(schema.names)
+        paths = [f"{commit.path}/{part}" for part in self._parts_in(commit.path)] or [commit.path]
+        schema = self.schema or self._schema_of(paths)
+        return _without_deletions(self._scan(paths, schema)).select(schema.names)
 
     def stream(self) -> DataFrame:
         """An append-only table as a stream. Each micro-batch holds whole commits."""
@@ -101,72 +144,102 @@ class Table:
 
     def append(self, rows: DataFrame, label: str | None = None, newest_day: date | None = None) -> Self:
         """Add rows without looking at keys."""
-        return self._commit(rows, "append", label, newest_day)
+        return self._write(rows, "append", label, newest_day)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> Self:
         """Make these rows the whole table."""
-        return self._commit(rows, "replace", label)
+        return self._write(rows, "replace", label)
 
     def upsert(self, rows: DataFrame, label: str | None = None, delete_where: Column | None = None) -> Self:
         """Replace what is stored under the keys of these rows, or delete it where the condition holds."""
         if not self.keys:
             raise ValueError(f"the table at {self.path} needs keys for an upsert")
-        pending = sum(commit.mode == "upsert" for commit in _in_effect(self.commits()))
-        if pending >= MAX_PENDING_UPSERTS and not self.has(label):
+        if sum(commit.mode == "upsert" for commit in self.layout()) >= MAX_PENDING_UPSERTS and not self.has(label):
             self.compact()
         deleted = F.lit(False) if delete_where is None else delete_where
-        return self._commit(rows.withColumn(_DELETED, deleted), "upsert", label)
+        return self._write(rows.withColumn(DELETED, deleted), "upsert", label)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame, label: str | None = None) -> Self:
         """Clear these keys and store the rows in their place, in one step."""
-        cleared = keys.select(*self.keys, F.lit(True).alias(_DELETED))
-        return self.upsert(rows.unionByName(cleared, allowMissingColumns=True), label, F.col(_DELETED))
-
-    def compact(self) -> str:
-        """Fold the table into a single folder of plain Parquet files, unless it is one, and return that folder."""
-        if [commit.mode for commit in _in_effect(self.commits())] != ["replace"]:
-            self.replace(self.read())
-        return self.commits()[-1].path
-
-    def _commit(self, rows: DataFrame, mode: str, label: str | None, newest_day: date | None = None) -> Self:
-        label = uuid4().hex if label is None else label
+        cleared = keys.select(*self.keys, F.lit(True).alias(DELETED))
+        return self.upsert(rows.unionByName(cleared, allowMissingColumns=True), label, F.col(DELETED))
+
+    def compact(self) -> Self:
+        """Rewrite the partitions that have changed since the last time into as few files as their size allows."""
+        live = self.layout()
+        changed = [path for commit, paths in live.items() if commit.mode != "fold" for path in paths]
+        if not changed:
+            return self
+        # Loads may have stored more columns than the table declares, and those are kept.
+        stored = self.spark.read.parquet(*chain(*live.values()), mergeSchema=True).drop(DELETED).schema
+        touched = self._scan(changed, stored)
+        rows = Table(self.spark, self.path, stored, self.keys, self.partition).read(near=touched)
+        return self._write(rows, "fold", None, parts=self._parts_of(touched))
+
+    def expire(self) -> int:
+        """Remove the superseded commits that this process wrote, and count them. Their labels stay taken."""
+        live = self.layout()
+        spent = [commit for commit in self.commits() if commit not in live and folders.is_own(commit.path)]
+        for commit in spent:
+            folders.create(self.spark, f"{self.path}/_expired/{commit.label}")
+            folders.remove_own(self.spark, commit.path)
+        return len(spent)
+
+    def new_draft(self) -> str:
+        """A hidden path in which to prepare a commit."""
+        return f"{self.path}/_draft-{uuid4().hex}"
+
+    def commit(self, draft: str, mode: str, label: str, newest_day: date | None = None) -> Self:
+        """Make a finished folder the table's next commit."""
         if not _LABEL.fullmatch(label):
             raise ValueError(f"a label may hold only letters, digits, '_' and '-', not {label!r}")
-        self.schema = self.schema or rows.drop(_DELETED).schema
-        commits = self.commits()
-        if all(commit.label != label for commit in commits):
-            number = commits[-1].number + 1 if commits else 1
-            name = f"{number:010d}.{mode}.{label}" + (f".{newest_day}" if newest_day else "")
-            draft = f"{self.path}/_draft-{uuid4().hex}"
-            rows.write.parquet(draft)
-            folders.publish(self.spark, draft, f"{self.path}/{name}")
+        number = max((commit.number for commit in self.commits()), default=0) + 1
+        name = f"{number:010d}.{mode}.{label}" + (f".{newest_day}" if newest_day else "")
+        folders.publish(self.spark, draft, f"{self.path}/{name}")
         return self
 
-    def _schema_of(self, commit: Commit) -> StructType:
-        return self.spark.read.parquet(commit.path).drop(_DELETED).schema
+    def _write(
+        self, rows: DataFrame, mode: str, label: str | None, newest_day: date | None = None, parts: Collection[str] = ()
+    ) -> Self:
+        self.schema = self.schema or rows.drop(DELETED).schema
+        if label is not None and self.has(label):
+            return self
+        draft = self.new_draft()
+        if mode in ("append", "replace"):
+            rows.write.parquet(draft)
+        else:
+            placed = rows.withColumn("part", F.expr(self.partition)).hint("rebalance", "part")
+            placed.write.partitionBy("part").parquet(draft)
+            written = self._parts_in(draft)
+            # An empty file records that a partition has lost its last row, or else just the schema.
+            for part in set(parts or written or [_NO_PART]).difference(written):
+                rows.limit(0).write.parquet(f"{draft}/{part}")
+        return self.commit(draft, mode, uuid4().hex if label is None else label, newest_day)
+
+    def _parts_in(self, folder: str) -> list[str]:
+        return [name for name in folders.children(self.spark, folder) if name.startswith("part=")]
+
+    def _parts_of(self, rows: DataFrame) -> list[str]:
+        return [f"part={part}" for (part,) in rows.selectExpr(self.partition).distinct().collect()]
 
-    def _scan(self, commit: Commit, schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(StructType([*schema, StructField(_DELETED, BooleanType())]))
-        return reader.parquet(commit.path).withColumn("_commit", F.lit(commit.number))
+    def _schema_of(self, paths: list[str]) -> StructType:
+        return self.spark.read.parquet(paths[0]).drop(DELETED).schema
 
-    def _apply_upserts(self, commits: list[Commit], schema: StructType) -> DataFrame:
+    def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(StructType([*schema, StructField(DELETED, BooleanType())])).parquet(*paths)
+
+    def _apply_upserts(self, live: dict[Commit, list[str]], schema: StructType) -> DataFrame:
         """Drop every row whose key a later upsert touched. Only the upserted keys are aggregated."""
         if not self.keys:
             raise ValueError(f"the table at {self.path} holds upserts and must be opened with its keys")
-        parts = {commit: self._scan(commit, schema) for commit in commits}
-        upserts = reduce(DataFrame.union, [rows for commit, rows in parts.items() if commit.mode == "upsert"])
+        scans = {c: self._scan(paths, schema).withColumn("_commit", F.lit(c.number)) for c, paths in live.items()}
+        upserts = reduce(DataFrame.union, [rows for commit, rows in scans.items() if commit.mode == "upsert"])
         touched = upserts.groupBy(self.keys).agg(F.max("_commit").alias("_last")).alias("touched")
-        stored = _without_deletions(reduce(DataFrame.union, parts.values())).alias("stored")
+        stored = _without_deletions(reduce(DataFrame.union, scans.values())).alias("stored")
         same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"touched.{key}")) for key in self.keys]
         outdated = [*same_key, F.col("_commit") < F.col("_last")]
         return stored.join(touched, outdated, "left_anti").select(schema.names)
 
 
 def _without_deletions(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col(_DELETED).eqNullSafe(True))
-
-
-def _in_effect(commits: list[Commit]) -> list[Commit]:
-    """The last full replacement and everything after it."""
-    start = max((at for at, commit in enumerate(commits) if commit.mode == "replace"), default=0)
-    return commits[start:]
+    return rows.where(~F.col(DELETED).eqNullSafe(True))

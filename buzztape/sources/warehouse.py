@@ -8,9 +8,17 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from buzztape.sources import schemas
+from buzztape.sources.partitions import WHOLE, by_month, by_utc_month
 from buzztape.sources.scratch import scratch_folder
 from buzztape.sources.table import Table
 
+# The reporting tables, and the columns by which a refresh replaces their rows.
+MART_KEYS = {
+    "lag_analysis": ("ticker", "post_date"),
+    "anomaly_detection": ("ticker", "post_date"),
+    "ticker_scorecard": ("ticker",),
+}
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -28,23 +36,26 @@ class Warehouse:
         """A path inside the warehouse."""
         return "/".join([self.root.rstrip("/"), *names])
 
-    def table(self, name: str, schema: StructType | str | None = None, keys: Sequence[str] = ()) -> Table:
+    def table(
+        self, name: str, schema: StructType | str | None = None, keys: Sequence[str] = (), partition: str = WHOLE
+    ) -> Table:
         """The stored table of this name, which need not exist yet."""
-        return Table(self.spark, self.path(name), schema, keys)
+        return Table(self.spark, self.path(name), schema, keys, partition)
 
     def mart(self, name: str) -> Table:
-        """A reporting table. Refreshes replace its rows ticker by ticker."""
-        return self.table(name, keys=["ticker"])
+        """A reporting table."""
+        keys = MART_KEYS[name]
+        return self.table(name, keys=keys, partition=by_month("post_date") if "post_date" in keys else WHOLE)
 
     @property
     def raw_posts(self) -> Table:
         """The append-only log of every post load."""
-        return self.table("raw_posts", schemas.RAW_POSTS)
+        return self.table("raw_posts", schemas.RAW_POSTS, partition=by_utc_month("created_utc"))
 
     @property
     def raw_prices(self) -> Table:
         """The append-only log of every price load."""
-        return self.table("raw_prices", schemas.RAW_PRICES)
+        return self.table("raw_prices", schemas.RAW_PRICES, partition=by_month("price_date"))
 
     @property
     def live_posts(self) -> Table:

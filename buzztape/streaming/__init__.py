@@ -8,6 +8,7 @@ from buzztape.streaming.activity import BurstSessions, MentionVelocity
 from buzztape.streaming.alerts import AnomalyAlerts, DivergenceAlerts, SpikeAlerts
 from buzztape.streaming.feed import FeedIngest
 from buzztape.streaming.job import Follower, StreamJob
+from buzztape.streaming.marts import LiveMarts, run_live
 from buzztape.streaming.upkeep import ForwardReturns, MentionTotals
 
 FOLLOWERS = {job.name: job for job in Follower.__subclasses__()}
@@ -20,8 +21,10 @@ __all__ = [
     "FeedIngest",
     "Follower",
     "ForwardReturns",
+    "LiveMarts",
     "MentionTotals",
     "MentionVelocity",
     "SpikeAlerts",
     "StreamJob",
+    "run_live",
 ]

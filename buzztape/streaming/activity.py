@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from buzztape.functions.dates import shifted, time_slot
 from buzztape.operators.bursts import with_run_number
 from buzztape.operators.signals import with_mention_spike
+from buzztape.sources.partitions import by_hash, by_utc_month
 from buzztape.sources.table import Table
 from buzztape.streaming.feed import live_mentions, watermarked
 from buzztape.streaming.job import Follower
@@ -25,7 +26,10 @@ class MentionVelocity(Follower):
             "ticker string, window_start timestamp, window_end timestamp, mention_count bigint, "
             "mentions_per_hour double"
         )
-        return self.warehouse.table(self.name, schema, ["ticker", "window_start"])
+        return self.warehouse.table(self.name, schema, ["ticker", "window_start"], by_utc_month("window_start"))
+
+    def tables(self) -> list[Table]:
+        return [self.counts]
 
     def plan(self, posts: DataFrame) -> DataFrame:
         period = F.window("created_utc", f"{self.period_hours} hours", "1 hour")
@@ -65,7 +69,10 @@ class BurstSessions(Follower):
     def runs(self) -> Table:
         """Every run of talk, including those still too short to count as a burst."""
         schema = "ticker string, burst_start timestamp, burst_end timestamp, mention_count bigint"
-        return self.warehouse.table(self.name, schema, ["ticker", "burst_start"])
+        return self.warehouse.table(self.name, schema, ["ticker", "burst_start"], by_hash("ticker"))
+
+    def tables(self) -> list[Table]:
+        return [self.runs]
 
     def plan(self, posts: DataFrame) -> DataFrame:
         posted = F.col("created_utc")
@@ -77,7 +84,8 @@ class BurstSessions(Follower):
         start, end, pause = F.col("burst_start"), F.col("burst_end"), self.max_pause_seconds
         fragments = _join_up(batch.withColumn("run_no", time_slot(start, pause)))
         reach = batch.groupBy("ticker").agg(shifted(F.min(start), -pause).alias("reach"))
-        reopened = self.runs.read(before=label).join(reach, "ticker").where(end >= F.col("reach")).drop("reach")
+        nearby = self.runs.read(before=label, near=batch)
+        reopened = nearby.join(reach, "ticker").where(end >= F.col("reach")).drop("reach")
         pieces = fragments.unionByName(reopened)
         numbered = with_run_number(pieces, ["ticker"], F.unix_seconds(start), F.unix_seconds(end), pause)
         self.runs.replace_keys(reopened, _join_up(numbered), label)

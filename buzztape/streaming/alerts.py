@@ -9,6 +9,7 @@ from buzztape.operators.mentions import TICKER_DAY
 from buzztape.operators.prices import BAR_VERSION_ORDER, by_post_date, valid_prices, with_daily_return
 from buzztape.operators.ranking import top_per_key
 from buzztape.operators.signals import NORMAL, with_divergence_signal
+from buzztape.sources.partitions import by_month
 from buzztape.sources.table import Table
 from buzztape.streaming.feed import ARRIVAL_ORDER, live_mentions, watermarked
 from buzztape.streaming.job import Follower
@@ -80,13 +81,16 @@ class AnomalyAlerts(Follower):
     def alerts(self) -> Table:
         """The alerts that currently stand."""
         schema = "ticker string, post_date date, mention_count bigint, avg_mentions_7d double, mention_ratio double"
-        return self.warehouse.table(self.name, schema, TICKER_DAY)
+        return self.warehouse.table(self.name, schema, TICKER_DAY, by_month("post_date"))
 
     @property
     def recent_days(self) -> Table:
         """Each ticker's last few mention days: the two that can still change, and their baselines."""
         return self.warehouse.table("recent_days", "ticker string, post_date date, mention_count bigint", ["ticker"])
 
+    def tables(self) -> list[Table]:
+        return [self.alerts, self.recent_days]
+
     def plan(self, posts: DataFrame) -> DataFrame:
         days = live_mentions(watermarked(posts)).groupBy("ticker", F.window("created_utc", "1 day")).count()
         day = utc_date(F.col("window.start")).alias("post_date")
@@ -134,7 +138,10 @@ class DivergenceAlerts(Follower):
             "ticker string, post_date date, mention_count bigint, daily_return_pct double, "
             "divergence_signal string"
         )
-        return self.warehouse.table(self.name, schema, TICKER_DAY)
+        return self.warehouse.table(self.name, schema, TICKER_DAY, by_month("post_date"))
+
+    def tables(self) -> list[Table]:
+        return [self.alerts]
 
     def sources(self) -> list[Table]:
         return [self.warehouse.live_posts, self.warehouse.raw_prices]

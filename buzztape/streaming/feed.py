@@ -1,5 +1,7 @@
 """Ingest the live message feed into a table of clean posts, each stored once."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,6 +72,9 @@ class FeedIngest(StreamJob):
     Spark's own streaming deduplication keeps an arbitrary row of a batch, but an edited redelivery must
     never win. Each batch therefore picks its earliest deliveries and checks them against the posts
     stored for the same days.
+
+    A feed file that lands out of order can hold posts that were timely, but are now more than the allowed
+    delay behind the newest one kept. Followers have closed those periods, so such posts are set apart too.
     """
 
     name = "feed_ingest"
@@ -83,16 +88,20 @@ class FeedIngest(StreamJob):
         return judge_deliveries(deliveries)
 
     def store(self, batch: DataFrame, label: str) -> None:
+        first_day, last_day = batch.agg(utc_date(F.min("created_utc")), utc_date(F.max("created_utc"))).first()
+        recent = self.warehouse.live_posts.read(before=label, since=first_day or date.max)
+        newest = recent.agg(F.unix_micros(F.max("created_utc"))).first()[0]
+        overtaken = F.unix_micros("created_utc") + MAX_DELAY_HOURS * MICROS_PER_HOUR < F.lit(newest)
+        batch = batch.withColumn("reject_reason", F.coalesce("reject_reason", F.when(overtaken, "out_of_order")))
         faulty = F.isnotnull("reject_reason")
         self.rejected.append(batch.where(faulty).select(self.rejected.schema.names), label)
 
-        first_day, last_day = batch.agg(utc_date(F.min("created_utc")), utc_date(F.max("created_utc"))).first()
         first = F.min(F.struct(*ARRIVAL_ORDER, "title", "author")).alias("first")
         fresh = (
             batch.where(~faulty)
             .groupBy(_POST_KEY)
             .agg(first)
-            .join(self.warehouse.live_posts.read(before=label, since=first_day), _POST_KEY, "left_anti")
+            .join(recent, _POST_KEY, "left_anti")
             .select(*_POST_KEY, "first.*")
             .withColumn("tickers_mentioned", encode_tickers(cashtags(F.col("title"))))
         )

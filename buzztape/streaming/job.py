@@ -20,14 +20,26 @@ class StreamJob(ABC):
 
     Spark repeats a batch that was cut short. ``store`` therefore reads its tables as they were before
     the batch's label and writes under that label, which makes the repeat finish the same work.
+
+    With ``expire``, each batch first removes the superseded files that the running job has written, which
+    keeps the size and the listing of its tables bounded. A reader then has one trigger interval to finish.
     """
 
     name: ClassVar[str]
     output_mode: ClassVar[str] = "append"
 
-    def __init__(self, warehouse: Warehouse, rules: Rules = DEFAULT_RULES):
+    def __init__(self, warehouse: Warehouse, rules: Rules = DEFAULT_RULES, expire: bool = False):
         self.warehouse = warehouse
         self.rules = rules
+        self.expire = expire
+
+    def tables(self) -> list[Table]:
+        """The tables that the job upserts."""
+        return []
+
+    def has_run(self) -> bool:
+        """Whether any batch has been stored."""
+        return bool(self.result().inputFiles())
 
     @abstractmethod
     def plan(self, *streams: DataFrame) -> DataFrame:
@@ -45,7 +57,7 @@ class StreamJob(ABC):
         """Resume from the checkpoint: at an interval such as '1 minute', or until nothing is waiting."""
         spark, checkpoint = self.warehouse.spark, self.warehouse.path("checkpoints", self.name)
         # A new checkpoint would number its batches from 0 again, and the tables would take them for repeats.
-        if not folders.exists(spark, checkpoint) and self.result().inputFiles():
+        if not folders.exists(spark, checkpoint) and self.has_run():
             raise RuntimeError(f"{self.name} has stored results but no checkpoint at {checkpoint}")
         writer = (
             self.plan(*streams)
@@ -68,6 +80,8 @@ class StreamJob(ABC):
         with cached(batch.withColumn("_batch", F.lit(batch_id))) as rows:
             # Counting reads every partition, which Spark requires before it saves a batch's state.
             if rows.count():
+                for table in self.tables() if self.expire else ():
+                    table.expire()
                 self.store(rows.drop("_batch"), f"batch-{batch_id}")
 
 

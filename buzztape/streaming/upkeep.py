@@ -16,6 +16,8 @@ from buzztape.operators.prices import (
     with_forward_returns,
 )
 from buzztape.operators.ranking import greatest_per_key, top_per_key
+from buzztape.sources.partitions import by_hash, by_id_range, by_month
+from buzztape.sources.scratch import temporary_tables
 from buzztape.sources.table import Table
 from buzztape.streaming.job import Follower
 
@@ -28,16 +30,19 @@ class MentionTotals(Follower):
     @property
     def totals(self) -> Table:
         """The running totals of every ticker-day that has mentions."""
-        return self.warehouse.table(self.name, changes.RUNNING_TOTALS, TICKER_DAY)
+        return self.warehouse.table(self.name, changes.RUNNING_TOTALS, TICKER_DAY, by_month("post_date"))
 
     @property
     def versions(self) -> Table:
-        """A log of the post versions that were counted, with weight 1, and taken back, with weight -1."""
+        """The version of each post that the totals count."""
         schema = (
             "post_id string, ingested_at timestamp, score bigint, num_comments bigint, title string, "
-            "created_utc timestamp, tickers_mentioned string, weight int"
+            "created_utc timestamp, tickers_mentioned string"
         )
-        return self.warehouse.table("counted_versions", schema)
+        return self.warehouse.table("counted_posts", schema, ["post_id"], by_id_range("post_id"))
+
+    def tables(self) -> list[Table]:
+        return [self.versions, self.totals]
 
     def sources(self) -> list[Table]:
         return [self.warehouse.raw_posts]
@@ -46,11 +51,13 @@ class MentionTotals(Follower):
         return raw_posts.select("post_id", *changes.COUNTED_COLUMNS)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        known = matching(self.versions.read(before=label), batch.select("post_id").distinct())
-        self.versions.append(changes.version_changes(known, batch), label)
-        differences = changes.total_changes(self.versions.written(label), self.rules)
-        updated = changes.updated_totals(self.totals.read(before=label), differences)
-        self.totals.upsert(updated, label, delete_where=F.col("mention_count") == 0)
+        known = matching(self.versions.read(before=label, near=batch), batch.select("post_id").distinct())
+        with temporary_tables(batch.sparkSession, self.name) as store:
+            swaps = store(changes.version_changes(known, batch))
+            differences = store(changes.total_changes(swaps, self.rules))
+            self.versions.upsert(swaps.where(F.col("weight") > 0).drop("weight"), label)
+            updated = changes.updated_totals(self.totals.read(before=label, near=differences), differences)
+            self.totals.upsert(updated, label, delete_where=F.col("mention_count") == 0)
 
     def result(self) -> DataFrame:
         return changes.settle_totals(self.totals.read())
@@ -70,7 +77,10 @@ class ForwardReturns(Follower):
         """The standing close of every ticker-day, with its load time and its returns so far."""
         returns = ", ".join(f"{name} double" for name in RETURNS)
         schema = f"ticker string, price_date date, ingested_at timestamp, close double, {returns}, is_complete boolean"
-        return self.warehouse.table(self.name, schema, BAR_KEY)
+        return self.warehouse.table(self.name, schema, BAR_KEY, by_hash("ticker"))
+
+    def tables(self) -> list[Table]:
+        return [self.returns]
 
     def sources(self) -> list[Table]:
         return [self.warehouse.raw_prices]
@@ -80,7 +90,7 @@ class ForwardReturns(Follower):
 
     def store(self, batch: DataFrame, label: str) -> None:
         changed_from = batch.groupBy("ticker").agg(F.min("price_date").alias("changed_from"))
-        stored = self.returns.read(before=label).join(changed_from, "ticker")
+        stored = self.returns.read(before=label, near=batch).join(changed_from, "ticker")
         older = F.col("price_date") < F.col("changed_from")
         lead_in = top_per_key(stored.where(older), ["ticker"], [F.desc("price_date")], max(HORIZONS))
         versions = lead_in.select(batch.columns).union(stored.where(~older).select(batch.columns)).union(batch)

@@ -115,3 +115,30 @@ def test_backdated_rows_or_new_rules_make_a_refresh_start_from_scratch(warehouse
     backdated = models_of([post("a", "A"), post("b", "A", ingested_at=at(0))])
     assert scorecard_after_refresh(backdated) == [(2, 0)]
     assert scorecard_after_refresh(Models(backdated.table, Rules(spike_mentions=2))) == [(2, 1)]
+
+
+def test_a_refresh_after_a_build_with_other_rules_equals_a_rebuild(warehouse, models_of):
+    posts = [*chatter("A", [3]), *chatter("B", [3])]
+    refresh_marts(models_of(posts), warehouse)
+    build.write_marts(Models(models_of(posts).table, Rules(spike_mentions=2)), warehouse)
+    models = models_of([*posts, post("later", "A", on=5)])
+    assert refresh_marts(models, warehouse)
+    assert_marts_match(warehouse, models)
+
+
+def test_a_new_bar_rewrites_only_the_days_whose_horizons_reach_it(warehouse, models_of):
+    posts, closes = [*chatter("A", [1] * 30), post("undated", "A", created_utc=None)], [100.0 + n for n in range(31)]
+    refresh_marts(models_of(posts, bars("A", closes[:-1])), warehouse)
+    models = models_of(posts, bars("A", closes))
+    refresh_marts(models, warehouse)
+    assert_marts_match(warehouse, models)
+    rewritten = values(warehouse.mart("lag_analysis").written("refresh-2"), "post_date")
+    assert rewritten == [None, *map(day, range(20, 30))]
+
+
+def test_an_extreme_score_empties_only_its_own_total(warehouse, models_of):
+    models = models_of([*chatter("A", [2], score=2**63 - 1), *chatter("B", [1, 1], num_comments=2**63 - 1)])
+    assert values(models.ticker_mentions, "ticker", "total_score") == [("A", None), ("B", 1), ("B", 1)]
+    assert values(models.ticker_scorecard, "ticker", "total_comments") == [("A", 0), ("B", None)]
+    refresh_marts(models, warehouse)
+    assert_marts_match(warehouse, models)

@@ -1,6 +1,7 @@
 """The command line, from delivered files to answers. The posts and prices are made up for the tests."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -104,3 +105,21 @@ def test_a_folder_of_json_deliveries_raises_an_alert(run, warehouse, tmp_path, c
     assert values(SpikeAlerts(warehouse).result(), "ticker", "alert_at") == [("AAA", at(0, 9, 1))]
     run("report", "spike_alerts")
     assert "AAA" in capsys.readouterr().out
+
+
+def test_a_query_follows_a_rules_file(run, warehouse, tmp_path):
+    write_folder(Path(warehouse.root), raw_posts=[post("a", "A")])
+    (tmp_path / "rules.toml").write_text("spike_mentions = 1")
+    run("query", "spike_author_concentration", "--output", tmp_path / "default")
+    run("query", "spike_author_concentration", "--output", tmp_path / "changed", "--rules", tmp_path / "rules.toml")
+    assert [warehouse.spark.read.parquet(str(tmp_path / name)).count() for name in ("default", "changed")] == [0, 1]
+
+
+def test_loads_can_be_compacted_and_checked(run, posts_file, tmp_path, capsys):
+    run("load-posts", posts_file, "--label", "monday")
+    run("compact", "--tables", "raw_posts")
+    assert capsys.readouterr().out.endswith("append.monday\n")
+    for column, status in [("score", 0), ("num_comments", CHECKS_FAILED), ("votes", BAD_INPUT)]:
+        declared = f'model = "staged_posts", kind = "accepted_values", columns = ["{column}"], values = [5]'
+        (tmp_path / "rules.toml").write_text(f"checks = [{{{declared}}}]")
+        assert run("check", "--rules", tmp_path / "rules.toml") == status

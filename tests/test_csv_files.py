@@ -1,4 +1,4 @@
-"""CSV files read by column name, whole or in blocks. The awkward cells are made up for the tests."""
+"""CSV files read by column name, alike at any size. The awkward cells are made up for the tests."""
 
 import csv
 import gzip
@@ -7,21 +7,18 @@ from random import Random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from buzztape.sources.csv_files import read_csv
+from buzztape.sources.csv_files import MALFORMED, read_csv
 from buzztape.sources.inputs import read_post_export
 from buzztape.sources.landing import land_post_export
 from tests.builders import export_row, frame, values
 
-both_ways = pytest.mark.parametrize("split_above", [None, 0], ids=["whole", "in_blocks"])
 
-
-@pytest.fixture(scope="module")
-def small_blocks(spark):
-    """A session that cuts files every few hundred bytes."""
+@pytest.fixture(scope="module", params=["300", "128m"], ids=["many_blocks", "one_block"])
+def session(spark, request):
+    """A session to which the files are huge, and one to which they are small."""
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    session.conf.set("spark.sql.files.maxPartitionBytes", request.param)
     session.conf.set("spark.sql.files.openCostInBytes", "0")
     return session
 
@@ -36,40 +33,31 @@ def cells(rows, *columns) -> list:
     return values(rows.na.fill(""), *columns)
 
 
-@both_ways
-def test_landed_text_comes_back_unchanged(small_blocks, tmp_path, split_above):
+def test_landed_text_comes_back_unchanged(session, tmp_path):
     titles = [*awkward_texts(80), "a\r\nb", "\r", "ends\r", "\x00", "\ufeffmarked"]
-    export = frame(small_blocks, "post_export", [export_row(title, title=title) for title in titles])
-    loaded = read_post_export(small_blocks, land_post_export(export.coalesce(2), str(tmp_path / "csv")), split_above)
+    export = frame(session, "post_export", [export_row(title, title=title) for title in titles])
+    loaded = read_post_export(session, land_post_export(export.coalesce(2), str(tmp_path / "csv")))
     assert cells(loaded, "id", "title") == sorted((title, title) for title in titles)
+    assert set(values(loaded, MALFORMED)) == {None}
 
 
-@both_ways
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_files_of_other_tools_are_read_by_name(small_blocks, tmp_path, split_above, line_end):
+def test_files_of_other_tools_are_read_by_name(session, tmp_path, line_end):
     texts = awkward_texts(60)
     with open(tmp_path / "export.csv", "w", newline="", encoding="utf-8-sig") as file:
         writer = csv.writer(file, lineterminator=line_end)
         writer.writerows(
             [("b", "", "other.column", "a"), *((text, "", "x", f"{n:02}") for n, text in enumerate(texts)), ()]
         )
-    rows = read_csv(small_blocks, str(tmp_path), ["a", "b"], split_above=split_above)
+    rows = read_csv(session, str(tmp_path), ["a", "b"])
     origin = f"file:{tmp_path}/export.csv"
     assert cells(rows, "a", "b", "source_path") == [(f"{n:02}", text, origin) for n, text in enumerate(texts)]
-
-
-def test_only_the_oversized_files_are_read_in_blocks(small_blocks, tmp_path):
-    (tmp_path / "large.csv").write_text("a\n" + '"two\nlines"\n' * 500)
-    (tmp_path / "small.csv").write_text('a\n5" disk\n')
-    rows = read_csv(small_blocks, str(tmp_path), ["a"], split_above=1000)
-    assert cells(rows, "a") == ['5" disk', *["two\nlines"] * 500]
-    assert rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 50
-    assert len(read_csv(small_blocks, str(tmp_path), ["a"]).inputFiles()) == 2
+    assert set(values(rows, MALFORMED)) == {None}
 
 
 def test_compressed_files_are_read_whole(spark, tmp_path):
     (tmp_path / "export.csv.gz").write_bytes(gzip.compress(b'a\n5" disk\n'))
-    assert cells(read_csv(spark, str(tmp_path), ["a"], split_above=0), "a") == ['5" disk']
+    assert cells(read_csv(spark, str(tmp_path), ["a"]), "a") == ['5" disk']
 
 
 def test_a_missing_column_is_reported(spark, tmp_path):
@@ -78,25 +66,39 @@ def test_a_missing_column_is_reported(spark, tmp_path):
         read_post_export(spark, str(tmp_path))
 
 
-@both_ways
-def test_files_with_different_headers_fail_the_read(spark, tmp_path, split_above):
-    (tmp_path / "one.csv").write_text("a,b\n1,2\n")
-    (tmp_path / "two.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(Exception, match="header"):
-        read_csv(spark, str(tmp_path), ["a", "b"], split_above=split_above).collect()
-
-
-def test_a_stray_quote_fails_a_read_in_blocks(spark, tmp_path):
-    (tmp_path / "export.csv").write_text('a\n5" disk\nplain\n3" disk\n')
-    with pytest.raises(Exception, match="stray quote"):
-        read_csv(spark, str(tmp_path), ["a"], split_above=0).collect()
+def test_files_with_different_headers_are_each_read_by_name(session, tmp_path):
+    (tmp_path / "one [1].csv").write_text("a,b\n1,2\n")
+    (tmp_path / "two.csv").write_text("b,c,a\n2,3,1\n")
+    (tmp_path / "empty.csv").touch()
+    rows = read_csv(session, str(tmp_path), ["a", "b"], ["c"])
+    assert values(rows, "a", "b", "c") == [("1", "2", None), ("1", "2", "3")]
+
+
+@pytest.mark.parametrize(
+    "broken",
+    [
+        "short,row\n",
+        "long,row,with,more\n",
+        "long,row,with,\n",
+        'unclosed,"quote,x\nswallowed,y,z\nlast,"quoted",z\n',
+        'text,"after" quote,x\n',
+    ],
+    ids=["short", "long", "empty_surplus", "unclosed", "text_after_quote"],
+)
+def test_a_malformed_record_is_reported_with_all_its_text(session, tmp_path, broken):
+    sound, tail = 'ok,27" monitor,x\n' * 40, 'cut,off,"in the\nlast cell'
+    (tmp_path / "export.csv").write_text("a,b,c\n" + sound + broken + sound + tail)
+    rows = values(read_csv(session, str(tmp_path), ["a", "b"]), MALFORMED, "b")
+    assert rows[:80] == [(None, '27" monitor')] * 80
+    assert [text for text, _ in rows[80:]] == sorted([broken.rstrip(), tail])
 
 
 @settings(max_examples=4, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.text(alphabet='",\n\r \\xé', max_size=120), min_size=20, max_size=40))
-def test_any_cells_survive_being_cut_into_pieces(small_blocks, tmp_path_factory, texts):
+def test_any_cells_survive(session, tmp_path_factory, texts):
     path = tmp_path_factory.mktemp("cut") / "export.csv"
     records = list(zip(texts, reversed(texts), strict=True))
     with open(path, "w", newline="", encoding="utf-8") as file:
         csv.writer(file, lineterminator="\n", quoting=csv.QUOTE_ALL).writerows([("a", "b"), *records])
-    assert cells(read_csv(small_blocks, str(path), ["a", "b"], split_above=0), "a", "b") == sorted(records)
+    sound = read_csv(session, str(path), ["a", "b"]).where(f"{MALFORMED} IS NULL")
+    assert cells(sound, "a", "b") == sorted(records)

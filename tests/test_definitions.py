@@ -14,6 +14,8 @@ STATEMENTS = {name: definitions.definition(name) for name in QUERIES if name in
     "files_to_scorecard": definitions.FILES_TO_SCORECARD,
     "gated_build": definitions.GATED_BUILD,
     "incremental_mart_refresh": definitions.INCREMENTAL_MART_REFRESH,
+    "live_catalog": definitions.LIVE_CATALOG,
+    "stream_feed_to_marts": definitions.STREAM_FEED_TO_MARTS,
 }
 
 
@@ -37,12 +39,13 @@ def test_query_matches_its_definition(results, folder, name):
     assert_same_rows(results[name].result(), run_sql(folder, STATEMENTS[name]))
 
 
-def test_only_estimates_and_learned_models_lack_a_definition():
+def test_only_estimates_learned_models_and_file_counts_lack_a_definition():
     assert set(QUERIES) - set(STATEMENTS) == {
         "approx_distinct_authors",
         "approx_heavy_tickers",
         "approx_score_quantiles",
         "big_move_model",
+        "compact_raw_tables",
         "high_engagement_model",
         "spike_return_intervals",
         "ticker_centrality",

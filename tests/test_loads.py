@@ -87,6 +87,42 @@ def test_only_new_files_are_loaded_whatever_their_names(warehouse, tmp_path):
     assert found == [("a+later{one}.csv", 1), ("week [1] 100%.csv", 1)]
 
 
+def test_a_bad_file_holds_up_nothing_and_is_tried_again_once_changed(warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "a.csv").write_text("id,title\nx,y\n")
+    (inbox / "b.csv.gz").write_text("made up to look compressed")
+    (inbox / "c.csv").write_text(HEADER + "c,t,u,1,0,0,l\ncut,off\n")
+    (inbox / "d.csv").write_text(HEADER.replace("id,title", "title,id") + "t,d,u,1,0,0,l\n")
+    (inbox / "e.csv.part").write_text(HEADER + "e,t,u,1,0,0,l\n")
+    assert loads.load_new_exports(str(inbox), warehouse, files_per_batch=2) == 2
+    ledger = values(warehouse.table("export_ledger").read(), "problem", "rows_loaded", by="source_path")
+    assert ledger == [("missing_columns", 0), ("damaged_file", 0), (None, 1), (None, 1)]
+    rejected = warehouse.table(loads.REJECTED_POSTS).read()
+    assert values(rejected, "reject_reason", "malformed_text") == [("malformed_row", "cut,off")]
+
+    (inbox / "a.csv").write_text(HEADER + "a,t,u,1,0,0,l\n")
+    assert loads.load_new_exports(str(inbox), warehouse) == 1
+    assert values(warehouse.raw_posts.read(), "post_id") == ["a", "c", "d"]
+
+
+def test_an_export_landed_in_several_parts_is_reported_as_one(spark, warehouse, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100")
+    export = frame(session, "post_export", [export_row(str(n % 30)) for n in range(40)]).repartition(4)
+    source = land_export_files(export.cache(), str(tmp_path / "landed"))
+    assert len(list((tmp_path / "landed").rglob("*.csv"))) > 1
+    loads.load_new_exports(source, warehouse)
+    assert loads.export_totals(warehouse).collect() == [("week.csv", 40, 40, 0, 30, 40)]
+
+
+def test_a_malformed_bar_is_set_aside_whatever_its_ticker(spark, warehouse, tmp_path):
+    (tmp_path / "bars.csv").write_text('ticker,bar_date,open,high,low,close,volume\nB,"2021\nA,2021-03-01,1,1,1,1,1')
+    stored = loads.load_prices(str(tmp_path / "bars.csv"), warehouse, watchlist_of(spark, ["A"]), file_format="csv")
+    assert stored.read().isEmpty()
+    assert values(warehouse.table(loads.REJECTED_BARS).read(), "malformed_text") == ['B,"2021\nA,2021-03-01,1,1,1,1,1']
+
+
 def test_merging_posts_twice_changes_nothing_more(spark, warehouse, models_of):
     same = {"title": "about $AAA", "author": "writer"}
     merges.seed_current_posts(models_of([post("kept"), post("same", "X", **same), post("edited", **same)]), warehouse)

@@ -52,6 +52,17 @@ def test_posts_are_shuffled_once_and_only_in_the_columns_that_matter(models):
     assert count_nodes(plan, "Exchange") == 5
 
 
+def test_the_data_checks_shuffle_the_posts_once_and_without_their_body(nothing_is_small, unruly_folder):
+    plan = plan_of(audits.quality_report(nothing_is_small, unruly_folder))
+    assert plan.count("hashpartitioning(post_id") == 1
+    assert "body" not in plan
+
+
+@pytest.mark.parametrize("name", ["title_stance_model", "high_engagement_model"])
+def test_a_classifier_scores_the_posts_that_it_deduplicated_for_training(plans, name):
+    assert not re.findall("Exchange|raw_posts|body", plans[name].result())
+
+
 def test_validity_filters_reach_the_scans(models):
     pushed = " ".join(re.findall("PushedFilters: .*", plan_of(models.lag_analysis)))
     assert "IsNotNull(title)" in pushed

@@ -1,5 +1,7 @@
 """Slicing an oversized series changes the plan but never the result."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,10 +47,19 @@ def test_even_identical_rows_are_spread_over_slices(many_slices):
     assert widest <= 2000
 
 
-def test_only_a_long_price_series_triggers_slicing(spark, unruly_folder):
-    models = Models.read(spark, unruly_folder)
-    assert not models.sliced
-    assert Models(models.table, max_series_rows=50).sliced
+def test_only_the_long_price_series_are_sliced(spark, models_of):
+    loads = [*[bar(None, 0), bar("INVALID", 0, 0.0), bar("HOT", 0)] * 9, bar("COLD", 0)]
+    assert models_of([], loads).long_tickers == []
+    models = Models(models_of([], loads).table, max_series_rows=5)
+    assert models.long_tickers == ["HOT"]
+    assert values(models.price_movements, "ticker") == ["COLD", *["HOT"] * 9]
+    assert set(values(spark.read.parquet(*models.price_movements.inputFiles()), "ticker")) == {"HOT"}
+
+
+def test_a_cluster_needs_its_shared_folder_at_any_size():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        series.long_keys(SimpleNamespace(sparkSession=cluster), "ticker")
 
 
 @pytest.mark.parametrize("name", ["price_movements", "mention_price_panel", "anomaly_detection"])

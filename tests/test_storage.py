@@ -6,9 +6,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from buzztape.sources import folders
 from buzztape.sources import table as table_module
 from buzztape.sources.inputs import read_table
-from buzztape.sources.scratch import scratch_folder
+from buzztape.sources.scratch import scratch_folder, temporary_tables
 from tests.builders import day, frame, post, values
 
 SCHEMA = "key string, amount int"
@@ -81,11 +82,49 @@ def test_piled_up_upserts_are_folded_into_one_copy(table, rows, monkeypatch):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
-def test_a_compacted_table_is_one_folder_that_any_reader_understands(spark, table, rows):
+def test_a_compacted_table_is_plain_parquet_that_any_reader_understands(spark, table, rows):
     table.replace(rows(("a", 1), ("b", 1))).upsert(rows(("a", 0), ("c", 2)), delete_where=F.col("amount") == 0)
-    folder = table.compact()
+    layout = table.compact().layout()
+    [[folder]] = layout.values()
     assert sorted(spark.read.parquet(folder).collect()) == [("b", 1), ("c", 2)]
-    assert table.compact() == folder
+    assert table.compact().layout() == layout
+
+
+def test_one_key_reads_and_rewrites_only_its_partition(warehouse, rows):
+    def partitions(**options) -> dict[str, str]:
+        return {Path(file).parent.name: file for file in table.read(**options).inputFiles()}
+
+    table = warehouse.table("amounts", SCHEMA, ["key"], "left(key, 1)")
+    table.replace(rows(("a1", 1), ("a2", 2), ("b1", 3), ("c1", 4))).compact()
+    untouched = partitions()["part=c"]
+    table.upsert(rows(("a1", 5))).upsert(rows(("b1", 0)), delete_where=F.lit(True))
+    assert set(partitions(near=rows(("a9", 0)))) == {"part=a"}
+    assert contents(table.compact()) == [("a1", 5), ("a2", 2), ("c1", 4)]
+    assert partitions()["part=c"] == untouched
+
+
+def test_expiry_keeps_the_listing_short_and_the_labels_taken(table, rows, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_PENDING_UPSERTS", 2)
+    for amount in range(7):
+        table.upsert(rows(("a", amount)), f"write-{amount}").expire()
+        assert len(list(Path(table.path).iterdir())) <= 4
+    assert contents(table.upsert(rows(("a", -1)), "write-0")) == [("a", 6)]
+
+
+def test_folders_of_other_processes_are_never_removed(spark, table, rows):
+    foreign = f"{table.path}/0000000001.append.earlier"
+    rows(("a", 1)).write.parquet(foreign)
+    assert table.replace(rows(("b", 2))).expire() == 0
+    with pytest.raises(PermissionError):
+        folders.remove_own(spark, foreign)
+    assert table.superseded_folders() == [foreign]
+
+
+def test_temporary_tables_end_with_their_block(spark, rows):
+    with temporary_tables(spark, "test") as store:
+        [file] = store(rows(("a", 1)).coalesce(1)).inputFiles()
+        assert folders.exists(spark, file)
+    assert not folders.exists(spark, file)
 
 
 def test_appends_of_older_days_can_be_skipped(table, rows):

@@ -4,10 +4,12 @@ from uuid import uuid4
 
 import pytest
 
-from buzztape import streaming
-from buzztape.sources.schemas import LIVE_FEED, LIVE_POSTS
+from buzztape import Models, streaming
+from buzztape.plans.build import MARTS
+from buzztape.sources.schemas import LIVE_FEED, LIVE_POSTS, RAW_PRICES
 from buzztape.streaming.replay import replay
 from tests.builders import at, bar, bars, day, delivery, frame, post, values
+from tests.comparison import assert_same_rows
 from tests.outages import stopped_at
 
 
@@ -163,3 +165,35 @@ def test_ingest_and_a_follower_run_side_by_side(spark, warehouse):
         for query in running:
             query.stop()
     assert values(job.result(), "trigger_post_id") == ["p9"]
+
+
+def test_a_feed_file_that_lands_late_is_counted_or_set_aside(spark, warehouse):
+    inbox, ingest = warehouse.table("inbox", LIVE_FEED), streaming.FeedIngest(warehouse)
+    velocity = streaming.MentionVelocity(warehouse)
+    for deliveries in [delivery(3, at(5))], [delivery(1, at(0)), delivery(2, at(4))]:
+        ingest.catch_up(inbox.append(frame(spark, "live_feed", deliveries)).stream())
+        velocity.catch_up()
+    assert values(ingest.result(), "delivery_id") == [2, 3]
+    assert values(ingest.rejected.read(), "delivery_id", "reject_reason") == [(1, "out_of_order")]
+    assert sum(values(velocity.result(), "mention_count")) == 2 * 6
+
+
+def test_live_marts_equal_a_rebuild_across_a_stop_and_a_load_from_elsewhere(spark, warehouse):
+    feed, quotes = warehouse.table("feed", LIVE_FEED), warehouse.table("quotes", RAW_PRICES)
+
+    def run() -> None:
+        streaming.run_live(feed.stream(), quotes.stream(), warehouse, expire=True)
+
+    warehouse.raw_posts.append(frame(spark, "raw_posts", [post("p1", "OLD"), post("b", "AAA", ingested_at=at(9))]))
+    feed.append(frame(spark, "live_feed", [delivery(1, at(2)), delivery(2, at(2))]))
+    with stopped_at(11):
+        run()
+    run()
+    warehouse.raw_prices.append(frame(spark, "raw_prices", bars("AAA", [100.0] * 3)))
+    quotes.append(frame(spark, "raw_prices", [bar("AAA", 3, 110.0)]))
+    run()
+    stored = warehouse.mart("anomaly_detection").read()
+    assert values(stored, "ticker", "mention_count", "return_3d_pct") == [("AAA", 1, 10.0), ("AAA", 2, None)]
+    assert warehouse.raw_posts.read().count() == 4
+    for name in MARTS:
+        assert_same_rows(warehouse.mart(name).read(), getattr(Models.read(spark, warehouse.root), name))

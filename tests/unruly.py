@@ -216,6 +216,19 @@ def _short_reports(dice: Random) -> list[tuple]:
     ]
 
 
+def _corporate_actions(dice: Random) -> list[tuple]:
+    return [
+        (
+            number,
+            dice.choice(["AAA", "AAA", "BB", "C", "aaa", "NOBARS", None]),
+            dice.choice([*map(day, DAYS[::2]), day(0), day(999), None]),
+            dice.choice([None, None, 2.0, 0.1, 3.0, 1.0, 0.0, -2.0, math.nan, math.inf]),
+            dice.choice([None, None, 1.0, 2.5, 100.0, 0.0, -1.0, math.nan]),
+        )
+        for number in range(120)
+    ]
+
+
 def write_unruly_folder(folder: Path, seed: int = 0) -> str:
     """Write all input tables and return the folder."""
     dice = Random(seed)
@@ -243,4 +256,6 @@ def write_unruly_folder(folder: Path, seed: int = 0) -> str:
         ],
         tone_words=[("strong", 3), ("weak", -2), ("no", -1), ("café", 1), ("Alpha", 2)],
         trading_days=[(day(on), at(on - (on == 449), 21)) for on in open_days],
+        traded_prices=_raw_prices(dice),
+        corporate_actions=_corporate_actions(dice),
     )
