@@ -27,7 +27,7 @@ _FURNITURE_NAMES = frozenset(
     "widget".split()
 )
 _ARTICLE_NAMES = frozenset("article articlebody entry post story".split())
-_STATE_WORDS = frozenset("has no show with without".split())
+_STATE_WORDS = frozenset("category has no show tag with without".split())
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -36,7 +36,8 @@ class Scope:
     """What holds inside an open element. Elements are numbered from 1 in the order in which they open.
 
     ``article`` is the outermost element around it that is marked as an article, or 0. ``block`` is the
-    nearest block element, and ``container`` the block element around that.
+    nearest block element, and ``container`` the block element around that. ``furniture`` holds the words
+    that mark it, or an element around it, as no part of an article.
     """
 
     tag: str = ""
@@ -44,7 +45,7 @@ class Scope:
     container: int = 0
     block: int = 0
     unseen: bool = False
-    furniture: bool = False
+    furniture: frozenset[str] = frozenset()
     link: bool = False
     heading: bool = False
 
@@ -132,6 +133,8 @@ class _BlockParser(HTMLParser):
             return replace(outer, tag=tag)
         names = _names(attributes) if attributes else set()
         marks = (names & _FURNITURE_NAMES) | ({tag} & _FURNITURE)
+        # Some sites put the whole page into a form, or name the main column's wrapper after what stands beside it.
+        inherited = {"main": frozenset(), "article": outer.furniture - {"form"}}.get(tag, outer.furniture)
         is_article = tag == "article" or (tag in _BLOCKS and not names.isdisjoint(_ARTICLE_NAMES))
         if outer.article or is_article:
             marks.discard("header")
@@ -142,7 +145,7 @@ class _BlockParser(HTMLParser):
             container=outer.block if tag in _BLOCKS else outer.container,
             block=self._opened if tag in _BLOCKS else outer.block,
             unseen=outer.unseen or hidden or tag in _UNSEEN,
-            furniture=(outer.furniture and tag != "main") or bool(marks),
+            furniture=inherited | marks,
             link=outer.link or (tag == "a" and "href" in attributes),
             heading=tag in _HEADINGS or (outer.heading and tag not in _BLOCKS),
         )

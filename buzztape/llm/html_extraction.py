@@ -132,18 +132,22 @@ def _locate_article(blocks: Sequence[Block], rules: BlockRules) -> tuple[list[bo
 
     Of several marked articles, those with at least half the prose of the longest count; the rest are
     teasers. Without marks, or if most prose is in one unmarked element, the article is the stretch of the
-    element with the most prose, together with the headings just before it.
+    element with the most prose, together with the headings just before it. A page without any prose that
+    the rules recognise, as in another language, goes by its plain text instead.
     """
-    marked, unmarked = Counter(), Counter()
+    marked, prose, plain = Counter(), Counter(), Counter()
     for block in blocks:
         if block.scope.furniture:
             continue
         if block.scope.article:
             marked[block.scope.article] += len(block.text) * (1 - block.link_density)
         elif rules.classify(block) in (Label.GOOD, Label.NEAR_GOOD):
-            unmarked[block.scope.container] += len(block.text)
+            prose[block.scope.container] += len(block.text)
+        elif block.link_density <= rules.max_link_density and "©" not in block.text:
+            plain[block.scope.container] += len(block.text)
     longest = max(marked.values(), default=0)
-    if not unmarked or 4 * longest >= max(unmarked.values()):
+    unmarked = prose if prose or longest else plain
+    if 4 * longest >= max(unmarked.values(), default=0):
         return [0 < longest <= 2 * marked[block.scope.article] for block in blocks], True
     container = unmarked.most_common(1)[0][0]
     # Text directly in the body is not set apart from the rest of the page, so there the rules alone decide.

@@ -25,13 +25,19 @@ LINKS = '<ul><li><a href="/">Home</a><li><a href="/news">News</a></ul>'
         f"<article>{BODY.replace('<p>Yes', '<div class=ad>Buy now</div><p>Yes')}{LINKS}</article>",
         f"<div>{LINKS}</div><div class=x1>{BODY}</div><div>Imprint</div><div>&copy; {OTHER[:100]}</div>",
         f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>Contact us</table>",
+        f"<form>{LINKS}<article class='post tag-social'>{BODY}</article><label>{OTHER}</label></form>",
     ],
-    ids=["semantic", "comments", "notice", "classes", "teaser", "unseen", "advert", "unnamed", "table"],
+    ids=["semantic", "comments", "notice", "classes", "teaser", "unseen", "advert", "unnamed", "table", "form"],
 )
 def test_the_article_is_found_in_many_layouts(html):
     assert main_text(html) == ARTICLE
 
 
+def test_an_unmarked_article_in_a_language_without_known_stop_words_is_kept():
+    text = "これは試験のために作られた文です。" * 10
+    assert main_text(f"{LINKS}<main><h1>題</h1><p>{text}</p></main><div>&copy; 2020</div>") == f"題\n\n{text}"
+
+
 def test_without_structure_the_rules_alone_decide():
     keywords = " ".join(["cheap", "flights", "hotels"] * 20)
     html = f"<p>Log in</p>{LINKS}<p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p><p>{keywords}</p><p>Imprint</p>"
