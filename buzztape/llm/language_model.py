@@ -16,11 +16,14 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from io import BytesIO
 from itertools import pairwise
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +33,7 @@ from buzztape.llm.frames import Store, share, working_tables
 from buzztape.llm.ngram_trie import Trie
 from buzztape.llm.tokens import NON_SPACE, Sequences, distinct, hash_rows, hash_words, pieces, run_bounds, slices
 from buzztape.operators.skew import look_up
+from buzztape.session import temporary_setting
 from buzztape.sources import folders
 from buzztape.sources.scratch import materialize, scratch_folder
 
@@ -41,6 +45,8 @@ _MAX_COMMON_WORDS = 2**22
 # Bounds the crown's n-grams of each order in the same way.
 _MAX_CROWN = 2**18
 _END = 1
+_GUIDE_FILE = "model.npz"
+_RETRY_IF_OUTPUT_DIFFERS = "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch"
 _TEXT_PER_BATCH = 2**21
 _PACKETS_PER_STEP = 2**21
 
@@ -100,6 +106,23 @@ class LanguageModel:
         """The length of the longest n-grams."""
         return len(self.sharding.crown)
 
+    def save(self) -> None:
+        """Store the bounded part beside the tries, which completes the folder."""
+        sizes = [self.train_tokens, self.vocabulary_size, self.sharding.shards]
+        np.savez(packed := BytesIO(), sizes, self.codebook.hashes, self.codebook.ids, *self.sharding.crown)
+        file_system, path = FileSystem.from_uri(f"{self.folder}/{_GUIDE_FILE}")
+        with file_system.open_output_stream(path) as file:
+            file.write(packed.getvalue())
+
+    @classmethod
+    def load(cls, folder: str) -> Self:
+        """A model that was trained into this folder, perhaps by another application."""
+        file_system, path = FileSystem.from_uri(f"{folder}/{_GUIDE_FILE}")
+        with file_system.open_input_stream(path) as file:
+            sizes, hashes, ids, *crown = np.load(BytesIO(file.read())).values()
+        tokens, kinds, shards = sizes.tolist()
+        return cls(folder, tokens, kinds, Codebook(hashes, ids), Sharding(shards, crown))
+
 
 def train_language_model(
     docs: DataFrame, order: int = 3, discount: float = 1.0, folder: str | None = None, tokens_per_shard: int = 2**20
@@ -136,6 +159,7 @@ def train_language_model(
         sharding = Sharding(shards, [hash_rows([column.to_numpy() for column in grams.columns]) for grams in crown])
         model = LanguageModel(folder, tokens, kinds, codebook, sharding)
         _write_tries(levels, contexts, model)
+    model.save()
     return model
 
 
@@ -153,7 +177,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     id_type = texts.schema[0].dataType.simpleString()
     shared = share(spark, model)
     envelope = f"batch long, doc_ids array<{id_type}>"
-    with working_tables(spark, "scoring"):
+    # If a retried task meets its rows in another order, it batches them anew, and Spark must then redo what follows.
+    with working_tables(spark, "scoring"), temporary_setting(spark, _RETRY_IF_OUTPUT_DIFFERS, "true"):
         asked = texts.mapInArrow(partial(_ask, shared), f"{envelope}, shard long, packet binary")
         # Any task can open any trie, so Spark is free to split the requests for a busy shard.
         asked = asked.hint("rebalance", "shard").sortWithinPartitions("shard")

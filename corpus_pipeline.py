@@ -5,6 +5,7 @@ tables. Its result is stored as Parquet in the shared folder, so a lost executor
 stage. Stages pass every column through, whatever it is named, and an empty table stays empty.
 """
 
+from argparse import ArgumentParser
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from buzztape.llm.near_duplicates import drop_near_duplicates
 from buzztape.llm.quality import drop_low_quality
 from buzztape.llm.queries import SOURCE_WEIGHTS, read_corpus_table
 from buzztape.llm.secret_scan import redact_secrets
+from buzztape.session import build_session
 from buzztape.sources.scratch import materialize
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -67,3 +69,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the training mix")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables).write.parquet(arguments.output)

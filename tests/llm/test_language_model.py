@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from buzztape.llm import packets
-from buzztape.llm.language_model import QUANTUM, Sharding, score_texts, train_language_model
+from buzztape.llm.language_model import QUANTUM, LanguageModel, Sharding, score_texts, train_language_model
 from buzztape.llm.ngram_trie import Trie
 from buzztape.llm.succinct import EliasFano, PackedInts
 from buzztape.llm.tokens import hash_rows
@@ -102,7 +102,8 @@ def test_scores_equal_those_of_a_plain_model(spark, order, discount, tokens_per_
         assert sum(plain.probability((*context, word)) for word in [*plain.words, b"?"]) == pytest.approx(1)
 
     training = with_clashes(documents(spark, enumerate(texts)), "w1", "shard")
-    model = train_language_model(training, order, discount, tokens_per_shard=tokens_per_shard)
+    trained = train_language_model(training, order, discount, tokens_per_shard=tokens_per_shard)
+    model = LanguageModel.load(trained.folder)
     assert (model.train_tokens, model.vocabulary_size) == (plain.tokens, len(plain.words))
 
     rows = {**dict(enumerate(texts)), None: "unseen words the", -1: phrases(99, 100), -2: prose(1, 30_000)}
