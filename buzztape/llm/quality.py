@@ -21,6 +21,8 @@ from buzztape.operators.skew import with_rank
 
 # Weights are those of an average passage of this many tokens, so that length alone decides nothing.
 PASSAGE_TOKENS = 128
+# A shorter text counts as filled up with neutral tokens, since a few words prove little.
+_LEAST_TOKENS = 32
 # Pseudo-counts that pull the target model towards the raw one where the labelled text says little.
 _PRIOR_COUNT = 8
 _REPEAT = np.uint64(0x5BD1E9955BD1E995)
@@ -48,7 +50,7 @@ def log_importance(text: Column, log_ratios: np.ndarray) -> Column:
             tokens, features = _features(texts[rows], len(log_ratios))
             sizes[rows] = tokens.sizes
             totals[rows] = np.bincount(tokens.owners(), log_ratios[features].sum(axis=0), len(tokens.sizes))
-        return pa.array(PASSAGE_TOKENS * totals / np.maximum(sizes, 1), mask=sizes == 0)
+        return pa.array(PASSAGE_TOKENS * totals / np.maximum(sizes, _LEAST_TOKENS), mask=sizes == 0)
 
     return weigh(text)
 
