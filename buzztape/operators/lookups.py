@@ -3,11 +3,12 @@
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buzztape.sources.scratch import materialize
 
+_SIEVE_WORDS = 2**14
 _store_keys = partial(materialize, purpose="keys")
 
 
@@ -25,8 +26,32 @@ def already_stored(
 
     The key columns alone first show which keys are there at all. Both key sets are written down, so that
     Spark knows their true size when it plans the joins: it broadcasts a small set instead of shuffling the
-    history, and can split a hot key if the set is large.
+    history, and can split a hot key if the set is large. Each scan is limited to the range of its keys, which
+    lets it skip the files of older ids.
     """
-    wanted = store(keys.distinct())
-    present = store(matching(history.select(keys.columns), wanted).distinct())
-    return matching(history, present)
+
+    def among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        leading = F.col(keys.columns[0])
+        least, greatest = wanted.agg(F.min(leading), F.max(leading)).first()
+        return matching(rows.where(leading.isNull() | leading.between(least, greatest)), wanted)
+
+    return among(history, store(among(history.select(keys.columns), store(keys.distinct())).distinct()))
+
+
+def may_occur(values: DataFrame) -> Callable[..., Column]:
+    """A test that all rows of ``values`` pass and few others do. It is a set of 2^20 bits, however many they are."""
+
+    def slot_and_bit(*columns: Column | str) -> tuple[Column, Column]:
+        hashed = F.hash(*columns)
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63))
+        return F.pmod(F.shiftright(hashed, 6), _SIEVE_WORDS), bit
+
+    empty = values.sparkSession.range(_SIEVE_WORDS, numPartitions=1).select("id", F.lit(0).alias("bits"))
+    slots = empty.union(values.select(*slot_and_bit(*values.columns))).groupBy("id").agg(F.bit_or("bits").alias("bits"))
+    sieve = slots.agg(F.sort_array(F.collect_list(F.struct("id", "bits")))["bits"]).scalar()
+
+    def test(*columns: Column | str) -> Column:
+        slot, bit = slot_and_bit(*columns)
+        return sieve[slot].bitwiseAND(bit) != 0
+
+    return test

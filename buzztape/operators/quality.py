@@ -1,7 +1,6 @@
 """Data checks. Each returns its findings as rows, so one failure never hides another."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -11,10 +11,13 @@ from buzztape.config import DEFAULT_RULES, Rules
 from buzztape.functions.arithmetic import percent
 from buzztape.functions.projection import computed_once
 from buzztape.functions.text import cashtags, lower_words, words
+from buzztape.operators.lookups import may_occur
 from buzztape.operators.mentions import TICKER_DAY, ticker_set
 from buzztape.operators.posts import dated_posts
 from buzztape.operators.prices import by_post_date
 from buzztape.operators.signals import BULLISH, NORMAL, with_divergence_signal
+from buzztape.operators.skew import join_spread
+from buzztape.sources.scratch import materialize
 
 # Words that reverse the tone of the next one.
 NEGATIONS = ("not", "no", "never")
@@ -27,18 +30,20 @@ def _term(way: int, text: Column) -> Column:
     return F.struct(F.lit(way).alias("way"), text.alias("term"))
 
 
-def _title_terms(posts: DataFrame, name_lengths: Column) -> DataFrame:
-    """Every cashtag and word of each title, and every phrase that is as long as some company name."""
+def _title_terms(posts: DataFrame, directory: DataFrame, name_lengths: Column) -> DataFrame:
+    """The cashtags, words and phrases of each title that begin like some term of the directory."""
+    may_begin = may_occur(directory.select("way", F.substring_index("term", " ", 1).alias("first_word")))
     title, way, length = F.col("title"), F.col("way"), F.col("length")
     tokens = F.when(way == _BY_CASHTAG, cashtags(title)).when(way == _BY_SYMBOL, words(title))
-    phrase = F.concat_ws(" ", F.slice("tokens", F.col("start"), length))
+    phrase = F.concat_ws(" ", F.slice("tokens", F.col("skipped") + 1, length))
     return (
         posts.withColumn("way", F.explode(F.lit([_BY_CASHTAG, _BY_SYMBOL, _BY_NAME])))
         .withColumn("tokens", tokens.otherwise(lower_words(title)))
         .withColumn("lengths", F.when(way == _BY_NAME, name_lengths).otherwise(F.lit([1])))
+        .select("*", F.posexplode("tokens").alias("skipped", "first_word"))
+        .where(may_begin("way", "first_word"))
         .withColumn("length", F.explode("lengths"))
-        .where(length <= F.array_size("tokens"))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.array_size("tokens") - length + 1)))
+        .where(F.col("skipped") + length <= F.array_size("tokens"))
         .select("post_id", "post_date", "way", phrase.alias("term"))
     )
 
@@ -51,9 +56,9 @@ def plain_mentions(posts: DataFrame, listings: DataFrame) -> DataFrame:
     name_lengths = listings.agg(F.collect_set(F.nullif(F.array_size(name), F.lit(0)))).scalar()
 
     way = F.col("way")
+    terms = materialize(_title_terms(dated_posts(posts), directory, name_lengths), "terms")
     return (
-        _title_terms(dated_posts(posts), name_lengths)
-        .join(directory, ["way", "term"])
+        join_spread(terms, directory, ["way", "term"])
         .groupBy("post_id", *TICKER_DAY)
         .agg(F.min("way").alias("way"))
         .groupBy(TICKER_DAY)

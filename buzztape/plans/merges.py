@@ -19,6 +19,7 @@ from buzztape.operators.price_intake import conform_bars, rejected_bars, tracked
 from buzztape.operators.prices import BAR_KEY, BAR_VALUES, winning_bars
 from buzztape.plans.loads import REJECTED_BARS, REJECTED_POSTS, stamp
 from buzztape.plans.models import Models
+from buzztape.sources.partitions import by_id_range, by_month
 from buzztape.sources.table import Table
 from buzztape.sources.warehouse import Warehouse
 
@@ -28,12 +29,12 @@ COMPARED_POST_COLUMNS = ("title", "author", "score", "num_comments", "created_ut
 
 def current_posts_table(warehouse: Warehouse) -> Table:
     """One staged row per post."""
-    return warehouse.table("current_posts", keys=["post_id"])
+    return warehouse.table("current_posts", keys=["post_id"], partition=by_id_range("post_id"))
 
 
 def current_prices_table(warehouse: Warehouse) -> Table:
     """One bar per ticker and day."""
-    return warehouse.table("current_prices", keys=BAR_KEY)
+    return warehouse.table("current_prices", keys=BAR_KEY, partition=by_month("price_date"))
 
 
 def seed_current_posts(models: Models, target: Warehouse) -> None:

@@ -14,7 +14,7 @@ system that renames folders atomically.
 import re
 from collections.abc import Collection, Sequence
 from datetime import date
-from functools import reduce
+from functools import lru_cache, reduce
 from itertools import chain, takewhile
 from typing import NamedTuple, Self
 from uuid import uuid4
@@ -90,16 +90,16 @@ class Table:
     def layout(self, before: str | None = None) -> dict[Commit, list[str]]:
         """The folders that make up the table, by commit, newest first.
 
-        A fold stands for all earlier rows of its partitions, and for all that were not partitioned yet.
+        A fold stands for every earlier commit, except for the other partitions of earlier folds.
         """
         live, folded = {}, set()
         for commit in reversed(list(takewhile(lambda commit: commit.label != before, self.commits()))):
-            if commit.is_partitioned:
-                parts = [part for part in self._parts_in(commit.path) if part not in folded]
-                live[commit] = [f"{commit.path}/{part}" for part in parts]
-                folded.update([*parts, _NO_PART] if commit.mode == "fold" else ())
+            if commit.mode == "fold":
+                parts = _parts_of_fold(self.spark, commit.path)
+                live[commit] = [f"{commit.path}/{part}" for part in parts if part not in folded]
+                folded.update([*parts, _NO_PART])
             elif not folded:
-                live[commit] = [commit.path]
+                live[commit] = self._folders_of(commit)
             if commit.mode == "replace":
                 break
         return {commit: paths for commit, paths in live.items() if paths}
@@ -134,7 +134,7 @@ class Table:
     def written(self, label: str) -> DataFrame:
         """The rows that the write with this label stored."""
         commit = {commit.label: commit for commit in self.commits()}[label]
-        paths = [f"{commit.path}/{part}" for part in self._parts_in(commit.path)] or [commit.path]
+        paths = self._folders_of(commit)
         schema = self.schema or self._schema_of(paths)
         return _without_deletions(self._scan(paths, schema)).select(schema.names)
 
@@ -210,14 +210,15 @@ class Table:
         else:
             placed = rows.withColumn("part", F.expr(self.partition)).hint("rebalance", "part")
             placed.write.partitionBy("part").parquet(draft)
-            written = self._parts_in(draft)
+            written = _parts_in(self.spark, draft)
             # An empty file records that a partition has lost its last row, or else just the schema.
             for part in set(parts or written or [_NO_PART]).difference(written):
                 rows.limit(0).write.parquet(f"{draft}/{part}")
         return self.commit(draft, mode, uuid4().hex if label is None else label, newest_day)
 
-    def _parts_in(self, folder: str) -> list[str]:
-        return [name for name in folders.children(self.spark, folder) if name.startswith("part=")]
+    def _folders_of(self, commit: Commit) -> list[str]:
+        parts = _parts_in(self.spark, commit.path) if commit.is_partitioned else []
+        return [f"{commit.path}/{part}" for part in parts] or [commit.path]
 
     def _parts_of(self, rows: DataFrame) -> list[str]:
         return [f"part={part}" for (part,) in rows.selectExpr(self.partition).distinct().collect()]
@@ -241,5 +242,13 @@ class Table:
         return stored.join(touched, outdated, "left_anti").select(schema.names)
 
 
+def _parts_in(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in folders.children(spark, folder) if name.startswith("part=")]
+
+
+# A fold has a unique name and never changes, so it is listed once.
+_parts_of_fold = lru_cache(maxsize=2**16)(_parts_in)
+
+
 def _without_deletions(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col(DELETED).eqNullSafe(True))
