@@ -120,8 +120,8 @@ def _link(
         blocks(F.col("main.n"), F.col("main.length")).alias("main_blocks"),
         blocks(F.col("n") - F.col("main.n"), F.col("length") - F.col("main.length")).alias("loose_blocks"),
     )
-    second_round = look_up(divided, unsettled, ["pivot"], "n").where(F.col("n").isNotNull())
-    missed = links(_across_blocks(second_round.join(sets, "node"), spread))
+    second_pass = look_up(divided, unsettled, ["pivot"], "n").where(F.col("n").isNotNull())
+    missed = links(_across_blocks(second_pass.join(sets, "node"), spread))
     return components if missed.isEmpty() else connected_components(missed.union(components))
 
 

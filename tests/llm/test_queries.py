@@ -3,13 +3,12 @@ import math
 import re
 import zlib
 from collections import Counter
-from importlib.resources import files
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
 
-from buzztape.llm import queries
+from buzztape.llm import definitions, queries
 from tests.llm.samples import spaced_words
 from tests.llm.test_near_duplicates import brute_force as all_pairs_groups
 
@@ -26,17 +25,18 @@ def small_folder(data_root):
 @pytest.mark.parametrize(
     ("query", "statement"),
     [
-        (queries.secret_findings, "secret_counts"),
-        (queries.benchmark_overlap, "benchmark_overlap"),
-        (queries.license_findings, "license_phrases"),
-        (queries.best_inner_products, "best_inner_products"),
+        (queries.secret_findings, definitions.SECRET_COUNTS),
+        (queries.benchmark_overlap, definitions.BENCHMARK_OVERLAP),
+        (queries.license_findings, definitions.LICENSE_PHRASES),
+        (queries.best_inner_products, definitions.BEST_INNER_PRODUCTS),
     ],
+    ids=["secrets", "benchmark", "licenses", "vectors"],
 )
 def test_queries_equal_their_sql(spark, sample_folder, query, statement):
     with duckdb.connect() as database:
         for name in ("documents", "benchmark", "embeddings"):
             database.execute(f"CREATE VIEW {name} AS FROM '{sample_folder}/{name}.parquet'")
-        expected = database.sql((files("buzztape.llm") / "sql" / f"{statement}.sql").read_text())
+        expected = database.sql(statement)
         assert sorted(query(spark, sample_folder).select(expected.columns).collect()) == sorted(expected.fetchall())
 
 
