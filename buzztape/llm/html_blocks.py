@@ -1,6 +1,7 @@
 """Cut a web page into blocks of text, each with what its markup says about it."""
 
 import re
+import sys
 from collections import Counter
 from dataclasses import dataclass, replace
 from html.parser import HTMLParser
@@ -10,14 +11,14 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 _UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
-_BLOCKS = _HEADINGS.union(
-    _FURNITURE,
-    "address article blockquote body caption center dd details div dl dt fieldset figcaption figure hr legend li main "
-    "ol p pre section summary table tbody td tfoot th thead tr ul".split(),
+_BLOCKS = _FURNITURE.union(
+    "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
+    "hr legend li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-_SELF_ENDING = frozenset("a dd dt li p td th tr".split())
+# The open elements that a start tag ends.
+_ENDS = {"a": ["a"], "li": ["li"], "tr": ["td", "th", "tr"]}
+_ENDS |= dict.fromkeys(["dd", "dt"], ["dd", "dt"]) | dict.fromkeys(["td", "th"], ["td", "th"])
 
 # Words in a class, id or role that mark page furniture, and those that mark the article.
 _FURNITURE_NAMES = frozenset(
@@ -28,26 +29,37 @@ _FURNITURE_NAMES = frozenset(
 )
 _ARTICLE_NAMES = frozenset("article articlebody entry post story".split())
 _STATE_WORDS = frozenset("category has no show tag with without".split())
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+@dataclass(eq=False, slots=True)
+class Element:
+    """A block element, or the page itself if it has no parent. It holds the blocks from ``start`` up to ``end``."""
+
+    parent: "Element | None" = None
+    start: int = 0
+    end: int = sys.maxsize
+
+    def __contains__(self, place: int) -> bool:
+        return self.start <= place < self.end
+
+
 @dataclass(frozen=True, slots=True)
 class Scope:
-    """What holds inside an open element. Elements are numbered from 1 in the order in which they open.
+    """What holds inside an open tag.
 
-    ``article`` is the outermost element around it that is marked as an article, or 0. ``block`` is the
-    nearest block element, and ``container`` the block element around that. ``furniture`` holds the words
-    that mark it, or an element around it, as no part of an article.
+    ``element`` is the nearest block element, and ``article`` the outermost one that is marked as an article.
+    ``furniture`` holds the words that mark the tag, or one around it, as no part of an article.
     """
 
+    element: Element
     tag: str = ""
-    article: int = 0
-    container: int = 0
-    block: int = 0
+    article: Element | None = None
     unseen: bool = False
     furniture: frozenset[str] = frozenset()
     link: bool = False
-    heading: bool = False
+    title: bool = False
 
 
 @dataclass(frozen=True, slots=True)
@@ -62,8 +74,8 @@ class Block:
 def split_blocks(html: str) -> list[Block]:
     """The visible blocks of a page in their order, with references decoded and white space collapsed."""
     parser = _BlockParser()
-    # Browsers read a marked section as a comment; the standard parser refuses those that it does not know.
-    parser.feed(html.replace("<![", "<!_["))
+    # The standard parser refuses two things that browsers accept: unknown marked sections and endless numbers.
+    parser.feed(_LONG_NUMBER.sub(r"&#\1", html.replace("<![", "<!_[")))
     parser.close()
     parser.end_block()
     return parser.blocks
@@ -82,7 +94,7 @@ class _BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self._scopes, self._open_tags, self._opened = [Scope()], Counter(), 0
+        self._scopes, self._open_tags = [Scope(Element())], Counter()
         self._pieces: list[tuple[str, Scope]] = []
         self._after_break = False
 
@@ -94,10 +106,9 @@ class _BlockParser(HTMLParser):
             self._after_break = True
         if tag in _BLOCKS:
             self._close("p")
-        if tag in _SELF_ENDING and self._scopes[-1].tag == tag:
-            self._close(tag)
+        while self._scopes[-1].tag in _ENDS.get(tag, ()):
+            self._close(self._scopes[-1].tag)
         if tag not in _VOID:
-            self._opened += 1
             self._open_tags[tag] += 1
             self._scopes.append(self._enter(tag, dict(attrs)))
 
@@ -114,6 +125,8 @@ class _BlockParser(HTMLParser):
     def end_block(self) -> None:
         """Finish the block under way. Furniture inside a line of other text is cut out of it."""
         pieces, self._pieces, self._after_break = self._pieces, [], False
+        if not pieces:
+            return
         if any(not scope.furniture and text.strip() for text, scope in pieces):
             pieces = [(text, scope) for text, scope in pieces if not scope.furniture]
         lengths = [(len(text.strip()), scope) for text, scope in pieces if text.strip()]
@@ -125,7 +138,11 @@ class _BlockParser(HTMLParser):
     def _close(self, tag: str) -> None:
         remaining = self._open_tags[tag] - 1
         while self._open_tags[tag] > remaining >= 0:
-            self._open_tags[self._scopes.pop().tag] -= 1
+            closed = self._scopes.pop()
+            self._open_tags[closed.tag] -= 1
+            if closed.tag in _BLOCKS:
+                self.end_block()
+                closed.element.end = len(self.blocks)
 
     def _enter(self, tag: str, attributes: dict[str, str | None]) -> Scope:
         outer = self._scopes[-1]
@@ -139,13 +156,13 @@ class _BlockParser(HTMLParser):
         if outer.article or is_article:
             marks.discard("header")
         hidden = "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
+        element = Element(outer.element, len(self.blocks)) if tag in _BLOCKS else outer.element
         return Scope(
-            tag=tag,
-            article=outer.article or (self._opened if is_article else 0),
-            container=outer.block if tag in _BLOCKS else outer.container,
-            block=self._opened if tag in _BLOCKS else outer.block,
+            element,
+            tag,
+            article=outer.article or (element if is_article else None),
             unseen=outer.unseen or hidden or tag in _UNSEEN,
             furniture=inherited | marks,
             link=outer.link or (tag == "a" and "href" in attributes),
-            heading=tag in _HEADINGS or (outer.heading and tag not in _BLOCKS),
+            title=tag == "h1" or (outer.title and tag not in _BLOCKS),
         )

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buzztape.llm.html_blocks import Block, split_blocks
+from buzztape.llm.html_blocks import Block, Element, split_blocks
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -95,14 +95,14 @@ def inherit(labels: Sequence[Label], edge: Label) -> list[bool]:
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The kept blocks of a page in their order, with an empty line between them."""
     blocks = split_blocks(html)
-    inside, is_marked = _locate_article(blocks, rules)
+    inside, is_certain = _locate_article(blocks, rules)
     kept = []
     for in_article, run in groupby(zip(inside, blocks, strict=True), key=lambda pair: pair[0]):
         judged = [(block, rules.classify(block, in_article)) for _, block in run]
         if in_article:
             # An advert between two paragraphs says nothing about them.
             judged = [(block, label) for block, label in judged if label is not Label.BAD]
-        elif is_marked:
+        elif is_certain:
             continue
         verdicts = inherit([label for _, label in judged], Label.GOOD if in_article else Label.BAD)
         kept += [block.text for (block, _), is_kept in zip(judged, verdicts, strict=True) if is_kept]
@@ -128,31 +128,49 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 
 def _locate_article(blocks: Sequence[Block], rules: BlockRules) -> tuple[list[bool], bool]:
-    """Which blocks lie in the article, and whether the markup says so.
+    """Which blocks lie in the article, and whether that is certain enough to drop all others unread.
 
-    Of several marked articles, those with at least half the prose of the longest count; the rest are
-    teasers. Without marks, or if most prose is in one unmarked element, the article is the stretch of the
-    element with the most prose, together with the headings just before it. A page without any prose that
-    the rules recognise, as in another language, goes by its plain text instead.
+    Of several marked articles, those with at least half the text of the longest count, and a title just
+    before one belongs to it. The marks are believed if one has a title or a quarter of the prose.
     """
-    marked, prose, plain = Counter(), Counter(), Counter()
-    for block in blocks:
-        if block.scope.furniture:
-            continue
+    text = {place: block for place, block in enumerate(blocks) if not block.scope.furniture}
+    titles = [place for place, block in text.items() if block.scope.title and not block.link_density]
+    lengths, prose = Counter(), {}
+    for place, block in text.items():
         if block.scope.article:
-            marked[block.scope.article] += len(block.text) * (1 - block.link_density)
+            lengths[block.scope.article] += len(block.text) * (1 - block.link_density)
         elif rules.classify(block) in (Label.GOOD, Label.NEAR_GOOD):
-            prose[block.scope.container] += len(block.text)
-        elif block.link_density <= rules.max_link_density and "©" not in block.text:
-            plain[block.scope.container] += len(block.text)
-    longest = max(marked.values(), default=0)
-    unmarked = prose if prose or longest else plain
-    if 4 * longest >= max(unmarked.values(), default=0):
-        return [0 < longest <= 2 * marked[block.scope.article] for block in blocks], True
-    container = unmarked.most_common(1)[0][0]
-    # Text directly in the body is not set apart from the rest of the page, so there the rules alone decide.
-    places = [place for place, block in enumerate(blocks) if container and block.scope.container == container]
-    first, last = (places[0], places[-1]) if places else (0, -1)
-    while first and blocks[first - 1].scope.heading:
-        first -= 1
-    return [first <= place <= last for place in range(len(blocks))], False
+            prose[place] = len(block.text)
+    longest = max(lengths.values(), default=0)
+    inside = [0 < longest <= 2 * lengths[block.scope.article] for block in blocks]
+    own_titles = [place for place in titles if any(inside[place : place + 2])]
+    if longest and (own_titles or 3 * longest >= sum(prose.values())):
+        for place in own_titles:
+            inside[place] = True
+        return inside, True
+
+    # A page without prose that the rules recognise, as in another language, goes by its plain text.
+    plain = (place for place, block in text.items() if not block.link_density and "©" not in block.text)
+    weights = prose or {place: len(blocks[place].text) for place in plain}
+    element = _main_element(blocks, weights, titles) if weights else None
+    if element is None or element.parent is None:
+        return [False] * len(blocks), False
+    held = sum(weight for place, weight in weights.items() if place in element)
+    return [place in element for place in range(len(blocks))], 3 * held >= sum(weights.values())
+
+
+def _main_element(blocks: Sequence[Block], weights: dict[int, int], titles: Sequence[int]) -> Element:
+    """The least element that holds the title and the first prose after it, or else the one with the most prose."""
+    opening = next((place for place in weights if titles and place > titles[0]), None)
+    if opening is not None:
+        element = blocks[opening].scope.element
+        while titles[0] not in element:
+            element = element.parent
+        return element
+    totals = Counter()
+    for place, weight in weights.items():
+        element = blocks[place].scope.element
+        while element.parent and element.end - element.start == 1:
+            element = element.parent
+        totals[element] += weight
+    return totals.most_common(1)[0][0]

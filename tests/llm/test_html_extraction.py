@@ -26,8 +26,11 @@ LINKS = '<ul><li><a href="/">Home</a><li><a href="/news">News</a></ul>'
         f"<div>{LINKS}</div><div class=x1>{BODY}</div><div>Imprint</div><div>&copy; {OTHER[:100]}</div>",
         f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>Contact us</table>",
         f"<form>{LINKS}<article class='post tag-social'>{BODY}</article><label>{OTHER}</label></form>",
+        f"<div>{OTHER}</div><div>{BODY}</div><div><h3>Readers say</h3><div><a href=u>ann</a><p>{OTHER}</div></div>",
+        f"<main>{BODY.replace('<p>', '</section><section><p>')}</section></main><div>Imprint</div>",
+        f"{BODY.replace('</h1>', '</h1><div class=post-body>')}</div><div>{OTHER}</div>",
     ],
-    ids=["semantic", "comments", "notice", "classes", "teaser", "unseen", "advert", "unnamed", "table", "form"],
+    ids="semantic comments notice classes teaser unseen advert unnamed table form readers sections title".split(),
 )
 def test_the_article_is_found_in_many_layouts(html):
     assert main_text(html) == ARTICLE
@@ -56,6 +59,7 @@ def test_undecided_blocks_follow_their_neighbours(labels, kept):
 def test_text_is_decoded_and_tidied():
     html = "<article><p> A&amp;B &lt;i&gt;\n\t<b>bo</b>ld<br>line&#33; <a href=x>see</a></p><p> </p>one<br> <br>two"
     assert main_text(html) == "A&B <i> bold line! see\n\none\n\ntwo"
+    assert main_text(f"<article>&#{'0' * 5000}65;&#{'9' * 5000};") == "A\ufffd"
 
 
 @settings(deadline=None)
