@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which names the same place on every machine."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toUri().toASCIIString()
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The sorted names directly inside a folder; none if it is missing."""
     file_system, located = _locate(spark, path)
