@@ -116,7 +116,7 @@ class LanguageModel:
 
     @classmethod
     def load(cls, folder: str) -> Self:
-        """A model that was trained into this folder, perhaps by another application."""
+        """A model that was trained into the folder with this URI, perhaps by another application."""
         file_system, path = FileSystem.from_uri(f"{folder}/{_GUIDE_FILE}")
         with file_system.open_input_stream(path) as file:
             sizes, hashes, ids, *crown = np.load(BytesIO(file.read())).values()
@@ -157,7 +157,7 @@ def train_language_model(
         hot = F.col("n") > max(tokens_per_shard / 8, tokens / _MAX_CROWN)
         crown = [level.where(hot).select(_gram(length)).toArrow() for length, level in enumerate(levels, 1)]
         sharding = Sharding(shards, [hash_rows([column.to_numpy() for column in grams.columns]) for grams in crown])
-        model = LanguageModel(folder, tokens, kinds, codebook, sharding)
+        model = LanguageModel(folders.qualified(spark, folder), tokens, kinds, codebook, sharding)
         _write_tries(levels, contexts, model)
     model.save()
     return model
