@@ -15,18 +15,19 @@ MAX_BROADCAST_ROWS = 500_000
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
     """Left-join a narrow table that has one row per key, however many of ``rows`` share a key.
 
-    The table's column ``weight`` grows with the rows that ask for the key. Its ``HOT_KEYS`` heaviest
-    entries are broadcast, and rows that find their answer there are scattered in the shuffle that
-    serves the others. A null key finds a null key.
+    The table's column ``weight`` grows with the rows that ask for the key. Entries with more than one part
+    in ``HOT_KEYS`` of all weight, of which there cannot be that many, are broadcast. Rows that find their
+    answer there are scattered in the shuffle that serves the others. A null key finds a null key.
     """
     values = [name for name in table.columns if name not in keys]
     entries = table.select(F.struct(*keys).alias("_key"), F.struct(*values).alias("_entry"))
-    hot = entries.orderBy(F.desc(f"_entry.{weight}"), "_key").limit(HOT_KEYS).toDF("_hot_key", "_hot_entry")
+    least_hot = table.agg(F.sum(weight) / HOT_KEYS).scalar()
+    hot = entries.where(F.col("_entry")[weight] > least_hot).toDF("_hot_key", "_hot_entry")
     key = F.struct(*keys)
     route = F.when(F.col("_hot_entry").isNull(), F.hash(key)).otherwise(F.hash(*rows.columns))
-    joined = rows.join(F.broadcast(hot), key == F.col("_hot_key"), "left").join(
-        entries, [key == F.col("_key"), route == F.hash("_key")], "left"
-    )
+    # The route comes first, because Spark sorts much faster by a number than by a struct.
+    same = [route == F.hash("_key"), key == F.col("_key")]
+    joined = rows.join(F.broadcast(hot), key == F.col("_hot_key"), "left").join(entries, same, "left")
     entry = F.coalesce("_hot_entry", "_entry")
     return joined.select(*rows.columns, *[entry[name].alias(name) for name in values])
 
