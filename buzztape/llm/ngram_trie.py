@@ -84,23 +84,23 @@ class Trie(NamedTuple):
 
     def walk(self, paths: Sequence[np.ndarray], unknown_gain: int) -> tuple[np.ndarray, np.ndarray]:
         """For each path of word ids, padded with 0: the count of its first word and the sum of the values along it."""
-        nodes = self._local(paths[0])
-        words, word_of = distinct(np.maximum(nodes, 0))
-        counts = self.counts.at(words)
-        totals = np.where(counts > 0, self.gains.at(words), unknown_gain)[word_of]
-        walking = np.arange(len(nodes))
+        sought, word_of = distinct(paths[0])
+        words = self._local(sought)
+        counts = self.counts.at(np.maximum(words, 0))
+        totals = np.where(counts > 0, self.gains.at(np.maximum(words, 0)), unknown_gain)[word_of]
+        nodes, walking = words[word_of], np.arange(len(word_of))
         for level, following in zip(self.levels, paths[1:], strict=True):
             going_on = np.flatnonzero((nodes >= 0) & (following[walking] != 0))
             walking = walking[going_on]
-            nodes, values = level.step(nodes[going_on], self._local(following[walking]))
+            sought, sought_by = distinct(following[walking])
+            nodes, values = level.step(nodes[going_on], self._local(sought)[sought_by])
             totals[walking] += values
         return counts[word_of], totals
 
     def _local(self, words: np.ndarray) -> np.ndarray:
         """Each word's place in the vocabulary, or -1."""
-        sought, sought_by = distinct(words)
-        places = np.searchsorted(self.vocabulary, sought, "right") - 1
-        return np.where(self.vocabulary[places] == sought, places, -1)[sought_by]
+        places = np.searchsorted(self.vocabulary, words, "right") - 1
+        return np.where(self.vocabulary[places] == words, places, -1)
 
     def save(self, uri: str) -> int:
         """Write the file under a passing name and rename it, so that a retried task does no harm. Returns its size."""

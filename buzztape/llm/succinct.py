@@ -114,9 +114,9 @@ class EliasFano(NamedTuple):
 
 def encode_varints(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Non-negative integers in seven bits to the byte, and where each begins, followed by the length."""
-    lengths = np.ones(len(values), np.uint8)
-    longer = np.flatnonzero(values > 127)
-    lengths[longer] += np.searchsorted(128 ** np.arange(1, 9), values[longer], "right").astype(np.uint8)
+    lengths = np.uint8(1) + (values >= 2**7) + (values >= 2**14)
+    wide = np.flatnonzero(values >= 2**21)
+    lengths[wide] += np.searchsorted(128 ** np.arange(3, 9), values[wide], "right").astype(np.uint8)
     bounds = np.append(0, np.cumsum(lengths, dtype=np.int64))
     encoded, places = np.empty(bounds[-1], np.uint8), bounds[:-1]
     while len(values):

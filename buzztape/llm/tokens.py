@@ -9,6 +9,7 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -78,11 +79,10 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
 
 def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct values, and the place of each value among them. Only the distinct ones are sorted."""
-    encoded = pc.dictionary_encode(values)
-    found = encoded.dictionary.to_numpy()
+    codes, found = pd.factorize(values)
     order, places = np.argsort(found), np.empty(len(found), np.int64)
     places[order] = np.arange(len(found))
-    return found[order], places[encoded.indices.to_numpy()]
+    return found[order], places[codes]
 
 
 def slices(texts: pa.Array, max_bytes: int = 2**19) -> Iterator[slice]:
