@@ -40,8 +40,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy("source").agg(F.least("source", F.min("target")).alias("least"))
-    return edges.join(least, "source")
+    least = edges.groupBy("source").agg(F.least("source", F.min("target")).alias("least"), F.count("*").alias("degree"))
+    return look_up(edges, materialize(least, "neighbourhoods"), ["source"], "degree")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
