@@ -38,8 +38,9 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
     ``block_size`` is about half the documents that a task compares at once; it does not change the result.
 
     A null or empty text has no shingles and is linked with nothing. A row with a null id is linked with
-    nothing either: its component is null and it is kept. Rows that share an id are one document, linked
-    wherever one of its texts is, and each gives a row. An empty table gives none. Other columns are ignored.
+    nothing either: its component is null and it is kept. Rows that share an id each give a row, judged by
+    its own text; those whose set no lesser id has are in one group. An empty table gives no rows. Other
+    columns are ignored.
     """
     with working_tables(docs.sparkSession, "near-duplicates") as store:
         texts = docs.select(document_key().alias("key"), F.col("doc_id").cast("long"), "text")
@@ -57,10 +58,10 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
         sets = texts.join(involved, "doc_id", "left_semi").select("doc_id", "text")
         sets = store(sets.mapInArrow(partial(_sign, similarity), "node long, shingles binary, signature binary"))
 
-        equal_sets = rows.where(F.col("node") != F.col("doc_id")).select("doc_id", "node").toDF("source", "target")
-        components = _link(members, sets, equal_sets, similarity, block_size, store)
-        component_id = F.coalesce("component", "doc_id")
-        grouped = rows.drop("node").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        grouped = rows.drop("buckets")
+        for components in _link(members, sets, similarity, block_size, store):
+            grouped = store(_contract(grouped, components))
+        component_id = F.coalesce("node", "doc_id")
         kept = component_id.eqNullSafe(F.col("doc_id")).alias("kept")
         groups = grouped.select("doc_id", "key", "n_shingles", component_id.alias("component_id"), kept)
         return materialize(groups, "groups")
@@ -84,17 +85,28 @@ def _canopies(nodes: DataFrame, store: Store) -> DataFrame:
     return members.groupBy("pivot", "node").agg(F.expr("bit_or(shiftleft(1L, int(bucket & 63))) AS bands"))
 
 
+def _contract(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Replace the ``node`` of each row by its component."""
+    sized = rows.groupBy("node").count().join(components, "node")
+    moved = look_up(rows, sized, ["node"], "count").withColumn("node", F.coalesce("component", "node"))
+    return moved.select(rows.columns)
+
+
 def _link(
-    members: DataFrame, sets: DataFrame, known: DataFrame, similarity: Similarity, block_size: int, store: Store
-) -> DataFrame:
-    """The ``component`` of each ``node`` that the known links and those within canopies join to a lesser one."""
+    members: DataFrame, sets: DataFrame, similarity: Similarity, block_size: int, store: Store
+) -> list[DataFrame]:
+    """For each pass over the canopies, the ``component`` of every ``node`` that it joined to a lesser one.
+
+    The nodes of the second pass are the components of the first.
+    """
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, similarity)
 
     def links(tiles: DataFrame) -> DataFrame:
         columns = "pivot", "row", "column", "block", "label", "bands", "shingles", "signature"
-        return store(tiles.select(*columns).groupBy(*columns[:3]).applyInArrow(compare, "source long, target long"))
+        found = tiles.select(*columns).groupBy(*columns[:3]).applyInArrow(compare, "source long, target long")
+        return store(found.distinct())
 
     def blocks(nodes: Column, shingles: Column) -> Column:
         return F.ceil(F.greatest(nodes / block_size, shingles / _SHINGLES_PER_BLOCK))
@@ -107,7 +119,7 @@ def _link(
     measured = store(look_up(measured, sizes, ["pivot"], "blocks"))
 
     own_tile = {name: F.pmod(spread, "blocks") for name in ("row", "column", "block")} | {"label": F.col("node")}
-    components = connected_components(known.union(links(measured.join(sets, "node").withColumns(own_tile))))
+    components = connected_components(links(measured.join(sets, "node").withColumns(own_tile)))
 
     divided = measured.where(F.col("blocks") > 1).join(components, "node", "left")
     divided = store(divided.select("pivot", "node", "bands", "length", F.coalesce("component", "node").alias("label")))
@@ -122,7 +134,7 @@ def _link(
     )
     second_pass = look_up(divided, unsettled, ["pivot"], "n").where(F.col("n").isNotNull())
     missed = links(_across_blocks(second_pass.join(sets, "node"), spread))
-    return components if missed.isEmpty() else connected_components(missed.union(components))
+    return [components] if missed.isEmpty() else [components, connected_components(missed)]
 
 
 def _across_blocks(members: DataFrame, spread: Column) -> DataFrame:
