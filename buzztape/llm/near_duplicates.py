@@ -49,7 +49,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
         sketches = store(texts.mapInArrow(partial(_sketch, similarity), schema))
 
         linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-        classes = sketches.where(linkable).groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("n"))
+        leader = F.min(F.when(linkable, F.col("doc_id")))
+        classes = sketches.groupBy("digest").agg(leader.alias("node"), F.count("*").alias("n"))
         rows = look_up(sketches, classes, ["digest"], "n").drop("digest", "n")
         rows = store(rows.withColumn("node", F.when(linkable, F.col("node"))))
 
@@ -87,7 +88,7 @@ def _canopies(nodes: DataFrame, store: Store) -> DataFrame:
 
 def _contract(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Replace the ``node`` of each row by its component."""
-    sized = rows.groupBy("node").count().join(components, "node")
+    sized = rows.groupBy("node").count().join(components, "node", "left")
     moved = look_up(rows, sized, ["node"], "count").withColumn("node", F.coalesce("component", "node"))
     return moved.select(rows.columns)
 
@@ -125,14 +126,14 @@ def _link(
     divided = store(divided.select("pivot", "node", "bands", "length", F.coalesce("component", "node").alias("label")))
     canopies = divided.groupBy("pivot", "label").agg(*totals).groupBy("pivot")
     canopies = canopies.agg(F.max(F.struct("n", "label", "length")).alias("main"), F.sum("n").alias("n"), length)
-    unsettled = canopies.where(F.col("n") > F.col("main.n")).select(
+    layouts = canopies.select(
         "pivot",
         "n",
         F.col("main.label").alias("main_label"),
         blocks(F.col("main.n"), F.col("main.length")).alias("main_blocks"),
         blocks(F.col("n") - F.col("main.n"), F.col("length") - F.col("main.length")).alias("loose_blocks"),
     )
-    second_pass = look_up(divided, unsettled, ["pivot"], "n").where(F.col("n").isNotNull())
+    second_pass = look_up(divided, layouts, ["pivot"], "n").where(F.col("loose_blocks") > 0)
     missed = links(_across_blocks(second_pass.join(sets, "node"), spread))
     return [components] if missed.isEmpty() else [components, connected_components(missed)]
 
