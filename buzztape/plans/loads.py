@@ -132,15 +132,17 @@ def _store(rows: DataFrame, raw: Table, quarantine: Table, label: str) -> None:
     if raw.has(label):
         return
     spark, draft = rows.sparkSession, raw.new_draft()
+    folders.create(spark, draft)
     # With a writer for each outcome, tasks need not sort their rows first.
     with temporary_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", "3"):
-        rows.withColumn("accepted", F.isnull("rejected")).write.partitionBy("accepted").parquet(draft)
+        rows.withColumn("accepted", F.isnull("rejected")).write.partitionBy("accepted").parquet(draft, mode="append")
     accepted, refused = f"{draft}/accepted=true", f"{draft}/accepted=false"
     rejects = spark.read.schema(rows.schema).parquet(refused) if folders.exists(spark, refused) else rows.limit(0)
     quarantine.append(rejects.select("rejected.*", "ingested_at"), label)
     if not folders.exists(spark, accepted):
         rows.limit(0).write.parquet(accepted)
     raw.commit(accepted, "append", label)
+    folders.remove_own(spark, draft)
 
 
 def _waiting(files: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import json
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -44,6 +45,7 @@ def test_a_reload_repeats_rows_unless_it_repeats_the_label(warehouse, landed):
     for label in ("monday", "monday", None):
         loads.load_posts(source, warehouse, label=label)
     assert warehouse.raw_posts.read().count() == 2
+    assert len(list(Path(warehouse.raw_posts.path).iterdir())) == 2
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "json", "csv"])
