@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from buzztape.functions.dates import utc_date
 from buzztape.operators.anomalies import baseline_frame, days_by_date, ratio_to_mean
+from buzztape.operators.lookups import matching
 from buzztape.operators.mentions import TICKER_DAY
 from buzztape.operators.prices import BAR_VERSION_ORDER, by_post_date, valid_prices, with_daily_return
 from buzztape.operators.ranking import top_per_key
@@ -124,12 +125,12 @@ class AnomalyAlerts(Follower):
 class DivergenceAlerts(Follower):
     """The days on which live mention counts and the day's price bar disagree.
 
-    Posts and bars are folded into one state row per ticker and day, which needs no join and lets either
-    side come first. There is no watermark, because a bar may be restated at any time.
+    Posts and bars are folded into one row per ticker and day, which lets either side come first. A bar may
+    be restated at any time, so no such row can be forgotten. They are stored by month and not as stream
+    state: executors hold nothing between batches, and a batch opens only the months that it touches.
     """
 
     name = "divergence_alerts"
-    output_mode = "update"
 
     @property
     def alerts(self) -> Table:
@@ -140,8 +141,17 @@ class DivergenceAlerts(Follower):
         )
         return self.warehouse.table(self.name, schema, TICKER_DAY, by_month("post_date"))
 
+    @property
+    def days(self) -> Table:
+        """The mentions so far and the standing bar of every ticker-day that has either."""
+        schema = (
+            "ticker string, post_date date, mention_count bigint, "
+            "bar struct<ingested_at timestamp, close double, open double, high double, low double, volume bigint>"
+        )
+        return self.warehouse.table("divergence_days", schema, TICKER_DAY, by_month("post_date"))
+
     def tables(self) -> list[Table]:
-        return [self.alerts]
+        return [self.alerts, self.days]
 
     def sources(self) -> list[Table]:
         return [self.warehouse.live_posts, self.warehouse.raw_prices]
@@ -149,15 +159,16 @@ class DivergenceAlerts(Follower):
     def plan(self, posts: DataFrame, raw_prices: DataFrame) -> DataFrame:
         mentions = live_mentions(posts).select("ticker", utc_date(F.col("created_utc")).alias("post_date"))
         bars = by_post_date(valid_prices(raw_prices), F.struct(*BAR_VERSION_ORDER).alias("bar"))
-        return (
-            mentions.unionByName(bars, allowMissingColumns=True)
-            .groupBy(TICKER_DAY)
-            .agg(F.count_if(F.isnull("bar")).alias("mention_count"), F.max("bar").alias("bar"))
-        )
+        arrivals = mentions.unionByName(bars, allowMissingColumns=True)
+        return arrivals.withColumn("mention_count", F.isnull("bar").cast("long"))
 
     def store(self, batch: DataFrame, label: str) -> None:
+        known = matching(self.days.read(before=label, near=batch), batch.select(TICKER_DAY).distinct())
+        totals = F.sum("mention_count").alias("mention_count"), F.max("bar").alias("bar")
+        self.days.upsert(known.unionByName(batch).groupBy(TICKER_DAY).agg(*totals), label)
         judged = (
-            batch.where((F.col("mention_count") > 0) & F.isnotnull("bar"))
+            self.days.written(label)
+            .where((F.col("mention_count") > 0) & F.isnotnull("bar"))
             .select(*TICKER_DAY, "mention_count", "bar.open", "bar.close")
             .transform(with_daily_return)
             .transform(with_divergence_signal, self.rules)

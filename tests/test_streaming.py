@@ -1,5 +1,6 @@
 """What the streaming jobs show between batches, and how they recover from a stop within one."""
 
+from pathlib import Path
 from uuid import uuid4
 
 import pytest
@@ -114,6 +115,22 @@ def test_either_stream_may_be_idle_and_a_restated_bar_withdraws_a_divergence(spa
     assert caught_up(job, "divergence_signal") == []
 
 
+def test_a_divergence_batch_opens_only_its_own_months_and_counts_once_across_a_stop(spark, warehouse, talk):
+    job = streaming.DivergenceAlerts(warehouse)
+    warehouse.raw_prices.append(frame(spark, "raw_prices", [bar("A", on, 110.0, open=100.0) for on in (0, 40)]))
+    talk(at(40))
+    job.catch_up()
+    # The earlier month's files are corrupted on purpose, so that opening one would fail.
+    earlier = list(Path(job.days.path).glob(f"*/part={day(0):%Y-%m}/*.parquet"))
+    assert earlier
+    for file in earlier:
+        file.write_bytes(bytes(file.stat().st_size))
+    talk(at(40))
+    with stopped_at(2):
+        job.catch_up()
+    assert caught_up(job, "post_date", "mention_count") == [(day(40), 2)]
+
+
 def test_a_batch_that_was_stored_but_not_checkpointed_counts_once(warehouse, talk):
     class CutShort(streaming.MentionVelocity):
         def store(self, batch, label):
