@@ -7,7 +7,7 @@ affect. Posts that were not loaded again are never deduplicated or parsed a seco
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buzztape.config import HORIZONS
@@ -149,9 +149,14 @@ def _next_mark(models: Models, last: Mark) -> Mark:
     return Mark(posts_until, post_rows, prices_until, price_rows, rules, past_differs)
 
 
-def _extent(raw: DataFrame, read_until: int | None) -> Row:
-    """A raw table's last load time, its rows, and how many of them were loaded by ``read_until``."""
-    return raw.agg(F.unix_micros(F.max("ingested_at")), F.count("*"), F.count_if(_loaded_by(read_until))).first()
+def _extent(raw: DataFrame, read_until: int | None) -> tuple[int | None, int, int]:
+    """A time by which all of a raw table was loaded, its rows, and how many of them were loaded by ``read_until``.
+
+    The files of earlier loads are counted and ruled out by their footers, so none of their rows is read.
+    """
+    newest, added = raw.where(~_loaded_by(read_until)).agg(F.unix_micros(F.max("ingested_at")), F.count("*")).first()
+    rows = raw.count()
+    return newest if added else read_until, rows, rows - added
 
 
 def _label(number: int) -> str:

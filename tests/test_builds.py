@@ -106,7 +106,7 @@ def test_a_stopped_refresh_is_finished_even_if_more_rows_have_arrived(warehouse,
     assert_marts_match(warehouse, models)
 
 
-def test_backdated_rows_or_new_rules_make_a_refresh_start_from_scratch(warehouse, models_of):
+def test_backdated_or_removed_rows_or_new_rules_make_a_refresh_start_from_scratch(warehouse, models_of):
     def scorecard_after_refresh(models) -> list:
         assert refresh_marts(models, warehouse)
         return values(warehouse.mart("ticker_scorecard").read(), "total_mentions", "total_spikes")
@@ -115,6 +115,8 @@ def test_backdated_rows_or_new_rules_make_a_refresh_start_from_scratch(warehouse
     backdated = models_of([post("a", "A"), post("b", "A", ingested_at=at(0))])
     assert scorecard_after_refresh(backdated) == [(2, 0)]
     assert scorecard_after_refresh(Models(backdated.table, Rules(spike_mentions=2))) == [(2, 1)]
+    newest_removed = models_of([post("b", "A", ingested_at=at(0))])
+    assert scorecard_after_refresh(Models(newest_removed.table, Rules(spike_mentions=2))) == [(1, 0)]
 
 
 def test_a_refresh_after_a_build_with_other_rules_equals_a_rebuild(warehouse, models_of):
