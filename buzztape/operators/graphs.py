@@ -2,6 +2,7 @@
 
 Neighbours are only ever aggregated, never gathered, so a hub needs no more memory than a leaf.
 Progress is stored in scratch tables, which keeps plans short and limits what a lost executor undoes.
+Only the result's table outlasts a call.
 """
 
 from collections.abc import Iterator
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buzztape.operators.skew import look_up
-from buzztape.sources.scratch import materialize
+from buzztape.sources.scratch import Store, materialize, temporary_tables
 
 _STEPS_PER_CHECK = 5
 _GROUPS_PER_PIECE = 10_000
@@ -33,27 +34,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     downhill = [F.greatest("source", "target").alias("source"), F.least("source", "target").alias("target")]
     edges = edges.select(downhill).where(F.col("source") != F.col("target"))
-    while True:
-        edges = materialize(_small_star(_large_star(edges)), "components")
-        if _is_star_forest(edges):
-            return edges.toDF("node", "component")
+    with temporary_tables(edges.sparkSession, "stars") as store:
+        while True:
+            edges = store(_small_star(_large_star(edges, store), store))
+            if _is_star_forest(edges):
+                return materialize(edges.toDF("node", "component"), "components")
 
 
-def _with_least_neighbour(edges: DataFrame) -> DataFrame:
+def _with_least_neighbour(edges: DataFrame, store: Store) -> DataFrame:
     least = edges.groupBy("source").agg(F.least("source", F.min("target")).alias("least"), F.count("*").alias("degree"))
-    return look_up(edges, materialize(least, "neighbourhoods"), ["source"], "degree")
+    return look_up(edges, store(least), ["source"], "degree")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, store: Store) -> DataFrame:
     """Attach every node's greater neighbours to the least node in its neighbourhood."""
-    uphill = _with_least_neighbour(both_directions(edges)).where(F.col("target") > F.col("source"))
-    return uphill.select("target", "least").toDF("source", "target").distinct()
+    uphill = _with_least_neighbour(both_directions(edges), store).where(F.col("target") > F.col("source"))
+    return store(uphill.select("target", "least").toDF("source", "target").distinct())
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, store: Store) -> DataFrame:
     """Attach every node and its lesser neighbours to the least of them."""
     moved = F.when(F.col("target") == F.col("least"), F.col("source")).otherwise(F.col("target"))
-    return _with_least_neighbour(edges).select(moved, "least").toDF("source", "target").distinct()
+    return _with_least_neighbour(edges, store).select(moved, "least").toDF("source", "target").distinct()
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
@@ -74,24 +76,25 @@ def page_rank(members: DataFrame, damping: float = 0.85, tolerance: float = 1e-4
     """
     linked = members.withColumn("others", F.count("*").over(Window.partitionBy("group")) - 1).where("others > 0")
     strength, pieces = F.sum(F.col("weight") * F.col("others")), F.ceil(F.count("*") / _GROUPS_PER_PIECE)
-    nodes = materialize(linked.groupBy("node").agg(strength.alias("strength"), pieces.alias("pieces")), "nodes")
-    # The groups of a hub are dealt into pieces, and each piece is joined to its own copy of the hub's rank.
-    piece = F.pmod(F.xxhash64("group"), "pieces").alias("piece")
-    links = materialize(look_up(linked, nodes, ["node"], "pieces").select("group", "node", "weight", piece), "links")
-
-    size, total_strength = nodes.agg(F.count("*"), F.sum("strength")).first()
-    teleport = (1 - damping) / max(size, 1)
-    # A random walk without teleporting settles in proportion to strength, which makes a close first guess.
-    guess = teleport + damping * F.col("strength") / F.lit(total_strength)
-    state = nodes.select("*", guess.alias("rank"), guess.alias("previous"))
-    boosts = _chebyshev_weights(damping)
-    for _ in range(0, max_steps, _STEPS_PER_CHECK):
-        for boost in islice(boosts, _STEPS_PER_CHECK):
-            state = _spread_rank(state, links, damping, teleport, boost)
-        state = materialize(state, "ranks")
-        # A residual below this share of the teleport term bounds the relative error by the same share.
-        if state.where(F.abs(F.col("received") - F.col("previous")) > tolerance * teleport).isEmpty():
-            return state.select("node", "strength", F.col("received").alias("rank"))
+    with temporary_tables(members.sparkSession, "page-rank") as store:
+        nodes = store(linked.groupBy("node").agg(strength.alias("strength"), pieces.alias("pieces")))
+        # The groups of a hub are dealt into pieces, and each piece is joined to its own copy of the hub's rank.
+        piece = F.pmod(F.xxhash64("group"), "pieces").alias("piece")
+        links = store(look_up(linked, nodes, ["node"], "pieces").select("group", "node", "weight", piece))
+
+        size, total_strength = nodes.agg(F.count("*"), F.sum("strength")).first()
+        teleport = (1 - damping) / max(size, 1)
+        # A random walk without teleporting settles in proportion to strength, which makes a close first guess.
+        guess = teleport + damping * F.col("strength") / F.lit(total_strength)
+        state = nodes.select("*", guess.alias("rank"), guess.alias("previous"))
+        boosts = _chebyshev_weights(damping)
+        for _ in range(0, max_steps, _STEPS_PER_CHECK):
+            for boost in islice(boosts, _STEPS_PER_CHECK):
+                state = _spread_rank(state, links, damping, teleport, boost)
+            state = store(state)
+            # A residual below this share of the teleport term bounds the relative error by the same share.
+            if state.where(F.abs(F.col("received") - F.col("previous")) > tolerance * teleport).isEmpty():
+                return materialize(state.select("node", "strength", F.col("received").alias("rank")), "ranks")
     raise RuntimeError(f"ranks did not come within {tolerance} in {max_steps} steps")
 
 

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buzztape.sources.scratch import materialize
+from buzztape.sources.scratch import Store, materialize
 
 _SIEVE_WORDS = 2**14
 _store_keys = partial(materialize, purpose="keys")
@@ -19,9 +19,7 @@ def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(wanted, same, "left_semi")
 
 
-def already_stored(
-    history: DataFrame, keys: DataFrame, store: Callable[[DataFrame], DataFrame] = _store_keys
-) -> DataFrame:
+def already_stored(history: DataFrame, keys: DataFrame, store: Store = _store_keys) -> DataFrame:
     """``matching`` for a wide history and keys that are mostly new to it.
 
     The key columns alone first show which keys are there at all. Both key sets are written down, so that

@@ -11,6 +11,9 @@ from buzztape.sources import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Writes rows down and reads them back.
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may do without the setting."""
@@ -35,7 +38,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def temporary_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
     """A form of ``materialize`` whose tables last until the end of the block."""
     folder = scratch_folder(spark, purpose)
     folders.create(spark, folder)

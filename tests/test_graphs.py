@@ -36,6 +36,15 @@ def test_a_long_shuffled_chain_is_one_component(spark):
     assert found == [*((node, 0) for node in range(1, 300)), (501, 500), (502, 500)]
 
 
+def test_only_the_results_stay_in_the_shared_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("buzztape.sources.scratch.shared_folder", lambda _: str(tmp_path))
+    components = connected_components(frame(spark, "source int, target int", [(1, 2)]))
+    ranks = page_rank(as_groups(spark, [(1, 2, 1)]))
+    assert sorted(path.name.split("-")[0] for path in tmp_path.glob("buzztape/*")) == ["components", "ranks"]
+    assert values(components, "node", "component") == [(2, 1)]
+    assert values(ranks, "rank") == pytest.approx([0.5, 0.5])
+
+
 def test_ranks_converge_on_a_star_and_a_path_where_plain_iteration_oscillates(spark, monkeypatch):
     monkeypatch.setattr("buzztape.operators.graphs._GROUPS_PER_PIECE", 50)
     edges = [*((0, leaf, 1 + leaf % 3 * 5000) for leaf in range(1, 200)), *((n, n + 1, n) for n in range(300, 330))]
