@@ -54,7 +54,6 @@ class Message:
 
     role: str = ""
     pieces: list[str] = field(default_factory=list)
-    discarded: bool = False
 
 
 def escape(text: str) -> str:
@@ -75,21 +74,23 @@ def parse_turns(formatted: str) -> list[tuple[str, str]]:
 def fold_turn(events: Iterable[Event]) -> list[Message]:
     """The messages that the ordered events of one turn leave, in the order in which they began."""
     messages: dict[Any, Message] = {}
+    standing = set()
     for event, _ in groupby(events):
         if event.kind not in ("message", "delta", "edit", "regenerate", "delete"):
             continue
         if event.kind == "regenerate":
-            for earlier in messages.values():
-                earlier.discarded = True
+            standing.clear()
+        if event.kind == "delete":
+            standing.discard(event.message_id)
+        elif event.kind in ("message", "regenerate") or event.message_id not in messages:
+            standing.add(event.message_id)
         message = messages.setdefault(event.message_id, Message())
         message.role = event.role or message.role
         if event.kind == "delta":
             message.pieces.append(event.text or "")
         else:
             message.pieces = [event.text or ""]
-        if event.kind in ("message", "regenerate", "delete"):
-            message.discarded = event.kind == "delete"
-    return [message for message in messages.values() if not message.discarded]
+    return [message for message_id, message in messages.items() if message_id in standing]
 
 
 def format_conversations(

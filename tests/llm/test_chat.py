@@ -6,7 +6,7 @@ from collections import defaultdict
 from hypothesis import given
 from hypothesis import strategies as st
 
-from buzztape.llm.chat import escape, format_conversations, parse_turns, unescape
+from buzztape.llm.chat import Event, escape, fold_turn, format_conversations, parse_turns, unescape
 from tests.llm.samples import table, with_clashes
 
 EVENTS = "conv_id long, seq long, turn long, message_id string, kind string, role string, text string"
@@ -60,6 +60,11 @@ def test_events_fold_into_the_final_messages(spark):
     assert read_back(spark, events) == {1: ([("user", "Hello 😀"), ("assistant", answer)], [answer], 1)}
 
 
+def test_a_turn_that_was_regenerated_very_often_keeps_its_last_attempt():
+    attempts = (Event(1, 0, 0, seq, seq, "regenerate", "assistant", str(seq)) for seq in range(200_000))
+    assert [message.pieces for message in fold_turn(attempts)] == [["199999"]]
+
+
 def test_nulls_and_ties_have_a_fixed_place(spark):
     events = [
         (None, 1, None, None, "message", "assistant", None),
