@@ -7,6 +7,7 @@ runs on every document.
 
 import operator
 import re
+from codecs import BOM_UTF32_BE
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -120,7 +121,9 @@ def redact_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, mask: s
         starts = F.concat(F.array(F.lit(0)), parts["spans"]["end"])
         ends = F.concat(parts["spans"]["start"], F.array(F.length("text")))
         between = F.zip_with(starts, ends, lambda start, end: parts["fixed"].substr(4 * start + 1, 4 * (end - start)))
-        return F.array_join(F.transform(between, lambda piece: F.decode(piece, "UTF-32")), mask)
+        # Decoding swallows a leading byte order mark, so each piece is given one to spare.
+        pieces = F.transform(between, lambda piece: F.decode(F.concat(F.lit(BOM_UTF32_BE), piece), "UTF-32"))
+        return F.array_join(pieces, mask)
 
     # With four bytes to each code point, cutting out a piece does not walk through the text before it.
     parts = F.struct(F.encode("text", "UTF-32").alias("fixed"), merge_spans(F.col("secrets")).alias("spans"))
