@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from buzztape.llm.columns import document_key
 from buzztape.operators.skew import join_side
 from buzztape.session import temporary_setting
-from buzztape.sources.scratch import temporary_tables
+from buzztape.sources.scratch import Store, temporary_tables
 
-Store = Callable[[DataFrame], DataFrame]
 Value = TypeVar("Value")
 
 

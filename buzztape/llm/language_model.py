@@ -29,13 +29,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buzztape.llm import packets
-from buzztape.llm.frames import Store, share, working_tables
+from buzztape.llm.frames import share, working_tables
 from buzztape.llm.ngram_trie import Trie
 from buzztape.llm.tokens import NON_SPACE, Sequences, distinct, hash_rows, hash_words, pieces, run_bounds, slices
 from buzztape.operators.skew import look_up
 from buzztape.session import temporary_setting
 from buzztape.sources import folders
-from buzztape.sources.scratch import materialize, scratch_folder
+from buzztape.sources.scratch import Store, materialize, scratch_folder
 
 # Log probabilities to base 10 are stored as whole multiples of this.
 QUANTUM = 1 / 256
