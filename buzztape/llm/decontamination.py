@@ -5,7 +5,8 @@ same fingerprint on each. Fingerprints are joined, and each hit is extended over
 it. No shared window is missed, and a hit that does not extend to a whole window is dropped.
 
 A fixed-size bit set of the benchmark's fingerprints keeps nearly all of the corpus out of the join.
-A larger benchmark lets more through, and gives the same result.
+A larger benchmark lets more through, and gives the same result. The join is salted, so a passage that
+much of the corpus quotes is extended by many tasks.
 """
 
 from collections.abc import Iterator, Sequence
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from buzztape.llm.columns import document_key, merge_spans
 from buzztape.llm.frames import filter_by_key, working_tables
 from buzztape.llm.tokens import ALPHANUMERIC, Sequences, hash_rows, hash_words, pieces
+from buzztape.operators.skew import join_spread
 from buzztape.sources.scratch import materialize
 
 _SIEVE_WORDS = 2**20
@@ -42,6 +44,22 @@ def winnow(words: Sequences, gram_words: int, window_words: int) -> tuple[np.nda
     return places, grams[places].view(np.int64)
 
 
+def shared_passages(found: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Join the fingerprints of documents with those of items, and extend each hit over the equal words around it.
+
+    Returns the document's ``key``, the ``item``, ``start`` and exclusive ``end`` of hits that fill a window.
+    """
+
+    def equal_words(side: str) -> Column:
+        same = F.zip_with(side, f"item_{side}", lambda ours, theirs: ours.eqNullSafe(theirs))
+        return F.array_position(F.array_append(same, False), False) - 1
+
+    wanted = wanted.withColumnsRenamed({"before": "item_before", "onward": "item_onward"})
+    start, end = F.col("place") - equal_words("before"), F.col("place") + equal_words("onward")
+    hits = join_spread(found, wanted, ["fingerprint", "window"]).withColumns({"start": start, "end": end})
+    return hits.where(F.col("end") - F.col("start") >= F.col("window")).select("key", "item", "start", "end")
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10, gram_words: int = 6) -> DataFrame:
     """Compare each whole ``text`` with every benchmark item (``item_id``, ``text``).
 
@@ -67,7 +85,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
         task = partial(_print_documents, gram_words, windows, spark.sparkContext.broadcast(_sieve(wanted)))
         schema = f"key {texts.schema['key'].dataType.simpleString()}, n_words long, {_PRINTS}"
         printed = materialize(texts.mapInArrow(task, schema), "fingerprints")
-        overlaps = materialize(_overlaps(printed.select("key", F.inline("prints")), wanted), "overlaps")
+        passages = shared_passages(printed.select("key", F.inline("prints")), wanted)
+        overlaps = materialize(_unite(passages), "overlaps")
 
     spans = F.coalesce("spans", F.array())
     return printed.join(overlaps, "key", "left").select(
@@ -95,19 +114,10 @@ def _sieve(prints: DataFrame) -> np.ndarray:
     return sieve
 
 
-def _overlaps(found: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Join fingerprints, extend the hits, and unite those of a document."""
-
-    def equal_words(side: str) -> Column:
-        same = F.zip_with(side, f"item_{side}", lambda ours, theirs: ours.eqNullSafe(theirs))
-        return F.array_position(F.array_append(same, False), False) - 1
-
-    wanted = wanted.withColumnsRenamed({"before": "item_before", "onward": "item_onward"})
-    start, end = F.col("place") - equal_words("before"), F.col("place") + equal_words("onward")
-    hits = found.join(wanted, ["fingerprint", "window"]).withColumns({"start": start, "end": end})
+def _unite(passages: DataFrame) -> DataFrame:
+    """The merged ``spans`` and the sorted ``items`` of each document."""
     return (
-        hits.where(F.col("end") - F.col("start") >= F.col("window"))
-        .groupBy("key")
+        passages.groupBy("key")
         .agg(F.collect_set(F.struct("start", "end")).alias("spans"), F.sort_array(F.collect_set("item")).alias("items"))
         .withColumn("spans", merge_spans(F.col("spans")))
     )

@@ -2,8 +2,9 @@ import random
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from buzztape.llm.decontamination import drop_contaminated, find_contamination, winnow
+from buzztape.llm.decontamination import drop_contaminated, find_contamination, shared_passages, winnow
 from buzztape.llm.tokens import ALPHANUMERIC, hash_words
 from tests.llm.samples import alphanumeric_words, documents, prose, table, with_clashes
 
@@ -58,6 +59,19 @@ def test_nine_shared_words_are_not_enough(spark):
     assert sorted(kept.select("doc_id", "text", "key").collect()) == [(*rows[at], "mine") for at in (0, 2, 3)]
 
 
+def test_a_passage_that_every_document_quotes_is_extended_by_all_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    fingerprint = "7L AS fingerprint", "3 AS window", "array(1L) AS before", "array(2L, 3L) AS onward"
+    found = session.range(4000).selectExpr("id AS key", "5L AS place", *fingerprint).persist()
+    wanted = session.range(2).selectExpr("string(id) AS item", *fingerprint).persist()
+    per_task = shared_passages(found, wanted).groupBy(F.spark_partition_id(), "start", "end").count().collect()
+    assert {(row.start, row.end) for row in per_task} == {(4, 7)}
+    assert sum(row["count"] for row in per_task) == 8000 and max(row["count"] for row in per_task) < 2000
+    session.catalog.clearCache()
+
+
 def test_empty_sides(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a b")])).collect() == []
     (row,) = find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, [])).collect()
