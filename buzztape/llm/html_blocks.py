@@ -12,8 +12,9 @@ _UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
-_BLOCKS = _FURNITURE.union(
-    "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_BLOCKS = (_FURNITURE | _HEADINGS).union(
+    "address article blockquote body caption center dd details div dl dt fieldset figcaption figure "
     "hr legend li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 # The open elements that a start tag ends.
@@ -60,6 +61,7 @@ class Scope:
     furniture: frozenset[str] = frozenset()
     link: bool = False
     title: bool = False
+    heading: bool = False
 
 
 @dataclass(frozen=True, slots=True)
@@ -81,9 +83,13 @@ def split_blocks(html: str) -> list[Block]:
     return parser.blocks
 
 
-def _names(attributes: dict[str, str | None]) -> set[str]:
-    """The words that an element is called by, leaving out states such as ``has-sidebar``."""
-    values = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
+def _names(attributes: dict[str, str | None], in_heading: bool) -> set[str]:
+    """The words that an element is called by, leaving out states such as ``has-sidebar``.
+
+    An id in a heading is left out too, because it repeats the heading's own words.
+    """
+    naming = ("class", "role", "itemprop") if in_heading else ("class", "id", "role", "itemprop")
+    values = " ".join(attributes.get(name) or "" for name in naming)
     names = [re.findall("[a-z]+", re.sub("(?<=[a-z])(?=[A-Z])", "-", value).lower()) for value in values.split()]
     return {word for words in names if _STATE_WORDS.isdisjoint(words) for word in words}
 
@@ -148,7 +154,10 @@ class _BlockParser(HTMLParser):
         outer = self._scopes[-1]
         if tag in ("html", "body"):
             return replace(outer, tag=tag)
-        names = _names(attributes) if attributes else set()
+        heading = tag in _HEADINGS or (outer.heading and tag not in _BLOCKS)
+        # In a listing, a class such as "comment" only picks a colour.
+        is_highlight = tag not in _BLOCKS and (self._open_tags["pre"] or self._open_tags["code"])
+        names = _names(attributes, heading) if attributes and not is_highlight else set()
         marks = (names & _FURNITURE_NAMES) | ({tag} & _FURNITURE)
         # Some sites put the whole page into a form, or name the main column's wrapper after what stands beside it.
         inherited = {"main": frozenset(), "article": outer.furniture - {"form"}}.get(tag, outer.furniture)
@@ -157,12 +166,15 @@ class _BlockParser(HTMLParser):
             marks.discard("header")
         hidden = "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
         element = Element(outer.element, len(self.blocks)) if tag in _BLOCKS else outer.element
+        # An article's title and its headings often link to themselves, which leads the reader nowhere else.
+        to_itself = (outer.title and outer.article) or (heading and (attributes.get("href") or "").startswith("#"))
         return Scope(
             element,
             tag,
             article=outer.article or (element if is_article else None),
             unseen=outer.unseen or hidden or tag in _UNSEEN,
             furniture=inherited | marks,
-            link=outer.link or (tag == "a" and "href" in attributes),
+            link=outer.link or (tag == "a" and "href" in attributes and not to_itself),
             title=tag == "h1" or (outer.title and tag not in _BLOCKS),
+            heading=heading,
         )

@@ -7,7 +7,7 @@ a menu or an advert is bad however it reads, and the edges of the article count
 
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum, auto
 from itertools import accumulate, groupby
 from string import punctuation
@@ -31,6 +31,9 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
+# Furniture that stands beside the main column, after which sites also name the wrapper of both.
+_LAYOUT_NAMES = frozenset("ads footer header menu nav navbar navigation sidebar".split())
+
 
 class Label(Enum):
     """What the first pass makes of a block."""
@@ -95,18 +98,7 @@ def inherit(labels: Sequence[Label], edge: Label) -> list[bool]:
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The kept blocks of a page in their order, with an empty line between them."""
     blocks = split_blocks(html)
-    inside, is_certain = _locate_article(blocks, rules)
-    kept = []
-    for in_article, run in groupby(zip(inside, blocks, strict=True), key=lambda pair: pair[0]):
-        judged = [(block, rules.classify(block, in_article)) for _, block in run]
-        if in_article:
-            # An advert between two paragraphs says nothing about them.
-            judged = [(block, label) for block, label in judged if label is not Label.BAD]
-        elif is_certain:
-            continue
-        verdicts = inherit([label for _, label in judged], Label.GOOD if in_article else Label.BAD)
-        kept += [block.text for (block, _), is_kept in zip(judged, verdicts, strict=True) if is_kept]
-    return "\n\n".join(kept)
+    return "\n\n".join(_kept_texts(blocks, rules) or _kept_texts(_wrapped_article(blocks), rules))
 
 
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
@@ -127,6 +119,30 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     return pages.withColumn("text", extract("html"))
 
 
+def _kept_texts(blocks: Sequence[Block], rules: BlockRules) -> list[str]:
+    """Both passes, over each run of blocks inside or outside the article."""
+    inside, is_certain = _locate_article(blocks, rules)
+    kept = []
+    for in_article, run in groupby(zip(inside, blocks, strict=True), key=lambda pair: pair[0]):
+        judged = [(block, rules.classify(block, in_article)) for _, block in run]
+        if in_article:
+            # An advert between two paragraphs says nothing about them.
+            judged = [(block, label) for block, label in judged if label is not Label.BAD]
+        elif is_certain:
+            continue
+        verdicts = inherit([label for _, label in judged], Label.GOOD if in_article else Label.BAD)
+        kept += [block.text for (block, _), is_kept in zip(judged, verdicts, strict=True) if is_kept]
+    return kept
+
+
+def _wrapped_article(blocks: Sequence[Block]) -> list[Block]:
+    """The article with the page's title, freed of the marks of a wrapper such as ``content-sidebar-wrap``."""
+    title = next((block.scope for block in blocks if block.scope.title and block.scope.article), None)
+    own = [block for block in blocks if title and block.scope.article is title.article]
+    marks = title.furniture & _LAYOUT_NAMES if title else frozenset()
+    return [replace(block, scope=replace(block.scope, furniture=block.scope.furniture - marks)) for block in own]
+
+
 def _locate_article(blocks: Sequence[Block], rules: BlockRules) -> tuple[list[bool], bool]:
     """Which blocks lie in the article, and whether that is certain enough to drop all others unread.
 

@@ -36,6 +36,26 @@ def test_the_article_is_found_in_many_layouts(html):
     assert main_text(html) == ARTICLE
 
 
+def test_a_wrapper_named_after_the_sidebar_does_not_hide_the_article():
+    inner = f"<article>{BODY}<div class=comments><p>{OTHER}</div></article><div class=sidebar><p>{OTHER}</div>"
+    assert main_text(f"{LINKS}<div class=content-sidebar-wrap>{inner}</div>") == ARTICLE
+    assert main_text(f"{LINKS}<div id=comments><article>{BODY}</article></div>") == ""
+
+
+def test_headings_stay_whatever_their_ids_and_their_links_to_themselves():
+    html = (
+        f"<article><h1><a href='/2020/title'>Title</a></h1><p>{FIRST}</p><h2 id=related-work>Related work</h2>"
+        f"<h2><a id=share-prices href='#share-prices'>Share prices</a></h2><p>{SECOND}</p>"
+        "<h3><a href='/next'>Read next</a></h3><h3 class=comments-title>Two replies</h3></article>"
+    )
+    assert main_text(html) == f"Title\n\n{FIRST}\n\nRelated work\n\nShare prices\n\n{SECOND}"
+
+
+def test_a_comment_in_a_highlighted_listing_is_no_reader_comment():
+    listing = "<pre><code>x = 1 <span class='token comment'># one</span></code></pre>"
+    assert main_text(f"<article>{BODY}{listing}<span class=comment>Nice</span>") == f"{ARTICLE}\n\nx = 1 # one"
+
+
 def test_an_unmarked_article_in_a_language_without_known_stop_words_is_kept():
     text = "これは試験のために作られた文です。" * 10
     assert main_text(f"{LINKS}<main><h1>題</h1><p>{text}</p></main><div>&copy; 2020</div>") == f"題\n\n{text}"
