@@ -72,21 +72,26 @@ def parse_turns(formatted: str) -> list[tuple[str, str]]:
 
 
 def fold_turn(events: Iterable[Event]) -> list[Message]:
-    """The messages that the ordered events of one turn leave, in the order in which they began."""
+    """The messages that the ordered events of one turn leave, in the order in which they began.
+
+    The text of a discarded message is let go at once, so many attempts need the memory of one.
+    """
     messages: dict[Any, Message] = {}
     standing = set()
     for event, _ in groupby(events):
         if event.kind not in ("message", "delta", "edit", "regenerate", "delete"):
             continue
-        if event.kind == "regenerate":
-            standing.clear()
+        while event.kind == "regenerate" and standing:
+            messages[standing.pop()].pieces.clear()
         if event.kind == "delete":
             standing.discard(event.message_id)
         elif event.kind in ("message", "regenerate") or event.message_id not in messages:
             standing.add(event.message_id)
         message = messages.setdefault(event.message_id, Message())
         message.role = event.role or message.role
-        if event.kind == "delta":
+        if event.message_id not in standing:
+            message.pieces.clear()
+        elif event.kind == "delta":
             message.pieces.append(event.text or "")
         else:
             message.pieces = [event.text or ""]

@@ -1,6 +1,7 @@
 """All chat turns here are made up."""
 
 import random
+import tracemalloc
 from collections import defaultdict
 
 from hypothesis import given
@@ -65,6 +66,19 @@ def test_a_turn_that_was_regenerated_very_often_keeps_its_last_attempt():
     assert [message.pieces for message in fold_turn(attempts)] == [["199999"]]
 
 
+def test_discarded_attempts_and_their_late_deltas_are_not_held():
+    def events():
+        for attempt in range(200):
+            yield Event(1, 0, 0, 2 * attempt, attempt, "regenerate", "assistant", str(attempt % 10) * 100_000)
+            yield Event(1, 0, 0, 2 * attempt + 1, 0, "delta", None, str(attempt % 10) * 100_000)
+
+    tracemalloc.start()
+    (message,) = fold_turn(events())
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert message.pieces == ["9" * 100_000] and peak < 2_000_000
+
+
 def test_nulls_and_ties_have_a_fixed_place(spark):
     events = [
         (None, 1, None, None, "message", "assistant", None),
