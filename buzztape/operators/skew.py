@@ -33,7 +33,7 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], weight: str)
 
 
 def join_spread(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join with a table that has one row per key, salted so that no key needs a single task.
+    """An inner or left join with a table that has few rows per key, salted so that no key needs a single task.
 
     Nothing is broadcast. A row of the table is copied only for the salts that its key's rows have drawn.
     """
