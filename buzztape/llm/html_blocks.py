@@ -41,6 +41,7 @@ class Element:
     parent: "Element | None" = None
     start: int = 0
     end: int = sys.maxsize
+    tag: str = ""
 
     def __contains__(self, place: int) -> bool:
         return self.start <= place < self.end
@@ -165,7 +166,7 @@ class _BlockParser(HTMLParser):
         if outer.article or is_article:
             marks.discard("header")
         hidden = "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
-        element = Element(outer.element, len(self.blocks)) if tag in _BLOCKS else outer.element
+        element = Element(outer.element, len(self.blocks), tag=tag) if tag in _BLOCKS else outer.element
         # An article's title and its headings often link to themselves, which leads the reader nowhere else.
         to_itself = (outer.title and outer.article) or (heading and (attributes.get("href") or "").startswith("#"))
         return Scope(

@@ -1,15 +1,16 @@
 """Extract the main text of web pages by two passes of block rules (after Pomikálek, 2011).
 
 The first pass judges each block alone, by its length, its link density and its share of stop words. The
-second gives the undecided ones the label of their nearest decided neighbours. Markup takes part in both:
-a menu or an advert is bad however it reads, and the edges of the article count as good neighbours.
+second gives the undecided ones the label of their nearest decided neighbours. Both cover the whole page. Lying in
+the article is a hint that raises a block's label; good prose is kept outside it too. Only what is
+marked as furniture, such as a menu or an advert, is bad however it reads.
 """
 
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from enum import Enum, auto
-from itertools import accumulate, groupby
+from itertools import accumulate, compress, groupby
 from string import punctuation
 
 import pyarrow as pa
@@ -57,19 +58,23 @@ class BlockRules:
     stop_words: frozenset[str] = STOP_WORDS
 
     def classify(self, block: Block, in_article: bool = False) -> Label:
-        """Judge a block alone. Tables and code have few stop words, so inside the article that only leaves doubt."""
+        """Judge a block alone. Headings, tables and code are no prose, so inside the article that only leaves doubt."""
         link_limit = self.max_link_density_in_article if in_article else self.max_link_density
         if block.scope.furniture or block.link_density > link_limit:
             return Label.BAD
+        if block.scope.title and in_article:
+            return Label.GOOD
         if len(block.text) < self.short_length:
-            return Label.BAD if block.link_density and not in_article else Label.SHORT
+            if block.link_density and not in_article:
+                return Label.BAD
+            return Label.NEAR_GOOD if in_article or block.scope.title else Label.SHORT
         words = block.text.lower().split()
         density = sum(word.strip(punctuation) in self.stop_words for word in words) / len(words)
         if density >= self.high_stop_density and len(block.text) >= self.long_length:
             return Label.GOOD
         if density >= self.low_stop_density and (in_article or "©" not in block.text):
-            return Label.NEAR_GOOD
-        return Label.SHORT if in_article else Label.BAD
+            return Label.GOOD if in_article else Label.NEAR_GOOD
+        return Label.NEAR_GOOD if in_article else Label.BAD
 
 
 def inherit(labels: Sequence[Label], edge: Label) -> list[bool]:
@@ -120,19 +125,31 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 
 def _kept_texts(blocks: Sequence[Block], rules: BlockRules) -> list[str]:
-    """Both passes, over each run of blocks inside or outside the article."""
-    inside, is_certain = _locate_article(blocks, rules)
+    """Both passes over the page. A lesser ``<article>``, such as a teaser, needs good prose of its own."""
+    inside = _locate_article(blocks, rules)
+    labels = _first_pass(blocks, inside, rules)
+
+    def other_article(place: int) -> Element | None:
+        article = blocks[place].scope.article
+        return article if article and article.tag == "article" and not inside[place] else None
+
+    # An advert between two paragraphs of the article says nothing about them.
+    places = [place for place, block in enumerate(blocks) if not (inside[place] and block.scope.furniture)]
     kept = []
-    for in_article, run in groupby(zip(inside, blocks, strict=True), key=lambda pair: pair[0]):
-        judged = [(block, rules.classify(block, in_article)) for _, block in run]
-        if in_article:
-            # An advert between two paragraphs says nothing about them.
-            judged = [(block, label) for block, label in judged if label is not Label.BAD]
-        elif is_certain:
-            continue
-        verdicts = inherit([label for _, label in judged], Label.GOOD if in_article else Label.BAD)
-        kept += [block.text for (block, _), is_kept in zip(judged, verdicts, strict=True) if is_kept]
-    return kept
+    for run in (list(group) for _, group in groupby(places, other_article)):
+        kept += compress(run, inherit([labels[place] for place in run], Label.BAD))
+    return [blocks[place].text for place in kept]
+
+
+def _first_pass(blocks: Sequence[Block], inside: Sequence[bool], rules: BlockRules) -> list[Label]:
+    """Label each block. An article that is mostly no known prose, as in verse or another language, leaves no doubt."""
+    labels = list(map(rules.classify, blocks, inside))
+    lengths = Counter()
+    for block, label in compress(zip(blocks, labels, strict=True), inside):
+        lengths[label] += 0 if block.scope.title else len(block.text)
+    if lengths[Label.GOOD] >= lengths[Label.NEAR_GOOD]:
+        return labels
+    return [Label.GOOD if own and label is not Label.BAD else label for own, label in zip(inside, labels, strict=True)]
 
 
 def _wrapped_article(blocks: Sequence[Block]) -> list[Block]:
@@ -143,36 +160,41 @@ def _wrapped_article(blocks: Sequence[Block]) -> list[Block]:
     return [replace(block, scope=replace(block.scope, furniture=block.scope.furniture - marks)) for block in own]
 
 
-def _locate_article(blocks: Sequence[Block], rules: BlockRules) -> tuple[list[bool], bool]:
-    """Which blocks lie in the article, and whether that is certain enough to drop all others unread.
+def _locate_article(blocks: Sequence[Block], rules: BlockRules) -> list[bool]:
+    """Which blocks seem to lie in the article.
 
     Of several marked articles, those with at least half the text of the longest count, and a title just
-    before one belongs to it. The marks are believed if one has a title or a quarter of the prose.
+    before one belongs to it. Marks with under a quarter of the prose count only if they have a title, and
+    the body is then sought among the unmarked blocks.
     """
+
+    def is_prose(block: Block) -> bool:
+        return not block.scope.title and rules.classify(block) in (Label.GOOD, Label.NEAR_GOOD)
+
+    def is_plain(block: Block) -> bool:
+        return not block.link_density and "©" not in block.text
+
     text = {place: block for place, block in enumerate(blocks) if not block.scope.furniture}
     titles = [place for place, block in text.items() if block.scope.title and not block.link_density]
-    lengths, prose = Counter(), {}
+    # A page without prose that the rules recognise, as in another language, goes by its plain text.
+    has_weight = is_prose if any(map(is_prose, text.values())) else is_plain
+    lengths, weights = Counter(), {}
     for place, block in text.items():
         if block.scope.article:
             lengths[block.scope.article] += len(block.text) * (1 - block.link_density)
-        elif rules.classify(block) in (Label.GOOD, Label.NEAR_GOOD):
-            prose[place] = len(block.text)
+        elif has_weight(block):
+            weights[place] = len(block.text)
     longest = max(lengths.values(), default=0)
-    inside = [0 < longest <= 2 * lengths[block.scope.article] for block in blocks]
-    own_titles = [place for place in titles if any(inside[place : place + 2])]
-    if longest and (own_titles or 3 * longest >= sum(prose.values())):
-        for place in own_titles:
-            inside[place] = True
-        return inside, True
-
-    # A page without prose that the rules recognise, as in another language, goes by its plain text.
-    plain = (place for place, block in text.items() if not block.link_density and "©" not in block.text)
-    weights = prose or {place: len(blocks[place].text) for place in plain}
-    element = _main_element(blocks, weights, titles) if weights else None
-    if element is None or element.parent is None:
-        return [False] * len(blocks), False
-    held = sum(weight for place, weight in weights.items() if place in element)
-    return [place in element for place in range(len(blocks))], 3 * held >= sum(weights.values())
+    marked = [0 < longest <= 2 * lengths[block.scope.article] for block in blocks]
+    own_titles = [place for place in titles if any(marked[place : place + 2])]
+    for place in own_titles:
+        marked[place] = True
+    if 3 * longest >= sum(weights.values()):
+        return marked
+
+    element = _main_element(blocks, weights, [] if own_titles else titles)
+    body = element if element.parent else ()
+    return [place in body or (is_marked and bool(own_titles)) for place, is_marked in enumerate(marked)]
 
 
 def _main_element(blocks: Sequence[Block], weights: dict[int, int], titles: Sequence[int]) -> Element:

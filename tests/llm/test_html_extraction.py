@@ -26,16 +26,51 @@ LINKS = '<ul><li><a href="/">Home</a><li><a href="/news">News</a></ul>'
         f"<div>{LINKS}</div><div class=x1>{BODY}</div><div>Imprint</div><div>&copy; {OTHER[:100]}</div>",
         f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>Contact us</table>",
         f"<form>{LINKS}<article class='post tag-social'>{BODY}</article><label>{OTHER}</label></form>",
-        f"<div>{OTHER}</div><div>{BODY}</div><div><h3>Readers say</h3><div><a href=u>ann</a><p>{OTHER}</div></div>",
         f"<main>{BODY.replace('<p>', '</section><section><p>')}</section></main><div>Imprint</div>",
-        f"{BODY.replace('</h1>', '</h1><div class=post-body>')}</div><div>{OTHER}</div>",
     ],
-    ids="semantic comments notice classes teaser unseen advert unnamed table form readers sections title".split(),
+    ids="semantic comments notice classes teaser unseen advert unnamed table form sections".split(),
 )
 def test_the_article_is_found_in_many_layouts(html):
     assert main_text(html) == ARTICLE
 
 
+def test_good_prose_outside_the_article_is_kept():
+    html = f"<div>{OTHER}</div><div>{BODY}</div><div><h3>Readers say</h3><div><a href=u>ann</a><p>{OTHER}</div></div>"
+    assert main_text(html) == f"{OTHER}\n\n{ARTICLE}\n\n{OTHER}"
+    html = f"{BODY.replace('</h1>', '</h1><div class=post-body>')}</div><div>{OTHER}</div>"
+    assert main_text(html) == f"{ARTICLE}\n\n{OTHER}"
+
+
+@pytest.mark.parametrize(
+    "texts",
+    [[FIRST, "Yes.", SECOND, "The end."], [FIRST[:150].strip()] * 2, ["これは試験のために作られた文です。" * 10] * 2],
+    ids=["long", "medium", "japanese"],
+)
+def test_a_marked_title_does_not_stand_for_the_whole_article(texts):
+    html = f"<h1 class=post-title>Title</h1><div class=content><p>{'<p>'.join(texts)}</div><div>Imprint</div>"
+    assert main_text(html) == "\n\n".join(["Title", *texts])
+
+
+@pytest.mark.parametrize("mark", ["", "class=post-header"])
+def test_the_body_is_kept_when_title_and_lead_have_their_own_wrapper(mark):
+    closing = OTHER[:150].strip()
+    html = f"<div {mark}><h1>Title</h1><p>{FIRST}</div><div><p>Yes.<p>{SECOND}<p>{closing}</div>{LINKS}"
+    assert main_text(html) == "\n\n".join(["Title", FIRST, "Yes.", SECOND, closing])
+
+
+def test_stop_words_length_and_neighbours_decide_inside_the_article_too():
+    keywords = " ".join(["cheap", "flights", "hotels"] * 20)
+    html = f"<article>{BODY}{LINKS}<p>More</p>{LINKS}<p>{keywords}</p>{LINKS}<p>{OTHER}</p>{LINKS}</article>"
+    assert main_text(html) == f"{ARTICLE}\n\n{OTHER}"
+
+
+def test_adverts_and_links_take_neither_title_nor_lines_nor_verse_with_them():
+    advert = "<div class=ad>Buy now</div>"
+    body = BODY.replace("</h1>", f"</h1>{LINKS}").replace("<p>Yes.</p>", f"{advert}<p>Yes.</p>{advert}")
+    assert main_text(f"{LINKS}<article>{body}</article>") == ARTICLE
+    assert main_text(f"<article>{LINKS}<p>Red sky<p>Grey sea{LINKS}</article>") == "Red sky\n\nGrey sea"
+
+
 def test_a_wrapper_named_after_the_sidebar_does_not_hide_the_article():
     inner = f"<article>{BODY}<div class=comments><p>{OTHER}</div></article><div class=sidebar><p>{OTHER}</div>"
     assert main_text(f"{LINKS}<div class=content-sidebar-wrap>{inner}</div>") == ARTICLE
