@@ -54,10 +54,13 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
         rows = look_up(sketches, classes, ["digest"], "n").drop("digest", "n")
         rows = store(rows.withColumn("node", F.when(linkable, F.col("node"))))
 
-        members = store(_canopies(rows.where(F.col("node") == F.col("doc_id")), store))
+        # Repeats of a row are compared once, and all get their component through their node.
+        leaders = store(rows.where(F.col("node") == F.col("doc_id")).select("node", "buckets").distinct())
+        members = store(_canopies(leaders, store))
         involved = join_side(members.select(F.col("node").alias("doc_id")).distinct(), "candidates")
         sets = texts.join(involved, "doc_id", "left_semi").select("doc_id", "text")
-        sets = store(sets.mapInArrow(partial(_sign, similarity), "node long, shingles binary, signature binary"))
+        sets = sets.mapInArrow(partial(_sign, similarity), "node long, shingles binary, signature binary")
+        sets = store(sets.distinct().withColumn("version", F.xxhash64("shingles")))
 
         grouped = rows.drop("buckets")
         for components in _link(members, sets, similarity, block_size, store):
@@ -98,7 +101,8 @@ def _link(
 ) -> list[DataFrame]:
     """For each pass over the canopies, the ``component`` of every ``node`` that it joined to a lesser one.
 
-    The nodes of the second pass are the components of the first.
+    The nodes of the second pass are the components of the first. Where different texts share an id, a node
+    has several sets, which ``version`` tells apart.
     """
 
     def compare(tile: pa.Table) -> pa.Table:
@@ -112,18 +116,20 @@ def _link(
     def blocks(nodes: Column, shingles: Column) -> Column:
         return F.ceil(F.greatest(nodes / block_size, shingles / _SHINGLES_PER_BLOCK))
 
-    spread = F.xxhash64("pivot", "node")
-    measured = members.join(sets.select("node", (F.octet_length("shingles") / 8).alias("length")), "node")
+    set_key = ["node", "version"]
+    spread = F.xxhash64("pivot", *set_key)
+    measured = members.join(sets.select(*set_key, (F.octet_length("shingles") / 8).alias("length")), "node")
     length = F.sum("length").alias("length")
     totals = F.count("*").alias("n"), length
     sizes = measured.groupBy("pivot").agg(*totals).select("pivot", blocks(F.col("n"), F.col("length")).alias("blocks"))
     measured = store(look_up(measured, sizes, ["pivot"], "blocks"))
 
     own_tile = {name: F.pmod(spread, "blocks") for name in ("row", "column", "block")} | {"label": F.col("node")}
-    components = connected_components(links(measured.join(sets, "node").withColumns(own_tile)))
+    components = connected_components(links(measured.join(sets, set_key).withColumns(own_tile)))
 
     divided = measured.where(F.col("blocks") > 1).join(components, "node", "left")
-    divided = store(divided.select("pivot", "node", "bands", "length", F.coalesce("component", "node").alias("label")))
+    label = F.coalesce("component", "node").alias("label")
+    divided = store(divided.select("pivot", *set_key, "bands", "length", label))
     canopies = divided.groupBy("pivot", "label").agg(*totals).groupBy("pivot")
     canopies = canopies.agg(F.max(F.struct("n", "label", "length")).alias("main"), F.sum("n").alias("n"), length)
     layouts = canopies.select(
@@ -134,7 +140,7 @@ def _link(
         blocks(F.col("n") - F.col("main.n"), F.col("length") - F.col("main.length")).alias("loose_blocks"),
     )
     second_pass = look_up(divided, layouts, ["pivot"], "n").where(F.col("loose_blocks") > 0)
-    missed = links(_across_blocks(second_pass.join(sets, "node"), spread))
+    missed = links(_across_blocks(second_pass.join(sets, set_key), spread))
     return [components] if missed.isEmpty() else [components, connected_components(missed)]
 
 

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from buzztape.llm import minhash
+from buzztape.llm import minhash, near_duplicates
 from buzztape.llm.minhash import Similarity
 from buzztape.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from tests.llm.samples import documents, prose, reworded, spaced_words, with_clashes
@@ -67,5 +67,21 @@ def test_one_of_each_group_stays_whatever_the_ids(spark):
     assert sorted(map(tuple, kept), key=str) == sorted(((*row, "mine") for row in [rows[0], *rows[3:]]), key=str)
 
 
+@pytest.mark.parametrize("changes", [0, 1], ids=["repeats", "versions"])
+def test_rows_that_share_an_id_do_not_swell_a_tile(spark, monkeypatch, changes):
+    compare_tile = near_duplicates._compare_tile
+
+    def bounded(tile, similarity):
+        if len(tile) > (40 if changes else 2):
+            raise ValueError(f"a tile of {len(tile)} rows")
+        return compare_tile(tile, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_compare_tile", bounded)
+    text = prose(1, 300)
+    rows = [(1, text), *((2, reworded(text, seed * changes, 1)) for seed in range(200)), *[(3, prose(2, 50))] * 200]
+    found = find_near_duplicates(documents(spark, rows), block_size=8).groupBy("doc_id", "component_id", "kept").count()
+    assert sorted(found.collect()) == [(1, 1, True, 1), (2, 1, False, 200), (3, 3, True, 200)]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert find_near_duplicates(documents(spark, [])).collect() == []
