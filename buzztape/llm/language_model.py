@@ -125,12 +125,12 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, order: int = 3, discount: float = 1.0, folder: str | None = None, tokens_per_shard: int = 2**20
+    docs: DataFrame, order: int = 3, discount: float = 0.75, folder: str | None = None, tokens_per_shard: int = 2**20
 ) -> LanguageModel:
     """Count every n-gram of every whole ``text`` and store the tries in a new ``folder``, by default a shared one.
 
-    With a ``discount`` of 1 an n-gram seen once has no probability of its own and takes no room. That
-    also keeps a training document from scoring well merely because the model has seen it.
+    Any ``discount`` below 1 stores every n-gram, so a training document scores better than a like one that
+    the model has not seen. With exactly 1 an n-gram seen once has no probability of its own and is left out.
 
     A null text is an empty one: it has only the end mark. Repeated rows count as often as they stand.
     Without rows every token gets the probability 1. Other columns are ignored.

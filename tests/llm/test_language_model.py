@@ -119,6 +119,13 @@ def test_scores_equal_those_of_a_plain_model(spark, order, discount, tokens_per_
     assert held_out.score > 0.6 * held_out.base_score
 
 
+def test_by_default_a_phrase_seen_once_scores_above_one_never_seen(spark):
+    model = train_language_model(documents(spark, enumerate(["a b c", "d b e", "f g h"])))
+    scores = score_texts(documents(spark, enumerate(["a b c", "a b e", "a g e"])), model)
+    seen, new_trigram, new_bigrams = (row.score for row in sorted(scores.collect()))
+    assert seen > new_trigram > new_bigrams
+
+
 def test_empty_tables(spark):
     model = train_language_model(documents(spark, []))
     assert score_texts(documents(spark, []), model).collect() == []
