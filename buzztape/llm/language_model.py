@@ -10,14 +10,18 @@ The trie stores for each n-gram its gain: how much its context adds to the log p
 shorter context gives. A missing n-gram gains the log of its context's backoff. So the walk through the
 words from one place on yields a term of each order, and the walks from all places add up to the text's
 log probability. Each walk is sent to the one shard that can answer it; no task holds the whole model.
+
+Training sends the walks through its texts to the same shards, where their prefixes are the n-grams of
+every order, each beside its context. To smooth them a shard lacks only the probabilities of their
+suffixes, and asks the other shards for those. So the n-grams themselves are shuffled just once.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from io import BytesIO
-from itertools import pairwise
+from itertools import islice, pairwise, product
 from typing import Self
 
 import numpy as np
@@ -25,17 +29,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzztape.llm import packets
 from buzztape.llm.frames import share, working_tables
+from buzztape.llm.ngram_counts import Counts, load_arrays, save_arrays
 from buzztape.llm.ngram_trie import Trie
 from buzztape.llm.tokens import NON_SPACE, Sequences, distinct, hash_rows, hash_words, pieces, run_bounds, slices
-from buzztape.operators.skew import look_up
 from buzztape.session import temporary_setting
 from buzztape.sources import folders
-from buzztape.sources.scratch import Store, materialize, scratch_folder
+from buzztape.sources.scratch import Store, materialize, scratch_folder, temporary_folder
 
 # Log probabilities to base 10 are stored as whole multiples of this.
 QUANTUM = 1 / 256
@@ -49,6 +53,9 @@ _GUIDE_FILE = "model.npz"
 _RETRY_IF_OUTPUT_DIFFERS = "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch"
 _TEXT_PER_BATCH = 2**21
 _PACKETS_PER_STEP = 2**21
+_SHARDS_PER_TASK = 8
+# Shards are smoothed and texts are scored in so many portions. Only one has its requests on disk at a time.
+_PORTIONS = 3
 
 
 @dataclass(frozen=True)
@@ -124,6 +131,48 @@ class LanguageModel:
         return cls(folder, tokens, kinds, Codebook(hashes, ids), Sharding(shards, crown))
 
 
+@dataclass(frozen=True)
+class _Training:
+    """The folder of the shards' counts, and the bounded facts about the whole corpus that smoothing them takes.
+
+    ``crown`` has for each length a column per n-gram, with its words and then its count. ``successors`` says
+    how many different words follow each of those, in all shards together.
+    """
+
+    folder: str
+    denominator: int
+    discount: float
+    sharding: Sharding
+    crown: Sequence[np.ndarray]
+    successors: Sequence[np.ndarray] = ()
+
+    def file(self, shard: int, content: str) -> str:
+        """Where a shard keeps one of its intermediate results."""
+        return f"{self.folder}/{shard:08d}.{content}"
+
+    def tree(self, shard: int, length: int) -> Counts:
+        """A shard's n-grams up to this length."""
+        return Counts.load(self.file(shard, "counts"), length)
+
+    def homes(self, grams: np.ndarray, asker: int) -> np.ndarray:
+        """The shard to ask about each n-gram."""
+        return self.sharding.route(_padded(grams, len(self.crown)), anywhere=asker)
+
+    def backoffs(self, tree: Counts, length: int) -> np.ndarray:
+        """The share that each n-gram, as a context, leaves to shorter contexts."""
+        totals = tree.counts[length - 1]
+        successors = np.bincount(tree.contexts(length + 1), minlength=len(totals))
+        successors[tree.find(self.crown[length - 1][:-1])] = self.successors[length - 1]
+        spent = np.where(successors > 0, totals - self.discount * successors, 0)
+        return 1 - spent / totals
+
+    def probabilities(self, tree: Counts, shard: int, length: int) -> np.ndarray:
+        """The probability of the last word of each of a shard's n-grams of a length that has been smoothed."""
+        if length == 1:
+            return (tree.counts[0] + 1) / self.denominator
+        return load_arrays(self.file(shard, f"probabilities-{length}"))[0]
+
+
 def train_language_model(
     docs: DataFrame, order: int = 3, discount: float = 0.75, folder: str | None = None, tokens_per_shard: int = 2**20
 ) -> LanguageModel:
@@ -140,25 +189,22 @@ def train_language_model(
     spark, texts = docs.sparkSession, docs.select("text")
     folder = folder or scratch_folder(spark, "language-model")
     folders.create(spark, folder)
-    with working_tables(spark, "n-grams") as store:
-        words = store(texts.mapInArrow(_count_words, "w1 long, n long").groupBy("w1").agg(F.sum("n").alias("n")))
+    with working_tables(spark, "n-grams") as store, temporary_folder(spark, "n-gram-counts") as counts_folder:
+        words = store(_count_rows(texts, 1, _words))
         tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
         shards = max(math.ceil(tokens / tokens_per_shard), 1)
         codebook, words = _shorten_ids(words, tokens)
         shared_codebook = share(spark, codebook)
 
-        probability = (F.col("n") + 1) / (tokens + kinds + 1)
-        levels, contexts = [words.withColumns({"p": probability, "gain": _quantise(probability)})], []
-        for length in range(2, order + 1):
-            counts = store(_count_ngrams(texts, length, shared_codebook, shards, discount))
-            contexts.append(store(_backoffs(counts, levels[-1], discount)))
-            levels.append(_interpolate(counts, contexts[-1], levels[-1], discount, store, length < order))
+        crown = _find_crown(texts, words, shared_codebook, order, max(tokens_per_shard / 8, tokens / _MAX_CROWN))
+        sharding = Sharding(shards, [hash_rows(grams[:-1]) for grams in crown])
+        training = _Training(folders.qualified(spark, counts_folder), tokens + kinds + 1, discount, sharding, crown)
+        shared = share(spark, replace(training, successors=_count_ngrams(texts, shared_codebook, training, store)))
+        for length, portion in product(range(2, order + 1), range(min(shards, _PORTIONS))):
+            store(_interpolate(_shard_rows(spark, range(portion, shards, _PORTIONS)), shared, length))
 
-        hot = F.col("n") > max(tokens_per_shard / 8, tokens / _MAX_CROWN)
-        crown = [level.where(hot).select(_gram(length)).toArrow() for length, level in enumerate(levels, 1)]
-        sharding = Sharding(shards, [hash_rows([column.to_numpy() for column in grams.columns]) for grams in crown])
         model = LanguageModel(folders.qualified(spark, folder), tokens, kinds, codebook, sharding)
-        _write_tries(levels, contexts, model)
+        store(_write_tries(_shard_rows(spark, range(shards)), shared, model.folder))
     model.save()
     return model
 
@@ -177,15 +223,20 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     id_type = texts.schema[0].dataType.simpleString()
     shared = share(spark, model)
     envelope = f"batch long, doc_ids array<{id_type}>"
-    # If a retried task meets its rows in another order, it batches them anew, and Spark must then redo what follows.
-    with working_tables(spark, "scoring"), temporary_setting(spark, _RETRY_IF_OUTPUT_DIFFERS, "true"):
-        asked = texts.mapInArrow(partial(_ask, shared), f"{envelope}, shard long, packet binary")
+    schema = f"doc_id {id_type}, n_tokens long, n_known long, base_score double, score double"
+
+    def score(portion: int) -> DataFrame:
+        due = texts.where(F.pmod(F.xxhash64("text"), F.lit(_PORTIONS)) == portion)
+        asked = due.mapInArrow(partial(_ask, shared), f"{envelope}, shard long, packet binary")
         # Any task can open any trie, so Spark is free to split the requests for a busy shard.
         asked = asked.hint("rebalance", "shard").sortWithinPartitions("shard")
         answers = asked.mapInArrow(partial(_answer, shared), f"{envelope}, packet binary, base_scores array<double>")
-        schema = f"doc_id {id_type}, n_tokens long, n_known long, base_score double, score double"
         return materialize(answers.groupBy("batch").applyInArrow(_add_up, schema), "scores")
 
+    # If a retried task meets its rows in another order, it batches them anew, and Spark must then redo what follows.
+    with working_tables(spark, "scoring"), temporary_setting(spark, _RETRY_IF_OUTPUT_DIFFERS, "true"):
+        return reduce(DataFrame.union, map(score, range(_PORTIONS)))
+
 
 def _file_of(folder: str, shard: int) -> str:
     return f"{folder}/{shard:08d}.trie"
@@ -195,24 +246,44 @@ def _gram(length: int) -> list[str]:
     return [f"w{place}" for place in range(1, length + 1)]
 
 
-def _quantise(ratio: Column) -> Column:
-    return F.rint(F.log10(ratio) / QUANTUM).cast("long")
+def _quantise(ratios: np.ndarray) -> np.ndarray:
+    return np.rint(np.log10(ratios) / QUANTUM).astype(np.int64)
+
+
+def _padded(grams: np.ndarray, length: int) -> np.ndarray:
+    return np.pad(grams, [(0, length - len(grams)), (0, 0)])
+
+
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    by_hash = Codebook(np.empty(0, np.int64), np.empty(0, np.int64))
+    return ([by_hash.tokens(batch["text"]).values] for batch in batches)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tally(grams: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """N-grams with their repeats merged: their words, and then their counts. One may still be listed twice."""
+    hashes, low_bits = hash_rows(grams).view(np.int64), 2 ** len(grams[0]).bit_length() - 1
+    # Sorting hashes that carry their place in their low bits is several times faster than an indirect sort.
+    order = np.sort(hashes & ~low_bits | np.arange(len(hashes))) & low_bits
+    bounds = run_bounds(hashes[order])
+    firsts = order[bounds[:-1]]
+    return [*(words[firsts] for words in grams), np.diff(bounds)]
+
+
+def _count_rows(texts: DataFrame, length: int, grams_of: Callable[..., Iterator[list[np.ndarray]]]) -> DataFrame:
+    """A row with the count ``n`` of each n-gram that ``grams_of`` picks from batches of texts."""
+    gram = _gram(length)
+
     def total(tables: list[pa.Table]) -> pa.Table:
-        summed = pa.concat_tables(tables).group_by("w1", use_threads=False).aggregate([("n", "sum")])
+        summed = pa.concat_tables(tables).group_by(gram, use_threads=False).aggregate([("n", "sum")])
         return summed.rename_columns({"n_sum": "n"})
 
-    by_hash, held = Codebook(np.empty(0, np.int64), np.empty(0, np.int64)), []
-    for batch in pieces(batches, _TEXT_PER_BATCH):
-        words, counts = np.unique(by_hash.tokens(batch["text"]).values, return_counts=True)
-        held.append(pa.table({"w1": words, "n": counts}))
-        if len(held) == 16:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tallies = (pa.table(_tally(grams), [*gram, "n"]) for grams in grams_of(pieces(batches, _TEXT_PER_BATCH)))
+        while held := list(islice(tallies, 16)):
             yield from total(held).to_batches()
-            held = []
-    if held:
-        yield from total(held).to_batches()
+
+    schema = ", ".join(f"{name} long" for name in [*gram, "n"])
+    return texts.mapInArrow(count, schema).groupBy(gram).agg(F.sum("n").alias("n"))
 
 
 def _shorten_ids(words: DataFrame, tokens: int) -> tuple[Codebook, DataFrame]:
@@ -225,86 +296,128 @@ def _shorten_ids(words: DataFrame, tokens: int) -> tuple[Codebook, DataFrame]:
     return codebook, renamed.select(F.coalesce("id", "w1").alias("w1"), "n")
 
 
-def _count_ngrams(
-    texts: DataFrame, length: int, shared: Callable[[], Codebook], shards: int, discount: float
-) -> DataFrame:
-    """The n-grams of one length whose count ``n`` exceeds the discount. Batches count before they send."""
+def _find_crown(
+    texts: DataFrame, words: DataFrame, shared: Callable[[], Codebook], order: int, hot_above: float
+) -> list[np.ndarray]:
+    """The hot n-grams of each length with their counts. The longest have no successors to split, so none is listed."""
 
-    def tally(columns: Sequence[np.ndarray], counts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-        hashes = hash_rows(columns)
-        order = np.argsort(hashes)
-        starts = run_bounds(hashes[order])[:-1]
-        firsts = order[starts]
-        return [column[firsts] for column in columns], np.add.reduceat(counts[order], starts), hashes[firsts]
+    def hot(counted: DataFrame) -> np.ndarray:
+        return np.stack([column.to_numpy() for column in counted.where(F.col("n") > hot_above).toArrow().columns])
+
+    def candidates(shorter: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+        """An n-gram can be hot only if its prefix and its suffix are."""
+        codebook, known = shared(), pa.array(hash_rows(shorter))
+        for batch in batches:
+            paths = codebook.tokens(batch["text"]).ahead(len(shorter) + 1)
+            inside = pc.is_in(hash_rows(paths[:-1]), known).to_numpy(zero_copy_only=False)
+            starts = np.flatnonzero(inside & np.roll(inside, -1) & (paths[-1] != 0))
+            yield [column[starts] for column in paths]
+
+    crown = [np.empty((length + 1, 0), np.int64) for length in range(1, order + 1)]
+    for length in range(1, order):
+        counted = words if length == 1 else _count_rows(texts, length, partial(candidates, crown[length - 2][:-1]))
+        crown[length - 1] = hot(counted)
+        if not crown[length - 1].size:
+            break
+    return crown
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codebook = shared()
-        for batch in pieces(batches, _TEXT_PER_BATCH):
-            tokens = codebook.tokens(batch["text"])
-            starts = np.flatnonzero(tokens.room() >= length)
-            columns = [tokens.values[starts + step] for step in range(length)]
-            grams, counts, hashes = tally(columns, np.ones(len(starts), np.int64))
-            yield pa.record_batch(packets.deal([*grams, counts], (hashes % np.uint64(shards)).view(np.int64)))
-
-    def gather(shard: pa.Table) -> pa.Table:
-        received = shard["packet"]
-        parts = [packets.unpack(received[rows], length + 1)[0] for rows in slices(received, _PACKETS_PER_STEP)]
-        *columns, counts = np.concatenate(parts, axis=1)
-        grams, counts, _ = tally(columns, counts)
-        return pa.table([*grams, counts], [*_gram(length), "n"]).filter(counts > discount)
-
-    schema = ", ".join(f"{name} long" for name in [*_gram(length), "n"])
-    return texts.mapInArrow(send, "shard long, packet binary").groupBy("shard").applyInArrow(gather, schema)
-
-
-def _backoffs(counts: DataFrame, shorter: DataFrame, discount: float) -> DataFrame:
-    """Each context of a stored n-gram, with its ``total`` count and the share that it leaves to shorter contexts."""
-    context = counts.columns[:-2]
-    spent = counts.groupBy(context).agg(F.sum(F.col("n") - discount).alias("spent"), F.count("*").alias("successors"))
-    backoff = (1 - F.col("spent") / F.col("n")).alias("backoff")
-    return spent.join(shorter, context).select(*context, "successors", F.col("n").alias("total"), backoff)
-
-
-def _interpolate(
-    counts: DataFrame, contexts: DataFrame, shorter: DataFrame, discount: float, store: Store, keep_probability: bool
-) -> DataFrame:
-    """The n-grams with their smoothed probability ``p`` and quantised ``gain``."""
-    gram = counts.columns[:-1]
-    suffixes = shorter.select(*gram[:-1], "n", "p").toDF(*gram[1:], "suffix_n", "suffix_p")
-    joined = look_up(look_up(counts, contexts, gram[:-1], "successors"), suffixes, gram[1:], "suffix_n")
-    probability = (F.col("n") - discount) / F.col("total") + F.col("backoff") * F.col("suffix_p")
-    gain = _quantise(probability / F.col("suffix_p"))
-    smoothed = joined.select(*gram, "n", probability.alias("p"), gain.alias("gain"))
-    return store(smoothed if keep_probability else smoothed.drop("p"))
-
-
-def _write_tries(levels: Sequence[DataFrame], contexts: Sequence[DataFrame], model: LanguageModel) -> None:
-    spark, gram, sharding, folder = levels[0].sparkSession, _gram(model.order), model.sharding, model.folder
-    backoffs = [context.withColumn("backoff", _quantise(F.col("backoff"))) for context in contexts]
-    columns = [*gram, "n", "gain", "backoff"]
-    padded = [
-        rows.select([(F.col(name) if name in rows.columns else F.lit(0)).cast("long").alias(name) for name in columns])
-        for rows in [*levels, *backoffs]
-    ]
+
+def _count_ngrams(
+    texts: DataFrame, shared_codebook: Callable[[], Codebook], training: _Training, store: Store
+) -> list[np.ndarray]:
+    """Write each shard's counts, and return the crown's ``successors``. Batches count before they send."""
+    sharding, crown, order = training.sharding, training.crown, len(training.crown)
+    bounds = np.cumsum([0, *(grams.shape[1] for grams in crown)])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            *words, counts, gains, backoffs = (column.to_numpy() for column in batch.columns)
-            records = [*words, counts, _zigzag(gains), _zigzag(backoffs)]
-            yield pa.record_batch(packets.deal(records, sharding.route(words, anywhere=sharding.shards)))
-
-    def build(key: tuple, shard: pa.Table) -> pa.Table:
-        records, _ = packets.unpack(shard["packet"], len(columns))
-        trie = Trie.of(records[:-3], records[-3], _unzigzag(records[-2]), _unzigzag(records[-1]))
-        return pa.table({"bytes": [trie.save(_file_of(folder, key[0].as_py()))]})
-
-    sent = reduce(DataFrame.union, padded).mapInArrow(send, "shard long, packet binary")
-    # An empty packet for the crown sees to it that every shard is written.
-    sent = sent.union(spark.range(1).select(F.lit(sharding.shards), F.lit(b"")))
-    everywhere = F.sequence(F.lit(0), F.col("shard") - 1)
-    targets = F.when(F.col("shard") == sharding.shards, everywhere).otherwise(F.array("shard"))
-    by_shard = sent.select(F.explode(targets).alias("shard"), "packet").groupBy("shard")
-    by_shard.applyInArrow(build, "bytes long").write.format("noop").mode("append").save()
+        codebook = shared_codebook()
+        for batch in pieces(batches, _TEXT_PER_BATCH):
+            walks = _tally(codebook.tokens(batch["text"]).ahead(order))
+            yield pa.record_batch(packets.deal(walks, sharding.route(walks[:-1], anywhere=sharding.shards)))
+
+    def gather(key: tuple, received: pa.Table) -> pa.Table:
+        shard, payloads = key[0].as_py(), received["packet"]
+        parts = [packets.unpack(payloads[rows], order + 1)[0] for rows in slices(payloads, _PACKETS_PER_STEP)]
+        walks = np.concatenate([*parts, *(_padded(grams[:-1], order + 1) for grams in crown)], axis=1)
+        tree, successors = Counts.of(walks[:-1], walks[-1]), np.zeros(bounds[-1], np.int64)
+        nodes = [tree.find(grams[:-1]) for grams in crown]
+        for length in range(1, order):
+            tree.counts[length - 1][nodes[length - 1]] = crown[length - 1][-1]
+            # A successor in the crown is in every shard, so only the first shard counts it.
+            contexts = np.delete(tree.contexts(length + 1), nodes[length] if shard else [])
+            found = np.bincount(contexts, minlength=len(tree.counts[length - 1]))
+            successors[bounds[length - 1] : bounds[length]] = found[nodes[length - 1]]
+        tree.save(training.file(shard, "counts"))
+        return pa.table({"place": np.flatnonzero(successors), "n": successors[successors > 0]})
+
+    # Walks that never leave the crown were counted with it. An empty packet sees to it that every shard is written.
+    sent = texts.mapInArrow(send, "shard long, packet binary").where(F.col("shard") < sharding.shards)
+    sent = sent.union(texts.sparkSession.range(sharding.shards).select("id", F.lit(b"")))
+    by_shard = sent.groupBy("shard").applyInArrow(gather, "place long, n long")
+    summed = store(by_shard.groupBy("place").agg(F.sum("n").alias("n"))).toArrow()
+    totals = np.zeros(bounds[-1], np.int64)
+    totals[summed["place"].to_numpy()] = summed["n"].to_numpy()
+    return np.split(totals, bounds[1:-1])
+
+
+def _shard_rows(spark: SparkSession, shards: range) -> DataFrame:
+    tasks = min(len(shards), max(spark.sparkContext.defaultParallelism, len(shards) // _SHARDS_PER_TASK))
+    return spark.range(shards.start, shards.stop, shards.step, tasks)
+
+
+def _interpolate(shards: DataFrame, shared: Callable[[], _Training], length: int) -> DataFrame:
+    """The job that writes the gains of these shards' n-grams of one length, and the probabilities that others need."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        training = shared()
+        for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
+            suffixes, _ = training.tree(shard, length).suffixes(length)
+            dealt = packets.deal(suffixes, training.homes(suffixes, shard))
+            yield pa.record_batch({"asker": np.full(len(dealt["shard"]), shard)} | dealt)
+            # An empty question to itself sees to it that every shard is smoothed.
+            yield pa.record_batch({"asker": [shard], "shard": [shard], "packet": [b""]})
+
+    def answer(key: tuple, requests: pa.Table) -> pa.Table:
+        training, shard = shared(), key[0].as_py()
+        tree = training.tree(shard, length - 1)
+        suffixes, bounds = packets.unpack(requests["packet"], length - 1)
+        probabilities = training.probabilities(tree, shard, length - 1)[tree.find(suffixes)]
+        return requests.drop_columns("packet").append_column("p", pa.ListArray.from_arrays(bounds, probabilities))
+
+    def smooth(key: tuple, answers: pa.Table) -> pa.Table:
+        training, shard = shared(), key[0].as_py()
+        tree = training.tree(shard, length)
+        suffixes, suffix_of = tree.suffixes(length)
+        as_asked, answered = packets.dealing_order(training.homes(suffixes, shard)), np.empty(suffixes.shape[1])
+        answered[as_asked] = answers.sort_by("shard")["p"].combine_chunks().flatten().to_numpy()
+        shorter, contexts = answered[suffix_of], tree.contexts(length)
+        own = (tree.counts[-1] - training.discount) / tree.counts[-2][contexts]
+        probabilities = own + training.backoffs(tree, length - 1)[contexts] * shorter
+        save_arrays(training.file(shard, f"gains-{length}"), [_quantise(probabilities / shorter).astype(np.int16)])
+        if length < len(training.crown):
+            save_arrays(training.file(shard, f"probabilities-{length}"), [probabilities])
+        return pa.table({"ngrams": [len(probabilities)]})
+
+    asked = shards.mapInArrow(ask, "asker long, shard long, packet binary")
+    replies = asked.groupBy("shard").applyInArrow(answer, "asker long, shard long, p array<double>")
+    return replies.groupBy("asker").applyInArrow(smooth, "ngrams long")
+
+
+def _write_tries(shards: DataFrame, shared: Callable[[], _Training], folder: str) -> DataFrame:
+    """The job that stores each shard's words, and its n-grams whose count exceeds the discount."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        training = shared()
+        longer = range(2, len(training.crown) + 1)
+        for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
+            tree = training.tree(shard, len(training.crown))
+            gains = [_quantise(training.probabilities(tree, shard, 1))]
+            gains += [load_arrays(training.file(shard, f"gains-{length}"))[0].astype(np.int64) for length in longer]
+            backoffs = [_quantise(training.backoffs(tree, length - 1)) for length in longer]
+            trie = tree.as_trie(gains, backoffs, above=training.discount)
+            yield pa.record_batch({"bytes": [trie.save(_file_of(folder, shard))]})
+
+    return shards.mapInArrow(build, "bytes long")
 
 
 def _zigzag(values: np.ndarray) -> np.ndarray:

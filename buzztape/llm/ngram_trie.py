@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 
 from buzztape.llm.succinct import EliasFano, PackedInts
-from buzztape.llm.tokens import distinct
+from buzztape.llm.tokens import distinct, ranked
 
 
 class Level(NamedTuple):
@@ -38,11 +38,11 @@ class Level(NamedTuple):
 
     def step(self, parents: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The node that each word leads to from its parent and its gain, or else -1 and the parent's backoff."""
-        contexts, context_of = distinct(parents)
+        contexts, context_of = ranked(parents)
         starts, ends = self.pointers.at(contexts), self.pointers.at(contexts + 1)
         targets = self.words.at(starts)[context_of] + words + 1
         possible = np.flatnonzero((words >= 0) & (targets <= self.words.at(ends)[context_of]))
-        sought, sought_by = distinct(targets[possible])
+        sought, sought_by = ranked(targets[possible])
         places, equal = self.words.successors(sought)
         nodes = np.full(len(parents), -1)
         nodes[possible] = np.where(equal, places - 1, -1)[sought_by]

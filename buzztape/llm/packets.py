@@ -20,9 +20,14 @@ def pack(columns: Sequence[np.ndarray], bounds: np.ndarray) -> pa.Array:
     return pa.BinaryArray.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(encoded)])
 
 
+def dealing_order(shards: np.ndarray) -> np.ndarray:
+    """The places of records as ``deal`` lines them up."""
+    return np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
+
+
 def deal(columns: Sequence[np.ndarray], shards: np.ndarray) -> dict[str, pa.Array]:
     """Each ``shard`` that records are bound for, and a ``packet`` of those records in their order."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
+    order = dealing_order(shards)
     bounds = run_bounds(shards[order])
     packets = pack([column[order] for column in columns], bounds)
     return {"shard": pa.array(shards[order[bounds[:-1]]], pa.int64()), "packet": packets}

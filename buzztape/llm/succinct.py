@@ -65,9 +65,9 @@ class EliasFano(NamedTuple):
         low_bits = max((last // max(size, 1)).bit_length() - 1, 0)
         bits = np.zeros((last >> low_bits) + size + 1, bool)
         bits[(values >> low_bits) + np.arange(size)] = True
-        high = _words(bits)
+        high, low = _words(bits), values & (2**low_bits - 1)
         ones = np.cumsum(np.bitwise_count(high), dtype=np.int64) - np.bitwise_count(high)
-        return cls(np.array([size, low_bits, last]), high, PackedInts.of(ones), PackedInts.of(values % 2**low_bits))
+        return cls(np.array([size, low_bits, last]), high, PackedInts.of(ones), PackedInts.of(low))
 
     @classmethod
     def read(cls, arrays: Iterator[np.ndarray]) -> Self:
@@ -81,7 +81,8 @@ class EliasFano(NamedTuple):
     def successors(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each target, the place of the first value that is not below it, and whether that value equals it."""
         size, low_bits, last = self.header.tolist()
-        high_parts, low_parts = np.divmod(np.minimum(targets, last), 2**low_bits)
+        bounded = np.minimum(targets, last)
+        high_parts, low_parts = bounded >> low_bits, bounded & (2**low_bits - 1)
         starts = np.where(high_parts > 0, self._select(np.maximum(high_parts - 1, 0), bit=0) - high_parts + 1, 0)
         limits = self._select(high_parts, bit=0) - high_parts
         ends = limits.copy()

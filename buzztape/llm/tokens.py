@@ -85,6 +85,22 @@ def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return found[order], places[codes]
 
 
+def ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``distinct`` for non-negative values that seldom repeat. Each carries its place in its spare bits, if it can."""
+    bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + bits > 63:
+        return distinct(values)
+    keyed = values << bits
+    keyed |= np.arange(len(values))
+    keyed.sort()
+    order = keyed & (2**bits - 1)
+    keyed >>= bits
+    begins, places = np.ones(len(values), bool), np.empty(len(values), np.int64)
+    begins[1:] = keyed[1:] != keyed[:-1]
+    places[order] = np.cumsum(begins) - 1
+    return keyed.compress(begins), places
+
+
 def slices(texts: pa.Array, max_bytes: int = 2**19) -> Iterator[slice]:
     """Cut a batch into runs of whole texts of about ``max_bytes``, which bounds the working memory."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)

@@ -38,16 +38,23 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
-    """A form of ``materialize`` whose tables last until the end of the block."""
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new scratch folder that lasts until the end of the block."""
     folder = scratch_folder(spark, purpose)
     folders.create(spark, folder)
     try:
-        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid4().hex}")
+        yield folder
     finally:
         folders.remove_own(spark, folder)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """A form of ``materialize`` whose tables last until the end of the block."""
+    with temporary_folder(spark, purpose) as folder:
+        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid4().hex}")
+
+
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

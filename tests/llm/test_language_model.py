@@ -1,6 +1,8 @@
 import math
 import random
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -12,6 +14,7 @@ from buzztape.llm.language_model import QUANTUM, LanguageModel, Sharding, score_
 from buzztape.llm.ngram_trie import Trie
 from buzztape.llm.succinct import EliasFano, PackedInts
 from buzztape.llm.tokens import hash_rows
+from buzztape.sources import folders
 from tests.llm.samples import documents, prose, spaced_words, with_clashes
 
 NUMBERS = st.integers(0, 200) | st.integers(0, 2**40)
@@ -126,6 +129,31 @@ def test_by_default_a_phrase_seen_once_scores_above_one_never_seen(spark):
     assert seen > new_trigram > new_bigrams
 
 
+def test_the_working_files_of_training_take_a_few_bytes_a_token(spark, monkeypatch):
+    sizes, remove = [], folders.remove_own
+
+    def measure_and_remove(session, folder):
+        sizes.extend(file.stat().st_size for file in Path(urlparse(folder).path).rglob("*") if file.is_file())
+        remove(session, folder)
+
+    monkeypatch.setattr(folders, "remove_own", measure_and_remove)
+    draw = random.Random(0)
+    texts = [" ".join(f"w{draw.randrange(5000)}" for _ in range(1000)) for _ in range(200)]
+    model = train_language_model(documents(spark, enumerate(texts)))
+    assert 0 < sum(sizes) < 12 * model.train_tokens
+
+
+@pytest.mark.parametrize("order", [1, 4])
+def test_scores_do_not_depend_on_the_number_of_shards(spark, order):
+    texts = ["a b a b a c " * 20, "a b a d", "e", None, phrases(0, 3)]
+    docs, plain = documents(spark, enumerate(texts)), PlainModel(texts, order, 0.75)
+    models = [train_language_model(docs, order, tokens_per_shard=size) for size in (10**6, 12)]
+    whole, split = ([row.score for row in sorted(score_texts(docs, model).collect())] for model in models)
+    assert split == whole
+    for text, score in zip(texts, split, strict=True):
+        assert score == pytest.approx(plain.score(text, order), abs=(len(spaced_words(text)) + 1) * order * QUANTUM / 2)
+
+
 def test_empty_tables(spark):
     model = train_language_model(documents(spark, []))
     assert score_texts(documents(spark, []), model).collect() == []
