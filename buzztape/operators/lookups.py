@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from buzztape.sources.scratch import Store, materialize
 
-_SIEVE_WORDS = 2**14
+_MIN_SIEVE_WORDS, _MAX_SIEVE_WORDS = 2**14, 2**19
 _store_keys = partial(materialize, purpose="keys")
 
 
@@ -36,15 +36,19 @@ def already_stored(history: DataFrame, keys: DataFrame, store: Store = _store_ke
     return among(history, store(among(history.select(keys.columns), store(keys.distinct())).distinct()))
 
 
-def may_occur(values: DataFrame) -> Callable[..., Column]:
-    """A test that all rows of ``values`` pass and few others do. It is a set of 2^20 bits, however many they are."""
+def may_occur(values: DataFrame, expected: int = 0) -> Callable[..., Column]:
+    """A test that all rows of ``values`` pass and few others do.
+
+    It is a set of 16 bits for each of the ``expected`` rows, but of 2^20 to 2^25 bits however many they are.
+    """
+    words = min(max(expected // 4, _MIN_SIEVE_WORDS), _MAX_SIEVE_WORDS)
 
     def slot_and_bit(*columns: Column | str) -> tuple[Column, Column]:
         hashed = F.hash(*columns)
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63))
-        return F.pmod(F.shiftright(hashed, 6), _SIEVE_WORDS), bit
+        return F.pmod(F.shiftright(hashed, 6), words), bit
 
-    empty = values.sparkSession.range(_SIEVE_WORDS, numPartitions=1).select("id", F.lit(0).alias("bits"))
+    empty = values.sparkSession.range(words, numPartitions=1).select("id", F.lit(0).alias("bits"))
     slots = empty.union(values.select(*slot_and_bit(*values.columns))).groupBy("id").agg(F.bit_or("bits").alias("bits"))
     sieve = slots.agg(F.sort_array(F.collect_list(F.struct("id", "bits")))["bits"]).scalar()
 

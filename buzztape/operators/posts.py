@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from buzztape.config import DEFAULT_RULES, Rules
 from buzztape.functions.arithmetic import flag
 from buzztape.functions.dates import calendar_columns, utc_date
+from buzztape.operators.lookups import may_occur
 from buzztape.operators.ranking import greatest_per_key
+from buzztape.sources.scratch import Store
 
 # The latest load of a post wins. The other columns settle ties, so that no result depends on row order.
 VERSION_ORDER = (
@@ -41,6 +43,18 @@ def current_posts(raw_posts: DataFrame, through: str = "body") -> DataFrame:
     return greatest_per_key(valid_posts(raw_posts), ["post_id"], version_columns(through))
 
 
+def sifted_posts(raw_posts: DataFrame, store: Store, through: str = "body") -> DataFrame:
+    """``current_posts`` for jobs that can store a step, with a much smaller shuffle.
+
+    The ids alone first show which posts were loaded more than once. Only those, and the few that the sieve
+    mistakes for them, are shuffled to compete; the only load of any other post stands where it is.
+    """
+    valid = valid_posts(raw_posts).select("post_id", *version_columns(through))
+    reloaded = store(valid.groupBy("post_id").count().where(F.col("count") > 1).select("post_id"))
+    contested = may_occur(reloaded, reloaded.count())("post_id")
+    return valid.where(~contested).unionByName(current_posts(valid.where(contested), through))
+
+
 def with_clean_author(posts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add ``clean_author``, which is null for deleted accounts and the forum's bot."""
     author = F.col("author")

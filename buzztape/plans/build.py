@@ -15,7 +15,7 @@ from buzztape.operators.scorecard import ticker_scorecard
 from buzztape.operators.signals import lag_analysis
 from buzztape.plans.catalog import update_catalog
 from buzztape.plans.models import Models
-from buzztape.sources.scratch import materialize
+from buzztape.sources.scratch import temporary_tables
 from buzztape.sources.warehouse import Warehouse
 
 
@@ -54,11 +54,12 @@ def write_marts(
 
     from_panel = [name for name in ("lag_analysis", "anomaly_detection") if name in names]
     if from_panel:
-        panel = materialize(models.ordered_panel, "panel") if len(from_panel) > 1 else models.ordered_panel
-        if "lag_analysis" in names:
-            store("lag_analysis", lag_analysis(panel, models.rules))
-        if "anomaly_detection" in names:
-            store("anomaly_detection", models.per_ticker(anomaly_detection, panel, rules=models.rules))
+        with temporary_tables(target.spark, "build") as keep:
+            panel = models.stored_panel(models.sifted_mentions(keep), keep)
+            if "lag_analysis" in names:
+                store("lag_analysis", lag_analysis(panel, models.rules))
+            if "anomaly_detection" in names:
+                store("anomaly_detection", models.per_ticker(anomaly_detection, panel, rules=models.rules))
     if "ticker_scorecard" in names:
         lag = stored["lag_analysis"] if "lag_analysis" in stored else target.mart("lag_analysis").read()
         store("ticker_scorecard", ticker_scorecard(lag))

@@ -19,7 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from buzztape.config import DEFAULT_RULES, Rules
 from buzztape.operators import anomalies, mentions, posts, prices, scorecard, signals
 from buzztape.operators.series import MAX_SERIES_ROWS, apart, long_keys
+from buzztape.session import temporary_setting
 from buzztape.sources.inputs import read_table
+from buzztape.sources.scratch import Store
+
+_SHUFFLE_BY_ALL_JOIN_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
 
 
 @dataclass(frozen=True, eq=False)
@@ -94,6 +98,12 @@ class Models:
         """One row per ticker and day with mentions."""
         return mentions.ticker_mentions(self.narrow_posts, self.rules)
 
+    def sifted_mentions(self, store: Store) -> DataFrame:
+        """``ticker_mentions`` by way of ``sifted_posts``."""
+        if self.posts_are_current:
+            return self.ticker_mentions
+        return mentions.ticker_mentions(posts.sifted_posts(self.raw_posts, store, "tickers_mentioned"), self.rules)
+
     @cached_property
     def ordered_movements(self) -> DataFrame:
         """``price_movements`` with each bar's position in its series."""
@@ -108,6 +118,14 @@ class Models:
         """The panel for these mention days, with the position that orders the repeats of a day."""
         return self.per_ticker(signals.mention_price_panel, ticker_mentions, self.ordered_movements, rules=self.rules)
 
+    def stored_panel(self, ticker_mentions: DataFrame, store: Store) -> DataFrame:
+        """Store the ``panel_of`` these days. They go to where their ticker's bars are, which are thus shuffled once."""
+        if self.long_tickers:
+            # Joined by ticker alone, their slices would meet in one task again.
+            return store(self.panel_of(ticker_mentions))
+        with temporary_setting(ticker_mentions.sparkSession, _SHUFFLE_BY_ALL_JOIN_KEYS, "false"):
+            return store(self.panel_of(ticker_mentions.repartition("ticker")))
+
     @cached_property
     def ordered_panel(self) -> DataFrame:
         """``mention_price_panel`` with the position of each row's bar."""

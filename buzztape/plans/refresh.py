@@ -15,6 +15,7 @@ from buzztape.operators import changes
 from buzztape.operators.anomalies import anomaly_detection
 from buzztape.operators.lookups import already_stored, matching
 from buzztape.operators.mentions import TICKER_DAY, describe_days
+from buzztape.operators.posts import sifted_posts
 from buzztape.operators.prices import BAR_KEY, valid_prices
 from buzztape.operators.ranking import top_per_key
 from buzztape.operators.scorecard import ticker_scorecard
@@ -114,10 +115,10 @@ def _refresh(models: Models, target: Warehouse, last: Mark, mark: Mark, label: s
         new_bars = visible.raw_prices.where(~_loaded_by(last.prices_until))
         take_in(_as_of(models, last), new_posts, new_bars, target, label)
         return
-    versions = changes.version_changes(visible.raw_posts.limit(0), visible.raw_posts)
-    totals = totals_table(target).replace(changes.total_changes(versions, models.rules), label)
     with temporary_tables(target.spark, "refresh") as store:
-        panel = store(visible.panel_of(describe_days(changes.settle_totals(totals.read()))))
+        versions = sifted_posts(visible.raw_posts, store, "tickers_mentioned").withColumn("weight", F.lit(1))
+        totals = totals_table(target).replace(changes.total_changes(versions, models.rules), label)
+        panel = visible.stored_panel(describe_days(changes.settle_totals(totals.read())), store)
         for name, rows in _marts_of(visible, panel).items():
             target.mart(name).replace(rows, label)
     update_catalog(target, models.rules)

@@ -5,10 +5,15 @@ import re
 import pytest
 
 from buzztape import Models
+from buzztape.operators import posts
 from buzztape.operators.lookups import already_stored
+from buzztape.plans.build import write_marts
+from buzztape.plans.refresh import refresh_marts
 from buzztape.queries import attention, audits, dashboard, studies
 from buzztape.queries.catalog import QUERIES
-from tests.comparison import plan_of
+from buzztape.sources.scratch import materialize
+from tests.builders import at, post, values
+from tests.comparison import assert_same_rows, plan_of
 
 ANALYSES = [
     name for name, query in QUERIES.items() if query.__module__ in {
@@ -52,6 +57,32 @@ def test_posts_are_shuffled_once_and_only_in_the_columns_that_matter(models):
     assert count_nodes(plan, "Exchange") == 5
 
 
+def test_a_stored_panel_shuffles_the_bars_once(models):
+    stored = []
+
+    def store(rows):
+        stored.append(plan_of(rows))
+        return materialize(rows, "panel")
+
+    panel = models.stored_panel(materialize(models.ticker_mentions, "days"), store)
+    assert [count_nodes(plan, "Exchange") for plan in stored] == [2]
+    assert_same_rows(panel.drop("position"), models.mention_price_panel)
+
+
+@pytest.mark.parametrize("job", [write_marts, refresh_marts])
+def test_a_build_shuffles_the_versions_of_reloaded_posts_only(warehouse, models_of, monkeypatch, job):
+    shuffled, pick = [], posts.greatest_per_key
+
+    def note_and_pick(rows, *arguments):
+        shuffled.extend(values(rows, "post_id"))
+        return pick(rows, *arguments)
+
+    monkeypatch.setattr(posts, "greatest_per_key", note_and_pick)
+    job(models_of([post("once", "A"), post("twice", "A"), post("twice", "B", ingested_at=at(9))]), warehouse)
+    assert shuffled == ["twice", "twice"]
+    assert values(warehouse.mart("ticker_scorecard").read(), "ticker", "total_mentions") == [("A", 1), ("B", 1)]
+
+
 def test_the_data_checks_shuffle_the_posts_once_and_without_their_body(nothing_is_small, unruly_folder):
     plan = plan_of(audits.quality_report(nothing_is_small, unruly_folder))
     assert plan.count("hashpartitioning(post_id") == 1
