@@ -2,15 +2,17 @@
 
 A refresh looks at the raw rows loaded since the last one. It corrects a stored table of daily mention
 totals by the posts that changed, and rewrites the days of the marts that those totals and new bars can
-affect. Posts that were not loaded again are never deduplicated or parsed a second time.
+affect. Posts that were not loaded again are never deduplicated or parsed a second time, and of a
+ticker's earlier days only the few in the baselines of the rewritten ones are priced again.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buzztape.config import HORIZONS
+from buzztape.functions.arithmetic import flag
 from buzztape.operators import changes
 from buzztape.operators.anomalies import anomaly_detection
 from buzztape.operators.lookups import already_stored, matching
@@ -93,17 +95,18 @@ def take_in(history: Models, new_posts: DataFrame, new_bars: DataFrame, target:
         changed_days = differences.select(TICKER_DAY)
         touched = changed_days.union(_first_repriced_days(history.raw_prices, new_bars))
         reach = store(touched.groupBy("ticker").agg(F.min("post_date").alias("changed_from")))
+        needed = store(_with_baseline_days(totals.read(), reach, rules.baseline_rows - 1))
+        # Returns look ahead, so no bar before a ticker's first needed day matters.
+        starts = store(needed.groupBy("ticker").agg(F.min("post_date")))
+        bars = _from_day_on(history.raw_prices.unionByName(new_bars), "price_date", starts)
+        affected = history.replacing(raw_prices=bars)
+        panel = affected.stored_panel(describe_days(changes.settle_totals(needed)), store)
+
+        for name, rows in _daily_marts(affected, panel).items():
+            target.mart(name).replace_keys(changed_days, _from_day_on(rows, "post_date", reach), label)
         tickers = reach.select("ticker")
-        affected = history.replacing(raw_prices=matching(history.raw_prices.unionByName(new_bars), tickers))
-        panel = store(affected.panel_of(describe_days(changes.settle_totals(matching(totals.read(), tickers)))))
-
-        marts = _marts_of(affected, panel)
-        may_change = F.isnull("post_date") | (F.col("post_date") >= F.col("changed_from"))
-        within_reach = [F.col("ticker").eqNullSafe(F.col("changed_ticker")), may_change]
-        for name in ("lag_analysis", "anomaly_detection"):
-            days = marts[name].join(reach.withColumnRenamed("ticker", "changed_ticker"), within_reach, "left_semi")
-            target.mart(name).replace_keys(changed_days, days, label)
-        target.mart("ticker_scorecard").replace_keys(tickers, marts["ticker_scorecard"], label)
+        scores = ticker_scorecard(matching(target.mart("lag_analysis").read(), tickers))
+        target.mart("ticker_scorecard").replace_keys(tickers, scores, label)
     update_catalog(target, rules)
 
 
@@ -119,15 +122,34 @@ def _refresh(models: Models, target: Warehouse, last: Mark, mark: Mark, label: s
         versions = sifted_posts(visible.raw_posts, store, "tickers_mentioned").withColumn("weight", F.lit(1))
         totals = totals_table(target).replace(changes.total_changes(versions, models.rules), label)
         panel = visible.stored_panel(describe_days(changes.settle_totals(totals.read())), store)
-        for name, rows in _marts_of(visible, panel).items():
+        marts = _daily_marts(visible, panel)
+        marts["ticker_scorecard"] = ticker_scorecard(marts["lag_analysis"])
+        for name, rows in marts.items():
             target.mart(name).replace(rows, label)
     update_catalog(target, models.rules)
 
 
-def _marts_of(models: Models, panel: DataFrame) -> dict[str, DataFrame]:
-    lag = lag_analysis(panel, models.rules)
+def _daily_marts(models: Models, panel: DataFrame) -> dict[str, DataFrame]:
     anomalies = models.per_ticker(anomaly_detection, panel, rules=models.rules)
-    return {"lag_analysis": lag, "anomaly_detection": anomalies, "ticker_scorecard": ticker_scorecard(lag)}
+    return {"lag_analysis": lag_analysis(panel, models.rules), "anomaly_detection": anomalies}
+
+
+def _with_reach(rows: DataFrame, day: str, starts: DataFrame) -> DataFrame:
+    """The rows of the tickers in ``starts``, ``_reached`` from the one day given there on. Undated rows come last."""
+    started = rows.join(starts.toDF("_ticker", "_start"), F.col("ticker").eqNullSafe(F.col("_ticker")))
+    return started.withColumn("_reached", flag(F.isnull(day) | (F.col(day) >= F.col("_start"))))
+
+
+def _from_day_on(rows: DataFrame, day: str, starts: DataFrame) -> DataFrame:
+    return _with_reach(rows, day, starts).where("_reached").select(rows.columns)
+
+
+def _with_baseline_days(days: DataFrame, starts: DataFrame, count: int) -> DataFrame:
+    """The mention days from each ticker's start on, which share the first rank, and at least ``count`` before it."""
+    latest_first = F.when(~F.col("_reached"), F.col("post_date")).desc_nulls_first()
+    rank = F.dense_rank().over(Window.partitionBy("ticker").orderBy(latest_first))
+    ranked = _with_reach(days, "post_date", starts).withColumn("_rank", rank)
+    return ranked.where(F.col("_rank") <= count + 1).select(days.columns)
 
 
 def _first_repriced_days(old_bars: DataFrame, new_bars: DataFrame) -> DataFrame:

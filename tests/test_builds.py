@@ -138,6 +138,24 @@ def test_a_new_bar_rewrites_only_the_days_whose_horizons_reach_it(warehouse, mod
     assert rewritten == [None, *map(day, range(20, 30))]
 
 
+@pytest.mark.parametrize(("posted_at", "first_priced"), [(at(28), 22), (None, 24)])
+def test_a_new_post_prices_only_its_baseline_and_later_days(warehouse, models_of, monkeypatch, posted_at, first_priced):
+    posts, history = chatter("A", [1, 2, 3] * 10), bars("A", [100.0 + n for n in range(30)])
+    refresh_marts(models_of(posts, history), warehouse)
+    priced, panel_of = [], Models.panel_of
+
+    def note_and_price(affected, days):
+        priced.extend(values(affected.raw_prices, "price_date"))
+        return panel_of(affected, days)
+
+    models = models_of([*posts, post("new", "A", created_utc=posted_at, ingested_at=at(99))], history)
+    with monkeypatch.context() as patched:
+        patched.setattr(Models, "panel_of", note_and_price)
+        refresh_marts(models, warehouse)
+    assert priced == list(map(day, range(first_priced, 30)))
+    assert_marts_match(warehouse, models)
+
+
 def test_an_extreme_score_empties_only_its_own_total(warehouse, models_of):
     models = models_of([*chatter("A", [2], score=2**63 - 1), *chatter("B", [1, 1], num_comments=2**63 - 1)])
     assert values(models.ticker_mentions, "ticker", "total_score") == [("A", None), ("B", 1), ("B", 1)]
