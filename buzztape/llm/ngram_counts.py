@@ -62,16 +62,17 @@ class Counts(NamedTuple):
 
     def as_trie(self, gains: Sequence[np.ndarray], backoffs: Sequence[np.ndarray], above: float) -> Trie:
         """The words, and the n-grams with a count ``above`` a limit, with these values for the nodes of each level."""
-        nodes, size = self.edges[0], len(self.vocabulary)
+        nodes, size, stored = self.edges[0], len(self.vocabulary), slice(None)
         by_word = np.zeros((2, size), np.int64)
         by_word[:, nodes] = self.counts[0], gains[0]
         trie = Trie(self.vocabulary, *map(PackedInts.of, by_word), [])
         for level in range(1, len(self.edges)):
+            # A hot context needs its backoff also in a shard that holds none of its successors.
+            parent_backoffs = np.zeros(size, np.int64)
+            parent_backoffs[nodes[stored]] = backoffs[level - 1][stored]
             stored = self.counts[level] > above
             contexts, words = np.divmod(self.edges[level][stored], len(self.vocabulary))
-            parents, parent_backoffs = nodes[contexts], np.zeros(size, np.int64)
-            parent_backoffs[parents] = backoffs[level - 1][contexts]
-            trie.levels.append(Level.of(parents, words, gains[level][stored], parent_backoffs))
+            trie.levels.append(Level.of(nodes[contexts], words, gains[level][stored], parent_backoffs))
             nodes, size = np.cumsum(stored) - 1, len(words)
         return trie
 
